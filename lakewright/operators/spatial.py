@@ -1,0 +1,163 @@
+"""Exact spatial joins, each reduced to an equi-join on grid boxes.
+
+All of them work on distinct positions (latitude, longitude) and return one row per position that has
+an answer. ``at_positions`` carries the answers back to the rows, so a position that holds a third of
+the rows is still solved once.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakewright.functions import polygons
+from lakewright.functions.sphere import AXES, arc_metres, chord_of, on_earth, squared_chord, unit_vector
+from lakewright.operators.joins import lookup
+from lakewright.operators.rows import computed_once
+from lakewright.storage.scratch import materialize
+
+POSITION = ("latitude", "longitude")
+
+_SPLIT_BITS = 3
+_FINEST_BOX_BITS = 18
+_FEW_CANDIDATES = 12
+
+
+def at_positions(rows: DataFrame, solve: Callable[[DataFrame], DataFrame], spread_by: Sequence[str]) -> DataFrame:
+    """Add the columns that ``solve`` finds for each distinct position of the rows; null where it finds none."""
+    rows = materialize(rows)
+    answers = solve(rows.select(*POSITION).where(on_earth()).distinct())
+    return lookup(rows, materialize(answers), POSITION, spread_by)
+
+
+def _box(point: str, per_unit: float) -> Column:
+    """The cube of side ``1 / per_unit`` that holds a unit vector."""
+    return F.struct(*[F.floor(F.col(point)[axis] * per_unit).alias(axis) for axis in AXES])
+
+
+def _in_boxes_near(rows: DataFrame, point: str, per_unit: float, reach: float) -> DataFrame:
+    """Each row once for every cube within ``reach`` of its point, as ``_box``."""
+    for axis in AXES:
+        centre = F.col(point)[axis]
+        span = F.sequence(F.floor((centre - reach) * per_unit), F.floor((centre + reach) * per_unit))
+        rows = rows.withColumn(f"_{axis}", F.explode(span))
+    box = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])
+    return rows.withColumn("_box", box).drop(*[f"_{axis}" for axis in AXES])
+
+
+def within_radius(positions: DataFrame, places: DataFrame, metres: float, category: str) -> DataFrame:
+    """place_count, categories (distinct, sorted) and nearest_m of the places within a great-circle distance.
+
+    Places are merged per position and listed in the eight cubes that their circle can touch. A
+    position meets only the places of its own cube, and the matches are aggregated before any shuffle.
+    """
+    reach = chord_of(metres)
+    per_unit = 1 / (2 * reach)
+    merged = places.where(on_earth()).groupBy(*POSITION, category).agg(F.count("*").alias("place_count"))
+    merged = merged.select(unit_vector().alias("_place"), category, "place_count")
+    listed = materialize(_in_boxes_near(merged, "_place", per_unit, reach))
+
+    located = positions.withColumn("_point", unit_vector()).withColumn("_box", _box("_point", per_unit))
+    gap = squared_chord("_point", "_place")
+    return (
+        lookup(located, listed, ["_box"], POSITION, how="inner", condition=gap <= reach * reach)
+        .groupBy(*POSITION, category)
+        .agg(F.sum("place_count").alias("place_count"), F.min(gap).alias("_gap"))
+        .groupBy(*POSITION)
+        .agg(
+            F.sum("place_count").alias("place_count"),
+            F.sort_array(F.collect_list(category)).alias("categories"),
+            arc_metres(F.min("_gap")).alias("nearest_m"),
+        )
+    )
+
+
+def _undominated(candidates: DataFrame, per_unit: int, site_id: str) -> DataFrame:
+    """Drop each site that the one nearest to its cube's centre beats everywhere in that cube.
+
+    This is the filtering test of Kanungo et al. (2002). Among unit vectors the nearer site has the
+    greater dot product, whose lead over a rival is linear in the point and so least at a corner.
+    """
+    centre = F.struct(*[((F.col("_box")[axis] + 0.5) / per_unit).alias(axis) for axis in AXES])
+    measured = candidates.withColumn("_centre", centre)
+    leaders = measured.groupBy("_box").agg(F.min_by("_site", squared_chord("_centre", "_site")).alias("_leader"))
+    steps = [F.col("_leader")[axis] - F.col("_site")[axis] for axis in AXES]
+    least_lead = sum(F.col("_centre")[axis] * step - F.abs(step) * (0.5 / per_unit) for axis, step in zip(AXES, steps))
+    contested = lookup(measured, materialize(leaders), ["_box"], [site_id], how="inner")
+    return contested.where(least_lead < 1e-15).drop("_centre", "_leader")
+
+
+def nearest_site(positions: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
+    """The id of the nearest site (the lowest among equals) and distance_m, however far away it is.
+
+    The search starts from the few cubes that span the globe and splits only cubes that hold
+    positions. Each inherits its parent's candidates and drops those that cannot be nearest anywhere
+    in it, until a position is left with a handful to measure.
+    """
+    located = positions.withColumn("_point", unit_vector())
+    finest = materialize(located.groupBy(_box("_point", 1 << _FINEST_BOX_BITS).alias("_box")).count())
+    distinct_sites = sites.where(on_earth()).groupBy(*POSITION).agg(F.min(site_id).alias(site_id))
+    candidates = _in_boxes_near(distinct_sites.select(site_id, unit_vector().alias("_site")), "_site", 0.5, 2.0)
+
+    def enclosing(box: str, bits: int) -> Column:
+        return F.struct(*[F.shiftright(F.col(box)[axis], bits).alias(axis) for axis in AXES])
+
+    parent_bits = -1
+    for bits in range(4, _FINEST_BOX_BITS + 1, _SPLIT_BITS):
+        occupied = finest.groupBy(enclosing("_box", _FINEST_BOX_BITS - bits).alias("_child")).agg(
+            F.sum("count").alias("_positions")
+        )
+        children = occupied.withColumn("_box", enclosing("_child", bits - parent_bits))
+        inherited = lookup(children, candidates.select("_box", site_id, "_site"), ["_box"], ["_child"], how="inner")
+        candidates = materialize(_undominated(inherited.drop("_box").withColumnRenamed("_child", "_box"), 1 << bits, site_id))
+        parent_bits = bits
+        per_box = candidates.groupBy("_box", "_positions").count()
+        surplus = per_box.agg(F.sum(F.col("_positions") * (F.col("count") - _FEW_CANDIDATES))).first()[0]
+        if (surplus or 0) <= 0:
+            break
+
+    boxed = located.withColumn("_box", _box("_point", 1 << parent_bits))
+    pairs = lookup(boxed, candidates.drop("_positions"), ["_box"], POSITION, how="inner")
+    nearest = F.min(F.struct(squared_chord("_point", "_site").alias("gap"), site_id))
+    return pairs.groupBy(*POSITION).agg(nearest[site_id].alias(site_id), arc_metres(nearest["gap"]).alias("distance_m"))
+
+
+def _indexed_polygons(areas: DataFrame) -> DataFrame:
+    """Each usable polygon once for every square of its own grid that its bounding box touches.
+
+    A polygon's grid has a ``_side`` that is a power of four and at least a quarter of the polygon's
+    extent, so a large polygon takes no more squares (25 at most) than a small one.
+    """
+    parsed = computed_once(areas, "_corners", polygons.polygon_corners("wkt")).where(polygons.is_closed("_corners"))
+    shaped = parsed.withColumns({**polygons.bounding_box("_corners"), "_rings": polygons.polygon_edges("_corners")})
+    west, east = F.greatest("west", F.lit(-180.0)), F.least("east", F.lit(180.0))
+    south, north = F.greatest("south", F.lit(-90.0)), F.least("north", F.lit(90.0))
+    extent = F.greatest(east - west, north - south, F.lit(1e-3))
+
+    def squares(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.floor(low / F.col("_side")), F.floor(high / F.col("_side"))))
+
+    return (
+        shaped.where((west < east) & (south < north))
+        .withColumn("_side", F.pow(F.lit(4.0), F.ceil(F.log(4.0, extent)) - 1))
+        .withColumn("_column", squares(west, east))
+        .withColumn("_row", squares(south, north))
+        .drop("wkt", "_corners")
+    )
+
+
+def containing_areas(positions: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per position and area whose polygon strictly contains it, with the columns of both.
+
+    ``areas.wkt`` is a WKT POLYGON with longitude as x, possibly concave or with holes. Any other
+    text contains nothing.
+    """
+    indexed = materialize(_indexed_polygons(areas))
+    sides = [row[0] for row in indexed.select("_side").distinct().collect()]
+    probes = positions.withColumn("_side", F.explode(F.lit(sides).cast("array<double>"))).selectExpr(
+        "*", "floor(longitude / _side) AS _column", "floor(latitude / _side) AS _row"
+    )
+    in_box = F.expr("longitude > west AND longitude < east AND latitude > south AND latitude < north")
+    candidates = lookup(probes, indexed, ["_side", "_column", "_row"], POSITION, how="inner", condition=in_box)
+    tested = computed_once(candidates, "_inside", polygons.strictly_contains("_rings", "longitude", "latitude"))
+    return tested.where("_inside").select(*positions.columns, *areas.drop("wkt").columns)

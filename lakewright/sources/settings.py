@@ -1,0 +1,49 @@
+"""Control tables: the few hand-kept rows that decide which plans a job builds."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, fields
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_SETTINGS = 10_000
+
+Setting = TypeVar("Setting")
+
+
+def collect_settings(rows: DataFrame, what: str) -> list[Row]:
+    """All rows of a control table. One too large to be hand-kept is an error, never cut short."""
+    settings = rows.take(MAX_SETTINGS + 1)
+    if len(settings) > MAX_SETTINGS:
+        raise ValueError(f"There are more than {MAX_SETTINGS} {what}")
+    return settings
+
+
+def load_settings(rows: DataFrame, kind: type[Setting]) -> list[Setting]:
+    """A control table as dataclass instances; a missing column or null takes the field's default."""
+    names = [field.name for field in fields(kind) if field.name in rows.columns]
+    return [
+        kind(**{name: value for name, value in row.asDict().items() if value is not None})
+        for row in collect_settings(rows.select(*names), f"{kind.__name__} rows")
+    ]
+
+
+def name_list(text: str) -> tuple[str, ...]:
+    """The names in a comma-separated setting."""
+    return tuple(name.strip() for name in text.split(",") if name.strip())
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame of known size that needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def settings_table(spark: SparkSession, settings: Iterable[Setting], kind: type[Setting]) -> DataFrame:
+    """Dataclass instances, whose fields are texts and flags, as the rows of a control table."""
+    schema = ", ".join(f"{field.name} {'boolean' if field.type is bool else 'string'}" for field in fields(kind))
+    return literal_table(spark, map(astuple, settings), schema)

@@ -1,0 +1,61 @@
+"""The few file operations that tables need, on any file system that Spark can write to."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration. Nothing is ever deleted from it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _at(self, name: str) -> Any:
+        return self._path_class(self / name)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports the files below it."""
+        return self._files.makeQualified(self._at("")).toString().rstrip("/")
+
+    def uri(self) -> str:
+        """The same as an encoded URI, for libraries other than Spark."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
+    def has(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob, sorted."""
+        found = self._files.globStatus(self._at(pattern)) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name in one step."""
+        if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise FileExistsError(f"Could not publish {self / name}; is another job writing there?")
+
+    def read_json(self, name: str) -> Any:
+        stream = self._files.open(self._at(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, content: Any) -> None:
+        """Create a file that readers see either whole or not at all."""
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.publish(draft, name)

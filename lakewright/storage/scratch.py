@@ -1,0 +1,29 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path below ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave that setting unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakewright-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/lakewright/{context.applicationId}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back, which cuts their lineage and gives Spark their true size."""
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
