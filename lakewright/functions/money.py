@@ -2,7 +2,8 @@
 
 Each function takes doubles at their decimal value (0.1 is one tenth) and returns the double nearest
 to the exact result. Totals therefore do not depend on the order of the rows, and a value exactly on
-a threshold stays on it. Values that no decimal type can hold fall back to double arithmetic.
+a threshold stays on it. Ordinary amounts get there by rounding away the error of the double operation,
+others through Spark's far slower decimals. Values that no decimal can hold keep the double result.
 """
 
 import math
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import ColumnOrName, as_column
 
 # Narrow enough that a product of two factors, or a sum of terms, keeps all its digits within 38.
-_FACTOR, _FACTOR_UNITS = "decimal(18,8)", 1e8
+_FACTOR = "decimal(18,8)"
 _TERM, _TERM_LIMIT = "decimal(28,12)", 1e16
+# Below this, the error of one double operation is far less than half a unit in the eighth place.
+_ORDINARY_LIMIT = 1e6
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -27,33 +30,46 @@ def plain_decimal(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(r"\A[+-]?\d+(?:\.\d+)?\z")).cast("double")
 
 
-def _factor(number: Column) -> Column:
-    return F.when(F.rint(number * _FACTOR_UNITS) / _FACTOR_UNITS == number, number.try_cast(_FACTOR))
+def _snapped(number: Column, places: int) -> Column:
+    return F.rint(number * 10.0**places) / 10.0**places
+
+
+def _has_places(number: Column, places: int) -> Column:
+    return _snapped(number, places) == number
 
 
 def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     left, right = as_column(left), as_column(right)
-    return F.coalesce((_factor(left) * _factor(right)).cast("double"), left * right)
+    estimate = left * right
+    is_ordinary = _has_places(left, 4) & _has_places(right, 4) & (F.abs(estimate) < _ORDINARY_LIMIT)
+    exact = F.when(is_ordinary, _snapped(estimate, 8)).when(
+        _has_places(left, 8) & _has_places(right, 8), (left.try_cast(_FACTOR) * right.try_cast(_FACTOR)).cast("double")
+    )
+    return F.coalesce(exact, estimate)
 
 
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     left, right = as_column(left), as_column(right)
-    return F.coalesce((left.try_cast(_TERM) - right.try_cast(_TERM)).cast("double"), left - right)
+    estimate = left - right
+    is_ordinary = _has_places(left, 8) & _has_places(right, 8) & (F.abs(left) + F.abs(right) < _ORDINARY_LIMIT)
+    in_decimal = (left.try_cast(_TERM) - right.try_cast(_TERM)).cast("double")
+    return F.coalesce(F.when(is_ordinary, _snapped(estimate, 8)), in_decimal, estimate)
 
 
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, times: int = 1) -> Column:
     """``times * dividend / divisor`` to two places, halves away from zero; null for a zero divisor.
 
-    Whole hundredths are found by integer division, because rounding a quotient that Spark has
-    already rounded can push a value just below a half over it.
+    Close to a half, the whole hundredths are found by integer division of decimals, because rounding
+    a quotient that has already been rounded can push it to the wrong side.
     """
     dividend, divisor = as_column(dividend), as_column(divisor)
-    estimate = F.try_divide(dividend * times, divisor)
+    estimate = F.try_divide(dividend * (100 * times), divisor)
+    near_half = F.abs(estimate - F.rint(estimate)) > 0.499
+    in_range = (F.abs(estimate) < 1e15) & (F.abs(divisor) > 1e-6)
     top, bottom = F.abs(dividend).try_cast(_TERM), F.abs(divisor).try_cast(_TERM)
-    hundredths = F.call_function("div", top * (200 * times) + bottom, bottom * 2)
-    in_range = (F.abs(estimate) < 1e13) & (F.abs(divisor) > 1e-6)
-    exact = F.when(in_range, F.signum(estimate).cast("long") * hundredths / 100)
-    return F.coalesce(exact, F.round(estimate, 2))
+    exact = F.signum(estimate) * F.call_function("div", top * (200 * times) + bottom, bottom * 2)
+    # Adding zero turns -0.0 into 0.0.
+    return F.coalesce(F.when(near_half & in_range, exact), F.rint(estimate)) / 100 + 0.0
 
 
 def exact_sum(number: ColumnOrName) -> Column:

@@ -1,7 +1,9 @@
-"""Typed access to a record: a VARIANT object whose fields are whatever its producer sent.
+"""Typed access to a record, whose fields are whatever its producer sent.
 
-Field names are case-sensitive. A value that does not fit the wanted type reads as null and never
-affects another field.
+A record is a struct of ``text``, a map from each top-level name to its value (a string unchanged,
+anything else as JSON text), and ``json``, the object as it was sent. That is null for CSV, where every
+value is a string. Names are case-sensitive. A value that does not fit the wanted type reads as null
+and never affects another field.
 """
 
 from pyspark.sql import Column
@@ -12,19 +14,36 @@ from lakewright.functions.columns import ColumnOrName, as_column
 from lakewright.functions.money import plain_decimal
 from lakewright.functions.times import iso_date, iso_timestamp
 
+_LIKE_A_LITERAL = r"\A(?:[\[{]|(?:true|false|-?\d[\d.E-]*)\z)"
 
-def _path(name: str) -> str:
-    return f"$['{name}']" if '"' in name else f'$["{name}"]'
 
+def make_record(text: Column, json: Column | None = None) -> Column:
+    return F.struct(text.alias("text"), F.lit(json).cast("string").alias("json"))
 
-def field_text(record: ColumnOrName, name: str) -> Column:
+
+def field_text(record: ColumnOrName, name: str | Column) -> Column:
     """A string field unchanged, any other value as JSON text; null if absent or null."""
-    return F.try_variant_get(record, _path(name), "string")
+    return as_column(record)["text"][name]
+
+
+def sent_as_string(record: ColumnOrName, name: str | Column) -> Column:
+    """Whether a field that has a value was a JSON string.
+
+    Only the type in a VARIANT can tell 12 from "12", but making one costs more than the whole first
+    parse. So it is asked only about text that looks like another type and may occur in quotes.
+    """
+    text, json = field_text(record, name), as_column(record)["json"]
+    may_be_quoted = json.contains(F.concat(F.lit('"'), text, F.lit('"'))) | json.contains("\\")
+    value = F.try_parse_json(json).cast("map<string,variant>")[name]
+    is_string = F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(True))
+    return json.isNull() | ~text.rlike(_LIKE_A_LITERAL) | (may_be_quoted & is_string)
 
 
-def field_type(record: ColumnOrName, name: str) -> Column:
-    """The SQL type of a field's value, such as STRING, BIGINT or DECIMAL(4,2); null if absent."""
-    return F.schema_of_variant(F.try_variant_get(record, _path(name), "variant"))
+def field_kind(record: ColumnOrName, name: str | Column) -> Column:
+    """'string', 'number', 'boolean', 'object' or 'array', for a field that has a value."""
+    by_initial = F.expr("map('t', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array')")
+    literal_kind = F.coalesce(by_initial[F.substring(field_text(record, name), 1, 1)], F.lit("number"))
+    return F.when(sent_as_string(record, name), "string").otherwise(literal_kind)
 
 
 def typed_field(record: ColumnOrName, field: T.StructField, from_strings: bool = False) -> Column:
@@ -41,34 +60,38 @@ def typed_field(record: ColumnOrName, field: T.StructField, from_strings: bool =
     if isinstance(wanted, T.DateType):
         return iso_date(text)
 
-    sent_as = field_type(record, field.name)
     if isinstance(wanted, T.IntegralType):
-        fits, quoted = sent_as == "BIGINT", F.regexp_substr(text, F.lit(r"\A[+-]?\d+\z"))
+        literal = quoted = F.regexp_substr(text, F.lit(r"\A[+-]?\d+\z"))
     elif isinstance(wanted, T.FractionalType):
-        fits, quoted = sent_as.rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), plain_decimal(text)
+        literal, quoted = text, plain_decimal(text)
     elif isinstance(wanted, T.BooleanType):
-        fits, quoted = sent_as == "BOOLEAN", F.regexp_substr(text, F.lit(r"(?i)\A(?:true|false)\z"))
+        literal = quoted = F.regexp_substr(text, F.lit(r"(?i)\A(?:true|false)\z"))
     else:
-        return F.try_variant_get(record, _path(field.name), wanted.simpleString())
-    value = F.when(fits, F.try_variant_get(record, _path(field.name), wanted.simpleString()))
-    return value.when(sent_as == "STRING", quoted.try_cast(wanted)) if from_strings else value
+        return F.try_variant_get(F.try_parse_json(text), "$", wanted.simpleString())
+    value = F.when(~sent_as_string(record, field.name), literal.try_cast(wanted))
+    return value.otherwise(quoted.try_cast(wanted)) if from_strings else value
 
 
 def typed_fields(record: ColumnOrName, schema: str, from_strings: bool = False) -> list[Column]:
     """One named column per field of a DDL schema; see ``typed_field``."""
+    record = as_column(record)
     return [typed_field(record, field, from_strings).alias(field.name) for field in T.StructType.fromDDL(schema)]
 
 
-def filled_fields(record: ColumnOrName) -> Column:
-    """The top-level fields that have a value, as a map from name to VARIANT."""
-    fields = as_column(record).cast("map<string,variant>")
-    return F.map_filter(fields, lambda _, value: ~F.is_variant_null(value))
+def filled_names(record: ColumnOrName) -> Column:
+    """The sorted names of the fields that have a value."""
+    names = F.array_distinct(F.map_keys(as_column(record)["text"]))
+    return F.sort_array(F.filter(names, lambda name: field_text(record, name).isNotNull()))
+
 
+def fields_as_json(record: ColumnOrName, names: ColumnOrName) -> Column:
+    """A JSON object of the named fields with their original types."""
 
-def json_kind(value: ColumnOrName) -> Column:
-    """'string', 'number', 'boolean', 'object' or 'array', for a VARIANT that is not null."""
-    sent_as = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return F.when(sent_as.isin("string", "boolean", "object", "array"), sent_as).otherwise("number")
+    def value(name: Column) -> Column:
+        text = field_text(record, name)
+        return F.coalesce(F.when(~sent_as_string(record, name), F.try_parse_json(text)), text.cast("variant"))
+
+    return F.to_json(F.map_from_arrays(names, F.transform(names, value)))
 
 
 def content_hash(record: ColumnOrName, ignoring: str) -> Column:
@@ -77,12 +100,15 @@ def content_hash(record: ColumnOrName, ignoring: str) -> Column:
     Field order, spacing, null fields and the spelling of numbers (10, 10.0, 1e1) make no difference.
     """
 
-    def spelled(_: Column, value: Column) -> Column:
-        text = F.to_json(value)
-        as_decimal = text.try_cast("decimal(38,18)")
-        has_exponent = F.schema_of_variant(value) == "DOUBLE"
-        lossless = as_decimal.cast("double") == text.try_cast("double")
-        return F.when(has_exponent & lossless, F.to_json(as_decimal.cast("variant"))).otherwise(text)
-
-    content = F.map_filter(filled_fields(record), lambda name, _: name != ignoring)
-    return F.md5(F.to_json(F.transform_values(content, spelled)))
+    def spelled(name: Column, text: Column) -> Column:
+        as_string, as_integer = F.concat(F.lit("'"), text), text.try_cast("decimal(38,0)")
+        return (
+            F.when(~text.rlike(_LIKE_A_LITERAL), as_string)
+            .when(sent_as_string(record, name), as_string)
+            .when(text.rlike(r"\A[\[{]"), F.coalesce(F.to_json(F.try_parse_json(text)), text))
+            .when(text.rlike(r"\.0\z|E\d") & (as_integer == text.try_cast("double")), as_integer.cast("string"))
+            .otherwise(text)
+        )
+
+    content = F.map_filter(as_column(record)["text"], lambda name, text: text.isNotNull() & (name != ignoring))
+    return F.md5(F.to_json(F.sort_array(F.map_entries(F.transform_values(content, spelled)))))

@@ -4,6 +4,7 @@ A change is a whole record with ``eff_from``, the time it takes effect, and opti
 A version is valid from ``eff_from`` up to but excluding ``eff_to``; the open one has ``crnt_flag``.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,6 +17,8 @@ from lakewright.operators.joins import without_keys
 from lakewright.operators.rows import latest
 from lakewright.operators.timelines import greatest_before, state_changes
 
+log = logging.getLogger(__name__)
+
 
 def open_end() -> Column:
     """The ``eff_to`` of an open version, so that range filters need no case for null."""
@@ -42,7 +45,7 @@ def build_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     Values compare exactly, with null equal to null. A delete closes the open version without a
     successor, and a later change opens the key again.
     """
-    is_present = ~F.col("is_deleted") if "is_deleted" in changes.columns else F.lit(True)
+    is_present = F.expr("is_deleted IS NOT TRUE") if "is_deleted" in changes.columns else F.lit(True)
     by_period = changes.withColumn("_period", floor_time("eff_from", rules.period))
     counted = latest(by_period, [*rules.keys, "_period"], ["eff_from", *rules.tiebreak]).drop("_period")
     state = F.when(is_present, F.struct(*rules.tracked))
@@ -118,3 +121,9 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .where("current_versions > 1 OR unclosed_expired > 0 OR overlapping_versions > 0")
     )
+
+
+def audit_with_counts(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Log the table's total, current and expired counts, and return ``audit_history``."""
+    log.info("Auditing a history of %s", history_counts(history))
+    return audit_history(history, keys)

@@ -17,6 +17,8 @@ from lakewright.storage.scratch import materialize
 _FOLDS = 5
 _ALL_FOLDS = -1
 _ROWS_PER_TASK = 50_000
+# With fewer rows a tree could draw none at all, and would then predict zero.
+_FEWEST_ROWS_TO_BAG = 50
 # Below every real value, so that one split sets missing numbers apart.
 _MISSING = -1e30
 
@@ -97,6 +99,7 @@ class Forest:
             maxDepth=spec.depth,
             minInstancesPerNode=5,
             featureSubsetStrategy="0.6",
+            bootstrap=rows >= _FEWEST_ROWS_TO_BAG,
             seed=spec.seed,
         )
         return replace(model, trees=learner.fit(arranged.select("features", spec.label)))

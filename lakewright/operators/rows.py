@@ -4,17 +4,22 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def per_key(*keys: str) -> WindowSpec:
+    """A window over each key. It leads with a hash, because ids that share their first bytes sort slowly."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` values for each key; nulls are lowest.
 
     Spark plans this as a group limit that runs before the shuffle too, so a hot key sends one row
     per input partition, however many it has.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(name) for name in order])
+    newest_first = per_key(*keys).orderBy(*[F.desc_nulls_last(name) for name in order])
     return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 
@@ -30,6 +35,13 @@ def split_at(rows: DataFrame, column: str, *cuts: date) -> list[DataFrame]:
     return [rows.where(span) for span in [arrived.isNull() | (arrived < cuts[0]), *between, arrived >= cuts[-1]]]
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all cores before costly work per row, for which AQE's sizing by bytes is too coarse."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *by)
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of computing it again.
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright.functions.columns import labels
-from lakewright.functions.records import field_text, field_type, filled_fields, typed_field, typed_fields
+from lakewright.functions.records import (
+    field_text,
+    fields_as_json,
+    filled_names,
+    sent_as_string,
+    typed_field,
+    typed_fields,
+)
 from lakewright.operators.rows import computed_once
 from lakewright.sources.settings import collect_settings
 
@@ -51,11 +58,11 @@ def conform_columns(rows: DataFrame, target: T.StructType, mode: str) -> DataFra
     """Prepare rows for a table: 'merge' keeps new columns, 'drop' removes them, 'cast' retypes shared ones."""
     if mode not in CONFORM_MODES:
         raise ValueError(f"The mode must be one of {CONFORM_MODES}, not {mode!r}")
-    shared = [name for name in rows.columns if name in target.names]
+    drift = compare_schemas(target, rows.schema)
     if mode == "drop":
-        return rows.select(*shared)
+        return rows.drop(*drift.added)
     if mode == "cast":
-        return rows.withColumns({name: F.col(name).try_cast(target[name].dataType) for name in shared})
+        return rows.withColumns({name: F.col(name).try_cast(target[name].dataType) for name in drift.retyped})
     return rows
 
 
@@ -74,23 +81,15 @@ def rescue_records(records: DataFrame, expected: str) -> DataFrame:
     values = {field.name: typed_field("record", field) for field in schema}
     for field in schema:
         if isinstance(field.dataType, T.StringType):
-            values[field.name] = F.when(field_type("record", field.name) == "STRING", values[field.name])
+            values[field.name] = F.when(sent_as_string("record", field.name), values[field.name])
     loaded = labels({name: F.isnotnull(name) for name in schema.names})
-    misfits = F.map_filter(filled_fields("record"), lambda name, _: ~F.array_contains("_loaded", name))
+    misfits = F.coalesce(F.array_except(filled_names("record"), loaded), F.array())
     is_corrupt = F.isnull("record")
-    return (
-        records.withColumns(values)
-        .transform(computed_once, "_loaded", loaded)
-        .transform(computed_once, "_misfits", misfits)
-        .withColumns(
-            {
-                "is_corrupt": is_corrupt,
-                "rescued_fields": F.coalesce(F.sort_array(F.map_keys("_misfits")), F.array()),
-                "rescued_data": F.when(is_corrupt, F.col("raw_line")).when(F.size("_misfits") > 0, F.to_json("_misfits")),
-            }
-        )
-        .drop("record", "_loaded", "_misfits")
+    rescued_data = F.when(is_corrupt, F.col("raw_line")).when(
+        F.size("rescued_fields") > 0, fields_as_json("record", "rescued_fields")
     )
+    rescued = computed_once(records.withColumns(values), "rescued_fields", misfits)
+    return rescued.withColumns({"is_corrupt": is_corrupt, "rescued_data": rescued_data}).drop("record")
 
 
 def column_name(field: str, taken: Collection[str] = ()) -> str:
@@ -107,11 +106,12 @@ def column_name(field: str, taken: Collection[str] = ()) -> str:
 
 def field_names(records: DataFrame) -> list[str]:
     """The names of the top-level fields that have a value in some record."""
-    names = records.select(F.explode(F.map_keys(filled_fields("record")))).distinct()
+    names = records.select(F.explode(filled_names("record"))).distinct()
     return sorted(row[0] for row in collect_settings(names, "distinct field names"))
 
 
 def as_text_columns(records: DataFrame, fields: Collection[str], reserved: Collection[str] = ()) -> DataFrame:
     """Exchange ``record`` for one text column per field; see ``column_name``."""
     taken = {*records.columns, *reserved}
-    return records.withColumns({column_name(field, taken): field_text("record", field) for field in fields}).drop("record")
+    columns = {column_name(field, taken): field_text("record", field) for field in fields}
+    return records.withColumns(columns).drop("record")

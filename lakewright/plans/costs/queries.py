@@ -15,7 +15,7 @@ _BENCHMARK_COLUMNS = ("benchmark_cost", "cost_variance", "cost_variance_pct", "i
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cost_feed")
+    return read_table(spark, data_dir, "cost_feed", spread_by="line_id")
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def attributed_costs(spark: SparkSession, data_dir: str, year: int = THIS_YEAR)
     period = ("billing_month", "billing_year", "billing_qtr")
     centre = ("cost_centre_id", "cost_centre_name", "division", "budget_code")
     anomaly, age = ("z_score", "is_anomaly"), ("asset_age_years", "age_category")
-    return attribution.attributed_costs(lake).read().select(*line, *period, *centre, *_BENCHMARK_COLUMNS, *anomaly, *age)
+    stored = attribution.attributed_costs(lake).read()
+    return stored.select(*line, *period, *centre, *_BENCHMARK_COLUMNS, *anomaly, *age)
 
 
 def costs_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

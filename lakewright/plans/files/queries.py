@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.functions.records import filled_fields
+from lakewright.functions.records import filled_names
 from lakewright.functions.times import DAY, start_of
 from lakewright.operators.history import with_intervals
 from lakewright.operators.rows import split_at, stack
@@ -51,7 +51,7 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset_id",
         "raw_line",
         F.isnull("record").alias("is_corrupt"),
-        F.coalesce(F.sort_array(F.map_keys(filled_fields("record"))), F.array()).alias("filled_fields"),
+        F.coalesce(filled_names("record"), F.array()).alias("filled_fields"),
     )
 
 

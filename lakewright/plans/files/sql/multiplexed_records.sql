@@ -1,6 +1,6 @@
 -- uses: parsed_lines, line_fields
 WITH payloads AS (
-    SELECT source_file, line_no, string_agg(to_json(name) || ':' || field_value, ',' ORDER BY name) AS members
+    SELECT source_file, line_no, string_agg(to_json(name) || ':' || field_value, ',' ORDER BY field_no) AS members
     FROM line_fields GROUP BY ALL
 )
 SELECT source_file, line_no, dataset_id, 'silver.' || dataset_id AS target_table,

@@ -44,8 +44,9 @@ def matching_events(segmented: DataFrame, due: DataFrame) -> DataFrame:
     by_segment = segmented.withColumn("event_date", utc_date("event_ts")).withColumn("segment", F.explode("segments"))
     in_dates = F.expr("event_date BETWEEN start_date AND end_date")
     matches = lookup(by_segment, targets, ["segment"], ["event_id"], how="inner", condition=in_dates)
+    matches = matches.withColumn("matched", F.array_intersect("segments", "target_segments"))
     # An event that shares several segments with a campaign is kept for the first of them only.
-    return matches.withColumn("matched", F.array_intersect("segments", "target_segments")).where("segment = get(matched, 0)")
+    return matches.where("segment = get(matched, 0)")
 
 
 def audiences(matches: DataFrame) -> DataFrame:
@@ -71,7 +72,11 @@ def daily_reach(matches: DataFrame) -> DataFrame:
     days = (
         device_days.withColumn("is_new", F.col("event_date") == first_day)
         .groupBy("campaign_id", "event_date")
-        .agg(F.sum("count").alias("event_count"), F.count("*").alias("devices"), F.count_if("is_new").alias("new_devices"))
+        .agg(
+            F.sum("count").alias("event_count"),
+            F.count("*").alias("devices"),
+            F.count_if("is_new").alias("new_devices"),
+        )
     )
     so_far = F.sum("new_devices").over(Window.partitionBy("campaign_id").orderBy("event_date"))
     return days.withColumn("cumulative_devices", so_far)
@@ -83,7 +88,9 @@ def segment_reach(segmented: DataFrame) -> DataFrame:
     Events are read once into daily HyperLogLog sketches (0.8% standard error), which are merged
     for the longer periods.
     """
-    by_segment = segmented.select("device_id", utc_date("event_ts").alias("day"), F.explode("segments").alias("segment"))
+    by_segment = segmented.select(
+        "device_id", utc_date("event_ts").alias("day"), F.explode("segments").alias("segment")
+    )
     daily = by_segment.groupBy("segment", "day").agg(
         F.count("*").alias("events"), F.hll_sketch_agg(F.xxhash64("device_id"), 14).alias("devices")
     )
@@ -92,7 +99,10 @@ def segment_reach(segmented: DataFrame) -> DataFrame:
     return (
         daily.withColumn("reach_period", F.explode(periods))
         .groupBy("segment", "reach_period")
-        .agg(F.sum("events").alias("event_count"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("approx_devices"))
+        .agg(
+            F.sum("events").alias("event_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("approx_devices"),
+        )
     )
 
 
@@ -135,7 +145,8 @@ def _summary(statuses: DataFrame, run_date: date) -> DataFrame:
         F.expr("count_if(status = 'FAILED') AS run_failed"),
         F.to_json(F.map_from_entries(F.sort_array(failures))).alias("errors"),
     )
-    run_status = "CASE WHEN run_total = 0 THEN 'NO_CAMPAIGNS' WHEN run_failed = 0 THEN 'SUCCESS' ELSE 'PARTIAL_FAILURE' END"
+    run_status = """CASE WHEN run_total = 0 THEN 'NO_CAMPAIGNS' WHEN run_failed = 0 THEN 'SUCCESS'
+        ELSE 'PARTIAL_FAILURE' END"""
     return counted.withColumns({"run_status": F.expr(run_status), "run_ts": F.current_timestamp()})
 
 

@@ -75,6 +75,10 @@ def read_bronze(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(_BRONZE_COLUMNS).parquet(lake.path(_BRONZE))
 
 
+def stream_bronze(lake: Lake) -> DataFrame:
+    return lake.spark.readStream.schema(_BRONZE_COLUMNS).parquet(lake.path(_BRONZE))
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """The last valid arrival of each event, with its cell and the day it arrived.
 

@@ -28,7 +28,8 @@ RULES = ChangeRules(keys=["poi_id"], tracked=ATTRIBUTES, tiebreak=ATTRIBUTES, pe
 
 
 def _listings(staging: DataFrame) -> DataFrame:
-    return staging.where("poi_id IS NOT NULL").select("poi_id", *ATTRIBUTES, utc_midnight("load_date").alias("eff_from"))
+    identified = staging.where("poi_id IS NOT NULL")
+    return identified.select("poi_id", *ATTRIBUTES, utc_midnight("load_date").alias("eff_from"))
 
 
 def poi_versions(staging: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def category_shares(pois: DataFrame) -> DataFrame:
     """The number and percentage of POIs in each category, largest first."""
     counted = pois.groupBy("poi_category").agg(F.count("*").alias("poi_count"))
     with_total = counted.withColumn("total", counted.agg(F.sum("poi_count")).scalar())
-    return with_total.withColumn("pct", rounded_ratio("poi_count", "total", times=100)).drop("total").orderBy(F.desc("poi_count"))
+    shares = with_total.withColumn("pct", rounded_ratio("poi_count", "total", times=100))
+    return shares.drop("total").orderBy(F.desc("poi_count"))
 
 
 def poi_history(lake: Lake) -> ChangeTarget:

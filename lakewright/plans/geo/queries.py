@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.hexgrid import FINE, LOCAL, REGIONAL, cell_at, cell_boundary, cell_centre, cell_ring
-from lakewright.operators import spatial
-from lakewright.operators.history import current_versions, with_intervals
+from lakewright.operators.containment import containing_areas
+from lakewright.operators.global_grid import with_global_cells
+from lakewright.operators.history import changed_records, current_versions, with_intervals
 from lakewright.operators.joins import lookup
+from lakewright.operators.proximity import POSITION, nearest_site, within_radius
 from lakewright.operators.quality import health_summary
-from lakewright.operators.rows import split_at
 from lakewright.plans.calendar import REPORTING_DAY
 from lakewright.plans.geo import campaigns, events, pois, segments, traffic
 from lakewright.sources.tables import read_table, stream_table
@@ -69,7 +70,9 @@ def events_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_events(spark: SparkSession, data_dir: str, since: date = REPORTING_DAY.replace(day=1)) -> DataFrame:
     """Store the clean events in two appends, cluster the recent partitions, and show where each row lies."""
     table = events.silver_events(Lake.scratch(spark))
-    clean = clean_events(spark, data_dir).select("event_id", "device_id", *events.LOCATION_KEYS, "event_ts", "ingest_date")
+    clean = clean_events(spark, data_dir).select(
+        "event_id", "device_id", *events.LOCATION_KEYS, "event_ts", "ingest_date"
+    )
     clean = materialize(clean)
     in_morning = F.pmod(F.unix_seconds("event_ts"), F.lit(86_400)) < 43_200
     table.append(clean.where(in_morning))
@@ -92,6 +95,11 @@ def event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "network_events").select("event_id", "latitude", "longitude", *cells)
 
 
+def event_global_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean events with their H3 ids at the regional, local and fine resolution, for map tools."""
+    return with_global_cells(_event_positions(spark, data_dir), REGIONAL, LOCAL, FINE)
+
+
 def cell_shapes(spark: SparkSession, data_dir: str, resolution: int = LOCAL) -> DataFrame:
     """Centre, ring and outline of each cell that holds a billed asset."""
     occupied = read_table(spark, data_dir, "cost_feed").select(cell_at(resolution).alias("cell_id")).distinct().dropna()
@@ -107,12 +115,14 @@ def cell_shapes(spark: SparkSession, data_dir: str, resolution: int = LOCAL) ->
 
 def events_with_cell_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event with every current POI in its own cell, or with nulls if there is none."""
-    joined = segments.join_by_cell(clean_events(spark, data_dir), current_pois(spark, data_dir), "poi_id", "poi_category")
+    joined = segments.join_by_cell(
+        clean_events(spark, data_dir), current_pois(spark, data_dir), "poi_id", "poi_category"
+    )
     return joined.select("event_id", "poi_id", "device_id", "cell_id", "poi_category")
 
 
 def _event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_events(spark, data_dir).select("event_id", *spatial.POSITION)
+    return clean_events(spark, data_dir).select("event_id", *POSITION)
 
 
 def containing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,53 +130,52 @@ def containing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = read_table(spark, data_dir, "cell_sites").selectExpr(
         "cell_site_id", "stack(2, false, voronoi_polygon_wkt, true, sub_voronoi_polygon_wkt) AS (is_indoor, wkt)"
     )
-
-    def lowest_sites(positions: DataFrame) -> DataFrame:
-        return spatial.containing_areas(positions, areas).groupBy(*spatial.POSITION).agg(
-            F.expr("min(cell_site_id) FILTER (WHERE NOT is_indoor) AS coverage_site_id"),
-            F.expr("min(cell_site_id) FILTER (WHERE is_indoor) AS indoor_site_id"),
-        )
-
-    return spatial.at_positions(_event_positions(spark, data_dir), lowest_sites, ["event_id"]).drop(*spatial.POSITION)
+    return containing_areas(
+        _event_positions(spark, data_dir),
+        ["event_id"],
+        areas,
+        F.expr("min(cell_site_id) FILTER (WHERE NOT is_indoor) AS coverage_site_id"),
+        F.expr("min(cell_site_id) FILTER (WHERE is_indoor) AS indoor_site_id"),
+    )
 
 
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's nearest site, with its type, band and distance."""
     sites = read_table(spark, data_dir, "cell_sites").withColumnRenamed("cell_site_id", "nearest_site_id")
-    nearest = spatial.at_positions(
-        _event_positions(spark, data_dir),
-        lambda positions: spatial.nearest_site(positions, sites, "nearest_site_id"),
-        ["event_id"],
-    )
+    nearest = nearest_site(materialize(_event_positions(spark, data_dir)), "event_id", sites, "nearest_site_id")
     attributes = sites.select("nearest_site_id", "site_type", "technology_band")
-    return lookup(nearest, attributes, ["nearest_site_id"], ["event_id"]).select("event_id", *attributes.columns, "distance_m")
+    described = lookup(nearest, attributes, ["nearest_site_id"], ["event_id"])
+    return described.select("event_id", *attributes.columns, "distance_m")
 
 
 def pois_within_radius(spark: SparkSession, data_dir: str, metres: float = POI_SEARCH_METRES) -> DataFrame:
     """The number, categories and least distance of the current POIs around each clean event."""
-    places = current_pois(spark, data_dir)
-    found = spatial.at_positions(
-        _event_positions(spark, data_dir),
-        lambda positions: spatial.within_radius(positions, places, metres, "poi_category"),
-        ["event_id"],
-    )
-    return found.selectExpr(
-        "event_id",
-        "coalesce(place_count, 0) AS poi_count",
-        "coalesce(categories, array()) AS poi_categories",
-        "nearest_m AS nearest_poi_m",
-    )
+    positions = materialize(_event_positions(spark, data_dir))
+    found = within_radius(positions, "event_id", current_pois(spark, data_dir), metres, "poi_category")
+    return found.toDF("event_id", "poi_count", "poi_categories", "nearest_poi_m")
+
+
+def _latest_load(staging: DataFrame) -> date:
+    return staging.agg(F.max("load_date")).first()[0] or REPORTING_DAY
 
 
 def poi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the POI history from the earlier loads, refresh it with the latest, and return it."""
     lake, staging = Lake.scratch(spark), read_table(spark, data_dir, "poi_staging")
-    latest_load = staging.agg(F.max("load_date")).first()[0] or REPORTING_DAY
+    latest_load = _latest_load(staging)
     pois.backfill_pois(lake, staging.where(F.col("load_date") < latest_load))
     pois.refresh_pois(lake, staging, latest_load)
     return with_intervals(pois.poi_history(lake).read(), "poi_id", *pois.ATTRIBUTES)
 
 
+def latest_poi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The POIs that the latest load adds or changes, which is all that its merge has to write."""
+    staging = read_table(spark, data_dir, "poi_staging")
+    is_latest = F.col("load_date") == _latest_load(staging)
+    listed, history = pois.latest_listings(staging.where(is_latest)), pois.poi_versions(staging.where(~is_latest))
+    return changed_records(listed, history, pois.RULES)
+
+
 def current_poi_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POIs as they stand now, with the time of their last change, by category and name."""
     current = current_versions(_poi_versions(spark, data_dir))
@@ -184,7 +193,7 @@ def event_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, sites = Lake.scratch(spark), read_table(spark, data_dir, "cell_sites")
     segments.build_gold(lake, clean_events(spark, data_dir), current_pois(spark, data_dir), sites)
     flags = [f"is_{segment}" for segment in segments.SEGMENT_RULES]
-    return segments.gold_segments(lake).read().drop(*spatial.POSITION, *flags)
+    return segments.gold_segments(lake).read().drop(*POSITION, *flags)
 
 
 def event_segments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

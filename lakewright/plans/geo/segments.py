@@ -69,7 +69,9 @@ def segment_events(events: DataFrame, pois: DataFrame, spread_by: Sequence[str]
     return _with_segments(lookup(events, surroundings, ["cell_id"], spread_by))
 
 
-def segment_events_as_of(events: DataFrame, poi_history: DataFrame, spread_by: Sequence[str] = ("event_id",)) -> DataFrame:
+def segment_events_as_of(
+    events: DataFrame, poi_history: DataFrame, spread_by: Sequence[str] = ("event_id",)
+) -> DataFrame:
     """Like ``segment_events``, with the POI versions that were valid at each row's event_ts.
 
     A cell's surroundings change only when a nearby version opens or closes, so it has at most one
@@ -80,8 +82,9 @@ def segment_events_as_of(events: DataFrame, poi_history: DataFrame, spread_by: S
     next_point = F.lead("valid_from").over(Window.partitionBy("cell_id").orderBy("valid_from"))
     periods = turning_points.withColumn("valid_to", next_point)
     covers = F.expr("eff_from <= valid_from AND valid_from < eff_to")
-    counts = join_on(periods, spans, ["cell_id"], null_safe=False, condition=covers).groupBy(*periods.columns, "poi_category")
-    surroundings = materialize(_surroundings(counts.agg(F.sum("count").alias("count")), periods.columns))
+    present = join_on(periods, spans, ["cell_id"], null_safe=False, condition=covers)
+    counts = present.groupBy(*periods.columns, "poi_category").agg(F.sum("count").alias("count"))
+    surroundings = materialize(_surroundings(counts, periods.columns))
 
     in_period = F.expr("valid_from <= event_ts AND event_ts < valid_to")
     surrounded = lookup(events, surroundings, ["cell_id"], spread_by, condition=in_period)

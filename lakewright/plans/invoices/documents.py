@@ -1,4 +1,4 @@
-"""From document files to the texts of their pages. The codecs are the caller's; Spark spreads the work."""
+"""From document files to the texts of their pages. The caller may choose the codecs; Spark spreads the work."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import ColumnOrName
 from lakewright.functions.text import stripped
 from lakewright.operators.per_file import attempt
+from lakewright.operators.rows import spread
 from lakewright.sources.files import read_files
+from lakewright.sources.pdf_text import pdf_page_texts
 from lakewright.storage.scratch import materialize
 
 PDF_GLOB = "*.[pP][dD][fF]"
@@ -27,7 +29,7 @@ class Codecs:
     ``recognise`` the text of one image. Without the last two, scans are not recognised.
     """
 
-    read_text: Callable[[bytes], Sequence[str | None]]
+    read_text: Callable[[bytes], Sequence[str | None]] = pdf_page_texts
     render: Callable[[bytes], Sequence[bytes]] | None = None
     recognise: Callable[[bytes], str] | None = None
 
@@ -76,18 +78,21 @@ def recognised_pages(opened: DataFrame, codecs: Codecs) -> DataFrame:
     """file_path, page_no, text and error for every page of the scans among opened documents.
 
     Recognition is by far the dearest step, so pages rather than files are spread over the cluster,
-    and a long scan holds up no task. The partition count is fixed because AQE would size the tasks
-    by bytes, not by work.
+    and a long scan holds up no task.
     """
-    spark = opened.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    no_pages = "IF(index IS NULL, 'The scan has no page images', NULL)"
     return (
         opened.where(is_scan())
         .select("file_path", attempt(codecs.render, "content", "array<binary>").alias("pages"))
         .select("file_path", "pages.error", F.posexplode_outer("pages.value").alias("index", "image"))
-        .repartition(tasks, "file_path", "index")
+        .transform(spread, "file_path", "index")
         .withColumn("read", attempt(codecs.recognise, "image", "string"))
-        .selectExpr("file_path", "index + 1 AS page_no", "read.value AS text", "coalesce(error, read.error) AS error")
+        .selectExpr(
+            "file_path",
+            "index + 1 AS page_no",
+            "read.value AS text",
+            f"coalesce(error, read.error, {no_pages}) AS error",
+        )
     )
 
 

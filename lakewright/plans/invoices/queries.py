@@ -9,7 +9,7 @@ from lakewright.storage.lake import Lake
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "invoice_files")
+    return read_table(spark, data_dir, "invoice_files", spread_by="file_path")
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,9 @@ def active_suppliers(terms: DataFrame) -> list[Supplier]:
         else:
             usable = {field: text for field, text in given.items() if isinstance(text, str) and group_count(text)}
             faults += [f"the pattern for {field} is invalid" for field in given if field not in usable]
-        return Supplier(row.supplier_id, row.invoice_type, row.filename_pattern if claims_files else None, usable, faults)
+        return Supplier(
+            row.supplier_id, row.invoice_type, row.filename_pattern if claims_files else None, usable, faults
+        )
 
     active = collect_settings(terms.where("is_active").fillna({"invoice_type": "UNKNOWN"}), "active suppliers")
     return sorted(map(checked, active), key=lambda supplier: supplier.supplier_id)

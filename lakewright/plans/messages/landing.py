@@ -11,6 +11,7 @@ from lakewright import __version__
 from lakewright.functions.records import typed_fields
 from lakewright.functions.text import fingerprint
 from lakewright.functions.times import utc_date
+from lakewright.operators.rows import latest
 from lakewright.sources.broker import Subscription, stream_topics
 from lakewright.sources.files import utf8_text
 from lakewright.sources.records import with_json_record
@@ -42,7 +43,7 @@ def is_transaction() -> Column:
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """Each message once, however often the broker delivered it, with the UTC day it was sent."""
-    return envelopes.dropDuplicates(list(MESSAGE_ID)).withColumn("ingest_date", utc_date("msg_ts"))
+    return latest(envelopes, MESSAGE_ID, ["msg_ts"]).withColumn("ingest_date", utc_date("msg_ts"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

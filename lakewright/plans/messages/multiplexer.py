@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewright.functions.records import field_text
 from lakewright.functions.text import change_operation
 from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
@@ -33,24 +34,23 @@ def route_messages(messages: DataFrame, routes: DataFrame) -> DataFrame:
     active = routes.where("is_active").select("topic", "target_table", "scd_type", key_fields)
     routed = lookup(messages.select(*MESSAGE_ID, "msg_ts", "msg_value", "ingest_date"), active, ["topic"], MESSAGE_ID)
     routed = routed.withColumn("payload", F.when(F.isnotnull("target_table"), utf8_text("msg_value")))
-    parsed = computed_once(with_json_record(routed, "payload"), "fields", F.col("record").cast("map<string,string>"))
     reading = F.struct(
-        F.transform("key_fields", lambda name: F.col("fields")[name]).alias("key"),
-        change_operation(F.col("fields")[OPERATION_FIELD]).alias("operation"),
+        F.transform("key_fields", lambda name: field_text("record", name)).alias("key"),
+        change_operation(field_text("record", OPERATION_FIELD)).alias("operation"),
     )
     reason = """CASE
         WHEN target_table IS NULL THEN 'unroutable'
-        WHEN fields IS NULL THEN 'json_parse_failed'
+        WHEN record IS NULL THEN 'json_parse_failed'
         WHEN exists(reading.key, part -> part IS NULL) THEN 'missing_key'
         WHEN reading.operation IS NULL THEN 'unknown_operation' END"""
-    described = computed_once(parsed, "reading", reading).withColumns(
+    described = computed_once(with_json_record(routed, "payload"), "reading", reading).withColumns(
         {
             "business_key": F.array_join("reading.key", "|"),
             "operation": F.col("reading.operation"),
             "quarantine_reason": F.expr(reason),
         }
     )
-    return described.drop("record", "fields", "reading", "key_fields")
+    return described.drop("record", "reading", "key_fields")
 
 
 def accepted_changes(routed: DataFrame) -> DataFrame:

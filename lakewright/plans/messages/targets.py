@@ -79,6 +79,6 @@ def run_routing_job(lake: Lake, now: datetime | None = None) -> Outcomes[list[st
 def multiplexer_status(lake: Lake) -> DataFrame:
     """The multiplexer rows with processed_flag and processed_ts."""
     source = multiplexer(lake)
-    marks = Ledger(source).entries().withColumnRenamed("consumer", "topic")
+    marks = Ledger(source).entries().withColumnsRenamed({"consumer": "topic", "batch": BATCH})
     marked = lookup(source.read(with_batch=True), marks, ["topic", BATCH], ["msg_id"])
     return marked.withColumn("processed_flag", F.isnotnull("processed_ts")).drop(BATCH)

@@ -1,0 +1,79 @@
+"""The embedded text of plain PDFs, as billing systems write them, without a PDF library.
+
+It reads unencrypted files with ordinary objects, raw or Flate content and Latin (WinAnsi) fonts, and
+refuses others rather than guess. Pass a full reader in ``Codecs`` where those occur.
+"""
+
+import re
+import sys
+import zlib
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_UNSUPPORTED = re.compile(rb"/(?:Encrypt|ObjStm|Type0|Differences)\b")
+_TOKEN = re.compile(rb"\(((?:[^\\()]|\\.|\([^()]*\))*)\)|<([0-9A-Fa-f\s]*)>|(/?[^\s\[\]()<>/]+)", re.DOTALL)
+_ESCAPE = re.compile(rb"\\([0-7]{1,3}|.)", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+
+
+def _references(dictionary: bytes, key: bytes) -> list[int]:
+    entry = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", dictionary)
+    return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", entry[1])] if entry else []
+
+
+def _unescaped(escape: re.Match) -> bytes:
+    return bytes([int(escape[1], 8) % 256]) if escape[1][:1] in b"01234567" else _ESCAPED.get(escape[1], escape[1])
+
+
+def _shown_text(content: bytes) -> Iterator[bytes]:
+    """The strings of a content stream, with a line break or a gap wherever the text position moves."""
+    operands, has_text, gap, height = [], False, b"", None
+    for token in _TOKEN.finditer(content):
+        literal, hexadecimal, word = token.groups()
+        if word is None:
+            operands.append(
+                _ESCAPE.sub(_unescaped, literal) if hexadecimal is None else bytes.fromhex(hexadecimal.decode())
+            )
+        elif re.fullmatch(rb"[+-]?[\d.]+", word):
+            operands.append(float(word))
+        elif not word.startswith(b"/"):
+            if word in (b"T*", b"'", b'"'):
+                gap += b"\n"
+            elif word in (b"Td", b"TD", b"Tm") and has_text:
+                gap = b"  " if operands[-1] == (height if word == b"Tm" else 0) and b"\n" not in gap else b"\n"
+            if word == b"Tm":
+                height = operands[-1]
+            if word in (b"Tj", b"TJ", b"'", b'"'):
+                yield gap + b"".join(operand for operand in operands if isinstance(operand, bytes))
+                has_text, gap = True, b""
+            operands = []
+
+
+def pdf_page_texts(document: bytes) -> list[str]:
+    """The text of each page in reading order; '' for a page without any."""
+    if not document.startswith(b"%PDF-"):
+        raise ValueError("The file is not a PDF")
+    if feature := _UNSUPPORTED.search(document):
+        raise ValueError(f"The PDF uses {feature[0].decode()}, which needs a full PDF reader")
+    objects = {int(number): (dictionary, stream) for number, dictionary, stream in _OBJECT.findall(document)}
+
+    def content(number: int) -> bytes:
+        dictionary, stream = objects[number]
+        return zlib.decompressobj().decompress(stream) if b"/Filter" in dictionary else stream
+
+    def pages(number: int) -> Iterator[str]:
+        node = objects[number][0]
+        if b"/Kids" in node:
+            for child in _references(node, b"Kids"):
+                yield from pages(child)
+        else:
+            shown = _shown_text(b"\n".join(map(content, _references(node, b"Contents"))))
+            yield b"".join(shown).decode("cp1252", "replace")
+
+    catalogue = objects[_references(document[document.rindex(b"/Root") :], b"Root")[0]][0]
+    return list(pages(_references(catalogue, b"Pages")[0]))

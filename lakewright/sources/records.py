@@ -5,17 +5,20 @@ broken line. Here every line keeps its position and raw text, fields are named b
 and a line is either one whole record or corrupt.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column
+from lakewright.functions.records import make_record
 from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
 from lakewright.sources.settings import collect_settings
 
-_END_MARK = "end of record"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -28,7 +31,7 @@ class Csv:
 
     def values(self, line: Column) -> Column:
         """The values of a line, unquoted but not trimmed; null if a quote is left open."""
-        delimiter, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
+        delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
         quoted = f"{quote}((?:[^{quote}]++|{quote}{quote})*+){quote}([^{delimiter}]*+)"
         value = f"({quoted}|(?!{quote})[^{delimiter}]*+){delimiter}"
 
@@ -45,7 +48,7 @@ class Csv:
 
     def header(self, file_text: Column) -> Column:
         """The column names of a file; null in place of an empty or repeated name."""
-        first_line = F.regexp_extract(file_text, r"(?s)\A\x{feff}?(.*?)(?:\r?\n|\z)", 1)
+        first_line = F.regexp_extract(file_text, rf"(?s)\A{_BYTE_ORDER_MARK}?(.*?)(?:\r?\n|\z)", 1)
         names = self.values(first_line)
 
         def usable(found: Column) -> Column:
@@ -57,24 +60,26 @@ class Csv:
 
 
 def with_json_record(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``record``: the text as a VARIANT if it is exactly one JSON object with distinct names, else null."""
+    """Add ``record``, which is null unless the text is exactly one well-formed JSON object."""
     text = as_column(text)
-    # The parser stops after the first value; what follows it inside an array has to be the mark.
-    enclosed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("record", "$[1]", "string") == _END_MARK
-    parsed = computed_once(rows, "record", F.try_parse_json(enclosed))
-    return computed_once(parsed, "record", F.when(is_whole, F.try_variant_get("record", "$[0]", "variant")))
+    # The parser ignores whatever follows a complete value, so the text is embedded in a larger one.
+    enclosed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit('{"found":['), text, F.lit('],"is_whole":true}')))
+    parsed = F.from_json(enclosed, "found array<map<string,string>>, is_whole boolean, fault string", _STRICT_JSON)
+    is_one_object = F.expr("record.is_whole AND record.fault IS NULL AND size(record.found) = 1")
+    record = F.when(is_one_object, make_record(F.col("record.found")[0], text))
+    return computed_once(computed_once(rows, "record", parsed), "record", record)
 
 
 def _with_csv_record(lines: DataFrame, dialect: Csv) -> DataFrame:
     named = F.filter(F.arrays_zip("names", "values"), lambda pair: pair["names"].isNotNull() & (pair["values"] != ""))
-    record = F.when(F.array_size("values") == F.array_size("names"), F.to_variant_object(F.map_from_entries(named)))
+    record = F.when(F.array_size("values") == F.array_size("names"), make_record(F.map_from_entries(named)))
     split = lines.withColumn("values", dialect.values(F.col("raw_line")))
     return computed_once(split, "record", record).drop("names", "values")
 
 
 def _numbered_lines(files: DataFrame, *carried: str) -> DataFrame:
-    unmarked = F.regexp_replace("file_text", r"\A\x{feff}", "")
+    text = F.col("file_text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
     return (
         files.select("file_path", "modified_ts", *carried, F.posexplode(lines).alias("index", "raw_line"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.operators.joins import estimated_bytes
+
 EVENT_FIELDS = """
     event_id string, device_id string, cell_site_id string, latitude double, longitude double,
     event_type string, signal_strength double, event_ts timestamp, technology string, data_usage_mb double"""
@@ -37,9 +39,21 @@ SCHEMAS = {
         theoretical_monthly_cost double""",
 }
 
+_WORTH_SPREADING_BYTES = 256 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """A source table.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    ``spread_by`` names a unique column and asks for all cores to get rows, for costly work per row.
+    It shuffles only a table so small that it may have fewer Parquet row groups than there are cores.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if spread_by and _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores, spread_by)
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 500) -> DataFrame:

@@ -63,4 +63,4 @@ def cluster_table(
             ranges = math.ceil(sum(files[file] for file in large) / target_file_bytes)
             # The row hash comes last, so that even a single hot key can be cut into several files.
             arranged.append(rows.repartitionByRange(ranges, *order, F.xxhash64(*rows.columns)))
-        table.replace_files(files, stack(arranged).sortWithinPartitions(*order), keep_layout=True)
+        table.replace_files(files, stack(arranged), order=order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.functions.columns import labels
+from lakewright.operators.schemas import conform_columns
 from lakewright.storage.tables import AppendTable
 
 
@@ -27,7 +28,7 @@ class Declaration:
         schema = StructType.fromDDL(self.columns)
         omitted = [name for name in schema.names if name not in rows.columns]
         filled = rows.withColumns({name: F.lit(self.defaults.get(name)) for name in omitted})
-        typed = filled.selectExpr(*[f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
+        typed = conform_columns(filled.select(*schema.names), schema, "cast")
         return (
             typed.withColumn("missing_columns", labels({name: F.isnull(name) for name in self.required}))
             .withColumn("accepted", F.size("missing_columns") == 0)

@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from lakewright.sources.settings import literal_table
-from lakewright.storage.tables import BATCH, AppendTable
+from lakewright.storage.tables import AppendTable
 
-_ENTRY = f"consumer string, {BATCH} string"
+_ENTRY = "consumer string, batch string"
 
 
 class Ledger:
@@ -33,7 +33,7 @@ class Ledger:
         waiting = [(consumer, batch) for batch in self._source.batches() for consumer in consumers]
         if waiting and self._entries.exists():
             offered = literal_table(self._source.spark, waiting, _ENTRY)
-            waiting = offered.join(self.entries(), ["consumer", BATCH], "left_anti").collect()
+            waiting = offered.join(self.entries(), ["consumer", "batch"], "left_anti").collect()
         pending: dict[str, list[str]] = {}
         for consumer, batch in sorted(waiting):
             pending.setdefault(consumer, []).append(batch)

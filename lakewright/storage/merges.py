@@ -12,10 +12,12 @@ from lakewright.operators.joins import join_on, lookup, without_keys
 from lakewright.operators.rows import latest, stack
 from lakewright.storage.lake import Lake
 from lakewright.storage.scratch import materialize
-from lakewright.storage.tables import SnapshotTable
+from lakewright.storage.tables import BATCH, SnapshotTable
 
 MERGE_TYPES = ("SCD1", "SCD2")
 
+_VERSION_COLUMNS = ("eff_to", "crnt_flag", "row_hash", "inserted_at", "updated_at")
+
 
 def upsert(
     table: SnapshotTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], batch: str | None = None
@@ -58,19 +60,18 @@ class ChangeTarget:
         return self.table.read()
 
     def merge(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Apply changes. Closed and opened versions become visible together."""
+        """Apply changes, whose keys are not null. Closed and opened versions become visible together."""
         day = utc_date("eff_from")
         # The month picks the journal's folders; the day lets Parquet skip files within them.
         dated = changes.withColumns({"change_date": day, "change_month": F.trunc(day, "month")})
         with self.table.write_lock:
             batch = self.journal.append(dated, batch)
-            changes = self.journal.read([batch])
             if not self.table.exists():
                 now = F.current_timestamp()
                 first = self._versions(self.journal.read())
                 self.table.overwrite(first.withColumns({"inserted_at": now, "updated_at": now}))
                 return
-            revisions = materialize(self._revisions(changes, batch))
+            revisions = materialize(self._revisions(self.journal.read([batch]), batch))
             if not revisions.isEmpty():
                 replaced = revisions.select(*self.rules.keys, "eff_from")
                 self.table.replace_keys(replaced, revisions.where(F.isnotnull("crnt_flag")))
@@ -80,38 +81,35 @@ class ChangeTarget:
         kept = versions if self.keeps_history else current_versions(versions)
         return kept.withColumn("row_hash", fingerprint(*self.rules.tracked))
 
+    def _of_keys(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return lookup(rows, wanted, self.rules.keys, spread_by=["eff_from", *self.rules.tiebreak], how="inner")
+
+    def _overtaken(self, touched: DataFrame, starts: DataFrame, batch: str) -> DataFrame:
+        """The changes of other batches that have to be replayed, because this batch has one before them."""
+        journal = self.journal.read(with_batch=True).where(F.col(BATCH) != batch).drop(BATCH)
+        first_day = F.lit(touched.agg(utc_date(F.min("_since"))).first()[0]).cast("date")
+        is_recent = (F.col("change_month") >= F.trunc(first_day, "month")) & (F.col("change_date") >= first_day)
+        overtaken = self._of_keys(journal.where(is_recent), touched).where("eff_from >= _since").drop("_since")
+        if self.keeps_history:
+            return overtaken
+        # Closed versions are not stored, so an overtaken key that has no version to start from starts afresh.
+        keys = self.rules.keys
+        afresh = materialize(without_keys(overtaken.select(*keys).distinct(), starts.select(*keys)))
+        return overtaken if afresh.isEmpty() else stack([overtaken, self._of_keys(journal, afresh)])
+
     def _revisions(self, changes: DataFrame, batch: str) -> DataFrame:
         """The versions that a batch adds or alters, and those that it undoes, whose crnt_flag is null."""
-        keys, order = self.rules.keys, ["eff_from", *self.rules.tiebreak]
-        since = floor_time(F.min("eff_from"), self.rules.period)
+        keys, since = self.rules.keys, floor_time(F.min("eff_from"), self.rules.period)
         touched = materialize(changes.groupBy(*keys).agg(since.alias("_since")))
-        first_day = touched.agg(utc_date(F.min("_since"))).first()[0]
-
-        def of_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-            return lookup(rows, wanted, keys, spread_by=order, how="inner", null_safe=True)
-
-        affected = of_keys(self.table.read(), touched).where("eff_to >= _since")
-        starts = affected.where("eff_from < _since").select(*[name for name in changes.columns if name in affected.columns])
-        journal = self.journal.read(with_batch=True).where(F.col("batch") != batch).drop("batch")
-        first_day = F.lit(first_day).cast("date")
-        recent = journal.where((F.col("change_month") >= F.trunc(first_day, "month")) & (F.col("change_date") >= first_day))
-        overtaken = of_keys(recent, touched).where("eff_from >= _since").drop("_since")
-        replay = [changes, starts, overtaken]
-        if not self.keeps_history:
-            # Closed versions are not stored, so a key that is overtaken before its stored row starts afresh.
-            afresh = materialize(without_keys(overtaken.select(*keys).distinct(), starts.select(*keys)))
-            if not afresh.isEmpty():
-                replay.append(of_keys(journal, afresh))
-        replayed = stack(replay)
-        if "is_deleted" in replayed.columns:
-            replayed = replayed.fillna({"is_deleted": False})
-
-        identity = F.struct("eff_to", "row_hash", *self.rules.tiebreak)
-        before = affected.select(*keys, "eff_from", "inserted_at", identity.alias("_stored"))
+        affected = self._of_keys(self.table.read(), touched).where("eff_to >= _since")
+        starts = affected.where("eff_from < _since").drop("_since", *_VERSION_COLUMNS)
+        replayed = self._versions(stack([changes, starts, self._overtaken(touched, starts, batch)]))
+
+        identity, now = F.struct("eff_to", "row_hash", *self.rules.tiebreak), F.current_timestamp()
+        stored = affected.select(*keys, "eff_from", "inserted_at", identity.alias("_stored"))
         return (
-            self._versions(replayed)
-            .join(before, [*keys, "eff_from"], "full")
+            replayed.join(stored, [*keys, "eff_from"], "full")
             .where(~identity.eqNullSafe(F.col("_stored")))
-            .withColumns({"inserted_at": F.coalesce("inserted_at", F.current_timestamp()), "updated_at": F.current_timestamp()})
+            .withColumns({"inserted_at": F.coalesce("inserted_at", now), "updated_at": now})
             .drop("_stored")
         )

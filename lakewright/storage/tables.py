@@ -1,6 +1,6 @@
 """Two ways to keep a table as plain Parquet so that a stopped job never leaves half a write visible.
 
-Every write goes to a folder of its own, ``<table>/batch=<name>/<partitions>/``, and no file is changed
+Every write goes to a folder of its own, ``<table>/write_batch=<name>/<partitions>/``, and no file is changed
 or removed afterwards. An ``AppendTable`` is all its batch folders. A ``SnapshotTable`` is the files
 that its newest snapshot lists. Like streaming checkpoints, both need a file system with atomic
 renames, and one application (with any number of threads) writes a table at a time.
@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewright.functions.columns import ColumnOrName
 from lakewright.operators.joins import with_keys, without_keys
 from lakewright.operators.schemas import widened
 from lakewright.storage.filesystem import Folder
 
-BATCH = "batch"
+BATCH = "write_batch"
 
+# Spark gives '' and null the same partition folder, so '' gets this one.
+_EMPTY_TEXT = "__EMPTY_TEXT__"
 _WRITE_LOCKS: dict[str, threading.RLock] = {}
 
 
@@ -44,9 +47,20 @@ class _ParquetTable:
         self._folder = Folder(spark, path)
         self.write_lock = _WRITE_LOCKS.setdefault(path, threading.RLock())
 
-    def _write(self, rows: DataFrame, folder: str, keep_layout: bool = False) -> None:
-        """Rebalancing merges small partitions into few files and splits a hot one over many tasks."""
-        rows = rows if keep_layout else rows.hint("rebalance", *self.partition_by)
+    def _respelled(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        texts = [name for name in self.partition_by if isinstance(rows.schema[name].dataType, T.StringType)]
+        respelled = {name: F.expr(f"IF(`{name}` = '{old}', '{new}', `{name}`)") for name in texts}
+        return rows.withColumns(respelled) if texts else rows
+
+    def _write(self, rows: DataFrame, folder: str, order: Sequence[ColumnOrName] = ()) -> None:
+        """Rebalancing merges small partitions into few files and splits a hot one over many tasks.
+
+        With an ``order``, the rows stay in their tasks and are sorted there instead.
+        """
+        if BATCH in rows.columns:
+            raise ValueError(f"The column name {BATCH} is reserved")
+        rows = self._respelled(rows, "", _EMPTY_TEXT)
+        rows = rows.sortWithinPartitions(*order) if order else rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder / folder)
 
     def _data_files(self, folder: str) -> list[str]:
@@ -59,7 +73,7 @@ class _ParquetTable:
 
     def _scan(self, schema: T.StructType, names: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema_on_disk(schema)).option("basePath", self.path)
-        return reader.parquet(*[self._folder / name for name in names])
+        return self._respelled(reader.parquet(*[self._folder / name for name in names]), _EMPTY_TEXT, "")
 
 
 class AppendTable(_ParquetTable):
@@ -111,7 +125,7 @@ class AppendTable(_ParquetTable):
         reader = self.spark.readStream.schema(self._schema_on_disk(schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path).select(*schema.names)
+        return self._respelled(reader.parquet(self.path), _EMPTY_TEXT, "").select(*schema.names)
 
 
 class SnapshotTable(_ParquetTable):
@@ -130,9 +144,9 @@ class SnapshotTable(_ParquetTable):
                 return snapshot
         return {**snapshot, "files": []}
 
-    def _commit(self, kept: Collection[str], rows: DataFrame, batch: str | None, keep_layout: bool = False) -> None:
+    def _commit(self, kept: Collection[str], rows: DataFrame, batch: str | None, order: Sequence[ColumnOrName]) -> None:
         folder = f"{BATCH}={_new_batch_name()}"
-        self._write(rows, folder, keep_layout)
+        self._write(rows, folder, order)
         snapshot = {"batch": batch, "schema": rows.schema.jsonValue(), "files": [*kept, *self._data_files(folder)]}
         self._folder.write_json(f"_snapshots/{len(self._snapshots()):010d}.json", snapshot)
 
@@ -158,12 +172,15 @@ class SnapshotTable(_ParquetTable):
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows and columns."""
         with self.write_lock:
-            self._commit([], rows, batch)
+            self._commit([], rows, batch, order=())
 
     def replace_files(
-        self, files: Collection[str], rows: DataFrame, batch: str | None = None, keep_layout: bool = False
+        self, files: Collection[str], rows: DataFrame, batch: str | None = None, order: Sequence[ColumnOrName] = ()
     ) -> None:
-        """Exchange some files for new rows in one step, creating or widening the table as needed."""
+        """Exchange some files for new rows in one step, creating or widening the table as needed.
+
+        With an ``order``, which starts with the partition columns, each task writes its own rows sorted.
+        """
         with self.write_lock:
             kept = []
             if self.exists():
@@ -171,7 +188,7 @@ class SnapshotTable(_ParquetTable):
                 schema = widened(stored.schema, rows.schema)
                 rows = stored.limit(0).unionByName(rows, allowMissingColumns=True).select(*schema.names)
                 kept = sorted(set(self._snapshot()["files"]).difference(files))
-            self._commit(kept, rows, batch, keep_layout)
+            self._commit(kept, rows, batch, order)
 
     def append(self, rows: DataFrame) -> None:
         self.replace_files([], rows)

@@ -1,13 +1,17 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +49,14 @@ def write_file(path: Path, content: str | bytes) -> None:
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+@contextmanager
+def fails_once(target: str) -> Iterator[None]:
+    """Make a function raise while the block runs, as if the job were stopped there; the block must fail."""
+    with patch(target, side_effect=InterruptedError("stopped for the test")) as stop, pytest.raises(Exception):
+        yield
+    assert stop.called
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
@@ -52,8 +64,9 @@ def _plain(value: object) -> object:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [(value is not None, value if isinstance(value, int) else str(value)) for value in row if not isinstance(value, float)]
-    return str([type(value) is float for value in row]), exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+    """Sorts by the exact values first, so that noise in the doubles cannot change which rows are compared."""
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def ordered_rows(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -67,6 +80,12 @@ def values(rows: DataFrame, column: str | None = None) -> list:
     return [row[0] for row in ordered_rows(rows if column is None else rows.select(column))]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(one) and math.isnan(other))
@@ -76,7 +95,9 @@ def _close(one: object, other: object) -> bool:
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, with doubles equal up to rounding noise."""
     found, wanted = (
-        sorted(ordered_rows(rows) if isinstance(rows, DataFrame) else (tuple(map(_plain, row)) for row in rows), key=_order)
+        sorted(
+            ordered_rows(rows) if isinstance(rows, DataFrame) else (tuple(map(_plain, row)) for row in rows), key=_order
+        )
         for rows in (actual, expected)
     )
     for one, other in zip(found, wanted):
