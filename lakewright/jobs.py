@@ -51,9 +51,9 @@ def count_site_traffic(lake: Lake, drain: bool = False) -> None:
     traffic.start_site_traffic(lake, events.stream_bronze(lake), drain).awaitTermination()
 
 
-def clean_events(lake: Lake) -> None:
-    """Rebuild the silver events from bronze."""
-    events.build_silver(lake, events.read_bronze(lake))
+def clean_events(lake: Lake, since: date = date.min) -> None:
+    """Upsert the bronze events that were ingested from a day on into silver."""
+    events.load_silver(lake, events.read_bronze(lake).where(f"ingest_date >= DATE '{since}'"))
 
 
 def cluster_events(lake: Lake, since: date, z_order: bool = False) -> None:

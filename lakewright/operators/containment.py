@@ -56,4 +56,6 @@ def containing_areas(points: DataFrame, keys: Sequence[str], areas: DataFrame, *
     in_box = F.expr("longitude > west AND longitude < east AND latitude > south AND latitude < north")
     contains = F.when(in_box, polygons.strictly_contains("_rings", "longitude", "latitude"))
     matches = lookup(probes, indexed, ["_side", "_column", "_row"], keys, condition=contains)
-    return matches.groupBy(*keys).agg(*summaries)
+    # One unmatched probe is enough to keep a point in the result.
+    is_needed = F.isnotnull("west") | F.col("_side").eqNullSafe(F.lit(min(sides, default=None)))
+    return matches.where(is_needed).groupBy(*keys).agg(*summaries)

@@ -112,48 +112,49 @@ def _base_cells() -> list[tuple]:
 
 def _on_faces(points: DataFrame) -> DataFrame:
     """Add each point's ``_face`` and its gnomonic coordinates ``_x`` and ``_y`` there, in base cell spacings."""
-
-    def along(axis: int) -> str:
-        products = [
-            " + ".join(f"_point.{name} * {value}D" for name, value in zip("xyz", frame[axis])) for frame in _frames()
-        ]
-        return f"array({', '.join(products)})"
-
-    located = computed_once(points, "_point", F.when(on_earth(), unit_vector()))
-    faced = computed_once(located, "_heights", F.expr(along(0)))
-    faced = faced.withColumn("_face", F.expr("int(nullif(array_position(_heights, array_max(_heights)), 0)) - 1"))
-    flat = {
-        name: F.expr(f"get({along(axis)}, _face) / array_max(_heights) / {_BASE_SPACING}D")
-        for name, axis in (("_x", 1), ("_y", 2))
-    }
-    return faced.withColumns(flat).drop("_point", "_heights")
+    heights = ", ".join("_px * {}D + _py * {}D + _pz * {}D".format(*frame[0]) for frame in _frames())
+    axes = [(face, *(frame[1:] / _BASE_SPACING).tolist()) for face, frame in enumerate(_frames())]
+    axes = literal_table(points.sparkSession, axes, "_face int, _x array<double>, _y array<double>")
+    along = "(_px * {0}[0] + _py * {0}[1] + _pz * {0}[2]) / array_max(_heights)"
+    return (
+        points.select("*", F.inline(F.array(F.when(on_earth(), unit_vector()))).alias("_px", "_py", "_pz"))
+        .transform(computed_once, "_heights", F.expr(f"array({heights})"))
+        .withColumn("_face", F.expr("int(array_position(_heights, array_max(_heights))) - 1"))
+        .join(F.broadcast(axes), "_face", "left")
+        .select(*points.columns, "_face", *[F.expr(along.format(axis)).alias(axis) for axis in ("_x", "_y")])
+    )
+
+
+def _snapped(resolution: int) -> list[str]:
+    """The i and j of the nearest lattice point, found as in ``hexgrid.cell_at``."""
+    scale, twist = math.sqrt(7) ** resolution, _ODD_LATTICE_TWIST * (resolution % 2)
+    x = f"(_x * {scale * math.cos(twist)}D + _y * {scale * math.sin(twist)}D)"
+    y = f"(_y * {scale * math.cos(twist)}D - _x * {scale * math.sin(twist)}D) * sqrt(3)"
+    falling, rising, upright = f"ceil({x} - {y})", f"ceil({x} + {y})", f"ceil(-2 * {x})"
+    return [f"int(rint(({rising} - {upright}) / 3)) AS _i", f"int(rint(({rising} - {falling}) / 3)) AS _j"]
 
 
-def _step_up(level: int) -> dict[str, str]:
+def _step_up(level: int) -> list[str]:
     """The parent's i and j, and the direction to the child (null for the central one), from a child's i and j."""
     weight, parent = (2, ("3 * _i - _j", "_i + 2 * _j")) if level % 2 else (4, ("2 * _i + _j", "3 * _j - _i"))
     by_residue = {(i + weight * j) % 7: direction for direction, (i, j) in enumerate(_UNIT_STEPS)}
     directions = ", ".join(str(by_residue.get(residue, "NULL")) for residue in range(7))
-    return {
-        f"_direction_{level}": f"get(array({directions}), pmod(_i + {weight} * _j, 7))",
-        **{name: f"int(rint(({scaled}) / 7))" for name, scaled in zip(("_i", "_j"), parent)},
-    }
+    return [
+        *[f"int(rint(({scaled}) / 7)) AS {name}" for name, scaled in zip(("_i", "_j"), parent)],
+        f"get(array({directions}), pmod(_i + {weight} * _j, 7)) AS _direction_{level}",
+    ]
 
 
 def _with_cell(projected: DataFrame, resolution: int, base_cells: DataFrame) -> DataFrame:
-    scale, twist = math.sqrt(7) ** resolution, _ODD_LATTICE_TWIST * (resolution % 2)
-    x = f"(_x * {scale * math.cos(twist)}D + _y * {scale * math.sin(twist)}D)"
-    y = f"(_y * {scale * math.cos(twist)}D - _x * {scale * math.sin(twist)}D) * sqrt(3)"
-    falling, rising, upright = f"ceil({x} - {y})", f"ceil({x} + {y})", f"ceil(-2 * {x})"
-    snapped = {"_i": f"int(rint(({rising} - {upright}) / 3))", "_j": f"int(rint(({rising} - {falling}) / 3))"}
-    levels, rows = range(1, resolution + 1), projected
-    for step in [snapped, *map(_step_up, reversed(levels))]:
-        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
+    levels, rows = range(1, resolution + 1), projected.selectExpr("*", *_snapped(resolution))
+    for level in reversed(levels):
+        # As a generator, each step is opaque to Catalyst, which would otherwise expand the whole chain.
+        rows = rows.selectExpr("* EXCEPT (_i, _j)", f"inline(array(struct({', '.join(_step_up(level))})))")
 
     leading = ", ".join([*[f"_direction_{level}" for level in levels], "0"])
     rows = rows.join(F.broadcast(base_cells), ["_face", "_i", "_j"], "left")
     rows = rows.withColumn("_turn", F.expr(f"get(_turns, coalesce({leading}))"))
-    header = 1 << 59 | resolution << 52 | (1 << 3 * (_FINEST - resolution)) - 1
+    header = (1 << 59) + (resolution << 52) + 8 ** (_FINEST - resolution) - 1
     digits = [
         f"coalesce(get(array{_DIGITS}, pmod(_direction_{level} + _turn, 6)), 0) * {8 ** (_FINEST - level)}L"
         for level in levels
@@ -165,7 +166,7 @@ def _with_cell(projected: DataFrame, resolution: int, base_cells: DataFrame) ->
 def with_global_cells(points: DataFrame, *resolutions: int) -> DataFrame:
     """Add ``h3_r<n>``, the point's H3 id at each resolution from 0 to 15; null unless it is on Earth.
 
-    Nothing is shuffled; the only join is to the 380 fixed rows that describe the base cells.
+    Nothing is shuffled; the only joins are to the fixed rows that describe the 20 faces and their base cells.
     """
     if not all(0 <= resolution <= _FINEST for resolution in resolutions):
         raise ValueError(f"Resolutions run from 0 to {_FINEST}, not {resolutions}")

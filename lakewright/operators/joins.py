@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -7,13 +8,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.sources.settings import literal_table
 from lakewright.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.lakewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Salting leaves no key with more than about one of this many equal shares of the rows.
-_SHARES = 1024
+# Keys are counted by hash bucket, and a bucket is split until no part exceeds one share of the rows.
+_BUCKETS = 16_384
+_SHARES = 1_024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,21 +45,34 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns; null equals null."""
-    return join_on(rows, keys, keys.columns, "left_semi")
+    return join_on(rows, _broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys`` in all its columns; null equals null."""
-    return join_on(rows, keys, keys.columns, "left_anti")
+    return join_on(rows, _broadcast_if_small(keys), keys.columns, "left_anti")
+
 
+def not_yet_stored(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """``without_keys`` for a batch against the keys of a table, which is scanned but not shuffled for a small batch."""
+    if not fits_broadcast(stored_keys):
+        offered = materialize(batch.select(*stored_keys.columns).distinct())
+        stored_keys = materialize(with_keys(stored_keys, offered).distinct())
+    return without_keys(batch, stored_keys)
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one share of the facts, hence fewer than ``_SHARES`` rows."""
-    counts = materialize(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / _SHARES, 1.0)
-    return counts.where(F.col("_rows") > share).select(*keys, F.ceil(F.col("_rows") / share).alias("_salts"))
+
+def _hot_buckets(facts: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets with more than one share of the facts (so fewer than ``_SHARES``) and the salts each needs."""
+    counts = facts.groupBy(bucket).count().collect()
+    share = max(sum(count for _, count in counts) / _SHARES, 1.0)
+    hot = [(number, math.ceil(count / share)) for number, count in counts if count > share]
+    return literal_table(facts.sparkSession, hot, "_bucket bigint, _salts int")
 
 
 def lookup(
@@ -80,9 +96,12 @@ def lookup(
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe, condition)
 
-    hot = F.broadcast(_hot_keys(facts, keys))
-    salts = F.coalesce("_salts", F.lit(1))
-    split = join_on(facts, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copied = join_on(dimension, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = join_on(split.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, null_safe, condition)
-    return joined.drop("_salt")
+    bucket = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]), F.lit(_BUCKETS))
+    hot, salts = F.broadcast(_hot_buckets(facts, bucket)), F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, bucket == F.col("_bucket"), "left").withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    split = salted(facts, F.pmod(F.hash(*spread_by), salts))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(split, copied, [*keys, "_salt"], how, null_safe, condition).drop("_salt")

@@ -16,7 +16,7 @@ from lakewright.storage.scratch import materialize
 
 _FOLDS = 5
 _ALL_FOLDS = -1
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK, _FEWEST_TASKS = 200_000, 8
 # With fewer rows a tree could draw none at all, and would then predict zero.
 _FEWEST_ROWS_TO_BAG = 50
 # Below every real value, so that one split sets missing numbers apart.
@@ -90,7 +90,7 @@ class Forest:
         # Bagging draws per partition, so partitions and row order follow from the data alone.
         arranged = (
             model._with_features(training, _fold(spec))
-            .repartition(math.ceil(rows / _ROWS_PER_TASK), spec.row_id)
+            .repartition(max(math.ceil(rows / _ROWS_PER_TASK), _FEWEST_TASKS), spec.row_id)
             .sortWithinPartitions(spec.row_id)
         )
         learner = RandomForestRegressor(

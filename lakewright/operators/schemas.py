@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright.functions.columns import labels
-from lakewright.functions.records import (
-    field_text,
-    fields_as_json,
-    filled_names,
-    sent_as_string,
-    typed_field,
-    typed_fields,
-)
+from lakewright.functions.records import field_text, fields_as_json, filled_names, sent_as_string, typed_field
 from lakewright.operators.rows import computed_once
 from lakewright.sources.settings import collect_settings
 
@@ -66,9 +59,16 @@ def conform_columns(rows: DataFrame, target: T.StructType, mode: str) -> DataFra
     return rows
 
 
+def with_typed_fields(records: DataFrame, schema: str, from_strings: bool = False) -> DataFrame:
+    """Add one column per field of a DDL schema from ``record``; see ``typed_field``."""
+    fields, record = T.StructType.fromDDL(schema), F.col("record")
+    values = F.struct(*[typed_field(record, field, from_strings).alias(field.name) for field in fields])
+    return computed_once(records, "_typed", values).select("*", "_typed.*").drop("_typed")
+
+
 def conform_records(records: DataFrame, target: str) -> DataFrame:
     """Exchange ``record`` for the columns of a DDL schema, dropping other fields and nulling misfits."""
-    return records.select("*", *typed_fields("record", target, from_strings=True)).drop("record")
+    return with_typed_fields(records, target, from_strings=True).drop("record")
 
 
 def rescue_records(records: DataFrame, expected: str) -> DataFrame:

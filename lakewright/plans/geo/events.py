@@ -17,6 +17,7 @@ from lakewright.sources.records import read_records
 from lakewright.sources.tables import EVENT_FIELDS, SCHEMAS
 from lakewright.storage.declared import Declaration
 from lakewright.storage.lake import Lake
+from lakewright.storage.merges import upsert
 from lakewright.storage.tables import SnapshotTable
 from lakewright.streaming.runner import stream_writer
 
@@ -25,7 +26,7 @@ ARRIVAL_ORDER = ("source_modified", "source_file", "source_line")
 LOCATION_KEYS = ("cell_id", "cell_site_id")
 
 SILVER = Declaration(
-    f"{EVENT_FIELDS}, cell_id string, ingest_date date, cell_resolution int, cell_ring array<string>",
+    f"{SCHEMAS['network_events']}, cell_id string, ingest_date date, cell_resolution int, cell_ring array<string>",
     required=REQUIRED,
     defaults={"cell_resolution": FINE},
 )
@@ -86,13 +87,14 @@ def clean_events(raw: DataFrame) -> DataFrame:
     """
     valid = raw.where("event_id IS NOT NULL AND device_id IS NOT NULL AND event_ts IS NOT NULL").where(on_earth())
     kept = latest(valid, ["event_id"], ARRIVAL_ORDER)
-    return kept.withColumns({"cell_id": cell_at(FINE), "ingest_date": utc_date("source_modified")}).drop(*ARRIVAL_ORDER)
+    return kept.withColumns({"cell_id": cell_at(FINE), "ingest_date": utc_date("source_modified")})
 
 
 def silver_events(lake: Lake) -> SnapshotTable:
     return lake.snapshot_table("silver.network_events", "ingest_date")
 
 
-def build_silver(lake: Lake, raw: DataFrame) -> None:
-    """Replace the silver table by the clean events, each with its ring of seven cells."""
-    silver_events(lake).overwrite(SILVER.accepted(clean_events(raw).withColumn("cell_ring", cell_ring("cell_id"))))
+def load_silver(lake: Lake, raw: DataFrame) -> None:
+    """Upsert the clean events among any bronze rows, each with its ring of seven cells."""
+    clean = SILVER.accepted(clean_events(raw).withColumn("cell_ring", cell_ring("cell_id")))
+    upsert(silver_events(lake), clean, ["event_id"], ARRIVAL_ORDER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.hexgrid import FINE, LOCAL, REGIONAL, cell_at, cell_boundary, cell_centre, cell_ring
+from lakewright.functions.times import DAY, HOUR, floor_time
 from lakewright.operators.containment import containing_areas
 from lakewright.operators.global_grid import with_global_cells
 from lakewright.operators.history import changed_records, current_versions, with_intervals
@@ -63,23 +64,21 @@ def declared_event_load(spark: SparkSession, data_dir: str, run_date: date = REP
 def events_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table of valid, distinct, cell-indexed events and return it."""
     lake = Lake.scratch(spark)
-    events.build_silver(lake, read_table(spark, data_dir, "network_events"))
-    return events.silver_events(lake).read().drop("cell_resolution", "cell_ring")
+    events.load_silver(lake, read_table(spark, data_dir, "network_events"))
+    return events.silver_events(lake).read().drop("cell_resolution", "cell_ring", *events.ARRIVAL_ORDER)
 
 
 def clustered_events(spark: SparkSession, data_dir: str, since: date = REPORTING_DAY.replace(day=1)) -> DataFrame:
     """Store the clean events in two appends, cluster the recent partitions, and show where each row lies."""
     table = events.silver_events(Lake.scratch(spark))
-    clean = clean_events(spark, data_dir).select(
-        "event_id", "device_id", *events.LOCATION_KEYS, "event_ts", "ingest_date"
-    )
-    clean = materialize(clean)
-    in_morning = F.pmod(F.unix_seconds("event_ts"), F.lit(86_400)) < 43_200
+    columns = ("event_id", "device_id", *events.LOCATION_KEYS, "event_ts", "ingest_date")
+    clean = materialize(clean_events(spark, data_dir).select(*columns))
+    in_morning = F.col("event_ts") < floor_time("event_ts", DAY) + 12 * HOUR
     table.append(clean.where(in_morning))
     table.append(clean.where(~in_morning))
     is_recent = F.col("ingest_date") >= since
     cluster_table(table, events.LOCATION_KEYS, is_recent)
-    return table.read().select("*", is_recent.alias("rewritten"), F.col("_metadata.file_path").alias("data_file"))
+    return table.read_with_files().select(*columns, is_recent.alias("rewritten"), "data_file")
 
 
 def site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,14 @@ OBSERVED = ("segments", "area_type", "nearby_poi_count", "primary_poi_category")
 AUDIENCE_RULES = ChangeRules(keys=["device_id", "cell_id"], tracked=["segments"], tiebreak=OBSERVED, period=DAY)
 
 
-def _nearby_counts(pois: DataFrame, *per: str) -> DataFrame:
-    """For each cell, the number of POIs in it or a neighbour, per further columns."""
-    located = pois.select(cell_at(FINE).alias("home"), *per)
-    return located.select(F.explode(cell_ring("home")).alias("cell_id"), *per).groupBy("cell_id", *per).count()
+def _cell_counts(pois: DataFrame, *per: str) -> DataFrame:
+    return pois.groupBy(cell_at(FINE).alias("cell_id"), *per).count()
+
+
+def _nearby_counts(cell_counts: DataFrame) -> DataFrame:
+    """The counts of each cell added to those of its six neighbours."""
+    around = cell_counts.withColumn("cell_id", F.explode(cell_ring("cell_id")))
+    return around.groupBy(*around.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
 def _surroundings(category_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,7 +69,7 @@ def _with_segments(surrounded: DataFrame) -> DataFrame:
 
 def segment_events(events: DataFrame, pois: DataFrame, spread_by: Sequence[str] = ("event_id",)) -> DataFrame:
     """Add the count, categories and primary category of the POIs around each row's cell, its area type and segments."""
-    surroundings = materialize(_surroundings(_nearby_counts(pois, "poi_category"), ["cell_id"]))
+    surroundings = materialize(_surroundings(_nearby_counts(_cell_counts(pois, "poi_category")), ["cell_id"]))
     return _with_segments(lookup(events, surroundings, ["cell_id"], spread_by))
 
 
@@ -77,7 +81,7 @@ def segment_events_as_of(
     A cell's surroundings change only when a nearby version opens or closes, so it has at most one
     period per POI load.
     """
-    spans = _nearby_counts(poi_history, "poi_category", "eff_from", "eff_to")
+    spans = _nearby_counts(materialize(_cell_counts(poi_history, "poi_category", "eff_from", "eff_to")))
     turning_points = spans.select("cell_id", F.explode(F.array("eff_from", "eff_to")).alias("valid_from")).distinct()
     next_point = F.lead("valid_from").over(Window.partitionBy("cell_id").orderBy("valid_from"))
     periods = turning_points.withColumn("valid_to", next_point)
@@ -115,7 +119,7 @@ def device_signal(events: DataFrame, pois: DataFrame, sites: DataFrame, today: d
 
 def built_up_zones(pois: DataFrame) -> DataFrame:
     """Every urban or suburban cell with the id and size of the connected zone that it belongs to."""
-    built_up = _nearby_counts(pois).where(F.col("count") > SUBURBAN_POIS)
+    built_up = _nearby_counts(_cell_counts(pois)).where(F.col("count") > SUBURBAN_POIS)
     zoned = with_zone_id(materialize(built_up.withColumnRenamed("count", "nearby_poi_count")))
     return lookup(zoned, zoned.groupBy("zone_id").agg(F.count("*").alias("zone_cells")), ["zone_id"], ["cell_id"])
 

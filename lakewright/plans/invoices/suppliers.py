@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.money import plain_decimal
 from lakewright.functions.text import stripped
 from lakewright.functions.times import us_date, us_month
-from lakewright.operators.joins import without_keys
+from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.rows import computed_once
 from lakewright.operators.schemas import column_name
 from lakewright.plans.invoices.documents import whole_text
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 USUAL_FIELDS = ("invoice_number", "invoice_date", "billing_period", "total_amount", "meter_id", "purchase_order")
 
+# Ignore ASCII case, and let only a line feed end a line, as in most other regular expression dialects.
+_FLAGS = "(?id)"
 _OWN_COLUMNS = ("file_path", "supplier_id", "invoice_type", "load_ts", BATCH)
 _FIELD_READERS = {
     "invoice_date": us_date,
@@ -101,7 +103,7 @@ def route_documents(documents: DataFrame, suppliers: Sequence[Supplier]) -> Data
     """Add file_name, match_count (the suppliers whose pattern it contains) and the lowest such supplier_id."""
     name = F.col("file_name")
     claims = [
-        F.when(F.rlike(name, F.lit(f"(?i){supplier.filename_pattern}")), supplier.supplier_id)
+        F.when(F.rlike(name, F.lit(_FLAGS + supplier.filename_pattern)), supplier.supplier_id)
         for supplier in suppliers
         if supplier.filename_pattern
     ]
@@ -127,22 +129,20 @@ def extract_invoices(routed: DataFrame, suppliers: Sequence[Supplier]) -> DataFr
     patterns = {each.supplier_id: each.field_patterns for each in suppliers if each.field_patterns is not None}
 
     def first_group(pattern: str) -> Column:
-        return F.get(F.regexp_extract_all("text", F.lit(f"(?i){pattern}"), 1), 0)
-
-    def read(field: str) -> Column:
-        of_field = {supplier_id: fields[field] for supplier_id, fields in patterns.items() if field in fields}
-        text = stripped(_by_supplier(of_field, first_group))
-        value = _FIELD_READERS[field](text) if field in _FIELD_READERS else text
-        return value.alias(column_name(field, _OWN_COLUMNS))
+        return F.get(F.regexp_extract_all("_text", F.lit(_FLAGS + pattern), 1), 0)
 
     more_fields = sorted({field for fields in patterns.values() for field in fields}.difference(USUAL_FIELDS))
-    claimed = routed.where(F.col("supplier_id").isin(list(patterns)) & F.isnotnull("page_texts"))
-    return claimed.withColumn("text", whole_text("page_texts")).select(
+    invoices = routed.where(F.col("supplier_id").isin(list(patterns)) & F.isnotnull("page_texts")).select(
         "file_path",
         "supplier_id",
         _by_supplier({each.supplier_id: each.invoice_type for each in suppliers}, F.lit).alias("invoice_type"),
-        *map(read, [*USUAL_FIELDS, *more_fields]),
+        whole_text("page_texts").alias("_text"),
     )
+    for field in (*USUAL_FIELDS, *more_fields):
+        of_field = {supplier_id: fields[field] for supplier_id, fields in patterns.items() if field in fields}
+        found = stripped(_by_supplier(of_field, first_group))
+        invoices = computed_once(invoices, column_name(field, _OWN_COLUMNS), found)
+    return invoices.withColumns({field: read(field) for field, read in _FIELD_READERS.items()}).drop("_text")
 
 
 def invoice_table(lake: Lake) -> AppendTable:
@@ -153,7 +153,7 @@ def load_invoices(lake: Lake, documents: DataFrame, terms: DataFrame) -> Extract
     """Append the invoices of documents that the table does not hold yet, widening it for new fields."""
     table, suppliers = invoice_table(lake), active_suppliers(terms)
     if table.exists():
-        documents = without_keys(documents, table.read().select("file_path"))
+        documents = not_yet_stored(documents, table.read().select("file_path"))
     routed = route_documents(documents, suppliers)
     invoices = extract_invoices(routed, suppliers).withColumn("load_ts", F.current_timestamp())
     extracted = table.read([append_evolving(lake, table, invoices)]).count()

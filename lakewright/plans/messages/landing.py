@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright import __version__
-from lakewright.functions.records import typed_fields
 from lakewright.functions.text import fingerprint
 from lakewright.functions.times import utc_date
 from lakewright.operators.rows import latest
+from lakewright.operators.schemas import with_typed_fields
 from lakewright.sources.broker import Subscription, stream_topics
 from lakewright.sources.files import utf8_text
 from lakewright.sources.records import with_json_record
@@ -49,7 +49,7 @@ def distinct_messages(envelopes: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add message_key and, for transactions, the typed fields and a fingerprint. The raw bytes stay."""
     parsed = with_json_record(messages, F.when(is_transaction(), utf8_text("msg_value")))
-    typed = parsed.select("*", *typed_fields("record", TRANSACTION_FIELDS))
+    typed = with_typed_fields(parsed, TRANSACTION_FIELDS)
     return typed.withColumns(
         {
             "message_key": F.make_valid_utf8(F.col("msg_key").cast("string")),

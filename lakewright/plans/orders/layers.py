@@ -11,7 +11,7 @@ from lakewright.functions.money import exact_sum
 from lakewright.functions.records import typed_fields
 from lakewright.functions.text import code, fingerprint
 from lakewright.functions.times import iso_date, utc_date
-from lakewright.operators.joins import lookup, without_keys
+from lakewright.operators.joins import lookup, not_yet_stored
 from lakewright.operators.rows import latest
 from lakewright.operators.schemas import as_text_columns
 from lakewright.sources.files import as_text_files, read_files
@@ -130,7 +130,7 @@ def load_bronze(lake: Lake, files: DataFrame) -> int:
     bronze = bronze_orders(lake)
     if bronze.exists():
         loaded = bronze.read().selectExpr("source_file AS file_path", "ingest_ts AS modified_ts").distinct()
-        files = without_keys(files, loaded)
+        files = not_yet_stored(files, loaded)
     expected = StructType.fromDDL(ORDER_FIELDS).names
     extra_fields = [name for name in header_names(files, Csv()) if name not in expected]
     count = bronze.read([append_evolving(lake, bronze, order_lines(files, extra_fields))]).count()
@@ -140,7 +140,7 @@ def load_bronze(lake: Lake, files: DataFrame) -> int:
 
 def upsert_silver(lake: Lake, lines: DataFrame) -> None:
     """Merge bronze lines into silver. Other orders stay, and one whose date changes moves partition."""
-    upsert(silver_orders(lake), cleanse(lines), ["order_id"], ARRIVAL_ORDER)
+    upsert(silver_orders(lake), latest_orders(lines), ["order_id"], ARRIVAL_ORDER)
 
 
 def replace_curated(lake: Lake, orders: DataFrame, masters: DataFrame) -> None:

@@ -88,7 +88,7 @@ def record_scores(lake: Lake, scores: DataFrame, batch: str | None = None) -> Da
 def _merge_states(lake: Lake, states: DataFrame, batch: str) -> None:
     """Upsert first and announce afterwards, so that whoever tails the changes finds silver up to date."""
     table = silver_transactions(lake)
-    upsert(table, states, ["transaction_id"], STATE_ORDER, batch)
+    upsert(table, latest_states(states), ["transaction_id"], STATE_ORDER, batch)
     previous = table.read(before_batch=batch).selectExpr(
         "transaction_id", "account_id AS previous_account_id", "event_date AS previous_event_date"
     )

@@ -46,7 +46,7 @@ def cluster_table(
         return tuple(file.split("/")[1:-1])
 
     with table.write_lock:
-        files = table.files_of(table.read() if partitions is None else table.read().where(partitions))
+        files = table.files(partitions)
         if not files:
             return
         partition_bytes = Counter()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakewright.functions.text import fingerprint
 from lakewright.functions.times import floor_time, utc_date
 from lakewright.operators.history import ChangeRules, build_history, current_versions
-from lakewright.operators.joins import join_on, lookup, without_keys
-from lakewright.operators.rows import latest, stack
+from lakewright.operators.joins import join_on, lookup, with_keys, without_keys
+from lakewright.operators.rows import stack
 from lakewright.storage.lake import Lake
 from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import BATCH, SnapshotTable
@@ -20,15 +20,18 @@ _VERSION_COLUMNS = ("eff_to", "crnt_flag", "row_hash", "inserted_at", "updated_a
 
 
 def upsert(
-    table: SnapshotTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], batch: str | None = None
+    table: SnapshotTable, newest: DataFrame, keys: Sequence[str], order: Sequence[str], batch: str | None = None
 ) -> None:
-    """Keep each key's row with the greatest ``order``; an older row never displaces a newer one."""
-    newest = latest(rows, keys, order)
+    """Store rows with distinct keys, except those whose stored row is as new or newer by ``order``.
+
+    The table's keys are scanned for those of the batch; for a small batch the table is never shuffled.
+    """
     with table.write_lock:
         if not table.exists():
             table.overwrite(newest, batch)
             return
-        stored = table.read().select(*keys, F.struct(*order).alias("_stored_order"))
+        newest = materialize(newest)
+        stored = with_keys(table.read().select(*keys, F.struct(*order).alias("_stored_order")), newest.select(*keys))
         is_outdated = F.struct(*order) <= F.col("_stored_order")
         winners = materialize(join_on(newest, stored, keys, "left_anti", condition=is_outdated))
         if not winners.isEmpty():

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from lakewright.functions.columns import ColumnOrName
 from lakewright.operators.joins import with_keys, without_keys
 from lakewright.operators.schemas import widened
+from lakewright.sources.settings import literal_table
 from lakewright.storage.filesystem import Folder
 
 BATCH = "write_batch"
@@ -72,6 +73,8 @@ class _ParquetTable:
         return T.StructType(in_files + in_paths)
 
     def _scan(self, schema: T.StructType, names: Collection[str]) -> DataFrame:
+        if not names:
+            return literal_table(self.spark, [], self._schema_on_disk(schema.toNullable()))
         reader = self.spark.read.schema(self._schema_on_disk(schema)).option("basePath", self.path)
         return self._respelled(reader.parquet(*[self._folder / name for name in names]), _EMPTY_TEXT, "")
 
@@ -163,11 +166,25 @@ class SnapshotTable(_ParquetTable):
         schema = T.StructType.fromJson(snapshot["schema"])
         return self._scan(schema, snapshot["files"] if files is None else files).select(*schema.names)
 
-    @staticmethod
-    def files_of(stored: DataFrame) -> dict[str, int]:
-        """The files that hold some rows of ``read()``, with their sizes in bytes."""
-        files = stored.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
-        return {unquote(uri[uri.rindex(f"/{BATCH}=") + 1 :]): size for uri, size in files}
+    def read_with_files(self) -> DataFrame:
+        """The rows with data_file, the URI of the file that holds each, and that file's size as file_bytes."""
+        if not self._snapshot()["files"]:
+            return self.read().selectExpr("*", "'' AS data_file", "0L AS file_bytes")
+        return self.read().selectExpr("*", "_metadata.file_path AS data_file", "_metadata.file_size AS file_bytes")
+
+    def files(self, condition: Column | str | None = None, keys: DataFrame | None = None) -> dict[str, int]:
+        """The names and sizes of the files with a row that meets a condition and has one of some keys."""
+        if not self.exists():
+            return {}
+        rows = self.read_with_files() if condition is None else self.read_with_files().where(condition)
+        found = (rows if keys is None else with_keys(rows, keys)).select("data_file", "file_bytes").distinct()
+        return {unquote(uri[uri.rindex(f"/{BATCH}=") + 1 :]): size for uri, size in found.collect()}
+
+    def superseded_files(self) -> list[str]:
+        """The paths of the data files that the table no longer uses; readers that started earlier still may."""
+        with self.write_lock:
+            unused = set(self._data_files(f"{BATCH}=*")).difference(self._snapshot()["files"])
+        return [self._folder / name for name in sorted(unused)]
 
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows and columns."""
@@ -184,9 +201,9 @@ class SnapshotTable(_ParquetTable):
         with self.write_lock:
             kept = []
             if self.exists():
-                stored = self.read(files=[])
-                schema = widened(stored.schema, rows.schema)
-                rows = stored.limit(0).unionByName(rows, allowMissingColumns=True).select(*schema.names)
+                columns = self.read(files=[])
+                schema = widened(columns.schema, rows.schema)
+                rows = columns.unionByName(rows, allowMissingColumns=True).select(*schema.names)
                 kept = sorted(set(self._snapshot()["files"]).difference(files))
             self._commit(kept, rows, batch, order)
 
@@ -196,8 +213,7 @@ class SnapshotTable(_ParquetTable):
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the rows for which a condition is true and add new ones, in one step."""
         with self.write_lock:
-            files = self.files_of(self.read().where(condition)) if self.exists() else {}
-            if files:
+            if files := self.files(condition):
                 others = self.read(files).where(~condition.eqNullSafe(True))
                 rows = others.unionByName(rows, allowMissingColumns=True)
             self.replace_files(files, rows)
@@ -211,10 +227,6 @@ class SnapshotTable(_ParquetTable):
         removed are known to pass; it spares the search the other partitions.
         """
         with self.write_lock:
-            files = {}
-            if self.exists():
-                searched = self.read() if within is None else self.read().where(within)
-                files = self.files_of(with_keys(searched.select(*keys.columns, "_metadata"), keys))
-            if files:
+            if files := self.files(within, keys):
                 rows = without_keys(self.read(files), keys).unionByName(rows, allowMissingColumns=True)
             self.replace_files(files, rows, batch)

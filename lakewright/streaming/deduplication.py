@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakewright.operators.joins import without_keys
+from lakewright.operators.joins import not_yet_stored
 from lakewright.storage.tables import AppendTable, in_partitions_of
 
 
@@ -12,8 +12,8 @@ def append_unseen(table: AppendTable, rows: DataFrame, keys: Sequence[str], day:
     """Append the rows whose keys the table lacks, and return the batch as it is stored.
 
     The rows are distinct. ``day`` is a partition column in which a copy equals its original, so only
-    the keys of the batch's own days are read, and the cost does not grow with the age of the table.
+    the keys of the batch's own days are read.
     """
     if table.batches():
-        rows = without_keys(rows, table.read().where(in_partitions_of(rows, day)).select(*keys))
+        rows = not_yet_stored(rows, table.read().where(in_partitions_of(rows, day)).select(*keys))
     return table.read([table.append(rows, batch)])

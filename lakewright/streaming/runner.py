@@ -41,6 +41,8 @@ def start_batches(
     checkpoint = Folder(lake.spark, lake.path(f"checkpoints.{name}"))
 
     def named(batch_rows: DataFrame, number: int) -> None:
+        # This session belongs to the stream. Compressing a batch for the cache costs more than parsing it.
+        batch_rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         stream_id = checkpoint.read_json("metadata")["id"]
         handle(batch_rows, f"{stream_id}-{number:010d}")
 

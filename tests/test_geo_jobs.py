@@ -63,7 +63,7 @@ def test_event_files_are_ingested_once_across_restarts(lake, tmp_path):
     assert bronze.where("source_modified <= ingest_ts AND ingest_date IS NOT NULL").count() == 4
 
 
-def test_silver_keeps_the_last_valid_arrival_and_can_be_rebuilt(lake):
+def test_silver_keeps_the_last_valid_arrival_and_can_be_loaded_again(lake):
     raw = source(
         "network_events",
         event("a", 1, technology="4G"),
@@ -74,7 +74,7 @@ def test_silver_keeps_the_last_valid_arrival_and_can_be_rebuilt(lake):
         event(None, 6),
     )
     for _ in range(2):
-        events.build_silver(lake, raw)
+        events.load_silver(lake, raw)
         silver = events.silver_events(lake).read().select(
             "event_id", "technology", "cell_resolution", F.size("cell_ring")
         )

@@ -98,10 +98,10 @@ def test_a_merge_stamps_only_what_it_changes_and_can_be_repeated(lake):
         ("b", OPEN_END, True, True),
         ("a", OPEN_END, False, False),
     ]
-    files = target.table.files_of(target.read())
+    files = target.table.files()
     target.merge(second)
     target.merge(frame(CHANGE))
-    assert target.table.files_of(target.read()) == files
+    assert target.table.files() == files
     assert history_counts(target.read()) == {"total": 3, "current": 2, "expired": 1}
     assert values(version_trail(target.read(), {"id": "a"}), "state") == ["A", "B"]
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakewright.operators.rows import latest
 from lakewright.storage.clustering import cluster_table
 from lakewright.storage.declared import Declaration
 from lakewright.storage.evolving import append_evolving, schema_changes
@@ -54,11 +55,11 @@ def test_replacing_rewrites_only_the_files_concerned(lake):
     table = lake.snapshot_table("rows", "part")
     odd_names = ["a b+c", "50% /x=y?", "é{*}", "007", "", None]
     table.overwrite(frame(ROW, (0, "plain", 1), *[(number, name, 1) for name in odd_names for number in (1, 2)]))
-    untouched, before = table.files_of(table.read().where("part = 'plain'")), table.read()
+    untouched, before = table.files("part = 'plain'"), table.read()
     table.replace_keys(frame("id int", (1,)), frame(ROW, (1, "new", 2)))
     assert_rows(table.read(), [(0, "plain", 1), (1, "new", 2), *[(2, name, 1) for name in odd_names]])
-    assert untouched.keys() < table.files_of(table.read()).keys()
-    assert before.count() == 13
+    assert untouched.keys() < table.files().keys()
+    assert before.count() == 13 and len(table.superseded_files()) == len(odd_names)
 
     table.replace_where(in_partitions_of(frame("part string", *[(name,) for name in odd_names]), "part"), frame(ROW))
     assert_rows(table.read(), [(0, "plain", 1), (1, "new", 2)])
@@ -78,7 +79,8 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(lake):
 
 def test_upsert_moves_keys_between_partitions_and_ignores_older_rows(lake):
     table = lake.snapshot_table("rows", "part")
-    upsert(table, frame(ROW, (1, "a", 1), (1, "b", 2), (2, "c", 5), (3, "c", 1)), ["id"], ["version"], "first")
+    first = latest(frame(ROW, (1, "a", 1), (1, "b", 2), (2, "c", 5), (3, "c", 1)), ["id"], ["version"])
+    upsert(table, first, ["id"], ["version"], "first")
     for _ in range(2):
         upsert(table, frame(ROW, (1, None, 3), (2, "a", 4), (4, "c", 1)), ["id"], ["version"], "second")
         assert_rows(table.read(), [(1, None, 3), (2, "c", 5), (3, "c", 1), (4, "c", 1)])
@@ -115,16 +117,16 @@ def fragmented(spark, lake):
 
 
 def key_ranges(table, key: str) -> list[tuple]:
-    per_file = table.read().where("day = 3").groupBy("_metadata.file_path").agg(F.min(key), F.max(key))
+    per_file = table.read_with_files().where("day = 3").groupBy("data_file").agg(F.min(key), F.max(key))
     return sorted(row[1:] for row in ordered_rows(per_file))
 
 
 def test_clustering_compacts_small_partitions_and_cuts_large_ones_into_ranges(fragmented):
-    rows, untouched = ordered_rows(fragmented.read()), fragmented.files_of(fragmented.read().where("day = 1"))
+    rows, untouched = ordered_rows(fragmented.read()), fragmented.files("day = 1")
     cluster_table(fragmented, ["x", "y"], "day >= 2", target_file_bytes=60_000)
     assert_rows(fragmented.read(), rows)
-    assert fragmented.files_of(fragmented.read().where("day = 1")) == untouched
-    assert len(fragmented.files_of(fragmented.read().where("day = 2"))) == 1
+    assert fragmented.files("day = 1") == untouched
+    assert len(fragmented.files("day = 2")) == 1
     stored_order = values(fragmented.read().where("day = 2"), "x")
     assert stored_order == sorted(stored_order)
     ranges = key_ranges(fragmented, "x")
@@ -140,11 +142,11 @@ def test_z_order_narrows_the_files_in_every_key(fragmented):
 
 
 def test_an_interrupted_clustering_loses_no_rows(fragmented, monkeypatch):
-    files = fragmented.files_of(fragmented.read())
+    files = fragmented.files()
     monkeypatch.setattr(Folder, "publish", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         cluster_table(fragmented, ["x"])
-    assert fragmented.files_of(fragmented.read()) == files
+    assert fragmented.files() == files
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
