@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright import jobs
-from lakewright.session import build_session
+from lakewright.runtime.session import build_session
 from lakewright.storage.lake import Lake
 
 

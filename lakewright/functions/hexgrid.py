@@ -38,13 +38,13 @@ def cell_parts(cell: ColumnOrName) -> tuple[Column, Column, Column]:
 def cell_at(
     resolution: int | Column, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
 ) -> Column:
-    """The id of the cell whose centre is nearest to a point; null unless the point is on Earth."""
+    """The id of the cell whose centre is nearest to a point (the western of two); null unless it is on Earth."""
     resolution, latitude, longitude = F.lit(resolution), as_column(latitude), as_column(longitude)
     edge = _edge(resolution)
     across = longitude * _METRES_PER_LONGITUDE / (edge * math.sqrt(3))
     up = latitude * _METRES_PER_LATITUDE / edge
     # Hexagon sides lie on three families of parallel lines; the strip in each family fixes the cell.
-    falling, rising, upright = F.ceil(across - up), F.ceil(across + up), F.ceil(across * -2)
+    falling, rising, upright = F.ceil(across - up), F.ceil(across + up), 1 - F.ceil(across * 2)
     q = F.rint((falling - upright) / 3).cast("long")
     r = F.rint((rising - falling) / 3).cast("long")
     return F.when(on_earth(latitude, longitude), format_cell(resolution, q, r))

@@ -10,10 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from lakewright.functions.times import utc_date
 from lakewright.operators import history
 from lakewright.operators.quality import health_summary
 from lakewright.plans.costs import attribution, feeds, maps, models
-from lakewright.plans.files import datasets, ingestion
+from lakewright.plans.files import datasets, drift, ingestion
 from lakewright.plans.files import targets as file_targets
 from lakewright.plans.geo import campaigns, events, pois, segments, traffic
 from lakewright.plans.invoices import standard_fields, variance
@@ -22,8 +23,8 @@ from lakewright.plans.messages import landing, monitoring, multiplexer, routes
 from lakewright.plans.messages import targets as message_targets
 from lakewright.plans.orders import checks, delivery, layers
 from lakewright.plans.transactions import gold, silver
+from lakewright.runtime.small_tables import name_list
 from lakewright.sources.broker import Subscription
-from lakewright.sources.settings import name_list
 from lakewright.sources.tables import read_table
 from lakewright.storage.clustering import cluster_table
 from lakewright.storage.lake import Lake
@@ -153,6 +154,19 @@ def merge_dataset_streams(lake: Lake, drain: bool = False) -> None:
     await_streams(file_targets.start_merge_streams(lake, drain)).raise_failures()
 
 
+def load_dataset(lake: Lake, folder: str, dataset: str) -> None:
+    """Append a dataset's new files to its own bronze table, for merging in batch."""
+    settings = datasets.find_dataset(lake, dataset)
+    file_targets.load_bronze(lake, settings, ingestion.landed_files(lake, folder, settings))
+
+
+def log_file_drift(lake: Lake, folder: str, dataset: str, day: date) -> DataFrame:
+    """Log the columns that a dataset's files of one day add, drop or retype."""
+    settings = datasets.find_dataset(lake, dataset)
+    files = ingestion.landed_files(lake, folder, settings).where(utc_date("modified_ts") == day)
+    return drift.log_drift(lake, ingestion.dataset_records(files, settings), f"{dataset}-{day}")
+
+
 def merge_datasets(lake: Lake, dataset: str = "") -> None:
     """Merge the bronze table of one dataset, or of all active ones, into its target."""
     if dataset:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakewright.functions import polygons
 from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.scratch import materialize
 
 # Smaller polygons share the grid of this extent in degrees, which leaves at most ten grids for the Earth.
 _SMALLEST_EXTENT = 1e-3

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.sphere import on_earth, unit_vector
 from lakewright.operators.rows import computed_once
-from lakewright.sources.settings import literal_table
+from lakewright.runtime.small_tables import literal_table
 
 # The H3 icosahedron, in radians: each face's centre (latitude, longitude) and the azimuth of its i axis.
 _FACES = (
@@ -52,7 +52,7 @@ _INWARD = {(2, 0): 3, (0, 2): 5, (-2, -2): 1}
 # A pentagon's five directions, anticlockwise from that of its home face.
 _PENTAGON_DIRECTIONS = (3, 5, 0, 1, 2)
 # The id's digit for each direction.
-_DIGITS = (4, 6, 2, 3, 1, 5)
+_DIGITS = "462315"
 
 _BASE_SPACING = (3 - math.sqrt(5)) / 2
 _ODD_LATTICE_TWIST = math.asin(math.sqrt(3 / 28))
@@ -97,7 +97,10 @@ def _turns(face: int, position: tuple[int, int], home: int) -> list[int]:
 
 @cache
 def _base_cells() -> list[tuple]:
-    """Face, i, j, number and turns of each base cell on or beside a face. They are numbered from north to south."""
+    """Each base cell on or beside a face: face, i, j, its number, and the turned digits for each leading digit.
+
+    Base cells are numbered from north to south.
+    """
     homes = [(face, cell) for face in range(20) for cell in (*_INNER_CELLS, *_BORDER_CELLS[face // 5])]
     homes = sorted([*homes, *_POLAR_CELLS], key=lambda home: -_base_centre(*home)[2])
     centres = np.array([_base_centre(*home) for home in homes])
@@ -106,7 +109,9 @@ def _base_cells() -> list[tuple]:
     for face in range(20):
         for position in positions:
             number = int(np.argmax(centres @ _base_centre(face, position)))
-            rows.append((face, *position, number, _turns(face, position, homes[number][0])))
+            turns = [turn % 6 for turn in _turns(face, position, homes[number][0])]
+            turned = {leading: _DIGITS[turn:] + _DIGITS[:turn] for leading, turn in zip(_DIGITS, turns)}
+            rows.append((face, *position, number, turned))
     return rows
 
 
@@ -125,42 +130,38 @@ def _on_faces(points: DataFrame) -> DataFrame:
     )
 
 
-def _snapped(resolution: int) -> list[str]:
-    """The i and j of the nearest lattice point, found as in ``hexgrid.cell_at``."""
+def _snapped(resolution: int) -> str:
+    """The nearest lattice point, found as in ``hexgrid.cell_at``, with an empty path."""
     scale, twist = math.sqrt(7) ** resolution, _ODD_LATTICE_TWIST * (resolution % 2)
     x = f"(_x * {scale * math.cos(twist)}D + _y * {scale * math.sin(twist)}D)"
     y = f"(_y * {scale * math.cos(twist)}D - _x * {scale * math.sin(twist)}D) * sqrt(3)"
     falling, rising, upright = f"ceil({x} - {y})", f"ceil({x} + {y})", f"ceil(-2 * {x})"
-    return [f"int(rint(({rising} - {upright}) / 3)) AS _i", f"int(rint(({rising} - {falling}) / 3)) AS _j"]
+    return f"int(rint(({rising} - {upright}) / 3)) AS _i, int(rint(({rising} - {falling}) / 3)) AS _j, 0L AS _path"
 
 
-def _step_up(level: int) -> list[str]:
-    """The parent's i and j, and the direction to the child (null for the central one), from a child's i and j."""
-    weight, parent = (2, ("3 * _i - _j", "_i + 2 * _j")) if level % 2 else (4, ("2 * _i + _j", "3 * _j - _i"))
-    by_residue = {(i + weight * j) % 7: direction for direction, (i, j) in enumerate(_UNIT_STEPS)}
-    directions = ", ".join(str(by_residue.get(residue, "NULL")) for residue in range(7))
-    return [
-        *[f"int(rint(({scaled}) / 7)) AS {name}" for name, scaled in zip(("_i", "_j"), parent)],
-        f"get(array({directions}), pmod(_i + {weight} * _j, 7)) AS _direction_{level}",
-    ]
+def _step_up(level: int) -> str:
+    """The parent lattice point, and the path with this level's octal digit: the direction from parent to child."""
+    weight, i, j = (2, "3 * _i - _j", "_i + 2 * _j") if level % 2 else (4, "2 * _i + _j", "3 * _j - _i")
+    by_residue = {(di + weight * dj) % 7: digit for (di, dj), digit in zip(_UNIT_STEPS, _DIGITS)}
+    digits = ", ".join(by_residue.get(residue, "0") for residue in range(7))
+    path = f"_path + get(array({digits}), pmod(_i + {weight} * _j, 7)) * {8 ** (_FINEST - level)}L"
+    return f"int(rint(({i}) / 7)) AS _i, int(rint(({j}) / 7)) AS _j, {path} AS _path"
 
 
 def _with_cell(projected: DataFrame, resolution: int, base_cells: DataFrame) -> DataFrame:
-    levels, rows = range(1, resolution + 1), projected.selectExpr("*", *_snapped(resolution))
-    for level in reversed(levels):
+    rows = projected.selectExpr("*", f"inline(array(struct({_snapped(resolution)})))")
+    for level in range(resolution, 0, -1):
         # As a generator, each step is opaque to Catalyst, which would otherwise expand the whole chain.
-        rows = rows.selectExpr("* EXCEPT (_i, _j)", f"inline(array(struct({', '.join(_step_up(level))})))")
+        rows = rows.selectExpr("* EXCEPT (_i, _j, _path)", f"inline(array(struct({_step_up(level)})))")
 
-    leading = ", ".join([*[f"_direction_{level}" for level in levels], "0"])
-    rows = rows.join(F.broadcast(base_cells), ["_face", "_i", "_j"], "left")
-    rows = rows.withColumn("_turn", F.expr(f"get(_turns, coalesce({leading}))"))
     header = (1 << 59) + (resolution << 52) + 8 ** (_FINEST - resolution) - 1
-    digits = [
-        f"coalesce(get(array{_DIGITS}, pmod(_direction_{level} + _turn, 6)), 0) * {8 ** (_FINEST - level)}L"
-        for level in levels
-    ]
-    cell = " + ".join([f"{header}L", f"_base * {8**_FINEST}L", *digits])
-    return rows.select(*projected.columns, F.expr(f"lower(hex({cell}))").alias(f"h3_r{resolution}"))
+    turned = f"translate(_digits, '{_DIGITS}', _turned[left(_digits, 1)])"
+    cell = f"{header}L + _base * {8**_FINEST}L + coalesce(bigint(conv({turned}, 8, 10)), 0)"
+    return (
+        rows.join(F.broadcast(base_cells), ["_face", "_i", "_j"], "left")
+        .withColumn("_digits", F.conv("_path", 10, 8))
+        .select(*projected.columns, F.expr(f"translate(hex({cell}), 'ABCDEF', 'abcdef')").alias(f"h3_r{resolution}"))
+    )
 
 
 def with_global_cells(points: DataFrame, *resolutions: int) -> DataFrame:
@@ -170,7 +171,7 @@ def with_global_cells(points: DataFrame, *resolutions: int) -> DataFrame:
     """
     if not all(0 <= resolution <= _FINEST for resolution in resolutions):
         raise ValueError(f"Resolutions run from 0 to {_FINEST}, not {resolutions}")
-    schema = "_face int, _i int, _j int, _base int, _turns array<int>"
+    schema = "_face int, _i int, _j int, _base int, _turned map<string,string>"
     rows, base_cells = _on_faces(points), literal_table(points.sparkSession, _base_cells(), schema)
     for resolution in resolutions:
         rows = _with_cell(rows, resolution, base_cells)

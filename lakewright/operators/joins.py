@@ -8,8 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.sources.settings import literal_table
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.scratch import materialize
+from lakewright.runtime.small_tables import literal_table
 
 BROADCAST_BYTES_SETTING = "spark.lakewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024

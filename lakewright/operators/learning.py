@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.money import finite
 from lakewright.operators.joins import lookup
-from lakewright.storage.filesystem import Folder
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.scratch import materialize
 
 _FOLDS = 5
 _ALL_FOLDS = -1

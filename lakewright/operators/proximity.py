@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.sphere import AXES, arc_metres, chord_of, on_earth, squared_chord, unit_vector
 from lakewright.operators.joins import lookup, without_keys
 from lakewright.operators.rows import spread, stack
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.scratch import materialize
 
 POSITION = ("latitude", "longitude")
 

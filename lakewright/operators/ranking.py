@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.scratch import materialize
 
 
 def _range_offsets(ranged: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

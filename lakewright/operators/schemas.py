@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from lakewright.functions.columns import labels
 from lakewright.functions.records import field_text, fields_as_json, filled_names, sent_as_string, typed_field
 from lakewright.operators.rows import computed_once
-from lakewright.sources.settings import collect_settings
+from lakewright.runtime.small_tables import collect_settings
 
 CONFORM_MODES = ("merge", "drop", "cast")
 

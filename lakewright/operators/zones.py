@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.hexgrid import cell_parts
 from lakewright.operators.joins import join_on, lookup
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.scratch import materialize
 
 _FIRST_BLOCK_BITS = 8
 _BITS_PER_LEVEL = 4

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from lakewright.functions.text import fingerprint
 from lakewright.operators.rows import stack
 from lakewright.operators.schemas import conform_columns
-from lakewright.sources.settings import literal_table
+from lakewright.runtime.concurrency import Outcomes, run_isolated
+from lakewright.runtime.small_tables import literal_table
 from lakewright.sources.tables import SCHEMAS
 from lakewright.storage.evolving import append_evolving
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
-from lakewright.streaming.runner import Outcomes, run_isolated
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from lakewright.functions.money import exact_mean, exact_sum, rounded_ratio
 from lakewright.functions.sphere import on_earth
 from lakewright.operators.ranking import rank_descending
 from lakewright.operators.zones import with_zone_id
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)

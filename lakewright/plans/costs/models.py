@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.hexgrid import cell_at
 from lakewright.operators.learning import Forest, ForestSpec
 from lakewright.plans.costs.attribution import with_benchmark, with_billing_period
-from lakewright.sources.settings import literal_table
+from lakewright.runtime.scratch import materialize
+from lakewright.runtime.small_tables import literal_table
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import AppendTable
 
 EARLIEST_INSTALL_YEAR = 1900

@@ -16,10 +16,11 @@ from lakewright.operators.schemas import conform_records
 from lakewright.plans.calendar import REPORTING_DAY
 from lakewright.plans.files import drift, ingestion, targets
 from lakewright.plans.files.datasets import CUSTOMERS, INVENTORY, ORDERS, STANDARD_DATASETS, Dataset, save_datasets
-from lakewright.sources.settings import name_list
+from lakewright.runtime.concurrency import run_together
+from lakewright.runtime.small_tables import name_list
 from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.lake import Lake
-from lakewright.streaming.runner import await_streams, run_together
+from lakewright.streaming.runner import await_streams
 
 _CUSTOMER_COLUMNS = ("customer_id", "name", "email", "region")
 

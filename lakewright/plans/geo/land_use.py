@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.hexgrid import cell_centre
 from lakewright.operators.containment import containing_areas
 from lakewright.operators.joins import lookup
-from lakewright.storage.scratch import materialize
+from lakewright.runtime.scratch import materialize
 
 # When a device is taken to be at home or at work, by local hour and weekday (0 is Monday).
 PRESENCE = {"home": "hour >= 20 OR hour < 7", "work": "weekday < 5 AND hour >= 9 AND hour < 17"}

@@ -16,9 +16,9 @@ from lakewright.operators.history import (
     keys_with_several_current,
 )
 from lakewright.operators.rows import latest
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import ChangeTarget
-from lakewright.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

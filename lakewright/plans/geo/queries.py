@@ -15,10 +15,10 @@ from lakewright.operators.proximity import POSITION, nearest_site, within_radius
 from lakewright.operators.quality import health_summary
 from lakewright.plans.calendar import REPORTING_DAY
 from lakewright.plans.geo import campaigns, events, pois, segments, traffic
+from lakewright.runtime.scratch import materialize
 from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.clustering import cluster_table
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 
 POI_SEARCH_METRES = 500.0
 
@@ -142,7 +142,7 @@ def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's nearest site, with its type, band and distance."""
     sites = read_table(spark, data_dir, "cell_sites").withColumnRenamed("cell_site_id", "nearest_site_id")
     nearest = nearest_site(materialize(_event_positions(spark, data_dir)), "event_id", sites, "nearest_site_id")
-    attributes = sites.select("nearest_site_id", "site_type", "technology_band")
+    attributes = sites.select("nearest_site_id", *segments.SITE_ATTRIBUTES)
     described = lookup(nearest, attributes, ["nearest_site_id"], ["event_id"])
     return described.select("event_id", *attributes.columns, "distance_m")
 
@@ -192,7 +192,7 @@ def event_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, sites = Lake.scratch(spark), read_table(spark, data_dir, "cell_sites")
     segments.build_gold(lake, clean_events(spark, data_dir), current_pois(spark, data_dir), sites)
     flags = [f"is_{segment}" for segment in segments.SEGMENT_RULES]
-    return segments.gold_segments(lake).read().drop(*POSITION, *flags)
+    return segments.gold_segments(lake).read().drop(*POSITION, *segments.SITE_ATTRIBUTES, *flags)
 
 
 def event_segments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

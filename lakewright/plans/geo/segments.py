@@ -18,9 +18,9 @@ from lakewright.functions.times import DAY, floor_time
 from lakewright.operators.history import ChangeRules
 from lakewright.operators.joins import join_on, lookup
 from lakewright.operators.zones import with_zone_id
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import ChangeTarget
-from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import SnapshotTable
 
 # An area is urban or suburban with more nearby POIs than these.
@@ -32,6 +32,7 @@ SEGMENT_RULES = {
     "suburban_dweller": "area_type = 'suburban'",
 }
 
+SITE_ATTRIBUTES = ("site_type", "technology_band")
 OBSERVED = ("segments", "area_type", "nearby_poi_count", "primary_poi_category")
 AUDIENCE_RULES = ChangeRules(keys=["device_id", "cell_id"], tracked=["segments"], tiebreak=OBSERVED, period=DAY)
 
@@ -96,9 +97,10 @@ def segment_events_as_of(
 
 
 def with_mapped_site(events: DataFrame, sites: DataFrame, spread_by: Sequence[str] = ("event_id",)) -> DataFrame:
-    """Add mapped_site_id: the lowest id among the sites that stand in the row's cell."""
-    lowest = sites.groupBy(cell_at(FINE).alias("cell_id")).agg(F.min("cell_site_id").alias("mapped_site_id"))
-    return lookup(events, lowest, ["cell_id"], spread_by)
+    """Add mapped_site_id, site_type and technology_band of the lowest site that stands in the row's cell."""
+    site = F.struct(F.col("cell_site_id").alias("mapped_site_id"), *SITE_ATTRIBUTES)
+    lowest = sites.groupBy(cell_at(FINE).alias("cell_id")).agg(F.min(site).alias("site"))
+    return lookup(events, lowest.select("cell_id", "site.*"), ["cell_id"], spread_by)
 
 
 def join_by_cell(events: DataFrame, places: DataFrame, *columns: str) -> DataFrame:

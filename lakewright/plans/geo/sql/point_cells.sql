@@ -19,5 +19,5 @@ SELECT latitude, longitude, resolution::INTEGER AS resolution, q, r, edge, centr
     centre_y / 111320 AS centroid_lat, centre_x / (111320 * cos(radians(45))) AS centroid_lng
 FROM candidates
 QUALIFY row_number() OVER (
-    PARTITION BY latitude, longitude, resolution ORDER BY pow(x - centre_x, 2) + pow(y - centre_y, 2)
+    PARTITION BY latitude, longitude, resolution ORDER BY pow(x - centre_x, 2) + pow(y - centre_y, 2), centre_x
 ) = 1

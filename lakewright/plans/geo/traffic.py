@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.times import HOUR, floor_time, utc_date
 from lakewright.operators.joins import lookup
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import SnapshotTable, in_partitions_of
 from lakewright.streaming.deduplication import append_unseen
 from lakewright.streaming.runner import start_batches

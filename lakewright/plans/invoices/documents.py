@@ -10,9 +10,9 @@ from lakewright.functions.columns import ColumnOrName
 from lakewright.functions.text import stripped
 from lakewright.operators.per_file import attempt
 from lakewright.operators.rows import spread
+from lakewright.runtime.scratch import materialize
 from lakewright.sources.files import read_files
 from lakewright.sources.pdf_text import pdf_page_texts
-from lakewright.storage.scratch import materialize
 
 PDF_GLOB = "*.[pP][dD][fF]"
 # A document with less embedded text than this is taken for a scan.

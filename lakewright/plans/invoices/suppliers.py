@@ -21,7 +21,7 @@ from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.rows import computed_once
 from lakewright.operators.schemas import column_name
 from lakewright.plans.invoices.documents import whole_text
-from lakewright.sources.settings import collect_settings
+from lakewright.runtime.small_tables import collect_settings
 from lakewright.storage.evolving import append_evolving
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import BATCH, AppendTable

@@ -12,13 +12,15 @@ from lakewright.functions.text import fingerprint
 from lakewright.functions.times import utc_date
 from lakewright.operators.rows import latest
 from lakewright.operators.schemas import with_typed_fields
+from lakewright.runtime.concurrency import run_together
+from lakewright.runtime.scratch import cached
 from lakewright.sources.broker import Subscription, stream_topics
 from lakewright.sources.files import utf8_text
 from lakewright.sources.records import with_json_record
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
 from lakewright.streaming.deduplication import append_unseen
-from lakewright.streaming.runner import cached, run_together, start_batches
+from lakewright.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 

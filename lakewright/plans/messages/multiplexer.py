@@ -13,11 +13,13 @@ from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
 from lakewright.plans.messages.landing import MESSAGE_ID, as_dead_letters, dead_letters, is_transaction, landed_messages
 from lakewright.plans.messages.routes import route_table
+from lakewright.runtime.concurrency import run_together
+from lakewright.runtime.scratch import cached
 from lakewright.sources.files import utf8_text
 from lakewright.sources.records import with_json_record
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
-from lakewright.streaming.runner import cached, run_together, tail_table
+from lakewright.streaming.runner import tail_table
 
 log = logging.getLogger(__name__)
 

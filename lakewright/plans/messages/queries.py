@@ -12,11 +12,11 @@ from lakewright.operators.rows import split_at, stack
 from lakewright.plans.calendar import REPORTING_DAY
 from lakewright.plans.messages import landing, monitoring, multiplexer, targets
 from lakewright.plans.messages.routes import ACCOUNTS, ORDERS, STANDARD_ROUTES, Route, save_routes
-from lakewright.sources.settings import settings_table
+from lakewright.runtime.scratch import materialize
+from lakewright.runtime.small_tables import settings_table
 from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import MERGE_TYPES
-from lakewright.storage.scratch import materialize
 
 _ACCOUNT_COLUMNS = ("account_id", "customer_id", "region", "account_type", "status")
 _ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "amount", "status", "order_ts")

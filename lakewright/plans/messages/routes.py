@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from lakewright.sources.settings import load_settings, settings_table
+from lakewright.runtime.small_tables import load_settings, settings_table
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import SnapshotTable
 

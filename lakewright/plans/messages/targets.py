@@ -12,13 +12,13 @@ from lakewright.operators.history import ChangeRules
 from lakewright.operators.joins import lookup
 from lakewright.plans.messages.multiplexer import OPERATION_FIELD, multiplexer
 from lakewright.plans.messages.routes import Route, active_routes
+from lakewright.runtime.concurrency import Outcomes, run_isolated
+from lakewright.runtime.small_tables import name_list
 from lakewright.sources.records import with_json_record
-from lakewright.sources.settings import name_list
 from lakewright.storage.lake import Lake
 from lakewright.storage.ledger import Ledger
 from lakewright.storage.merges import MERGE_TYPES, ChangeTarget
 from lakewright.storage.tables import BATCH
-from lakewright.streaming.runner import Outcomes, run_isolated
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakewright.runtime.filesystem import Folder
 from lakewright.sources.files import read_files
-from lakewright.storage.filesystem import Folder
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
 

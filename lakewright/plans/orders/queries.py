@@ -10,9 +10,9 @@ from lakewright.functions.times import start_of
 from lakewright.operators.rows import split_at
 from lakewright.plans.calendar import REPORTING_DAY
 from lakewright.plans.orders import checks, layers, reports
+from lakewright.runtime.scratch import materialize
 from lakewright.sources.tables import read_table
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 
 DROP_FOLDER = "order_drops/"
 

@@ -14,11 +14,12 @@ from lakewright.operators.quality import reconcile
 from lakewright.operators.rows import latest
 from lakewright.operators.timelines import as_of_join
 from lakewright.plans.transactions.silver import ARRIVAL_ORDER, STATE_ORDER, silver_changes, silver_transactions
+from lakewright.runtime.concurrency import run_together
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import ChangeTarget
-from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import AppendTable, SnapshotTable, in_partitions_of
-from lakewright.streaming.runner import run_together, tail_table
+from lakewright.streaming.runner import tail_table
 
 ACCOUNT_ATTRIBUTES = ("customer_id", "region", "channel")
 ACCOUNT_RULES = ChangeRules(keys=["account_id"], tracked=ACCOUNT_ATTRIBUTES, tiebreak=ARRIVAL_ORDER, period=DAY)

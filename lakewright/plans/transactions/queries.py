@@ -14,9 +14,9 @@ from lakewright.plans.messages import landing
 from lakewright.plans.messages.queries import route_history
 from lakewright.plans.messages.routes import ACCOUNTS
 from lakewright.plans.transactions import gold, silver
+from lakewright.runtime.scratch import materialize
 from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 
 
 def validated_transactions(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:

@@ -15,10 +15,12 @@ from lakewright.operators.joins import lookup, with_keys
 from lakewright.operators.quality import QUALITY_THRESHOLD, quality_scores, validate
 from lakewright.operators.rows import latest
 from lakewright.plans.messages.landing import TRANSACTION_FIELDS, TRANSACTION_TOPIC, is_transaction, landed_messages
+from lakewright.runtime.concurrency import run_together
+from lakewright.runtime.scratch import cached
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import upsert
 from lakewright.storage.tables import AppendTable, SnapshotTable
-from lakewright.streaming.runner import cached, run_together, tail_table
+from lakewright.streaming.runner import tail_table
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""Control tables: the few hand-kept rows that decide which plans a job builds."""
+"""Moving a few rows between Python and Spark, such as the control tables that decide which plans a job builds."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, fields

@@ -1 +1 @@
-"""Readers for source tables, landed files, broker topics, documents and control tables."""
+"""Readers for source tables, landed files, broker topics and documents."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.storage.filesystem import Folder
+from lakewright.runtime.filesystem import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -39,6 +39,7 @@ def utf8_text(content: str) -> Column:
     return F.try_validate_utf8(F.col(content).cast("string"))
 
 
-def as_text_files(files: DataFrame) -> DataFrame:
-    """Exchange content for file_text, which is null for a file that cannot be read as UTF-8."""
-    return files.withColumn("file_text", utf8_text("content")).drop("content")
+def as_text_files(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """Exchange content for file_text, which is null for a UTF-8 file that is not valid UTF-8."""
+    text = utf8_text("content") if encoding.upper() == "UTF-8" else F.decode("content", encoding)
+    return files.withColumn("file_text", text).drop("content")

@@ -15,7 +15,7 @@ from lakewright.functions.columns import ColumnOrName, as_column
 from lakewright.functions.records import make_record
 from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
-from lakewright.sources.settings import collect_settings
+from lakewright.runtime.small_tables import collect_settings
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}

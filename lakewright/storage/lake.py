@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from lakewright.storage.scratch import scratch_path
+from lakewright.runtime.scratch import scratch_path
 from lakewright.storage.tables import AppendTable, SnapshotTable
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from lakewright.sources.settings import literal_table
+from lakewright.runtime.small_tables import literal_table
 from lakewright.storage.tables import AppendTable
 
 _ENTRY = "consumer string, batch string"

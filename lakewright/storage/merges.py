@@ -10,8 +10,8 @@ from lakewright.functions.times import floor_time, utc_date
 from lakewright.operators.history import ChangeRules, build_history, current_versions
 from lakewright.operators.joins import join_on, lookup, with_keys, without_keys
 from lakewright.operators.rows import stack
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
-from lakewright.storage.scratch import materialize
 from lakewright.storage.tables import BATCH, SnapshotTable
 
 MERGE_TYPES = ("SCD1", "SCD2")

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from lakewright.functions.columns import ColumnOrName
 from lakewright.operators.joins import with_keys, without_keys
 from lakewright.operators.schemas import widened
-from lakewright.sources.settings import literal_table
-from lakewright.storage.filesystem import Folder
+from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.small_tables import literal_table
 
 BATCH = "write_batch"
 

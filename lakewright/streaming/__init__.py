@@ -1 +1 @@
-"""Starting, draining and isolating Structured Streaming queries."""
+"""Starting and draining Structured Streaming queries, and dropping what they deliver twice."""

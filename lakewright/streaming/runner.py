@@ -1,25 +1,18 @@
-"""Starting streams so that a replayed batch is harmless, and keeping independent jobs apart."""
+"""Starting streams so that a replayed batch is harmless."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from typing import Generic, TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakewright.storage.filesystem import Folder
+from lakewright.runtime.concurrency import Outcomes
+from lakewright.runtime.filesystem import Folder
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
-_CONCURRENT_JOBS = 5
 _FILES_PER_BATCH = 10_000
 
 
@@ -67,49 +60,6 @@ def tail_table(
     return start_batches(lake, name, table.stream(_FILES_PER_BATCH).where(wanted), handle, every, drain)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several outputs in memory meanwhile. Lost blocks are recomputed."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@dataclass
-class Outcomes(Generic[Result]):
-    """What each of several independent jobs returned or raised, by name."""
-
-    results: dict[str, Result] = field(default_factory=dict)
-    failures: dict[str, Exception] = field(default_factory=dict)
-
-    def raise_failures(self) -> dict[str, Result]:
-        """The results, for callers that need every job to succeed."""
-        if self.failures:
-            raise ExceptionGroup(f"Failed: {', '.join(self.failures)}", list(self.failures.values()))
-        return self.results
-
-
-def run_isolated(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> Outcomes[Result]:
-    """Run independent jobs side by side. One that fails is logged and does not stop the others."""
-    outcomes: Outcomes[Result] = Outcomes()
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
-    for name, job in running.items():
-        if failure := job.exception():
-            log.error("%s failed: %s", name, failure)
-            outcomes.failures[name] = failure
-        else:
-            outcomes.results[name] = job.result()
-    return outcomes
-
-
-def run_together(spark: SparkSession, /, **jobs: Callable[[], Result]) -> dict[str, Result]:
-    """Run writes that do not depend on each other side by side; all of them must succeed."""
-    return run_isolated(spark, jobs).raise_failures()
-
-
 def await_streams(started: Outcomes[StreamingQuery]) -> Outcomes[StreamingQuery]:
     """Wait until all streams have ended. Those that end with an error join those that did not start."""
     ended: Outcomes[StreamingQuery] = Outcomes(failures=dict(started.failures))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakewright.operators.joins import BROADCAST_BYTES_SETTING
-from lakewright.session import build_session
+from lakewright.runtime.session import build_session
 from lakewright.storage.lake import Lake
 
 pytest.register_assert_rewrite("tests.support")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakewright.sources.settings import literal_table
+from lakewright.runtime.small_tables import literal_table
 from lakewright.sources.tables import SCHEMAS
 
 

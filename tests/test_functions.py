@@ -114,7 +114,7 @@ def nearest_centre(latitude: float, longitude: float, resolution: int) -> str:
 def test_a_point_lies_in_the_cell_with_the_nearest_centre():
     draw = random.Random(2)
     points = [(draw.uniform(-90, 90), draw.uniform(-180, 180), draw.randint(4, 11)) for _ in range(2000)]
-    points += [(0.0, 0.0, 11), (90.0, 180.0, 11), (-90.0, -180.0, 7)]
+    points += [(0.0, 0.0, 11), (0.0004, 0.0, 11), (90.0, 180.0, 11), (-90.0, -180.0, 7)]
     rows = frame("latitude double, longitude double, resolution int", *points)
     cells = rows.select("resolution", hexgrid.cell_at(F.col("resolution")).alias("cell"))
     assert values(cells, "cell") == [nearest_centre(*point) for point in points]

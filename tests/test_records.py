@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.records import content_hash, field_kind, filled_names, typed_fields
 from lakewright.operators.schemas import compare_schemas, conform_columns, conform_records, rescue_records, widened
+from lakewright.runtime.small_tables import MAX_SETTINGS, collect_settings
 from lakewright.sources.broker import Subscription, as_envelopes
 from lakewright.sources.records import Csv, header_names, read_records, with_json_record
-from lakewright.sources.settings import MAX_SETTINGS, collect_settings
 from lakewright.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame, ordered_rows, source, utc, values
 

@@ -8,15 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakewright.operators.rows import latest
+from lakewright.runtime.concurrency import run_isolated
+from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.scratch import materialize, scratch_path
 from lakewright.storage.clustering import cluster_table
 from lakewright.storage.declared import Declaration
 from lakewright.storage.evolving import append_evolving, schema_changes
-from lakewright.storage.filesystem import Folder
 from lakewright.storage.ledger import Ledger
 from lakewright.storage.merges import upsert
-from lakewright.storage.scratch import materialize, scratch_path
 from lakewright.storage.tables import in_partitions_of
-from lakewright.streaming.runner import run_isolated
 from tests.support import assert_rows, frame, ordered_rows, values
 
 ROW = "id int, part string, version int"
