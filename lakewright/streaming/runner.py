@@ -14,6 +14,12 @@ from lakewright.storage.tables import AppendTable
 log = logging.getLogger(__name__)
 
 _FILES_PER_BATCH = 10_000
+# For the stream's own session. Batches are cached only briefly: compressing one costs more than parsing
+# it, and a small one should not keep a partition for every shuffle task.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def stream_writer(lake: Lake, name: str, rows: DataFrame, every: str, drain: bool) -> DataStreamWriter:
@@ -34,8 +40,8 @@ def start_batches(
     checkpoint = Folder(lake.spark, lake.path(f"checkpoints.{name}"))
 
     def named(batch_rows: DataFrame, number: int) -> None:
-        # This session belongs to the stream. Compressing a batch for the cache costs more than parsing it.
-        batch_rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        for setting, value in _BATCH_SETTINGS.items():
+            batch_rows.sparkSession.conf.set(setting, value)
         stream_id = checkpoint.read_json("metadata")["id"]
         handle(batch_rows, f"{stream_id}-{number:010d}")
 

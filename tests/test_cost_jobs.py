@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewright.plans.costs import attribution, feeds, models, queries
 from lakewright.sources.tables import read_table
-from tests.support import assert_rows, ordered_rows, source, values, write_file
+from tests.support import assert_rows, deliver, ordered_rows, source, values, write_file
 
 HEADER = "asset_id,latitude,longitude,cost_amount,supplier_id"
 
@@ -88,8 +89,45 @@ def test_age_bands_at_their_limits():
     assert bands == ["New", "New", "Mid-life", "Mid-life", "Mature", "Mature", "End-of-life", None]
 
 
-def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_root):
-    data_dir, costs = str(data_root / "sf0.1"), defaultdict(list)
+@pytest.fixture
+def made_up_bills(tmp_path) -> str:
+    """Bills whose supplier and price follow the asset's age, with odd values mixed in."""
+    draw, bills = random.Random(12), []
+    for line_id in range(12_000):
+        asset = line_id % 3000
+        year = 1990 + asset % 30 + asset % 7 // 3
+        bill = {
+            "asset_id": f"asset{asset}",
+            "supplier_id": f"supplier{asset % 30}",
+            "region": draw.choice(["NORTH", "north"]),
+            "billing_period": f"{2022 + line_id // 3000}-03",
+            "quantity": 10.0,
+            "cost_amount": round(100 + (2015 - year) / 2 + draw.gauss(0, 1), 2),
+            "install_year": year,
+            "latitude": 45.0,
+            "longitude": 7.0,
+        }
+        odd = {"cost_amount": math.nan, "quantity": math.inf, "latitude": math.nan, "install_year": 0, "region": ""}
+        if line_id % 11 == 0:
+            spoiled = draw.choice(list(bill))
+            bill[spoiled] = draw.choice([None, odd.get(spoiled)])
+        bills.append({"line_id": line_id, "asset_category": "poles", **bill})
+    deliver(tmp_path, "cost_feed", *bills)
+    deliver(
+        tmp_path,
+        "supplier_terms",
+        *[{"supplier_id": f"supplier{n}", "benchmark_rate_per_unit": 10.0} for n in range(29)],
+    )
+    return str(tmp_path)
+
+
+@pytest.fixture(params=["made up", "sample"])
+def data_dir(request, data_root) -> str:
+    return request.getfixturevalue("made_up_bills") if request.param == "made up" else str(data_root / "sf0.1")
+
+
+def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+    costs = defaultdict(list)
     for *group, cost in ordered_rows(
         read_table(spark, data_dir, "cost_feed"), "asset_category", "region", "cost_amount"
     ):
@@ -106,8 +144,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_root):
 
 
 @pytest.fixture
-def bills_and_terms(spark, data_root):
-    return tuple(read_table(spark, str(data_root / "sf0.1"), name) for name in ("cost_feed", "supplier_terms"))
+def bills_and_terms(spark, data_dir):
+    return tuple(read_table(spark, data_dir, name) for name in ("cost_feed", "supplier_terms"))
 
 
 def test_install_years_beat_the_mean_without_seeing_test_assets(lake, bills_and_terms):

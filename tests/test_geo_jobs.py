@@ -236,6 +236,28 @@ def test_estimated_reach_is_within_five_percent(spark, data_root):
         assert estimate == pytest.approx(len(devices[segment, period]), rel=0.05, abs=2)
 
 
+def test_a_device_counts_once_in_a_longer_period():
+    both, midnight = ["retail_visitor", "urban_dweller"], utc("2025-06-01")
+    seen = [
+        ("a", midnight - timedelta(seconds=1), both[:1]),
+        ("a", midnight, both),
+        ("", midnight, both[:1]),
+        ("b", midnight, []),
+    ]
+    reach = campaigns.segment_reach(frame("device_id string, event_ts timestamp, segments array<string>", *seen))
+    retail = [("2025-05-31", 1, 1), ("2025-06-01", 2, 2), ("2025-05", 1, 1), ("2025-06", 2, 2), ("all", 3, 2)]
+    urban = [(period, 1, 1) for period in ("2025-06-01", "2025-06", "all")]
+    assert_rows(reach, [(segment, *row) for segment, rows in zip(both, (retail, urban)) for row in rows])
+
+
+def test_each_clean_event_gets_its_global_cells(spark, tmp_path):
+    place = {"latitude": 37.775938728915946, "longitude": -122.41795063018799}
+    deliver(tmp_path, "network_events", event("a", 1), event("a", 2, **place), event("b", 3, latitude=None))
+    assert ordered_rows(
+        queries.event_global_cells(spark, str(tmp_path)), "event_id", "h3_r9"
+    ) == [("a", "8928308280fffff")]
+
+
 def test_clustering_the_events_changes_no_row(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     clustered = queries.clustered_events(spark, data_dir)
