@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +18,13 @@ def attempt(codec: Callable[[bytes], Any], content: ColumnOrName, returns: str)
 
     def guarded(data: bytes | None) -> tuple[Any, str | None]:
         try:
-            return (None if data is None else codec(bytes(data))), None
+            return (None if data is None else codec(data)), None
         except Exception as failure:
             return None, f"{type(failure).__name__}: {failure}"
 
+    @F.pandas_udf(f"value {returns}, error string")
+    def outcomes(contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([guarded(data) for data in contents], columns=["value", "error"], dtype=object)
+
     # Marked as nondeterministic so that Catalyst never runs the codec again for a filter on its outcome.
-    return F.udf(guarded, f"value {returns}, error string", useArrow=True).asNondeterministic()(content)
+    return outcomes.asNondeterministic()(content)

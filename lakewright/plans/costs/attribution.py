@@ -10,6 +10,7 @@ from lakewright.operators.rows import computed_once
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import SnapshotTable
 
+# A bill is overspent above this percentage over its benchmark, and an anomaly beyond this many deviations.
 OVERSPEND_PERCENT = 5
 ANOMALY_DEVIATIONS = 3
 # Each age band with the age in years at which it ends.

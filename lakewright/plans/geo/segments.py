@@ -25,6 +25,7 @@ from lakewright.storage.tables import SnapshotTable
 
 # An area is urban or suburban with more nearby POIs than these.
 URBAN_POIS, SUBURBAN_POIS = 20, 5
+# The audience segments, in the order in which they are listed, and when each applies.
 SEGMENT_RULES = {
     "retail_visitor": "array_contains(nearby_poi_categories, 'retail')",
     "transit_commuter": "array_contains(nearby_poi_categories, 'transit')",

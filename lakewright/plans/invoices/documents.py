@@ -3,16 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName
 from lakewright.functions.text import stripped
+from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.per_file import attempt
 from lakewright.operators.rows import spread
 from lakewright.runtime.scratch import materialize
 from lakewright.sources.files import read_files
 from lakewright.sources.pdf_text import pdf_page_texts
+from lakewright.storage.tables import AppendTable
 
 PDF_GLOB = "*.[pP][dD][fF]"
 # A document with less embedded text than this is taken for a scan.
@@ -108,6 +110,7 @@ def read_documents(files: DataFrame, codecs: Codecs) -> DataFrame:
     return materialize(opened.select(*columns).join(scans, "file_path", "left"))
 
 
-def read_document_folder(spark: SparkSession, folder: str, codecs: Codecs, name_glob: str = PDF_GLOB) -> DataFrame:
-    """``read_documents`` for the documents below a folder."""
-    return read_documents(read_files(spark, folder, name_glob), codecs)
+def read_new_documents(folder: str, codecs: Codecs, done: AppendTable, name_glob: str = PDF_GLOB) -> DataFrame:
+    """``read_documents`` for the documents below a folder whose file_path a table does not hold yet."""
+    files = read_files(done.spark, folder, name_glob)
+    return read_documents(not_yet_stored(files, done.read().select("file_path")) if done.exists() else files, codecs)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import ColumnOrName
 from lakewright.functions.times import utc_date
 from lakewright.operators.rows import computed_once, stack
-from lakewright.plans.invoices.documents import Codecs, is_scan, read_document_folder, whole_text
+from lakewright.plans.invoices.documents import Codecs, is_scan, read_new_documents, whole_text
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
 
@@ -75,5 +75,5 @@ def extract_batch(lake: Lake, documents: DataFrame, batch: str | None = None) ->
 
 
 def extract_folder(lake: Lake, folder: str, codecs: Codecs) -> DataFrame:
-    """``extract_batch`` for the PDF documents below a folder."""
-    return extract_batch(lake, read_document_folder(lake.spark, folder, codecs))
+    """``extract_batch`` for the PDF documents below a folder that have not been extracted yet."""
+    return extract_batch(lake, read_new_documents(folder, codecs, extracted_invoices(lake)))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.money import exact_difference, exact_product, exact_sum, finite
 from lakewright.operators.joins import lookup
-from lakewright.plans.invoices.documents import Codecs, read_document_folder
+from lakewright.plans.invoices.documents import Codecs, read_new_documents
 from lakewright.plans.invoices.suppliers import invoice_table, load_invoices
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+# The share by which an invoice may differ from the contract cost without any action.
 TOLERANCE = 0.05
 
 _CONTRACT = ("supplier_id", "billing_period")
@@ -97,5 +98,5 @@ def analyse_documents(lake: Lake, documents: DataFrame, terms: DataFrame, regist
 
 def analyse_folder(lake: Lake, folder: str, codecs: Codecs, terms: DataFrame, register: DataFrame) -> dict[str, int]:
     """``analyse_documents`` for all files below a folder. Only their embedded text is read."""
-    documents = read_document_folder(lake.spark, folder, Codecs(codecs.read_text), name_glob="*")
+    documents = read_new_documents(folder, Codecs(codecs.read_text), invoice_table(lake), name_glob="*")
     return analyse_documents(lake, documents, terms, register)

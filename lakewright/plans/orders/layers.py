@@ -28,6 +28,7 @@ ORDER_FIELDS = """
     order_id string, customer_id string, product_id string, amount double, status string,
     order_date_str string, channel string, region string, fulfilled_date date"""
 ARRIVAL_ORDER = ("ingest_ts", "source_file", "line_no")
+# The statuses in which an order counts as fulfilled.
 FULFILLED_STATUSES = ("DELIVERED", "COMPLETED")
 
 

@@ -46,27 +46,30 @@ class Csv:
             F.transform(F.regexp_extract_all(terminated, F.lit(value)), unquoted),
         )
 
-    def header(self, file_text: Column) -> Column:
-        """The column names of a file; null in place of an empty or repeated name."""
-        first_line = F.regexp_extract(file_text, rf"(?s)\A{_BYTE_ORDER_MARK}?(.*?)(?:\r?\n|\z)", 1)
-        names = self.values(first_line)
 
-        def usable(found: Column) -> Column:
-            return F.transform(
-                found, lambda name, index: F.when((name != "") & (F.array_position(found, name) > index), name)
-            )
-
-        return F.transform(F.array(names), usable)[0]
+def _with_header(files: DataFrame, dialect: Csv) -> DataFrame:
+    """Add ``names``, the column names of each file; null stands in place of an empty or repeated name."""
+    first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+    usable = "transform(names, (name, index) -> IF(name != '' AND array_position(names, name) > index, name, NULL))"
+    return (
+        files.withColumn("names", first_line)
+        .withColumn("names", dialect.values(F.col("names")))
+        .withColumn("names", F.expr(usable))
+    )
 
 
 def with_json_record(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     """Add ``record``, which is null unless the text is exactly one well-formed JSON object."""
     text = as_column(text)
     # The parser ignores whatever follows a complete value, so the text is embedded in a larger one.
-    enclosed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit('{"found":['), text, F.lit('],"is_whole":true}')))
-    parsed = F.from_json(enclosed, "found array<map<string,string>>, is_whole boolean, fault string", _STRICT_JSON)
-    is_one_object = F.expr("record.is_whole AND record.fault IS NULL AND size(record.found) = 1")
-    record = F.when(is_one_object, make_record(F.col("record.found")[0], text))
+    enclosed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit('{"found":[['), text, F.lit(']],"is_whole":true}')))
+    parsed = F.from_json(
+        enclosed, "found array<array<map<string,string>>>, is_whole boolean, fault string", _STRICT_JSON
+    )
+    is_one_object = F.expr(
+        "record.is_whole AND record.fault IS NULL AND size(record.found) = 1 AND size(get(record.found, 0)) = 1"
+    )
+    record = F.when(is_one_object, make_record(F.expr("record.found[0][0]"), text))
     return computed_once(computed_once(rows, "record", parsed), "record", record)
 
 
@@ -105,13 +108,12 @@ def read_records(files: DataFrame, dialect: Csv | None = None) -> DataFrame:
     """
     if dialect is None:
         return with_json_record(_numbered_lines(files), "raw_line")
-    headed = files.withColumn("names", dialect.header(F.col("file_text")))
-    return _with_csv_record(_numbered_lines(headed, "names").where(F.col("line_no") > 1), dialect)
+    return _with_csv_record(_numbered_lines(_with_header(files, dialect), "names").where("line_no > 1"), dialect)
 
 
 def header_names(files: DataFrame, dialect: Csv) -> list[str]:
     """The column names that the headers of some CSV files mention, sorted."""
-    names = files.select(F.explode(dialect.header(F.col("file_text")))).distinct().dropna()
+    names = _with_header(files, dialect).select(F.explode("names")).distinct().dropna()
     return sorted(row[0] for row in collect_settings(names, "distinct column names"))
 
 

@@ -1,12 +1,13 @@
 """Merging batches into stored tables. Every merge may be repeated, and batches may come in any order."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import fingerprint
-from lakewright.functions.times import floor_time, utc_date
+from lakewright.functions.times import floor_time, start_of, utc_date
 from lakewright.operators.history import ChangeRules, build_history, current_versions
 from lakewright.operators.joins import join_on, lookup, with_keys, without_keys
 from lakewright.operators.rows import stack
@@ -69,15 +70,11 @@ class ChangeTarget:
         dated = changes.withColumns({"change_date": day, "change_month": F.trunc(day, "month")})
         with self.table.write_lock:
             batch = self.journal.append(dated, batch)
-            if not self.table.exists():
-                now = F.current_timestamp()
-                first = self._versions(self.journal.read())
-                self.table.overwrite(first.withColumns({"inserted_at": now, "updated_at": now}))
-                return
-            revisions = materialize(self._revisions(self.journal.read([batch]), batch))
-            if not revisions.isEmpty():
-                replaced = revisions.select(*self.rules.keys, "eff_from")
-                self.table.replace_keys(replaced, revisions.where(F.isnotnull("crnt_flag")))
+            if self.table.exists():
+                self._revise(self.journal.read([batch]), batch)
+            else:
+                stamps = dict.fromkeys(("inserted_at", "updated_at"), F.current_timestamp())
+                self.table.overwrite(self._versions(self.journal.read()).withColumns(stamps))
 
     def _versions(self, changes: DataFrame) -> DataFrame:
         versions = build_history(changes.drop("change_date", "change_month"), self.rules)
@@ -87,11 +84,10 @@ class ChangeTarget:
     def _of_keys(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return lookup(rows, wanted, self.rules.keys, spread_by=["eff_from", *self.rules.tiebreak], how="inner")
 
-    def _overtaken(self, touched: DataFrame, starts: DataFrame, batch: str) -> DataFrame:
+    def _overtaken(self, touched: DataFrame, starts: DataFrame, first_day: date, batch: str) -> DataFrame:
         """The changes of other batches that have to be replayed, because this batch has one before them."""
         journal = self.journal.read(with_batch=True).where(F.col(BATCH) != batch).drop(BATCH)
-        first_day = F.lit(touched.agg(utc_date(F.min("_since"))).first()[0]).cast("date")
-        is_recent = (F.col("change_month") >= F.trunc(first_day, "month")) & (F.col("change_date") >= first_day)
+        is_recent = (F.col("change_month") >= first_day.replace(day=1)) & (F.col("change_date") >= first_day)
         overtaken = self._of_keys(journal.where(is_recent), touched).where("eff_from >= _since").drop("_since")
         if self.keeps_history:
             return overtaken
@@ -100,19 +96,29 @@ class ChangeTarget:
         afresh = materialize(without_keys(overtaken.select(*keys).distinct(), starts.select(*keys)))
         return overtaken if afresh.isEmpty() else stack([overtaken, self._of_keys(journal, afresh)])
 
-    def _revisions(self, changes: DataFrame, batch: str) -> DataFrame:
-        """The versions that a batch adds or alters, and those that it undoes, whose crnt_flag is null."""
-        keys, since = self.rules.keys, floor_time(F.min("eff_from"), self.rules.period)
-        touched = materialize(changes.groupBy(*keys).agg(since.alias("_since")))
-        affected = self._of_keys(self.table.read(), touched).where("eff_to >= _since")
-        starts = affected.where("eff_from < _since").drop("_since", *_VERSION_COLUMNS)
-        replayed = self._versions(stack([changes, starts, self._overtaken(touched, starts, batch)]))
-
-        identity, now = F.struct("eff_to", "row_hash", *self.rules.tiebreak), F.current_timestamp()
-        stored = affected.select(*keys, "eff_from", "inserted_at", identity.alias("_stored"))
+    def _differences(self, replayed: DataFrame, affected: DataFrame) -> DataFrame:
+        """The versions that a replay adds or alters, and the stored ones that it undoes, whose crnt_flag is null."""
+        version_id = [*self.rules.keys, "eff_from"]
+        content, now = F.struct("eff_to", "row_hash", *self.rules.tiebreak), F.current_timestamp()
         return (
-            replayed.join(stored, [*keys, "eff_from"], "full")
-            .where(~identity.eqNullSafe(F.col("_stored")))
+            replayed.join(affected.select(*version_id, "inserted_at", content.alias("_stored")), version_id, "full")
+            .where(~content.eqNullSafe(F.col("_stored")))
             .withColumns({"inserted_at": F.coalesce("inserted_at", now), "updated_at": now})
             .drop("_stored")
         )
+
+    def _revise(self, changes: DataFrame, batch: str) -> None:
+        since = floor_time(F.min("eff_from"), self.rules.period)
+        touched = materialize(changes.groupBy(*self.rules.keys).agg(since.alias("_since")))
+        first_day = touched.agg(utc_date(F.min("_since"))).first()[0]
+        if first_day is None:
+            return
+        still_valid = F.col("eff_to") >= start_of(first_day)
+        affected = self._of_keys(self.table.read().where(still_valid), touched).where("eff_to >= _since")
+        starts = affected.where("eff_from < _since").drop("_since", *_VERSION_COLUMNS)
+        replayed = self._versions(stack([changes, starts, self._overtaken(touched, starts, first_day, batch)]))
+
+        revised = materialize(self._differences(replayed, affected))
+        if not revised.isEmpty():
+            version_ids = revised.select(*self.rules.keys, "eff_from")
+            self.table.replace_keys(version_ids, revised.where(F.isnotnull("crnt_flag")), within=still_valid)

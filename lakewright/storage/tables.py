@@ -3,7 +3,7 @@
 Every write goes to a folder of its own, ``<table>/write_batch=<name>/<partitions>/``, and no file is changed
 or removed afterwards. An ``AppendTable`` is all its batch folders. A ``SnapshotTable`` is the files
 that its newest snapshot lists. Like streaming checkpoints, both need a file system with atomic
-renames, and one application (with any number of threads) writes a table at a time.
+renames. Several applications may append to an existing table; otherwise one writes it at a time.
 """
 
 import threading

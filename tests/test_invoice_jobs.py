@@ -64,6 +64,8 @@ def test_a_folder_of_digital_scanned_and_broken_documents(lake, tmp_path):
     assert_rows(
         standard_fields.failed_invoices(lake).read().select("file_path"), [("smudged.pdf",), ("unopenable.pdf",)]
     )
+    retried = standard_fields.extract_folder(lake, str(tmp_path / "inbox"), JSON_CODECS)
+    assert values(retried, "status") == ["FAILED", "FAILED"]
 
 
 def test_tables_are_runs_of_lines_with_wide_gaps():

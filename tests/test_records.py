@@ -45,6 +45,7 @@ def test_only_one_whole_json_object_is_a_record():
             '{"a":"\t"}',
         ),
     ]
+    corrupt += ['{"a":1}],"items":[{"b":2}', '{"a":1}],[{"b":2}']
     whole = ["{}", ' {"a":1} ', '{"a":1,"a":2}', '{"found":[],"fault":"x","is_whole":false}']
     assert_rows(
         json_records(*corrupt, *whole).where("record IS NOT NULL").select("raw_line"), [(line,) for line in whole]
