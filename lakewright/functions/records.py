@@ -33,10 +33,11 @@ def sent_as_string(record: ColumnOrName, name: str | Column) -> Column:
     parse. So it is asked only about text that looks like another type and may occur in quotes.
     """
     text, json = field_text(record, name), as_column(record)["json"]
-    may_be_quoted = json.contains(F.concat(F.lit('"'), text, F.lit('"'))) | json.contains("\\")
+    occurs_quoted = json.contains(F.concat(F.lit('"'), text, F.lit('"')))
     value = F.try_parse_json(json).cast("map<string,variant>")[name]
-    is_string = F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(True))
-    return json.isNull() | ~text.rlike(_LIKE_A_LITERAL) | (may_be_quoted & is_string)
+    # An object that repeats a name has no VARIANT.
+    is_string = F.coalesce(F.schema_of_variant(value) == "STRING", occurs_quoted)
+    return json.isNull() | ~text.rlike(_LIKE_A_LITERAL) | ((occurs_quoted | json.contains("\\")) & is_string)
 
 
 def field_kind(record: ColumnOrName, name: str | Column) -> Column:

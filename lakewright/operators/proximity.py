@@ -19,30 +19,31 @@ POSITION = ("latitude", "longitude")
 
 _SPLIT_BITS = 3
 _SPLIT = 1 << _SPLIT_BITS
-# The nearest-site search tries cubes from 400 km down to 12 m, until points average this few candidates.
+# The nearest-site search tries cubes from 400 km down to 12 m, until points average this few candidates,
+# not counting as many pairs as are cheaper to measure than another split.
 _SITE_GRIDS = tuple(16 * _SPLIT**level for level in range(6))
-_FEW_SITES = 12
+_FEW_SITES, SPARE_PAIRS = 3, 2_000_000
 # The radius search splits a cube with more positions and more candidates than these, up to three times.
 _CROWD_POSITIONS, _CROWD_PLACES, _RADIUS_SPLITS = 256, 256, 3
 
 
-def _cube(coordinates: Sequence[Column]) -> Column:
+def _xyz(coordinates: Sequence[Column]) -> Column:
     return F.struct(*[value.alias(axis) for axis, value in zip(AXES, coordinates)])
 
 
 def _cube_of_point(per_unit: float | Column) -> Column:
     point = F.col("_point")
-    return _cube([F.floor(point[axis] * per_unit) for axis in AXES])
+    return _xyz([F.floor(point[axis] * per_unit) for axis in AXES])
 
 
 def _enclosing(cube: str, bits: int) -> Column:
     """The cube that is ``2 ** bits`` times as wide and holds this one."""
-    return _cube([F.shiftright(f"{cube}.{axis}", bits) for axis in AXES])
+    return _xyz([F.shiftright(f"{cube}.{axis}", bits) for axis in AXES])
 
 
 def _centre(per_unit: float) -> Column:
     cube = F.col("_cube")
-    return _cube([(cube[axis] + 0.5) / per_unit for axis in AXES])
+    return _xyz([(cube[axis] + 0.5) / per_unit for axis in AXES])
 
 
 def _in_cubes_near(places: DataFrame, per_unit: float, reach: float) -> DataFrame:
@@ -52,7 +53,7 @@ def _in_cubes_near(places: DataFrame, per_unit: float, reach: float) -> DataFram
         span = F.sequence(F.floor((along - reach) * per_unit), F.floor((along + reach) * per_unit))
         places = places.withColumn(f"_{axis}", F.explode(span))
     names = [f"_{axis}" for axis in AXES]
-    return places.withColumn("_cube", _cube([F.col(name) for name in names])).drop(*names)
+    return places.withColumn("_cube", _xyz([F.col(name) for name in names])).drop(*names)
 
 
 def _inherited(parts: DataFrame, candidates: DataFrame, bits: int) -> DataFrame:
@@ -68,7 +69,8 @@ def _with_can_be_nearest(candidates: DataFrame, per_unit: float) -> DataFrame:
     greater dot product, whose lead over a rival is linear in the point and so least at a corner.
     """
     centred = candidates.withColumn("_centre", _centre(per_unit))
-    leaders = centred.groupBy("_cube").agg(F.min_by("_place", squared_chord("_centre", "_place")).alias("_leader"))
+    gap = squared_chord("_centre", "_place")
+    leaders = centred.groupBy("_cube").agg(_xyz([F.min_by(f"_place.{axis}", gap) for axis in AXES]).alias("_leader"))
     least_lead = " + ".join(
         f"_centre.{axis} * (_leader.{axis} - _place.{axis}) - {0.5 / per_unit}D * abs(_leader.{axis} - _place.{axis})"
         for axis in AXES
@@ -77,7 +79,9 @@ def _with_can_be_nearest(candidates: DataFrame, per_unit: float) -> DataFrame:
     return contested.withColumn("_can_be_nearest", F.expr(f"{least_lead} < 1e-15")).drop("_centre", "_leader")
 
 
-def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: str) -> DataFrame:
+def nearest_site(
+    points: DataFrame, point_id: str, sites: DataFrame, site_id: str, spare_pairs: int = SPARE_PAIRS
+) -> DataFrame:
     """Each point's id, that of its nearest site (the lowest among equals) and distance_m, however far.
 
     The search starts from the few cubes that span the globe and splits only cubes that hold points.
@@ -93,7 +97,7 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
         kept = _with_can_be_nearest(inherited, per_unit).where("_can_be_nearest")
         candidates, bits = materialize(kept.drop("_can_be_nearest")), _SPLIT_BITS
         per_cube = candidates.groupBy("_cube", "_points").count()
-        if not per_cube.selectExpr(f"sum(_points * count) > sum(_points) * {_FEW_SITES}").first()[0]:
+        if not per_cube.selectExpr(f"sum(_points * count) > sum(_points) * {_FEW_SITES} + {spare_pairs}").first()[0]:
             break
 
     in_cubes = located.withColumn("_cube", _cube_of_point(per_unit))

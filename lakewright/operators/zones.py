@@ -8,12 +8,13 @@ cells or the links across its inner borders, however large a zone is.
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.hexgrid import cell_parts
 from lakewright.operators.joins import join_on, lookup
+from lakewright.operators.rows import spread
 from lakewright.runtime.scratch import materialize
 
 _FIRST_BLOCK_BITS = 8
@@ -36,7 +37,7 @@ def _links(cells: DataFrame, within: Sequence[str]) -> DataFrame:
 def _merge_blocks(links: DataFrame, within: Sequence[str], bits: int) -> DataFrame:
     """For each label that links inside a block tie to a lower one, the lowest such label."""
 
-    def connect(block: pd.DataFrame) -> pd.DataFrame:
+    def connect(block: pa.Table) -> pa.Table:
         parents: dict[str, str] = {}
 
         def root(label: str) -> str:
@@ -46,16 +47,18 @@ def _merge_blocks(links: DataFrame, within: Sequence[str], bits: int) -> DataFra
                 label = grandparent
             return label
 
-        for pair in zip(block["one"], block["other"]):
+        for pair in zip(block["one"].to_pylist(), block["other"].to_pylist()):
             low, high = sorted(map(root, pair))
             if low != high:
                 parents[high] = low
-        merged = list(parents)
-        return block[list(within)].head(len(merged)).assign(label=merged, merged_into=[*map(root, merged)])
+        labels = list(parents)
+        merges = {"label": pa.array(labels, pa.string()), "merged_into": pa.array(map(root, labels), pa.string())}
+        return pa.table({**{name: block[name][: len(labels)] for name in within}, **merges})
 
     schema = links.selectExpr(*within, "one AS label", "other AS merged_into").schema
     blocks = links.selectExpr(*within, f"q >> {bits} AS block_q", f"r >> {bits} AS block_r", "one", "other")
-    return blocks.groupBy(*within, "block_q", "block_r").applyInPandas(connect, schema)
+    block_id = [*within, "block_q", "block_r"]
+    return spread(blocks, *block_id).groupBy(*block_id).applyInArrow(connect, schema)
 
 
 def _relabelled(rows: DataFrame, column: str, merges: DataFrame, spread_by: Sequence[str]) -> DataFrame:

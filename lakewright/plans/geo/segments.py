@@ -17,6 +17,7 @@ from lakewright.functions.text import joined_hash
 from lakewright.functions.times import DAY, floor_time
 from lakewright.operators.history import ChangeRules
 from lakewright.operators.joins import join_on, lookup
+from lakewright.operators.rows import spread
 from lakewright.operators.zones import with_zone_id
 from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
@@ -44,7 +45,8 @@ def _cell_counts(pois: DataFrame, *per: str) -> DataFrame:
 
 def _nearby_counts(cell_counts: DataFrame) -> DataFrame:
     """The counts of each cell added to those of its six neighbours."""
-    around = cell_counts.withColumn("cell_id", F.explode(cell_ring("cell_id")))
+    ringed = spread(cell_counts, "cell_id").withColumn("cell_id", cell_ring("cell_id"))
+    around = ringed.withColumn("cell_id", F.explode_outer("cell_id")).where("cell_id IS NOT NULL")
     return around.groupBy(*around.drop("count").columns).agg(F.sum("count").alias("count"))
 
 

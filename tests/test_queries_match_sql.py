@@ -2,12 +2,17 @@
 
 import importlib
 import inspect
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from lakewright.plans.cross_checks import cross_check_files, cross_check_sql
-from tests.support import assert_matches_sql, ordered_rows
+from tests.support import assert_rows, ordered_rows, physical_plan, run_sql
 
+SCALE = "sf0.01"
 PACKAGES = ("geo", "messages", "transactions", "files", "orders", "costs", "invoices")
 MODULES = [importlib.import_module(f"lakewright.plans.{package}.queries") for package in PACKAGES]
 STATED_QUERIES = {
@@ -36,14 +41,31 @@ SORTED_BY = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_root) -> Iterator[dict[str, Future]]:
+    """The selected queries, started side by side because each spends most of its time between small jobs."""
+
+    def run(name: str) -> tuple[DataFrame, list[tuple]]:
+        result = STATED_QUERIES[name](spark, str(data_root / SCALE))
+        return result, ordered_rows(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    result = STATED_QUERIES[name](spark, str(data_dir))
-    assert_matches_sql(result, cross_check_sql(name), data_dir)
+def test_query_matches_its_sql(running, data_root, name):
+    result, rows = running[name].result()
+    columns, expected = run_sql(cross_check_sql(name), data_root / SCALE)
+    assert result.columns == columns
+    assert_rows(rows, expected)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
     if name in SORTED_BY:
         column, descends = SORTED_BY[name]
-        keys = [(value is not None, value) for (value,) in ordered_rows(result, column)]
+        place = columns.index(column)
+        keys = [(row[place] is not None, row[place]) for row in rows]
         assert keys == sorted(keys, reverse=descends)
 
 

@@ -3,7 +3,9 @@
 The broken lines in this module are made up for the tests.
 """
 
+import csv
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,47 @@ def test_only_one_whole_json_object_is_a_record():
     )
 
 
+def mutations(line: str, alphabet: str, count: int) -> list[str]:
+    """Distinct copies of a line with a few characters cut, inserted or replaced."""
+    draw, mutated = random.Random(13), {}
+    while len(mutated) < count:
+        text = line
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randrange(len(text) + 1)
+            text = text[:start] + draw.choice(["", *alphabet]) + text[start + draw.choice([0, 1, 1, 4, 99]) :]
+        mutated[text] = None
+    return list(mutated)
+
+
+def test_damaged_json_is_judged_as_a_strict_parser_judges_it():
+    def kinds(line: str) -> dict | None:
+        names = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
+        try:
+            parsed = json.loads(line, object_pairs_hook=lambda pairs: dict(reversed(pairs)))
+            return {name: names[type(value)] for name, value in parsed.items() if value is not None}
+        except (ValueError, AttributeError):
+            return None
+
+    sound = '{"a":"x\\"y","b":-1.5e1,"c":[1,{"d":null}],"e":{"f":true},"g":"12","h":null,"i":false}'
+    lines = mutations(sound, '{}[]",:\\ 1e.-é', 20_000)
+    names = filled_names("record")
+    found = F.map_from_arrays(names, F.transform(names, lambda name: field_kind("record", name)))
+    for line, pairs in ordered_rows(json_records(*lines).select("raw_line", found)):
+        assert (None if pairs is None else dict(pairs)) == kinds(line), line
+
+
+def test_damaged_csv_is_read_as_the_standard_library_reads_it():
+    def expected(line: str) -> dict | None:
+        # A quote that is left open swallows the second line.
+        rows = list(csv.reader([line, "end"]))
+        is_sound = len(rows) == 2 and len(rows[0]) == 4
+        return {name: value for name, value in zip("abcd", rows[0]) if value} if is_sound else None
+
+    lines = [line for line in mutations('x,"y,""z""",,w w', '",x é', 5000) if line]
+    found = fields_by_line("\n".join(["a,b,c,d", *lines]), Csv())
+    assert found == {number: expected(line) for number, line in enumerate(lines, 2)}
+
+
 def test_a_misfit_spoils_no_other_field():
     records = json_records(
         '{"id":"a","n":7,"x":1.5,"ok":true,"at":"2025-06-01T00:00:00Z"}',

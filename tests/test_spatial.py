@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.sphere import unit_vector
 from lakewright.operators.containment import containing_areas
 from lakewright.operators.global_grid import with_global_cells
-from lakewright.operators.proximity import nearest_site, within_radius
+from lakewright.operators.proximity import SPARE_PAIRS, nearest_site, within_radius
 from lakewright.operators.zones import with_zone_id
 from tests.support import assert_rows, frame, ordered_rows
 
@@ -41,7 +41,8 @@ def haversine(point: tuple[float, float], others: np.ndarray) -> np.ndarray:
     return 2 * 6_371_000 * np.arcsin(np.sqrt(half))
 
 
-def test_nearest_site_equals_measuring_every_site():
+@pytest.mark.parametrize("spare_pairs", [0, SPARE_PAIRS])
+def test_nearest_site_equals_measuring_every_site(spare_pairs):
     draw = random.Random(8)
     sites = [
         site for spot in AWKWARD_SPOTS[:2] for site in scattered(draw, spot, 0.5, 200)
@@ -56,7 +57,9 @@ def test_nearest_site_equals_measuring_every_site():
     expected += [(len(points) + number, None, None) for number in range(len(OFF_EARTH))]
 
     site_rows = frame(POINT, *numbered(sites + OFF_EARTH)).withColumnRenamed("id", "site")
-    assert_rows(nearest_site(frame(POINT, *numbered(points + OFF_EARTH)), "id", site_rows, "site"), expected)
+    assert_rows(
+        nearest_site(frame(POINT, *numbered(points + OFF_EARTH)), "id", site_rows, "site", spare_pairs), expected
+    )
 
 
 def test_nearest_site_without_any_site():
