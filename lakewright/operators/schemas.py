@@ -77,18 +77,19 @@ def rescue_records(records: DataFrame, expected: str) -> DataFrame:
     Adds is_corrupt, rescued_fields (the sorted names of unknown and misfit fields) and rescued_data:
     those fields as a JSON object, the raw line if it is corrupt, or null if all is well.
     """
-    schema = T.StructType.fromDDL(expected)
-    values = {field.name: typed_field("record", field) for field in schema}
+    schema, typed = T.StructType.fromDDL(expected), records
     for field in schema:
+        value = typed_field("record", field)
         if isinstance(field.dataType, T.StringType):
-            values[field.name] = F.when(sent_as_string("record", field.name), values[field.name])
+            value = F.when(sent_as_string("record", field.name), value)
+        typed = computed_once(typed, field.name, value)
     loaded = labels({name: F.isnotnull(name) for name in schema.names})
     misfits = F.coalesce(F.array_except(filled_names("record"), loaded), F.array())
     is_corrupt = F.isnull("record")
     rescued_data = F.when(is_corrupt, F.col("raw_line")).when(
         F.size("rescued_fields") > 0, fields_as_json("record", "rescued_fields")
     )
-    rescued = computed_once(records.withColumns(values), "rescued_fields", misfits)
+    rescued = computed_once(typed, "rescued_fields", misfits)
     return rescued.withColumns({"is_corrupt": is_corrupt, "rescued_data": rescued_data}).drop("record")
 
 
