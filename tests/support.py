@@ -108,10 +108,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB computes from the source tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
