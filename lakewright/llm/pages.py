@@ -2,8 +2,8 @@
 
 Parser events cut a page into lines, one per block of text, so minified pages work like any other. Each
 line has a ratio of plain characters to tags. The ratios are smoothed with a Gaussian and split into two
-clusters, and the element that holds most of the upper cluster is the content region. Taking the
-region whole keeps headings and one-word paragraphs, whose own ratios are low.
+clusters, and the element with the most text of its own in the upper cluster is the content region. Taking
+the region whole keeps headings and one-word paragraphs, whose own ratios are low.
 """
 
 import re
@@ -43,9 +43,11 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class with one of these words describes an element's state or topic ("has-sidebar"), not the element.
 _QUALIFIERS = frozenset("has with no without tag category".split())
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_BREAK = re.compile(r"\d?(?:[\W_]+|$)|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 
-_REGION_SHARE = 0.7
+# How much more a text counts under the page's headline, and the share below which <article> marks only teasers.
+_HEADLINE_WEIGHT = 3
+_LEAST_ARTICLE_SHARE = 0.25
 _MOST_LINK_SHARE = 0.5
 
 
@@ -78,7 +80,7 @@ class _Line:
 
 
 def _label_words(label: str) -> set[str]:
-    names = ([word.lower() for word in _WORD.findall(name)] for name in label.split())
+    names = ([word.lower() for word in _WORD_BREAK.split(name)] for name in label.split())
     return {word for words in names if _QUALIFIERS.isdisjoint(words) for word in words}
 
 
@@ -96,7 +98,7 @@ class _LineReader(HTMLParser):
 
     def read(self, html: str) -> "_LineReader":
         # Marked sections, which some versions of the parser refuse, are read as comments.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!"))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!"))
         self.close()
         while self._open:
             self._pop()
@@ -121,7 +123,7 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._open[-1].tag == "head" and tag not in _IN_HEAD:
             self._pop()
-        is_block = tag in _BLOCKS and not self._muted_by
+        is_block = tag in _BLOCKS and (not self._muted_by or self._muted_by.tag in _BLOCKS)
         if is_block:
             self._end_line()
             while tag != "br" and (self._blocks[-1].tag == "p" or self._blocks[-1].tag in _ENDS.get(tag, ())):
@@ -179,10 +181,12 @@ def _eligible(page: _LineReader) -> np.ndarray:
         is_comment = element.tag == "article" and element.parent.in_article
         element.is_furniture = element.parent.is_furniture or (element.is_furniture or is_comment) and element not in wrappers
     eligible = np.array([not line.block.is_furniture for line in page.lines])
-    for inside in ([line.block.in_main for line in page.lines], [line.block.in_article for line in page.lines]):
-        if (eligible & inside).any():
-            eligible &= inside
-    return eligible
+    if (in_main := eligible & [line.block.in_main for line in page.lines]).any():
+        eligible = in_main
+    in_article = eligible & [line.block.in_article for line in page.lines]
+    chars = np.array([line.plain_chars for line in page.lines])
+    has_headline = any(element.tag == "h1" for element in wrappers)
+    return in_article if has_headline or chars @ in_article >= _LEAST_ARTICLE_SHARE * (chars @ eligible) else eligible
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -202,23 +206,34 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[separation.argmax() + 1]
 
 
-def _has_twin(element: _Element, page: _LineReader) -> bool:
-    """Whether the element is one of several like sections of its parent."""
-    kind = element.parent, element.tag, element.label
-    alike = (other for other in page.elements if (other.parent, other.tag, other.label) == kind)
-    return (element.tag == "section" or bool(element.label)) and sum(other.stop > other.first for other in alike) > 1
+def _content_element(page: _LineReader, dense_chars: np.ndarray) -> _Element:
+    """The container with the most dense text of its own, widened to the article or the sections that it is part of."""
+    root = page.elements[0]
+    owners = {root: root}
+    for element in page.elements[1:]:
+        holds_lines = element.tag in _CONTAINERS and element.stop - element.first > 1
+        owners[element] = element if holds_lines else owners[element.parent]
+    own_chars: Counter[_Element] = Counter()
+    for line, chars in zip(page.lines, dense_chars.tolist()):
+        own_chars[owners[line.block]] += chars
+    headline = next((e.first for e in page.elements if e.tag == "h1" and not e.is_furniture), len(page.lines))
+    opening = [owners[page.lines[headline + 1 + later].block] for later in np.flatnonzero(dense_chars[headline + 1 :])[:1]]
+    best = max(own_chars, key=lambda element: own_chars[element] * (_HEADLINE_WEIGHT if element in opening else 1))
+
+    if best.in_article:
+        return next(element for element in best.lineage() if element.tag == "article")
+    kind = best.parent, best.tag, best.label
+    twins = sum((element.parent, element.tag, element.label) == kind for element in page.elements)
+    if twins > 1 and (best.tag == "section" or best.label):
+        best = best.parent
+    while best.parent and own_chars[best.parent] > _LEAST_ARTICLE_SHARE * own_chars[best] > 0:
+        best = best.parent
+    return best
 
 
 def _region(page: _LineReader, dense_chars: np.ndarray) -> tuple[int, int]:
     """The first line of the content region and the one after its last."""
-    before = np.concatenate([[0], np.cumsum(dense_chars)])
-    holders = (element for element in page.elements if element.tag in _CONTAINERS and element.stop - element.first > 1)
-    *_, region = page.elements[0], *(e for e in holders if before[e.stop] - before[e.first] >= _REGION_SHARE * before[-1])
-    if region.in_article:
-        region = next(element for element in region.lineage() if element.tag == "article")
-    elif _has_twin(region, page):
-        region = region.parent
-
+    region = _content_element(page, dense_chars)
     first, stop, joins = region.first, region.stop, _HEADINGS
     if region.tag in ("html", "body"):
         # No element sets the content apart, so it is the dense stretch and the prose next to it.
