@@ -9,6 +9,14 @@ _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _RING = rf"\s*+\({_POINT}(?:,{_POINT}){{3,}}+\)\s*+"
 _POLYGON = rf"(?i)\A\s*+POLYGON\s*+\({_RING}(?:,{_RING})*+\)\s*+\z"
+_PART = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
+_MULTIPOLYGON = rf"(?i)\A\s*+MULTIPOLYGON\s*+\({_PART}(?:,{_PART})*+\)\s*+\z"
+
+
+def polygon_parts(wkt: ColumnOrName) -> Column:
+    """A well-formed WKT MULTIPOLYGON as one POLYGON text per part; any other text stays as it is."""
+    parts = F.transform(F.regexp_extract_all(wkt, F.lit(f"({_PART})")), lambda part: F.concat(F.lit("POLYGON"), part))
+    return F.when(as_column(wkt).rlike(_MULTIPOLYGON), parts).otherwise(F.array(wkt))
 
 
 def polygon_corners(wkt: ColumnOrName) -> Column:

@@ -1,11 +1,13 @@
 """Typed access to a record, whose fields are whatever its producer sent.
 
 A record is a struct of ``text``, a map from each top-level name to its value (a string unchanged,
-anything else as JSON text), and ``json``, the object as it was sent. That is null for CSV, where every
+anything else as JSON text in which numbers keep their digits), and ``json``, the object as it was sent. That is null for CSV, where every
 value is a string. Names are case-sensitive. A value that does not fit the wanted type reads as null
 and never affects another field.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,9 @@ from lakewright.functions.columns import ColumnOrName, as_column
 from lakewright.functions.money import plain_decimal
 from lakewright.functions.times import iso_date, iso_timestamp
 
-_LIKE_A_LITERAL = r"\A(?:[\[{]|(?:true|false|-?\d[\d.E-]*)\z)"
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+_LIKE_A_LITERAL = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)"
 
 
 def make_record(text: Column, json: Column | None = None) -> Column:
@@ -64,7 +68,7 @@ def typed_field(record: ColumnOrName, field: T.StructField, from_strings: bool =
     if isinstance(wanted, T.IntegralType):
         literal = quoted = F.regexp_substr(text, F.lit(r"\A[+-]?\d+\z"))
     elif isinstance(wanted, T.FractionalType):
-        literal, quoted = text, plain_decimal(text)
+        literal, quoted = F.when(F.abs(text.try_cast("double")) < math.inf, text), plain_decimal(text)
     elif isinstance(wanted, T.BooleanType):
         literal = quoted = F.regexp_substr(text, F.lit(r"(?i)\A(?:true|false)\z"))
     else:
@@ -86,13 +90,24 @@ def filled_names(record: ColumnOrName) -> Column:
 
 
 def fields_as_json(record: ColumnOrName, names: ColumnOrName) -> Column:
-    """A JSON object of the named fields with their original types."""
+    """A JSON object of the named fields with their original values."""
+
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
-    def value(name: Column) -> Column:
+    def member(name: Column) -> Column:
         text = field_text(record, name)
-        return F.coalesce(F.when(~sent_as_string(record, name), F.try_parse_json(text)), text.cast("variant"))
+        return F.concat(quoted(name), F.lit(":"), F.when(sent_as_string(record, name), quoted(text)).otherwise(text))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(names, member), ","), F.lit("}"))
+
 
-    return F.to_json(F.map_from_arrays(names, F.transform(names, value)))
+def _number_value(text: Column) -> Column:
+    """One spelling for all JSON numbers of equal value: no exponent where a decimal can hold it, no final zeros."""
+    decimal, double = text.try_cast("decimal(38,18)"), text.try_cast("double")
+    plain = F.when(~text.rlike("[eE]"), text).when(decimal == double, decimal.cast("string"))
+    short = F.when(plain.contains("."), F.rtrim(F.rtrim(plain, F.lit("0")), F.lit("."))).otherwise(plain)
+    return F.when(double == 0, "0").otherwise(F.coalesce(short, F.lower(text)))
 
 
 def content_hash(record: ColumnOrName, ignoring: str) -> Column:
@@ -102,12 +117,12 @@ def content_hash(record: ColumnOrName, ignoring: str) -> Column:
     """
 
     def spelled(name: Column, text: Column) -> Column:
-        as_string, as_integer = F.concat(F.lit("'"), text), text.try_cast("decimal(38,0)")
+        as_string = F.concat(F.lit("'"), text)
         return (
             F.when(~text.rlike(_LIKE_A_LITERAL), as_string)
             .when(sent_as_string(record, name), as_string)
             .when(text.rlike(r"\A[\[{]"), F.coalesce(F.to_json(F.try_parse_json(text)), text))
-            .when(text.rlike(r"\.0\z|E\d") & (as_integer == text.try_cast("double")), as_integer.cast("string"))
+            .when(text.rlike(r"\d[eE]|[.-]\d*0\z"), _number_value(text))
             .otherwise(text)
         )
 

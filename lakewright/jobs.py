@@ -10,18 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from lakewright.functions.times import utc_date
+from lakewright.functions.times import DAY, utc_date
 from lakewright.operators import history
 from lakewright.operators.quality import health_summary
 from lakewright.plans.costs import attribution, feeds, maps, models
-from lakewright.plans.files import datasets, drift, ingestion
+from lakewright.plans.files import columns, datasets, drift, ingestion
 from lakewright.plans.files import targets as file_targets
 from lakewright.plans.geo import campaigns, events, pois, segments, traffic
 from lakewright.plans.invoices import standard_fields, variance
-from lakewright.plans.invoices.documents import Codecs
-from lakewright.plans.messages import landing, monitoring, multiplexer, routes
+from lakewright.plans.messages import landing, monitoring, multiplexer, replay, routes
 from lakewright.plans.messages import targets as message_targets
-from lakewright.plans.orders import checks, delivery, layers
+from lakewright.plans.orders import checks, delivery, layers, reports
 from lakewright.plans.transactions import gold, silver
 from lakewright.runtime.small_tables import name_list
 from lakewright.sources.broker import Subscription
@@ -37,6 +36,15 @@ def seed_control_tables(lake: Lake) -> None:
     datasets.save_datasets(lake)
 
 
+def sql(lake: Lake, statement: str) -> DataFrame:
+    """Run SQL over the lake; the table silver.orders is called silver_orders."""
+    if layers.daily_summary(lake).exists():
+        reports.publish_catalog(lake)
+    else:
+        lake.register_tables()
+    return lake.spark.sql(statement)
+
+
 def ingest_events(lake: Lake, folder: str, drain: bool = False) -> None:
     """Stream JSON event files into the bronze table."""
     events.ingest_event_files(lake, folder, drain).awaitTermination()
@@ -114,14 +122,20 @@ def route_changes(lake: Lake) -> dict[str, list[str]]:
     return message_targets.run_routing_job(lake).raise_failures()
 
 
+def replay_dead_letters(lake: Lake) -> int:
+    """Recover the dead letters that the present routes can take, and merge them."""
+    return replay.replay_dead_letters(lake)
+
+
 def show_backlog(lake: Lake) -> DataFrame:
     """Report the changes that wait in the multiplexer."""
-    return monitoring.backlog(message_targets.multiplexer_status(lake), datetime.now(timezone.utc))
+    return monitoring.backlog(message_targets.pending_status(lake), datetime.now(timezone.utc))
 
 
 def show_throughput(lake: Lake) -> DataFrame:
     """Report the changes merged per hour during the last day."""
-    return monitoring.throughput(message_targets.multiplexer_status(lake), datetime.now(timezone.utc))
+    now = datetime.now(timezone.utc)
+    return monitoring.throughput(message_targets.status_since(lake, now - DAY), now)
 
 
 def validate_transactions(lake: Lake, drain: bool = False) -> None:
@@ -154,6 +168,18 @@ def merge_dataset_streams(lake: Lake, drain: bool = False) -> None:
     await_streams(file_targets.start_merge_streams(lake, drain)).raise_failures()
 
 
+def process_datasets(lake: Lake, folder: str) -> None:
+    """Take the new files of all active datasets through the multiplexer into their targets."""
+    file_targets.run_file_job(lake, folder).raise_failures()
+
+
+def onboard_dataset(lake: Lake, folder: str, dataset: str) -> DataFrame:
+    """Load a dataset's new files into a table with inferred column types, and profile it."""
+    settings = datasets.find_dataset(lake, dataset)
+    columns.load_typed(lake, settings, ingestion.landed_files(lake, folder, settings))
+    return columns.profile_fields(lake, settings)
+
+
 def load_dataset(lake: Lake, folder: str, dataset: str) -> None:
     """Append a dataset's new files to its own bronze table, for merging in batch."""
     settings = datasets.find_dataset(lake, dataset)
@@ -215,16 +241,12 @@ def train_cost_models(lake: Lake, data: str, year: int) -> DataFrame:
     return models.model_runs(lake).read()
 
 
-def _codecs(name: str) -> Codecs:
-    return pkgutil.resolve_name(name) if name else Codecs()
-
-
-def extract_invoices(lake: Lake, folder: str, codecs: str = "") -> DataFrame:
-    """Extract the standard fields from a folder of PDFs, optionally with Codecs named as 'module:name'."""
-    return standard_fields.extract_folder(lake, folder, _codecs(codecs))
+def extract_invoices(lake: Lake, folder: str, codecs: str) -> DataFrame:
+    """Extract the standard fields from a folder of PDFs with the Codecs named as 'module:name'."""
+    return standard_fields.extract_folder(lake, folder, pkgutil.resolve_name(codecs))
 
 
-def analyse_contracts(lake: Lake, folder: str, data: str, codecs: str = "") -> dict[str, int]:
+def analyse_contracts(lake: Lake, folder: str, data: str, codecs: str) -> dict[str, int]:
     """Load a folder's invoices by their suppliers' patterns and compare them with the contracts."""
     terms, register = (read_table(lake.spark, data, name) for name in ("supplier_terms", "asset_register"))
-    return variance.analyse_folder(lake, folder, _codecs(codecs), terms, register)
+    return variance.analyse_folder(lake, folder, pkgutil.resolve_name(codecs), terms, register)

@@ -86,10 +86,13 @@ def history_counts(history: DataFrame) -> dict[str, int]:
     return counts.first().asDict()
 
 
-def keys_with_several_current(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cheapest integrity check: it reads only the keys of the current versions."""
-    counted = current_versions(history).groupBy(*keys).agg(F.count("*").alias("current_versions"))
-    return counted.where("current_versions > 1")
+def checked_counts(history: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """``history_counts``, in one pass over the keys that also makes sure none has two current versions."""
+    of_keys = history.groupBy(*keys).agg(F.count("*").alias("versions"), F.count_if("crnt_flag").alias("current"))
+    total, current, most = of_keys.agg(F.sum("versions"), F.sum("current"), F.max("current")).fillna(0).first()
+    if most > 1:
+        raise RuntimeError("The history has keys with more than one current version")
+    return {"total": total, "current": current, "expired": total - current}
 
 
 def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,15 +8,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.runtime.filesystem import input_files, parquet_rows
 from lakewright.runtime.scratch import materialize
 from lakewright.runtime.small_tables import literal_table
 
 BROADCAST_BYTES_SETTING = "spark.lakewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Keys are counted by hash bucket, and a bucket is split until no part exceeds one share of the rows.
 _BUCKETS = 16_384
 _SHARES = 1_024
+# Up to this many Parquet footers are read directly instead of starting a job.
+_FEW_FILES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,9 +28,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are only a selection from files, so that reading them again repeats no work."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def _has_few_rows(rows: DataFrame) -> bool:
+    """Compression can hide very many rows in a small file. Rows that come from no file have a true size estimate."""
+    files = input_files(rows)
+    if len(files) <= _FEW_FILES and all(file.endswith(".parquet") for file in files):
+        if sum(parquet_rows(rows.sparkSession, file) for file in files) <= MAX_BROADCAST_ROWS:
+            return True
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return estimated_bytes(rows) <= int(limit)
+    return estimated_bytes(rows) <= int(limit) and _has_few_rows(rows)
 
 
 def join_on(
@@ -46,7 +67,7 @@ def join_on(
 
 
 def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -89,13 +110,13 @@ def lookup(
     A dimension that passes the size check is broadcast, so the facts do not move. Otherwise both
     sides are shuffled, and the facts of each hot key are split in proportion to its share, by a hash
     of ``spread_by`` (columns that tell facts apart). That salt is the same when a task is repeated.
+    Computed facts are stored before their keys are counted, so they are computed only once.
     Catalyst underestimates exploded rows, so materialize a dimension that was made by exploding.
     """
-    if not fits_broadcast(dimension):
-        dimension = materialize(dimension)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) or fits_broadcast(dimension := materialize(dimension)):
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe, condition)
 
+    facts = facts if _is_stored(facts) else materialize(facts)
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]), F.lit(_BUCKETS))
     hot, salts = F.broadcast(_hot_buckets(facts, bucket)), F.coalesce("_salts", F.lit(1))
 
@@ -104,4 +125,4 @@ def lookup(
 
     split = salted(facts, F.pmod(F.hash(*spread_by), salts))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(split, copied, [*keys, "_salt"], how, null_safe, condition).drop("_salt")
+    return join_on(split, copied.hint("merge"), [*keys, "_salt"], how, null_safe, condition).drop("_salt")

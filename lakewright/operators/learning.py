@@ -17,8 +17,6 @@ from lakewright.runtime.scratch import materialize
 _FOLDS = 5
 _ALL_FOLDS = -1
 _ROWS_PER_TASK, _FEWEST_TASKS = 200_000, 8
-# With fewer rows a tree could draw none at all, and would then predict zero.
-_FEWEST_ROWS_TO_BAG = 50
 # Below every real value, so that one split sets missing numbers apart.
 _MISSING = -1e30
 
@@ -27,7 +25,8 @@ _MISSING = -1e30
 class ForestSpec:
     """What to learn. ``label`` holds whole numbers; for a label of 0 or 1, predictions are probabilities.
 
-    ``smoothing`` is the weight, in rows, of the overall mean in each category's mean.
+    ``smoothing`` is the weight, in rows, of the overall mean in each category's mean. With
+    ``bagging``, each tree learns from its own resample of the rows.
     """
 
     row_id: str
@@ -37,6 +36,7 @@ class ForestSpec:
     trees: int = 12
     depth: int = 7
     smoothing: float = 1.0
+    bagging: bool = True
     seed: int = 7
 
 
@@ -99,10 +99,12 @@ class Forest:
             maxDepth=spec.depth,
             minInstancesPerNode=5,
             featureSubsetStrategy="0.6",
-            bootstrap=rows >= _FEWEST_ROWS_TO_BAG,
+            bootstrap=spec.bagging,
             seed=spec.seed,
         )
-        return replace(model, trees=learner.fit(arranged.select("features", spec.label)))
+        # The trees learn the distance from a typical label, which is then what a tree that drew no rows predicts.
+        distance = (F.col(spec.label) - round(model.mean)).alias(spec.label)
+        return replace(model, trees=learner.fit(arranged.select("features", distance)))
 
     def _with_features(self, rows: DataFrame, fold: Column) -> DataFrame:
         spec, encoded = self.spec, rows.withColumn("_fold", fold)
@@ -116,7 +118,8 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which lies within the range of the training labels."""
-        return self.trees.transform(self._with_features(rows, F.lit(_ALL_FOLDS))).drop("features")
+        distances = self.trees.transform(self._with_features(rows, F.lit(_ALL_FOLDS))).drop("features")
+        return distances.withColumn("prediction", F.col("prediction") + round(self.mean))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

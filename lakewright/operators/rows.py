@@ -4,22 +4,17 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def per_key(*keys: str) -> WindowSpec:
-    """A window over each key. It leads with a hash, because ids that share their first bytes sort slowly."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
-
-
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` values for each key; nulls are lowest.
 
     Spark plans this as a group limit that runs before the shuffle too, so a hot key sends one row
-    per input partition, however many it has.
+    per input partition, however many it has. A later step on the same keys needs no second shuffle.
     """
-    newest_first = per_key(*keys).orderBy(*[F.desc_nulls_last(name) for name in order])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(name) for name in order])
     return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 

@@ -2,19 +2,20 @@
 
 import hashlib
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright.functions.columns import labels
 from lakewright.functions.records import field_text, fields_as_json, filled_names, sent_as_string, typed_field
 from lakewright.operators.rows import computed_once
-from lakewright.runtime.small_tables import collect_settings
 
 CONFORM_MODES = ("merge", "drop", "cast")
+# No load adds more columns than this to a table. Its other fields are kept together as JSON.
+MAX_COLUMNS = 1_000
 
 
 @dataclass(frozen=True)
@@ -71,26 +72,35 @@ def conform_records(records: DataFrame, target: str) -> DataFrame:
     return with_typed_fields(records, target, from_strings=True).drop("record")
 
 
+def with_rescue(records: DataFrame, fields: Mapping[str, Column], ignored: Collection[str] = ()) -> DataFrame:
+    """Add the named columns that some fields of ``record`` become, and keep every value that none of them holds.
+
+    Also adds rescued_fields, the sorted names of the unknown and misfit fields, and rescued_data, those
+    fields as a JSON object, or null if there are none.
+    """
+    typed = computed_once(records, "_typed", F.struct(*fields.values()))
+    columns = typed.schema["_typed"].dataType.names
+    loaded = {field: F.col("_typed")[column].isNotNull() for field, column in zip(fields, columns)}
+    held = labels(loaded | dict.fromkeys(ignored, F.lit(True)))
+    misfits = F.coalesce(F.array_except(filled_names("record"), held), F.array())
+    rescued_data = F.when(F.size("rescued_fields") > 0, fields_as_json("record", "rescued_fields"))
+    rescued = computed_once(typed, "rescued_fields", misfits)
+    return rescued.select(*records.columns, "_typed.*", "rescued_fields", rescued_data.alias("rescued_data"))
+
+
 def rescue_records(records: DataFrame, expected: str) -> DataFrame:
     """Exchange ``record`` for the columns of a DDL schema without casting, and keep all that does not fit.
 
-    Adds is_corrupt, rescued_fields (the sorted names of unknown and misfit fields) and rescued_data:
-    those fields as a JSON object, the raw line if it is corrupt, or null if all is well.
+    Adds is_corrupt and the columns of ``with_rescue``; rescued_data is the raw line if that is corrupt.
     """
-    schema, typed = T.StructType.fromDDL(expected), records
-    for field in schema:
+
+    def uncast(field: T.StructField) -> Column:
         value = typed_field("record", field)
-        if isinstance(field.dataType, T.StringType):
-            value = F.when(sent_as_string("record", field.name), value)
-        typed = computed_once(typed, field.name, value)
-    loaded = labels({name: F.isnotnull(name) for name in schema.names})
-    misfits = F.coalesce(F.array_except(filled_names("record"), loaded), F.array())
-    is_corrupt = F.isnull("record")
-    rescued_data = F.when(is_corrupt, F.col("raw_line")).when(
-        F.size("rescued_fields") > 0, fields_as_json("record", "rescued_fields")
-    )
-    rescued = computed_once(typed, "rescued_fields", misfits)
-    return rescued.withColumns({"is_corrupt": is_corrupt, "rescued_data": rescued_data}).drop("record")
+        return F.when(sent_as_string("record", field.name), value) if isinstance(field.dataType, T.StringType) else value
+
+    rescued = with_rescue(records, {field.name: uncast(field).alias(field.name) for field in T.StructType.fromDDL(expected)})
+    rescued_data = F.expr("IF(record IS NULL, raw_line, rescued_data)")
+    return rescued.withColumns({"is_corrupt": F.isnull("record"), "rescued_data": rescued_data}).drop("record")
 
 
 def column_name(field: str, taken: Collection[str] = ()) -> str:
@@ -105,14 +115,25 @@ def column_name(field: str, taken: Collection[str] = ()) -> str:
     return f"{simplified}_{hashlib.md5(field.encode()).hexdigest()[:6]}"
 
 
+def commonest_names(names: DataFrame) -> list[str]:
+    """The ``MAX_COLUMNS`` most frequent values of a frame's only column, sorted."""
+    counted = names.toDF("name").dropna().groupBy("name").count()
+    return sorted(row[0] for row in counted.orderBy(F.desc("count"), "name").take(MAX_COLUMNS))
+
+
 def field_names(records: DataFrame) -> list[str]:
-    """The names of the top-level fields that have a value in some record."""
-    names = records.select(F.explode(filled_names("record"))).distinct()
-    return sorted(row[0] for row in collect_settings(names, "distinct field names"))
+    """The ``commonest_names`` of the top-level fields that have a value."""
+    return commonest_names(records.select(F.explode(filled_names("record"))))
 
 
 def as_text_columns(records: DataFrame, fields: Collection[str], reserved: Collection[str] = ()) -> DataFrame:
-    """Exchange ``record`` for one text column per field; see ``column_name``."""
-    taken = {*records.columns, *reserved}
-    columns = {column_name(field, taken): field_text("record", field) for field in fields}
-    return records.withColumns(columns).drop("record")
+    """Exchange ``record`` for one text column per field; see ``column_name``.
+
+    If the fields are as many as a load may add, any others are kept as JSON in other_fields.
+    """
+    taken = {*records.columns, *reserved, "other_fields"}
+    columns = [field_text("record", field).alias(column_name(field, taken)) for field in fields]
+    if len(fields) >= MAX_COLUMNS:
+        others = F.array_except(filled_names("record"), F.lit(list(fields)))
+        columns.append(fields_as_json("record", others).alias("other_fields"))
+    return records.select("*", *columns).drop("record")

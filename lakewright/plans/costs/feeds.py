@@ -1,12 +1,13 @@
 """Loading the operating-cost feeds, each into its own bronze table, and viewing them as one."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +15,15 @@ from lakewright.functions.text import fingerprint
 from lakewright.operators.rows import stack
 from lakewright.operators.schemas import conform_columns
 from lakewright.runtime.concurrency import Outcomes, run_isolated
+from lakewright.runtime.scratch import materialize, scratch_scope
 from lakewright.runtime.small_tables import literal_table
+from lakewright.sources.files import read_files, scan_locations
+from lakewright.sources.lines import with_first_line
 from lakewright.sources.tables import SCHEMAS
 from lakewright.storage.evolving import append_evolving
 from lakewright.storage.lake import Lake
-from lakewright.storage.tables import AppendTable
+from lakewright.storage.ledger import LoadedFiles
+from lakewright.storage.tables import AppendTable, new_batch_name
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +31,16 @@ log = logging.getLogger(__name__)
 FEED_FORMATS = {"power_supply": "csv", "poles": "csv", "underground_cable": "parquet", "right_of_way": "csv"}
 UNIFIED_VIEW = "operating_costs"
 
+# CSV as RFC 4180 has it: inner quotes are doubled and a quoted value may span lines. With a null marker that
+# no text uses, an empty value is null and a quoted empty value is ''.
+_READER_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0", "mergeSchema": "true"}
 _HASHED = ("asset_id", "latitude", "longitude", "cost_amount", "supplier_id")
 _UNIFIED = f"{SCHEMAS['cost_feed']}, ingest_date date, source_path string, row_hash string"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder with one delivery of a category's bills. CSV files have a header, the same in one delivery."""
+    """A folder into which a category's bills are delivered. Each CSV file has its own header."""
 
     category: str
     path: str
@@ -49,26 +57,40 @@ def feed_table(lake: Lake, category: str) -> AppendTable:
     return lake.append_table(f"bronze.costs_{category}", "ingest_date")
 
 
-def read_feed(spark: SparkSession, feed: Feed) -> DataFrame:
-    """A feed's rows. Known columns are cast to their types, which spares a pass to infer them."""
-    options = {"header": "true", "enforceSchema": "false", **feed.reader_options}
-    rows = spark.read.format(feed.file_format).options(**options).load(feed.path)
-    return conform_columns(rows, StructType.fromDDL(SCHEMAS["cost_feed"]), "cast")
+def read_feed(feed: Feed, files: DataFrame) -> DataFrame:
+    """The rows of one or more of a feed's files, with the columns of them all.
+
+    CSV files with the same header are read together. Known columns are cast to their types, which spares a
+    pass to infer them.
+    """
+    spark, known = files.sparkSession, StructType.fromDDL(SCHEMAS["cost_feed"])
+    reader = spark.read.format(feed.file_format).options(**{**_READER_OPTIONS, **feed.reader_options})
+    headed = with_first_line(files) if feed.file_format == "csv" else files.withColumn("first_line", F.lit(""))
+    alike = defaultdict(list)
+    for header, location in headed.select(F.xxhash64("first_line"), "location").collect():
+        alike[header].append(location)
+    parts = [conform_columns(scan_locations(reader.load, paths), known, "cast") for paths in alike.values()]
+    return stack([literal_table(spark, [], known), *parts])
 
 
 def load_feed(lake: Lake, feed: Feed, run_date: date) -> int:
-    """Append a feed's delivery of a day, once however often that day is run, and return its row count."""
-    audited = read_feed(lake.spark, feed).withColumns(
-        {
-            "asset_category": F.lit(feed.category),
-            "ingest_ts": F.current_timestamp(),
-            "ingest_date": F.lit(run_date),
-            "source_path": F.lit(feed.path),
-            "row_hash": fingerprint(*_HASHED),
-        }
-    )
-    table = feed_table(lake, feed.category)
-    return table.read([append_evolving(lake, table, audited, f"delivery-{run_date}")]).count()
+    """Append the files of a feed that its table does not hold yet; return the rows loaded on that day in all runs."""
+    table, batch = feed_table(lake, feed.category), new_batch_name()
+    loaded = LoadedFiles(table)
+    audit = {
+        "asset_category": F.lit(feed.category),
+        "ingest_ts": F.current_timestamp(),
+        "ingest_date": F.lit(run_date),
+        "source_path": F.lit(feed.path),
+        "row_hash": fingerprint(*_HASHED),
+    }
+    with scratch_scope(lake.spark):
+        delivered = read_files(lake.spark, feed.path).where("file_size > 0")
+        files = materialize(loaded.new_among(delivered.selectExpr("location AS file_path", "modified_ts", "location")))
+        if not files.isEmpty():
+            loaded.record(files.drop("location"), batch)
+            append_evolving(lake, table, read_feed(feed, files).withColumns(audit), batch)
+    return table.read().where(F.col("ingest_date") == run_date).count() if table.exists() else 0
 
 
 def unified_costs(lake: Lake, categories: Sequence[str] = tuple(FEED_FORMATS)) -> DataFrame:

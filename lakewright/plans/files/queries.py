@@ -4,25 +4,49 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.functions.records import filled_names
+from lakewright.functions.records import field_text, filled_names
 from lakewright.functions.times import DAY, start_of
 from lakewright.operators.history import with_intervals
+from lakewright.operators.inference import inferred_field, member_record
 from lakewright.operators.rows import split_at, stack
 from lakewright.operators.schemas import conform_records
 from lakewright.plans.calendar import REPORTING_DAY
-from lakewright.plans.files import drift, ingestion, targets
-from lakewright.plans.files.datasets import CUSTOMERS, INVENTORY, ORDERS, STANDARD_DATASETS, Dataset, save_datasets
+from lakewright.plans.files import columns, drift, ingestion, targets
+from lakewright.plans.files.datasets import (
+    CUSTOMERS,
+    INVENTORY,
+    ORDERS,
+    STANDARD_DATASETS,
+    Dataset,
+    active_datasets,
+    save_datasets,
+)
 from lakewright.runtime.concurrency import run_together
 from lakewright.runtime.small_tables import name_list
+from lakewright.sources.records import with_json_record
 from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.lake import Lake
 from lakewright.streaming.runner import await_streams
 
 _CUSTOMER_COLUMNS = ("customer_id", "name", "email", "region")
+# Control rows that say only where a dataset lies and how its files are written.
+_UNDECLARED_DATASETS = (
+    Dataset("orders", "orders", "silver.orders", "order_id"),
+    CUSTOMERS,
+    INVENTORY,
+    Dataset(
+        "order_drops", "order_drops", "silver.order_drops", "order_id", file_format="csv",
+        reader_options='{"nullValue": "n/a"}',
+    ),
+    Dataset(
+        "returns", "returns", "silver.returns", "_c0", file_format="csv",
+        reader_options='{"header": false, "columnNames": "_c0,_c1"}',
+    ),
+)
 
 
 def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +102,54 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_intervals(_streamed_target(spark, data_dir, CUSTOMERS), *_CUSTOMER_COLUMNS)
 
 
+def _later_fields(versions: DataFrame) -> list[Column]:
+    """The fields that a report asks of a target. Where it has no such column of that type, the payload answers."""
+    stored = {field.name: field.dataType for field in versions.schema}
+    [*plain, days] = StructType.fromDDL("channel string, language string, gift boolean, qty bigint, days bigint")
+    found = [
+        F.col(field.name) if stored.get(field.name) == field.dataType else inferred_field("record", field).alias(field.name)
+        for field in plain
+    ]
+    # A delivery with a member that its column lacks is rescued whole, so its column may be null.
+    in_column = ["delivery.days"] if days in getattr(stored.get("delivery"), "fields", ()) else []
+    return [*found, F.coalesce(*in_column, inferred_field(member_record("record", "delivery"), days)).alias("delivery_days")]
+
+
+def evolved_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders and customers into targets that widen by themselves; return their later fields and unfit values."""
+    lake, datasets = Lake.scratch(spark), (ORDERS, CUSTOMERS)
+    save_datasets(lake, datasets)
+    ingesting = ingestion.start_streams(lake, lambda _: stream_table(spark, data_dir, "landing_files"), drain=True)
+    targets.drain_to_targets(lake, ingesting).raise_failures()
+
+    def report(dataset: Dataset) -> DataFrame:
+        versions = targets.dataset_target(lake, dataset).read()
+        declared = F.lit(sorted(dataset.declared_fields().names)).cast("array<string>")
+        unfit = F.filter(declared, lambda name: field_text("rescued", name).isNotNull())
+        return with_json_record(targets.payload_records(versions, dataset), "rescued_data", "rescued").select(
+            F.lit(dataset.dataset_id).alias("dataset_id"),
+            F.col(dataset.business_key_cols).alias("business_key"),
+            F.col("eff_from").alias("version_ts"),
+            *_later_fields(versions),
+            unfit.alias("rescued_fields"),
+            F.transform(unfit, lambda name: field_text("rescued", name)).alias("rescued_values"),
+        )
+
+    return stack(map(report, datasets))
+
+
+def onboarded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load five datasets whose control rows declare no types into typed tables, and profile each stored column."""
+    lake, files = Lake.scratch(spark), read_table(spark, data_dir, "landing_files")
+    save_datasets(lake, _UNDECLARED_DATASETS)
+    datasets = active_datasets(lake)
+    run_together(spark, **{name: partial(columns.load_typed, lake, dataset, files) for name, dataset in datasets.items()})
+    return stack(
+        columns.profile_fields(lake, dataset).select(F.lit(name).alias("dataset_id"), "*")
+        for name, dataset in datasets.items()
+    )
+
+
 def batch_merged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer and inventory files into bronze, merge them in batch, and return the stored versions."""
     lake, files, datasets = Lake.scratch(spark), read_table(spark, data_dir, "landing_files"), (CUSTOMERS, INVENTORY)

@@ -1,9 +1,7 @@
 -- uses: parsed_lines, line_fields, conformed_orders
 WITH misfits AS (
     SELECT source_file, line_no, list_sort(list(name)) AS names,
-        '{' || string_agg(to_json(name) || ':' || if(kind = 'object', '{' || array_to_string([
-            to_json(member) || ':' || (field_value -> member) FOR member IN list_sort(json_keys(field_value))
-        ], ',') || '}', field_value::VARCHAR), ',' ORDER BY name) || '}' AS members
+        '{' || string_agg(to_json(name) || ':' || field_value, ',' ORDER BY name) || '}' AS members
     FROM line_fields JOIN conformed_orders USING (source_file, line_no)
     WHERE NOT CASE
         WHEN name IN ('order_id', 'customer_id', 'product_id', 'status', 'op_type') THEN kind = 'string'

@@ -1,25 +1,28 @@
 """Network events from landed JSON files to the bronze and silver tables."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lakewright.functions.hexgrid import FINE, cell_at, cell_ring
-from lakewright.functions.records import typed_fields
+from lakewright.functions.records import typed_field
 from lakewright.functions.sphere import on_earth
 from lakewright.functions.text import joined_hash
 from lakewright.functions.times import utc_date, utc_text
 from lakewright.operators.rows import latest
+from lakewright.operators.schemas import with_rescue
 from lakewright.sources.files import as_text_files, stream_files
 from lakewright.sources.records import read_records
 from lakewright.sources.tables import EVENT_FIELDS, SCHEMAS
 from lakewright.storage.declared import Declaration
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import upsert
-from lakewright.storage.tables import SnapshotTable
-from lakewright.streaming.runner import stream_writer
+from lakewright.storage.tables import AppendTable, SnapshotTable
+from lakewright.streaming.runner import start_batches
 
 REQUIRED = ("event_id", "device_id", "latitude", "longitude", "event_ts")
 ARRIVAL_ORDER = ("source_modified", "source_file", "source_line")
@@ -31,7 +34,6 @@ SILVER = Declaration(
     defaults={"cell_resolution": FINE},
 )
 
-_BRONZE = "bronze.network_events"
 _BRONZE_COLUMNS = f"{SCHEMAS['network_events']}, ingest_ts timestamp, row_hash string, ingest_date date"
 
 
@@ -42,42 +44,61 @@ def raw_event_declaration(run_date: date) -> Declaration:
 
 
 def parse_event_files(files: DataFrame) -> DataFrame:
-    """One row per line of JSON files, with its lineage. A line that cannot be read has null fields."""
-    return read_records(files).select(
-        *typed_fields("record", EVENT_FIELDS),
+    """One row per line of JSON files, with its lineage.
+
+    Unknown fields and values that do not fit are kept in rescued_data, and a line that cannot be read in raw_line.
+    """
+    fields = {field.name: typed_field("record", field).alias(field.name) for field in StructType.fromDDL(EVENT_FIELDS)}
+    return with_rescue(read_records(files), fields).selectExpr(
+        *fields,
         "source_file",
-        F.col("line_no").alias("source_line"),
-        F.col("modified_ts").alias("source_modified"),
+        "line_no AS source_line",
+        "modified_ts AS source_modified",
+        "rescued_data",
+        "IF(record IS NULL, raw_line, NULL) AS raw_line",
     )
 
 
-def start_bronze(lake: Lake, events: DataFrame, drain: bool = False, ingest_ts: Column | None = None) -> StreamingQuery:
-    """Append a stream of events to the bronze table, exactly once, with a fingerprint and the ingest time.
+def bronze_events(lake: Lake) -> AppendTable:
+    return lake.append_table("bronze.network_events", "ingest_date")
+
+
+def start_bronze(
+    lake: Lake,
+    rows: DataFrame,
+    drain: bool = False,
+    ingest_ts: Column | None = None,
+    parse: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> StreamingQuery:
+    """Append a stream of events, or of what ``parse`` turns into events, to bronze exactly once, with a fingerprint.
 
     ``ingest_ts`` is the clock unless a backfill supplies another, such as each file's own time.
     """
-    audited = events.withColumn("ingest_ts", F.current_timestamp() if ingest_ts is None else ingest_ts).withColumns(
-        {
-            "ingest_date": utc_date("ingest_ts"),
-            "row_hash": joined_hash("event_id", "device_id", "cell_site_id", utc_text("event_ts")),
-        }
-    )
-    writer = stream_writer(lake, "network_events_bronze", audited, "30 seconds", drain)
-    return writer.format("parquet").partitionBy("ingest_date").start(lake.path(_BRONZE))
+    bronze = bronze_events(lake)
+    bronze.widen(StructType.fromDDL(_BRONZE_COLUMNS))
 
+    def append(batch_rows: DataFrame, batch: str) -> None:
+        timed = parse(batch_rows).withColumn("ingest_ts", F.current_timestamp() if ingest_ts is None else ingest_ts)
+        row_hash = joined_hash("event_id", "device_id", "cell_site_id", utc_text("event_ts"))
+        bronze.append(timed.withColumns({"ingest_date": utc_date("ingest_ts"), "row_hash": row_hash}), batch)
 
-def ingest_event_files(lake: Lake, folder: str, drain: bool = False, files_per_batch: int = 500) -> StreamingQuery:
-    """Stream a folder of JSON event files into the bronze table, each file once."""
-    files = as_text_files(stream_files(lake.spark, folder, "*.json", files_per_batch))
-    return start_bronze(lake, parse_event_files(files), drain)
+    return start_batches(lake, "network_events_bronze", rows, append, "30 seconds", drain)
+
+
+def ingest_event_files(
+    lake: Lake, folder: str, drain: bool = False, files_per_batch: int = 500, name_glob: str = "*.json"
+) -> StreamingQuery:
+    """Stream a folder of JSON event files of any size into the bronze table, each file once."""
+    files = as_text_files(stream_files(lake.spark, folder, name_glob, files_per_batch))
+    return start_bronze(lake, files, drain, parse=parse_event_files)
 
 
 def read_bronze(lake: Lake) -> DataFrame:
-    return lake.spark.read.schema(_BRONZE_COLUMNS).parquet(lake.path(_BRONZE))
+    return bronze_events(lake).read()
 
 
 def stream_bronze(lake: Lake) -> DataFrame:
-    return lake.spark.readStream.schema(_BRONZE_COLUMNS).parquet(lake.path(_BRONZE))
+    return bronze_events(lake).stream()
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -91,10 +112,14 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 
 def silver_events(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("silver.network_events", "ingest_date")
+    return lake.snapshot_table("silver.network_events", "ingest_date", keys=["event_id"])
+
+
+def silver_rows(raw: DataFrame) -> DataFrame:
+    """The clean events as the silver table declares them, each with its ring of seven cells."""
+    return SILVER.accepted(clean_events(raw).withColumn("cell_ring", cell_ring("cell_id")))
 
 
 def load_silver(lake: Lake, raw: DataFrame) -> None:
-    """Upsert the clean events among any bronze rows, each with its ring of seven cells."""
-    clean = SILVER.accepted(clean_events(raw).withColumn("cell_ring", cell_ring("cell_id")))
-    upsert(silver_events(lake), clean, ["event_id"], ARRIVAL_ORDER)
+    """Upsert the clean events among any bronze rows."""
+    upsert(silver_events(lake), silver_rows(raw), ARRIVAL_ORDER)

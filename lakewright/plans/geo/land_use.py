@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.hexgrid import cell_centre
+from lakewright.functions.polygons import polygon_parts
 from lakewright.operators.containment import containing_areas
 from lakewright.operators.joins import lookup
 from lakewright.runtime.scratch import materialize
@@ -14,6 +15,13 @@ PRESENCE = {"home": "hour >= 20 OR hour < 7", "work": "weekday < 5 AND hour >= 9
 MIN_DAYS = 2
 
 
+def map_perimeters(areas: DataFrame) -> DataFrame:
+    """The mapped areas that have a land use, as one perimeter per polygon, with that use trimmed and in lower case."""
+    land_use = F.lower(F.trim("land_use")).alias("land_use")
+    used = areas.select(F.col("area_id").alias("perimeter_id"), land_use, "perimeter_wkt").where("land_use != ''")
+    return used.withColumn("wkt", F.explode(polygon_parts("perimeter_wkt"))).drop("perimeter_wkt")
+
+
 def tag_cells(cells: DataFrame, perimeters: DataFrame) -> DataFrame:
     """Each cell_id with the perimeter_id and land_use of the most specific perimeter around its centre.
 

@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.money import rounded_ratio
-from lakewright.functions.times import DAY, start_of, utc_midnight
-from lakewright.operators.history import (
-    ChangeRules,
-    build_history,
-    changed_records,
-    history_counts,
-    keys_with_several_current,
-)
+from lakewright.functions.times import DAY, utc_midnight
+from lakewright.operators.history import ChangeRules, build_history, changed_records, checked_counts
 from lakewright.operators.rows import latest
-from lakewright.runtime.scratch import materialize
+from lakewright.runtime.scratch import materialize, scratch_scope
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import ChangeTarget
 
@@ -63,15 +57,14 @@ def refresh_pois(lake: Lake, staging: DataFrame, load_date: date) -> dict[str, i
     """Merge the new and changed POIs of the next load, check the history and return its counts."""
     history = poi_history(lake)
     changes = latest_listings(staging.where(F.col("load_date") == load_date))
-    if history.exists():
-        if not history.read().where(F.col("crnt_flag") & (F.col("eff_from") > start_of(load_date))).isEmpty():
-            raise ValueError(f"The POI history already holds a load later than {load_date}")
-        changes = materialize(changed_records(changes, history.read(), RULES))
-    if not history.exists() or not changes.isEmpty():
-        history.merge(changes)
-
-    if not keys_with_several_current(history.read(), RULES.keys).isEmpty():
-        raise RuntimeError("The POI history has ids with more than one current version")
-    counts = history_counts(history.read())
+    with scratch_scope(lake.spark):
+        if history.exists():
+            is_later = (F.col("change_month") >= load_date.replace(day=1)) & (F.col("change_date") > load_date)
+            if not history.journal.read().where(is_later).isEmpty():
+                raise ValueError(f"The POI history already holds a load later than {load_date}")
+            changes = materialize(changed_records(changes, history.read(), RULES))
+        if not history.exists() or not changes.isEmpty():
+            history.merge(changes)
+    counts = checked_counts(history.read(), RULES.keys)
     log.info("POI history after the load of %s: %s", load_date, counts)
     return counts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.hexgrid import FINE, LOCAL, REGIONAL, cell_at, cell_boundary, cell_centre, cell_ring
-from lakewright.functions.times import DAY, HOUR, floor_time
+from lakewright.functions.times import DAY, HOUR, floor_time, start_of
 from lakewright.operators.containment import containing_areas
 from lakewright.operators.global_grid import with_global_cells
 from lakewright.operators.history import changed_records, current_versions, with_intervals
@@ -14,7 +14,7 @@ from lakewright.operators.joins import lookup
 from lakewright.operators.proximity import POSITION, nearest_site, within_radius
 from lakewright.operators.quality import health_summary
 from lakewright.plans.calendar import REPORTING_DAY
-from lakewright.plans.geo import campaigns, events, pois, segments, traffic
+from lakewright.plans.geo import campaigns, events, land_use, pois, segments, traffic
 from lakewright.runtime.scratch import materialize
 from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.clustering import cluster_table
@@ -72,20 +72,20 @@ def clustered_events(spark: SparkSession, data_dir: str, since: date = REPORTING
     """Store the clean events in two appends, cluster the recent partitions, and show where each row lies."""
     table = events.silver_events(Lake.scratch(spark))
     columns = ("event_id", "device_id", *events.LOCATION_KEYS, "event_ts", "ingest_date")
-    clean = materialize(clean_events(spark, data_dir).select(*columns))
+    clean = materialize(events.silver_rows(read_table(spark, data_dir, "network_events")))
     in_morning = F.col("event_ts") < floor_time("event_ts", DAY) + 12 * HOUR
     table.append(clean.where(in_morning))
     table.append(clean.where(~in_morning))
     is_recent = F.col("ingest_date") >= since
     cluster_table(table, events.LOCATION_KEYS, is_recent)
-    return table.read_with_files().select(*columns, is_recent.alias("rewritten"), "data_file")
+    return table.read(with_files=True).select(*columns, is_recent.alias("rewritten"), "data_file")
 
 
 def site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw events into hourly event and device counts per reported site."""
     lake = Lake.scratch(spark)
     traffic.start_site_traffic(lake, stream_table(spark, data_dir, "network_events"), drain=True).awaitTermination()
-    return traffic.hourly_traffic(lake).read()
+    return traffic.hourly_traffic(lake).read().drop("event_date")
 
 
 def event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,10 +208,20 @@ def audience_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_intervals(segments.audience_history(lake).read(), "device_id", "cell_id", *segments.OBSERVED)
 
 
-def device_signal(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """The last week's event counts and mean signal by device, cell and day."""
+def device_signal(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, days: int = 7) -> DataFrame:
+    """The last week's event counts and mean signal by device, cell and day.
+
+    An event's last arrival is the one that is kept, so earlier arrivals can be skipped in the scan.
+    """
+    recent = read_table(spark, data_dir, "network_events").where(F.col("source_modified") >= start_of(today - days * DAY))
     sites = read_table(spark, data_dir, "cell_sites")
-    return segments.device_signal(clean_events(spark, data_dir), current_pois(spark, data_dir), sites, today)
+    return segments.device_signal(events.clean_events(recent), current_pois(spark, data_dir), sites, today, days)
+
+
+def land_use_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's visited cells with their land use from the map's perimeters, and its home and work segments."""
+    perimeters = land_use.map_perimeters(read_table(spark, data_dir, "land_use_areas"))
+    return land_use.location_segments(clean_events(spark, data_dir), perimeters)
 
 
 def built_up_zones(spark: SparkSession, data_dir: str) -> DataFrame:

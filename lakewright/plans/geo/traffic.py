@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.times import HOUR, floor_time, utc_date
-from lakewright.operators.joins import lookup
-from lakewright.runtime.scratch import materialize
+from lakewright.operators.joins import lookup, with_keys
+from lakewright.runtime.scratch import cached, materialize
 from lakewright.storage.lake import Lake
-from lakewright.storage.tables import SnapshotTable, in_partitions_of
-from lakewright.streaming.deduplication import append_unseen
+from lakewright.storage.tables import SnapshotTable, distinct_values, is_among
+from lakewright.streaming.deduplication import append_unseen, read_days
 from lakewright.streaming.runner import start_batches
 
 _EVENT = ("event_id", "device_id", "cell_site_id", "event_ts")
@@ -23,11 +23,11 @@ _SITE_HOUR = ("cell_site_id", "hour_start")
 
 
 def hourly_traffic(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("gold.site_traffic")
+    return lake.snapshot_table("gold.site_traffic", "event_date", keys=["hour_start", "cell_site_id"])
 
 
 def _counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(*_SITE_HOUR).agg(
+    return events.groupBy("event_date", *_SITE_HOUR).agg(
         F.count("*").alias("event_count"), F.count_distinct("device_id").alias("device_count")
     )
 
@@ -37,13 +37,15 @@ def count_traffic(lake: Lake, raw: DataFrame, batch: str) -> None:
     seen, hourly = lake.append_table("silver.site_events", "event_date"), hourly_traffic(lake)
     events = raw.select(*_EVENT).dropna(subset=["event_id", "device_id", "event_ts"]).distinct()
     events = events.withColumns({"hour_start": floor_time("event_ts", HOUR), "event_date": utc_date("event_ts")})
-    new = append_unseen(seen, events, _EVENT, "event_date", batch)
+    with cached(events):
+        new = append_unseen(seen, events, _EVENT, "event_date", batch)
     if not hourly.exists():
         hourly.overwrite(_counts(seen.read()))
         return
-    touched = materialize(new.select(*_SITE_HOUR).distinct())
-    same_days = seen.read().where(in_partitions_of(new, "event_date"))
-    hourly.replace_keys(touched, _counts(lookup(same_days, touched, _SITE_HOUR, _EVENT, how="inner", null_safe=True)))
+    touched, days = materialize(new.select(*_SITE_HOUR).distinct()), distinct_values(new, "event_date")
+    members = lookup(read_days(seen, "event_date", days), touched, _SITE_HOUR, _EVENT, how="inner", null_safe=True)
+    outdated = with_keys(hourly.read(with_files=True).where(is_among("event_date", days)), touched)
+    hourly.replace_keys(touched, _counts(members), found=outdated)
 
 
 def start_site_traffic(lake: Lake, raw: DataFrame, drain: bool = False) -> StreamingQuery:

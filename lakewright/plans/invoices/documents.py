@@ -1,4 +1,4 @@
-"""From document files to the texts of their pages. The caller may choose the codecs; Spark spreads the work."""
+"""From document files to the texts of their pages. The caller supplies the codecs; Spark spreads the work."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,7 +13,6 @@ from lakewright.operators.per_file import attempt
 from lakewright.operators.rows import spread
 from lakewright.runtime.scratch import materialize
 from lakewright.sources.files import read_files
-from lakewright.sources.pdf_text import pdf_page_texts
 from lakewright.storage.tables import AppendTable
 
 PDF_GLOB = "*.[pP][dD][fF]"
@@ -31,7 +30,7 @@ class Codecs:
     ``recognise`` the text of one image. Without the last two, scans are not recognised.
     """
 
-    read_text: Callable[[bytes], Sequence[str | None]] = pdf_page_texts
+    read_text: Callable[[bytes], Sequence[str | None]]
     render: Callable[[bytes], Sequence[bytes]] | None = None
     recognise: Callable[[bytes], str] | None = None
 
@@ -99,15 +98,19 @@ def recognised_pages(opened: DataFrame, codecs: Codecs) -> DataFrame:
 
 
 def read_documents(files: DataFrame, codecs: Codecs) -> DataFrame:
-    """Files as stored rows of the invoice_files table. scan_texts is null unless a whole scan was recognised."""
-    opened, columns = with_page_texts(files, codecs), ("file_path", "modified_ts", "page_texts")
+    """Files as stored rows of the invoice_files table. scan_texts is null unless a whole scan was recognised.
+
+    read_error has the error of the codec that failed.
+    """
+    opened, columns = with_page_texts(files, codecs), ("file_path", "modified_ts", "page_texts", "read_error")
     if not (codecs.render and codecs.recognise):
         return materialize(opened.selectExpr(*columns, "CAST(NULL AS array<string>) AS scan_texts"))
     opened = materialize(opened.withColumn("content", F.when(is_scan(), F.col("content"))))
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("page_no"), F.struct("page_no", "text"))))["text"]
     scan_texts = F.when(F.count("error") == 0, in_order).alias("scan_texts")
-    scans = recognised_pages(opened, codecs).groupBy("file_path").agg(scan_texts)
-    return materialize(opened.select(*columns).join(scans, "file_path", "left"))
+    scans = recognised_pages(opened, codecs).groupBy("file_path").agg(scan_texts, F.min("error").alias("error"))
+    joined = opened.select(*columns).join(scans, "file_path", "left")
+    return materialize(joined.withColumn("read_error", F.coalesce("read_error", "error")).drop("error"))
 
 
 def read_new_documents(folder: str, codecs: Codecs, done: AppendTable, name_glob: str = PDF_GLOB) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName
 from lakewright.functions.times import utc_date
-from lakewright.operators.rows import computed_once, stack
+from lakewright.operators.rows import computed_once
 from lakewright.plans.invoices.documents import Codecs, is_scan, read_new_documents, whole_text
+from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
-from lakewright.storage.tables import AppendTable
+from lakewright.storage.tables import AppendTable, SnapshotTable
 
 _CODE = "([a-z0-9-]+)"
 _DATE = "([0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{2,4})"
@@ -45,6 +46,8 @@ def extract_documents(documents: DataFrame) -> DataFrame:
     chosen = pdfs.withColumn("pages", F.expr("IF(is_scan, scan_texts, page_texts)"))
     error = """CASE WHEN page_texts IS NULL THEN 'The document could not be opened'
         WHEN pages IS NULL THEN 'The scan could not be recognised' END"""
+    if "read_error" in documents.columns:
+        error += " || coalesce(': ' || read_error, '')"
     return chosen.withColumn("text", whole_text("pages")).select(
         "file_path",
         F.expr("IF(pages IS NULL, 'FAILED', 'SUCCESS') AS status"),
@@ -59,19 +62,18 @@ def extracted_invoices(lake: Lake) -> AppendTable:
     return lake.append_table("bronze.extracted_invoices", "ingest_date")
 
 
-def failed_invoices(lake: Lake) -> AppendTable:
-    return lake.append_table("quarantine.invoices", "ingest_date")
+def failed_invoices(lake: Lake) -> SnapshotTable:
+    """The documents whose last attempt failed, each once."""
+    return lake.snapshot_table("quarantine.invoices", keys=["file_path"])
 
 
 def extract_batch(lake: Lake, documents: DataFrame, batch: str | None = None) -> DataFrame:
-    """Append the successes and the failures among documents to their tables, and return both as stored."""
-    results, now = extract_documents(documents), F.current_timestamp()
+    """Read documents once, append the successes to their table, bring the failures up to date, and return both."""
+    results, now = materialize(extract_documents(documents)), F.current_timestamp()
     stamped = results.withColumns({"extracted_at": now, "ingest_date": utc_date(now)})
-    stored = stack(
-        table.read([table.append(stamped.where(F.col("status") == status), batch)])
-        for status, table in {"SUCCESS": extracted_invoices(lake), "FAILED": failed_invoices(lake)}.items()
-    )
-    return stored.select(*results.columns)
+    failed_invoices(lake).replace_keys(results.select("file_path"), stamped.where("status = 'FAILED'"))
+    extracted_invoices(lake).append(stamped.where("status = 'SUCCESS'"), batch)
+    return results
 
 
 def extract_folder(lake: Lake, folder: str, codecs: Codecs) -> DataFrame:

@@ -44,8 +44,11 @@ def is_transaction() -> Column:
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
-    """Each message once, however often the broker delivered it, with the UTC day it was sent."""
-    return latest(envelopes, MESSAGE_ID, ["msg_ts"]).withColumn("ingest_date", utc_date("msg_ts"))
+    """Each message once, however often the broker delivered it, with the UTC day it was sent.
+
+    The offset leads the key, because topics share their first bytes and would sort slowly.
+    """
+    return latest(envelopes, MESSAGE_ID[::-1], ["msg_ts"]).withColumn("ingest_date", utc_date("msg_ts"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -63,6 +66,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def as_dead_letters(messages: DataFrame, reason: Column) -> DataFrame:
     return messages.select(
         *MESSAGE_ID,
+        "msg_ts",
         F.col("msg_value").alias("raw_payload"),
         reason.alias("quarantine_reason"),
         "ingest_date",

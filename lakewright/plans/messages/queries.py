@@ -1,17 +1,19 @@
 """The message jobs and reports over a folder of source tables. Jobs run in a new scratch lake."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.functions.times import start_of
+from lakewright.functions.times import start_of, utc_date
 from lakewright.operators.history import build_history, current_versions, version_trail, with_intervals
-from lakewright.operators.rows import split_at, stack
+from lakewright.operators.joins import with_keys
+from lakewright.operators.rows import latest, split_at, stack
 from lakewright.plans.calendar import REPORTING_DAY
-from lakewright.plans.messages import landing, monitoring, multiplexer, targets
-from lakewright.plans.messages.routes import ACCOUNTS, ORDERS, STANDARD_ROUTES, Route, save_routes
+from lakewright.plans.messages import landing, monitoring, multiplexer, replay, targets
+from lakewright.plans.messages.routes import ACCOUNTS, LOYALTY, ORDERS, STANDARD_ROUTES, Route, save_routes
 from lakewright.runtime.scratch import materialize
 from lakewright.runtime.small_tables import settings_table
 from lakewright.sources.tables import read_table, stream_table
@@ -22,11 +24,16 @@ _ACCOUNT_COLUMNS = ("account_id", "customer_id", "region", "account_type", "stat
 _ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "amount", "status", "order_ts")
 
 
-def accepted_changes(spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES) -> DataFrame:
-    """What the multiplexer holds for some routes, computed directly from the messages."""
-    is_routed = F.col("topic").isin([route.topic for route in routes])
-    messages = landing.distinct_messages(read_table(spark, data_dir, "topic_messages").where(is_routed))
-    return multiplexer.accepted_changes(multiplexer.route_messages(messages, settings_table(spark, routes, Route)))
+def _routed(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    own = messages.where(F.col("topic").isin([route.topic for route in routes]))
+    return multiplexer.accepted_changes(multiplexer.route_messages(own, settings_table(own.sparkSession, routes, Route)))
+
+
+def accepted_changes(
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES, wanted: Column | str = "true"
+) -> DataFrame:
+    """What the multiplexer holds for some routes, computed directly from the messages that the scan finds ``wanted``."""
+    return _routed(landing.distinct_messages(read_table(spark, data_dir, "topic_messages").where(wanted)), routes)
 
 
 def route_history(spark: SparkSession, data_dir: str, route: Route) -> DataFrame:
@@ -80,7 +87,25 @@ def multiplexed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the landing and multiplexer streams and return every message that either set aside."""
-    return landing.dead_letters(_multiplexed(spark, data_dir)).read().drop("quarantine_ts")
+    return landing.dead_letters(_multiplexed(spark, data_dir)).read().drop("msg_ts", "quarantine_ts")
+
+
+def replayed_letters(spark: SparkSession, data_dir: str, late_route: Route = LOYALTY) -> DataFrame:
+    """Run the message jobs, activate one more route, replay the dead letters, and return what became of each."""
+    lake = _multiplexed(spark, data_dir)
+    targets.run_routing_job(lake).raise_failures()
+    save_routes(lake, [replace(late_route, is_active=True)])
+    replay.replay_dead_letters(lake)
+
+    message_id, described = list(landing.MESSAGE_ID), ("target_table", "business_key", "operation")
+    recovered = multiplexer.multiplexer(lake).read().where(F.col("topic") == late_route.topic)
+    open_versions = current_versions(targets.route_target(lake, late_route).read()).select("msg_id", "crnt_flag")
+    return (
+        replay.replay_verdicts(lake)
+        .read()
+        .join(recovered.join(open_versions, "msg_id", "left"), message_id, "left")
+        .select(*message_id, "old_reason", "new_reason", *described, F.isnotnull("crnt_flag").alias("is_current"))
+    )
 
 
 def merged_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +132,19 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_orders(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The newest orders that are present and not cancelled."""
-    orders = current_versions(route_history(spark, data_dir, ORDERS)).where("status != 'CANCELLED'")
+    """The newest orders that are present and not cancelled.
+
+    An order's last change tells whether it is among them, so histories are built for those few alone.
+    Redelivered messages are equal changes, which alter neither step.
+    """
+    rules, newest_first = targets.route_rules(ORDERS), [F.desc_nulls_last("order_ts"), "order_id"]
+    delivered = read_table(spark, data_dir, "topic_messages").withColumn("ingest_date", utc_date("msg_ts"))
+    changes = materialize(targets.route_changes(_routed(delivered, [ORDERS]), ORDERS).drop("payload"))
+    last = latest(changes, rules.keys, ["eff_from", *rules.tiebreak]).where("NOT is_deleted AND status != 'CANCELLED'")
+    newest = materialize(last.orderBy(*newest_first).limit(top).select(*rules.keys))
+    orders = current_versions(build_history(with_keys(changes, newest), rules))
     listed = orders.select(*_ORDER_COLUMNS, F.col("eff_from").alias("updated_at")).drop("quantity")
-    return listed.orderBy(F.desc_nulls_last("order_ts"), "order_id").limit(top)
+    return listed.orderBy(*newest_first).limit(top)
 
 
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

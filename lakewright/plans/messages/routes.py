@@ -35,6 +35,7 @@ ACCOUNTS = Route(
     "account_id",
     target_columns="customer_id string, region string, account_type string, status string",
 )
+LOYALTY = Route("events.loyalty", "loyalty", "SCD1", "customer_id", is_active=False)
 # The rows that a new lake starts with.
 STANDARD_ROUTES = (
     ORDERS,
@@ -42,7 +43,7 @@ STANDARD_ROUTES = (
     ACCOUNTS,
     Route("events.products", "dim_products", "SCD1", "product_id"),
     Route("events.shipments", "shipments", "SCD3", "shipment_id"),
-    Route("events.loyalty", "loyalty", "SCD1", "customer_id", is_active=False),
+    LOYALTY,
 )
 
 

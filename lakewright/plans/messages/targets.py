@@ -1,6 +1,7 @@
 """The scheduled routing job, which merges pending multiplexer rows into each route's target table."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from lakewright.functions.records import content_hash, field_text, typed_fields
 from lakewright.operators.history import ChangeRules
 from lakewright.operators.joins import lookup
+from lakewright.operators.rows import stack
 from lakewright.plans.messages.multiplexer import OPERATION_FIELD, multiplexer
-from lakewright.plans.messages.routes import Route, active_routes
+from lakewright.plans.messages.routes import Route, active_routes, route_table
 from lakewright.runtime.concurrency import Outcomes, run_isolated
 from lakewright.runtime.small_tables import name_list
 from lakewright.sources.records import with_json_record
 from lakewright.storage.lake import Lake
 from lakewright.storage.ledger import Ledger
 from lakewright.storage.merges import MERGE_TYPES, ChangeTarget
-from lakewright.storage.tables import BATCH
+from lakewright.storage.tables import BATCH, distinct_values
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +78,22 @@ def run_routing_job(lake: Lake, now: datetime | None = None) -> Outcomes[list[st
     return outcomes
 
 
-def multiplexer_status(lake: Lake) -> DataFrame:
-    """The multiplexer rows with processed_flag and processed_ts."""
+def multiplexer_status(lake: Lake, batches: Collection[str] | None = None) -> DataFrame:
+    """The multiplexer rows, of all or some batches, with processed_flag and processed_ts."""
     source = multiplexer(lake)
     marks = Ledger(source).entries().withColumnsRenamed({"consumer": "topic", "batch": BATCH})
-    marked = lookup(source.read(with_batch=True), marks, ["topic", BATCH], ["msg_id"])
+    marked = lookup(source.read(batches, with_batch=True), marks, ["topic", BATCH], ["msg_id"])
     return marked.withColumn("processed_flag", F.isnotnull("processed_ts")).drop(BATCH)
+
+
+def pending_status(lake: Lake) -> DataFrame:
+    """``multiplexer_status`` of only the batches that some route has not finished."""
+    pending = Ledger(multiplexer(lake)).pending(distinct_values(route_table(lake).read(), "topic"))
+    parts = [multiplexer_status(lake, batches).where(F.col("topic") == topic) for topic, batches in pending.items()]
+    return stack([multiplexer_status(lake, []), *parts])
+
+
+def status_since(lake: Lake, since: datetime) -> DataFrame:
+    """``multiplexer_status`` of only the batches that were processed from some time on."""
+    recent = Ledger(multiplexer(lake)).entries().where(F.col("processed_ts") >= since)
+    return multiplexer_status(lake, distinct_values(recent, "batch"))

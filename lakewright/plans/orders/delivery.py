@@ -2,6 +2,7 @@
 
 import hashlib
 import posixpath
+import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from uuid import uuid4
@@ -20,6 +21,8 @@ from lakewright.storage.tables import AppendTable
 
 ENCRYPTED_SUFFIX = ".pgp"
 
+Connect = Callable[[str], tuple[FileSystem, str]]
+
 _TRAIL = "file_name string, status string, landed_path string, byte_count bigint, content_md5 string, error string"
 
 
@@ -28,18 +31,25 @@ def delivery_trail(lake: Lake) -> AppendTable:
 
 
 def land_decrypted(
-    lake: Lake, files: DataFrame, landing_folder: str, run_date: date, decrypt: Callable[[bytes], bytes]
+    lake: Lake,
+    files: DataFrame,
+    landing_folder: str,
+    run_date: date,
+    decrypt: Callable[[bytes], bytes],
+    connect: Connect | None = None,
 ) -> DataFrame:
     """Decrypt files (file_path, content) to ``<landing_folder>/yyyy/MM/dd/`` and return their status trail.
 
     A file reaches DOWNLOADED, DECRYPTED and UPLOADED, or FAILED with the error, which stops no other
     file. It appears under its final name only when complete, so a task can be repeated safely.
+    Tasks write through PyArrow, which does not see the session's Hadoop credentials; where its own
+    defaults are not enough, ``connect`` turns the folder's URI into a file system and a path in it.
     """
     root, day = Folder(lake.spark, landing_folder).uri(), f"{run_date:%Y/%m/%d}"
     trail_schema = to_arrow_schema(StructType.fromDDL(_TRAIL))
 
     def land_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, folder = FileSystem.from_uri(root)
+        storage, folder = connect(root) if connect else FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
 
         def upload(landed_path: str, content: bytes) -> None:
             if ".." in landed_path.split("/"):
@@ -65,9 +75,9 @@ def land_decrypted(
 
         for batch in batches:
             steps = [
-                {"file_name": file["file_path"], "error": "", **step}
-                for file in batch.to_pylist()
-                for step in land(file["file_path"], file["content"])
+                {"file_name": name, "error": "", **step}
+                for name, content in zip(batch["file_path"].to_pylist(), batch["content"])
+                for step in land(name, content.as_py())
             ]
             yield pa.RecordBatch.from_pylist(steps, trail_schema)
 
@@ -78,8 +88,13 @@ def land_decrypted(
 
 
 def land_deliveries(
-    lake: Lake, source_folder: str, landing_folder: str, run_date: date, decrypt: Callable[[bytes], bytes]
+    lake: Lake,
+    source_folder: str,
+    landing_folder: str,
+    run_date: date,
+    decrypt: Callable[[bytes], bytes],
+    connect: Connect | None = None,
 ) -> DataFrame:
     """``land_decrypted`` for the encrypted files below a folder."""
     files = read_files(lake.spark, source_folder, f"*{ENCRYPTED_SUFFIX}")
-    return land_decrypted(lake, files, landing_folder, run_date, decrypt)
+    return land_decrypted(lake, files, landing_folder, run_date, decrypt, connect)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,19 @@ from lakewright.functions.money import exact_sum
 from lakewright.functions.records import typed_fields
 from lakewright.functions.text import code, fingerprint
 from lakewright.functions.times import iso_date, utc_date
-from lakewright.operators.joins import lookup, not_yet_stored
+from lakewright.operators.joins import lookup
 from lakewright.operators.rows import latest
 from lakewright.operators.schemas import as_text_columns
+from lakewright.runtime.concurrency import run_together
+from lakewright.runtime.scratch import cached, scratch_scope
 from lakewright.sources.files import as_text_files, read_files
+from lakewright.sources.lines import TextFiles
 from lakewright.sources.records import Csv, header_names, read_records
-from lakewright.storage.evolving import append_evolving
+from lakewright.storage.evolving import evolved
 from lakewright.storage.lake import Lake
-from lakewright.storage.ledger import Ledger
+from lakewright.storage.ledger import Ledger, LoadedFiles
 from lakewright.storage.merges import upsert
-from lakewright.storage.tables import BATCH, AppendTable, SnapshotTable
+from lakewright.storage.tables import RESERVED_COLUMNS, AppendTable, SnapshotTable, new_batch_name
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +36,23 @@ ARRIVAL_ORDER = ("ingest_ts", "source_file", "line_no")
 FULFILLED_STATUSES = ("DELIVERED", "COMPLETED")
 
 
-def order_lines(files: DataFrame, extra_fields: Collection[str] = ()) -> DataFrame:
+def order_lines(files: DataFrame) -> DataFrame:
     """The readable lines of order files with audit columns. Columns are found by name, not position."""
-    records = read_records(files, Csv()).where("record IS NOT NULL")
+    return _typed_lines(read_records(files, Csv()).where("record IS NOT NULL")).drop("corrupt_line")
+
+
+def _typed_lines(records: DataFrame, extra_fields: Collection[str] = ()) -> DataFrame:
     typed = records.select(
         "source_file",
         "line_no",
         *typed_fields("record", ORDER_FIELDS, from_strings=True),
         F.col("modified_ts").alias("ingest_ts"),
         utc_date("modified_ts").alias("ingest_date"),
+        F.expr("IF(record IS NULL, raw_line, NULL) AS corrupt_line"),
         "record",
     )
     hashed = typed.withColumn("row_hash", fingerprint("order_id", "customer_id", "status", "amount"))
-    return as_text_columns(hashed, extra_fields, reserved=[BATCH])
+    return as_text_columns(hashed, extra_fields, RESERVED_COLUMNS)
 
 
 def cleanse(lines: DataFrame) -> DataFrame:
@@ -111,37 +119,55 @@ def summarise(curated: DataFrame) -> DataFrame:
 
 
 def bronze_orders(lake: Lake) -> AppendTable:
-    return lake.append_table("bronze.order_drops", "ingest_date")
+    return lake.append_table("bronze.orders_raw", "ingest_date")
+
+
+def corrupt_lines(lake: Lake) -> AppendTable:
+    return lake.append_table("quarantine.corrupt_order_lines")
 
 
 def silver_orders(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("silver.sales_orders", "order_date")
+    return lake.snapshot_table("silver.sales_orders", "order_date", keys=["order_id"])
 
 
 def curated_orders(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("gold.curated_orders", "order_date")
+    return lake.snapshot_table("gold.orders_curated", "order_date")
 
 
 def daily_summary(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("gold.daily_order_summary", "order_date")
+    return lake.snapshot_table("gold.orders_daily_summary", "order_date")
 
 
 def load_bronze(lake: Lake, files: DataFrame) -> int:
-    """Append the files that bronze does not hold yet, widening it for new columns; return the rows loaded."""
-    bronze = bronze_orders(lake)
-    if bronze.exists():
-        loaded = bronze.read().selectExpr("source_file AS file_path", "ingest_ts AS modified_ts").distinct()
-        files = not_yet_stored(files, loaded)
-    expected = StructType.fromDDL(ORDER_FIELDS).names
-    extra_fields = [name for name in header_names(files, Csv()) if name not in expected]
-    count = bronze.read([append_evolving(lake, bronze, order_lines(files, extra_fields))]).count()
+    """Append the files that bronze does not hold yet, widening it for new columns; return the rows loaded.
+
+    Corrupt lines are quarantined, and every file is listed in ``LoadedFiles``. One whose first line is no
+    order header is listed with that error, adds no columns and holds up no other.
+    """
+    bronze, batch, dialect = bronze_orders(lake), new_batch_name(), Csv()
+    loaded, expected = LoadedFiles(bronze), StructType.fromDDL(ORDER_FIELDS).names
+    is_foreign = F.isnotnull("first_line") & ~F.arrays_overlap(dialect.column_names(), F.lit(expected)).eqNullSafe(True)
+    error = dialect.header_fault().when(is_foreign, "The first line names no order column")
+    with scratch_scope(lake.spark):
+        new = TextFiles.open(loaded.new_among(files))
+        names = header_names(TextFiles(new.files.where(error.isNull())), dialect)
+        with cached(_typed_lines(read_records(new, dialect), sorted({*names} - {*expected}))) as lines:
+            corrupt = lines.select("source_file", "line_no", "corrupt_line").dropna()
+            account = partial(
+                run_together,
+                lake.spark,
+                files=partial(loaded.record, new.files.select("file_path", "modified_ts", error.alias("error")), batch),
+                lines=partial(corrupt_lines(lake).append, corrupt, batch),
+            )
+            bronze.append_after(account, evolved(lake, bronze, lines.where("corrupt_line IS NULL").drop("corrupt_line")), batch)
+    count = bronze.read([batch]).count()
     log.info("Loaded %d order lines", count)
     return count
 
 
 def upsert_silver(lake: Lake, lines: DataFrame) -> None:
     """Merge bronze lines into silver. Other orders stay, and one whose date changes moves partition."""
-    upsert(silver_orders(lake), latest_orders(lines), ["order_id"], ARRIVAL_ORDER)
+    upsert(silver_orders(lake), latest_orders(lines), ARRIVAL_ORDER)
 
 
 def replace_curated(lake: Lake, orders: DataFrame, masters: DataFrame) -> None:

@@ -1,21 +1,35 @@
 """The order jobs and reports over a folder of source tables. Jobs run in a new scratch lake."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.functions.times import start_of
-from lakewright.operators.rows import split_at
+from lakewright.functions.times import DAY, start_of
+from lakewright.operators.rows import split_at, stack
 from lakewright.plans.calendar import REPORTING_DAY
 from lakewright.plans.orders import checks, layers, reports
 from lakewright.runtime.scratch import materialize
 from lakewright.sources.tables import read_table
-from lakewright.storage.lake import Lake
+from lakewright.storage.lake import Lake, sql_name
 
 DROP_FOLDER = "order_drops/"
 
+# The tables and views that the catalog report lists, each with the money column that it sums.
+_CATALOG = {
+    "bronze.orders_raw": "amount",
+    "silver.orders": "amount",
+    "gold.orders_curated": "amount",
+    "gold.orders_daily_summary": "completed_revenue",
+    "reporting.v_today_orders": "amount",
+    "reporting.v_revenue_by_channel": "completed_revenue",
+    "reporting.v_failed_orders": "amount",
+}
+# In a lake, silver.orders is the target of the file dataset of that name.
+_STORED_AS = {"silver.orders": "silver.sales_orders"}
+
 
 def _order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = F.col("file_path")
@@ -60,6 +74,25 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.daily_summary(lake).read().drop("load_ts")
 
 
+def catalog_figures(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """Run the order job without and then with the last four days' files; after each, count and sum every name in SQL."""
+    lake, prefix, figures = Lake.scratch(spark), f"lake{uuid4().hex[:8]}_", []
+    files, masters = _order_files(spark, data_dir), read_table(spark, data_dir, "order_masters")
+    for run_no, landed in enumerate([files.where(F.col("modified_ts") < start_of(today - 3 * DAY)), files], 1):
+        layers.process_order_files(lake, landed, masters)
+        if run_no == 1:
+            reports.publish_catalog(lake, today, prefix)
+        selects = [
+            f"""SELECT {run_no} AS run_no, '{name}' AS object_name,
+                '{"view" if name.startswith("reporting.") else "table"}' AS object_kind,
+                count(*) AS row_count, sum({money}) AS amount_total
+            FROM {sql_name(_STORED_AS.get(name, name), prefix)}"""
+            for name, money in _CATALOG.items()
+        ]
+        figures.append(materialize(spark.sql(" UNION ALL ".join(selects))))
+    return stack(figures)
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty order lines and return one row per line and broken rule."""
     lines = materialize(layers.order_lines(_order_files(spark, data_dir)))

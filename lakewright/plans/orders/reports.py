@@ -7,7 +7,22 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.money import exact_sum
 from lakewright.plans.orders.layers import curated_orders, daily_summary
-from lakewright.storage.lake import Lake
+from lakewright.storage.lake import Lake, sql_name
+
+# The views that ``publish_catalog`` defines in SQL, so that they follow the named tables through every load.
+_CATALOG_VIEWS = {
+    "reporting.v_today_orders": """
+        SELECT order_id, customer_id, customer_name, product_name, amount, status, channel, region, order_date,
+            is_fulfilled, days_to_fulfil
+        FROM {curated} WHERE order_date = {today}""",
+    "reporting.v_failed_orders": """
+        SELECT order_id, customer_id, customer_name, amount, region, order_date
+        FROM {curated} WHERE status = 'FAILED' AND order_date >= date_sub({today}, 7) ORDER BY amount DESC""",
+    "reporting.v_revenue_by_channel": """
+        SELECT order_date, channel, round(sum(completed_revenue), 2) AS completed_revenue,
+            sum(order_count) AS total_orders, avg(avg_fulfilment_days) AS avg_days
+        FROM {summary} WHERE order_date >= date_sub({today}, 30) GROUP BY ALL ORDER BY order_date DESC""",
+}
 
 
 def _view(name: str, rows: DataFrame) -> DataFrame:
@@ -56,3 +71,15 @@ def register_views(lake: Lake, today: date) -> None:
     todays_orders(curated_orders(lake).read(), today)
     failed_orders(curated_orders(lake).read(), today)
     revenue_by_channel(daily_summary(lake).read(), today)
+
+
+def publish_catalog(lake: Lake, today: date | None = None, prefix: str = "") -> None:
+    """Give the lake's tables and the three reporting views their ``sql_name``. Without ``today``, they follow the clock."""
+    lake.register_tables(prefix)
+    values = {
+        "curated": sql_name("gold.orders_curated", prefix),
+        "summary": sql_name("gold.orders_daily_summary", prefix),
+        "today": f"DATE '{today}'" if today else "date_from_unix_date(int(unix_seconds(now()) div 86400))",
+    }
+    for name, query in _CATALOG_VIEWS.items():
+        lake.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sql_name(name, prefix)} AS {query.format(**values)}")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewright.functions.money import exact_mean, exact_sum
 from lakewright.functions.times import DAY
 from lakewright.operators.history import ChangeRules
-from lakewright.operators.joins import lookup
+from lakewright.operators.joins import lookup, with_keys
 from lakewright.operators.quality import reconcile
 from lakewright.operators.rows import latest
 from lakewright.operators.timelines import as_of_join
@@ -28,7 +28,7 @@ _ACCOUNT_DAY = ("account_id", "event_date")
 
 
 def daily_facts(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("gold.daily_transactions", "event_date")
+    return lake.snapshot_table("gold.daily_transactions", "event_date", keys=["account_id"])
 
 
 def account_dimension(lake: Lake) -> ChangeTarget:
@@ -65,7 +65,8 @@ def refresh_daily_facts(lake: Lake, changes: DataFrame) -> None:
     touched = materialize(changes.selectExpr(both).dropna().distinct())
     on_touched_days = in_partitions_of(touched, "event_date")
     members = lookup(transactions.where(on_touched_days), touched, _ACCOUNT_DAY, ["transaction_id"], how="inner")
-    facts.replace_keys(touched, daily_totals(members).withColumn("load_ts", F.current_timestamp()), on_touched_days)
+    outdated = with_keys(facts.read(with_files=True).where(on_touched_days), touched)
+    facts.replace_keys(touched, daily_totals(members).withColumn("load_ts", F.current_timestamp()), found=outdated)
 
 
 def refresh_accounts(lake: Lake, changes: DataFrame, batch: str | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.times import start_of, utc_date
 from lakewright.operators.history import with_intervals
 from lakewright.operators.quality import quality_scores
-from lakewright.operators.rows import stack
+from lakewright.operators.rows import split_at, stack
 from lakewright.plans.calendar import REPORTING_DAY, end_of
 from lakewright.plans.messages import landing
 from lakewright.plans.messages.queries import route_history
@@ -19,11 +19,14 @@ from lakewright.sources.tables import read_table, stream_table
 from lakewright.storage.lake import Lake
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    envelopes = read_table(spark, data_dir, "topic_messages").where(landing.is_transaction())
+    return landing.parse_messages(landing.distinct_messages(envelopes)).where("transaction_id IS NOT NULL")
+
+
 def validated_transactions(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Every readable transaction message, standardised, with the rules that it fails."""
-    envelopes = read_table(spark, data_dir, "topic_messages").where(landing.is_transaction())
-    landed = landing.parse_messages(landing.distinct_messages(envelopes)).where("transaction_id IS NOT NULL")
-    return silver.validate_transactions(landed, end_of(today))
+    return silver.validate_transactions(_landed(spark, data_dir), end_of(today))
 
 
 def daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +65,15 @@ def observed_account_history(spark: SparkSession, data_dir: str, today: date = R
 
 
 def reconciliation(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """Reconcile silver with the current facts, and with facts that have not seen today's messages."""
-    states = silver.valid_states(validated_transactions(spark, data_dir, today))
-    states = materialize(states.drop("row_hash", *gold.ACCOUNT_ATTRIBUTES))
-    lake, current = Lake.scratch(spark), silver.latest_states(states)
-    sources = {"current": current, "stale": silver.latest_states(states.where(F.col("msg_ts") < start_of(today)))}
-    return stack(gold.reconcile_facts(lake, current, gold.daily_totals(rows), state) for state, rows in sources.items())
+    """Load silver and the facts in two steps; reconcile silver with the facts as stored now and before today's step."""
+    lake, facts = Lake.scratch(spark), {}
+    loads = split_at(materialize(_landed(spark, data_dir).drop("msg_value")), "msg_ts", start_of(today))
+    for state, landed in zip(("stale", "current"), loads):
+        silver.load_silver(lake, landed, state, end_of(today))
+        gold.refresh_daily_facts(lake, silver.silver_changes(lake).read([state]))
+        facts[state] = gold.daily_facts(lake).read()
+    transactions = silver.silver_transactions(lake).read()
+    return stack(gold.reconcile_facts(lake, transactions, stored, state) for state, stored in facts.items())
 
 
 def transactions_with_accounts(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:

@@ -11,15 +11,15 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.text import code, fingerprint
 from lakewright.functions.times import utc_date
-from lakewright.operators.joins import lookup, with_keys
+from lakewright.operators.joins import lookup
 from lakewright.operators.quality import QUALITY_THRESHOLD, quality_scores, validate
 from lakewright.operators.rows import latest
 from lakewright.plans.messages.landing import TRANSACTION_FIELDS, TRANSACTION_TOPIC, is_transaction, landed_messages
 from lakewright.runtime.concurrency import run_together
-from lakewright.runtime.scratch import cached
+from lakewright.runtime.scratch import cached, materialize
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import upsert
-from lakewright.storage.tables import AppendTable, SnapshotTable
+from lakewright.storage.tables import DATA_FILE, AppendTable, SnapshotTable
 from lakewright.streaming.runner import tail_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ STATE_ORDER = ("event_ts", *ARRIVAL_ORDER)
 
 
 def silver_transactions(lake: Lake) -> SnapshotTable:
-    return lake.snapshot_table("silver.transactions", "event_date")
+    return lake.snapshot_table("silver.transactions", "event_date", keys=["transaction_id"])
 
 
 def silver_changes(lake: Lake) -> AppendTable:
@@ -89,13 +89,16 @@ def record_scores(lake: Lake, scores: DataFrame, batch: str | None = None) -> Da
 
 def _merge_states(lake: Lake, states: DataFrame, batch: str) -> None:
     """Upsert first and announce afterwards, so that whoever tails the changes finds silver up to date."""
-    table = silver_transactions(lake)
-    upsert(table, latest_states(states), ["transaction_id"], STATE_ORDER, batch)
-    previous = table.read(before_batch=batch).selectExpr(
+    table, newest, stored = silver_transactions(lake), latest_states(states), None
+    if table.exists():
+        newest = materialize(newest)
+        found = table.find(newest.select(*table.keys))
+        stored = materialize(found.select(*table.keys, *STATE_ORDER, "account_id", "event_date", DATA_FILE))
+    previous = (states.limit(0) if stored is None else stored).selectExpr(
         "transaction_id", "account_id AS previous_account_id", "event_date AS previous_event_date"
     )
-    previous = with_keys(previous, states.select("transaction_id").distinct())
-    silver_changes(lake).append(lookup(states, previous, ["transaction_id"], ARRIVAL_ORDER), batch)
+    changes = lookup(states, previous, table.keys, ARRIVAL_ORDER)
+    silver_changes(lake).append_after(partial(upsert, table, newest, STATE_ORDER, stored), changes, batch)
 
 
 def load_silver(lake: Lake, landed: DataFrame, batch: str, now: datetime | None = None) -> None:

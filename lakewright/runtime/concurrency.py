@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from typing import Generic, TypeVar
 
@@ -34,7 +35,9 @@ def run_isolated(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]])
     """Run independent jobs side by side. One that fails is logged and does not stop the others."""
     outcomes: Outcomes[Result] = Outcomes()
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
     for name, job in running.items():
         if failure := job.exception():
             log.error("%s failed: %s", name, failure)

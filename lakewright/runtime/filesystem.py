@@ -1,17 +1,51 @@
 """The few file operations that tables need, on any file system that Spark can write to."""
 
 import json
+import re
+from bisect import bisect_left
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _texts(jvm: Any, array: Any) -> list[str]:
+    """The elements of a Java array as texts, fetched in one call however many they are."""
+    joined = jvm.scala.Predef.genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The encoded URIs of the files that rows are read from, empty ones included."""
+    return _texts(rows.sparkSession._jvm, rows._jdf.inputFiles())
+
+
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that a Parquet file's footer states."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        path, spark._jsc.hadoopConfiguration()
+    )
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(file.getConfiguration()).build()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark and Hadoop will not take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
-    """A folder reached through the session's Hadoop configuration. Nothing is ever deleted from it."""
+    """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,9 +68,36 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob, sorted."""
-        found = self._files.globStatus(self._at(pattern)) or []
+        found = self._files.globStatus(self._at(pattern))
+        if not found:
+            return []
+        paths = _texts(self._jvm, getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
         depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def count_numbered(self, template: str) -> int:
+        """How many of the files ``template.format(0)``, ``template.format(1)``, ... exist, without listing them."""
+        bound = 1
+        while self.has(template.format(bound - 1)):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self.has(template.format(number)))
+
+    def ends_with(self, name: str, suffix: bytes) -> bool:
+        """Whether a file ends with some bytes; only they are read."""
+        start = self._files.getFileStatus(self._at(name)).getLen() - len(suffix)
+        stream = self._files.open(self._at(name))
+        try:
+            stream.seek(max(start, 0))
+            return stream.readAllBytes() == suffix
+        finally:
+            stream.close()
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._at(name))
+
+    def remove(self) -> None:
+        """Delete the folder with its contents. This is only for scratch folders that the same run has made."""
+        self._files.delete(self._at(""), True)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name in one step."""

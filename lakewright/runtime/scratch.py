@@ -4,10 +4,15 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.runtime.filesystem import Folder
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``.
@@ -24,9 +29,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/lakewright/{context.applicationId}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give all that is materialized inside the block a new folder, and remove that folder afterwards.
+
+    Nothing that the block returns may read such rows.
+    """
+    path = scratch_path(spark, "scope")
+    token = _SCOPE.set(path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        Folder(spark, path).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and gives Spark their true size."""
-    path = scratch_path(rows.sparkSession, "step")
+    scope = _SCOPE.get()
+    path = f"{scope}/step-{uuid4().hex}" if scope else scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

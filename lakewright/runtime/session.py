@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream runs the same few hundred generated classes in every batch; the default keeps only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred partition folders directly is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.ui.enabled": "false",
 }
 

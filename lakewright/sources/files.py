@@ -1,11 +1,25 @@
-"""Whole files of a landing folder as rows. Spark's listing leaves out empty and hidden files."""
+"""The files of a landing folder as rows. Spark's listing leaves out names that start with '.' or '_'."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.runtime.filesystem import Folder
+from lakewright.functions.columns import ColumnOrName
+from lakewright.operators.rows import stack
+from lakewright.runtime.filesystem import Folder, input_files, literal_path
+from lakewright.runtime.small_tables import literal_table
+
+# By default a stream skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_PATHS_PER_SCAN = 10_000
+
+
+def location_of(uri: ColumnOrName = "_metadata.file_path") -> Column:
+    """An encoded file URI in the form that ``location`` has."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 def _described(files: DataFrame, folder: str) -> DataFrame:
@@ -20,26 +34,46 @@ def _described(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
-    """file_path (relative), location (absolute), modified_ts, file_size and content of all files below a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_glob)
-    return _described(reader.load(folder), folder)
+    """file_path (relative), location (absolute), modified_ts, file_size and content of all files below a folder.
+
+    No file is opened unless its content is used. Spark makes no row for an empty file, so those are
+    added from its listing; their modified_ts is null.
+    """
+    filled = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_glob).load(folder)
+    listed = literal_table(spark, zip(input_files(filled)), "uri string").select(location_of("uri").alias("path"))
+    empty = listed.join(filled.select("path"), "path", "left_anti").selectExpr("path", "0L AS length", "X'' AS content")
+    return _described(stack([filled, empty]), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, name_glob: str = "*", files_per_batch: int = 500) -> DataFrame:
-    """The same rows as ``read_files``, as a stream that delivers each file once, however old it is."""
+    """The rows of ``read_files`` as a stream that delivers each file once, however old it is.
+
+    An empty file starts a batch but has no row in it.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(
-        recursiveFileLookup=True, pathGlobFilter=name_glob, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        recursiveFileLookup=True, pathGlobFilter=name_glob, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE
     )
     return _described(reader.load(folder), folder)
 
 
+def locations(files: DataFrame) -> list[str]:
+    """Where the files of one load are. Spark plans a scan from such a list, so it has to be in this process."""
+    return files.select("location").toArrow().column(0).to_pylist()
+
+
+def scan_locations(read: Callable[[list[str]], DataFrame], paths: Sequence[str]) -> DataFrame:
+    """What a reader makes of one or more files, any number of them."""
+    literal = [literal_path(path) for path in paths]
+    return stack(read(literal[start : start + _PATHS_PER_SCAN]) for start in range(0, len(literal), _PATHS_PER_SCAN))
+
+
 def utf8_text(content: str) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
     return F.try_validate_utf8(F.col(content).cast("string"))
 
 
 def as_text_files(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """Exchange content for file_text, which is null for a UTF-8 file that is not valid UTF-8."""
-    text = utf8_text("content") if encoding.upper() == "UTF-8" else F.decode("content", encoding)
-    return files.withColumn("file_text", text).drop("content")
+    """Prepare files for ``TextFiles.open``. Those in UTF-8 stay where they are; others are decoded whole."""
+    decoded = files if encoding.upper() == "UTF-8" else files.withColumn("file_text", F.decode("content", encoding))
+    return decoded.drop("content")

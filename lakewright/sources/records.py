@@ -6,37 +6,56 @@ and a line is either one whole record or corrupt.
 """
 
 import re
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column
-from lakewright.functions.records import make_record
+from lakewright.functions.records import JSON_NUMBER, make_record
 from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
-from lakewright.runtime.small_tables import collect_settings
+from lakewright.operators.schemas import commonest_names
+from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.small_tables import literal_table
+from lakewright.sources.files import location_of, locations, scan_locations
+from lakewright.sources.lines import TextFiles
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# A text that no input can know. It marks what the reader itself adds, and never reaches a result.
+_MARK = secrets.token_hex(8)
+# The next number outside strings that the parser would turn into a double, and all that precedes it.
+_FRACTION = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)({JSON_NUMBER})(?=\s*+[,}}\]])'
 
 
 @dataclass(frozen=True)
 class Csv:
-    """A CSV dialect. The first line names the columns, and no value spans lines."""
+    """A CSV dialect in which no value spans lines.
+
+    Inside quotes a quote is doubled, or follows ``escape`` if there is one. ``null_value`` means null, as an
+    empty value does. Without a ``header`` all lines are data. ``names`` overrides the column names, which
+    otherwise are the header's, or _c0, _c1 and so on for each value of the file's first line.
+    """
 
     delimiter: str = ","
     quote: str = '"'
+    escape: str = ""
+    null_value: str = ""
+    header: bool = True
+    names: tuple[str, ...] = ()
 
     def values(self, line: Column) -> Column:
         """The values of a line, unquoted but not trimmed; null if a quote is left open."""
-        delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
-        quoted = f"{quote}((?:[^{quote}]++|{quote}{quote})*+){quote}([^{delimiter}]*+)"
+        delimiter, quote, escape = map(re.escape, (self.delimiter, self.quote, self.escape or self.quote))
+        lone_escape = "" if escape == quote else f"|{escape}"
+        escaped = f"{escape}[{quote}{escape}]"
+        quoted = f"{quote}((?:[^{quote}{escape}]++|{escaped}{lone_escape})*+){quote}([^{delimiter}]*+)"
         value = f"({quoted}|(?!{quote})[^{delimiter}]*+){delimiter}"
 
         def unquoted(text: Column) -> Column:
-            inside = F.replace(F.regexp_extract(text, quoted, 1), F.lit(self.quote * 2), F.lit(self.quote))
+            inside = F.regexp_replace(F.regexp_extract(text, quoted, 1), f"{escape}([{quote}{escape}])", "$1")
             after = F.regexp_extract(text, quoted, 2)
             return F.when(text.startswith(self.quote), F.concat(inside, after)).otherwise(text)
 
@@ -46,92 +65,104 @@ class Csv:
             F.transform(F.regexp_extract_all(terminated, F.lit(value)), unquoted),
         )
 
+    def column_names(self) -> Column:
+        """A file's column names, given its first_line; null stands in place of an empty or repeated name."""
+        if self.names:
+            return F.lit(list(self.names))
+        first = self.values(F.col("first_line"))
+        if not self.header:
+            return F.transform(first, lambda _, index: F.concat(F.lit("_c"), index.cast("string")))
+
+        def usable(names: Column) -> Column:
+            return F.transform(names, lambda name, at: F.when((name != "") & (F.array_position(names, name) > at), name))
 
-def _with_header(files: DataFrame, dialect: Csv) -> DataFrame:
-    """Add ``names``, the column names of each file; null stands in place of an empty or repeated name."""
-    first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
-    usable = "transform(names, (name, index) -> IF(name != '' AND array_position(names, name) > index, name, NULL))"
-    return (
-        files.withColumn("names", first_line)
-        .withColumn("names", dialect.values(F.col("names")))
-        .withColumn("names", F.expr(usable))
-    )
+        return F.when(~F.col("first_line").contains("\r"), F.transform(F.array(first), usable)[0])
+
+    def header_fault(self) -> Column:
+        """Why a file's first_line cannot be a header; null if it can, or need not."""
+        line = F.when(F.lit(self.header), F.col("first_line"))
+        return F.when(~F.is_valid_utf8(line), "The header is not valid UTF-8").when(
+            line.contains("\r"), "The lines do not end with LF or CRLF"
+        )
 
 
-def with_json_record(rows: DataFrame, text: ColumnOrName) -> DataFrame:
+def with_json_record(rows: DataFrame, text: ColumnOrName, name: str = "record") -> DataFrame:
     """Add ``record``, which is null unless the text is exactly one well-formed JSON object."""
     text = as_column(text)
-    # The parser ignores whatever follows a complete value, so the text is embedded in a larger one.
-    enclosed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit('{"found":[['), text, F.lit(']],"is_whole":true}')))
-    parsed = F.from_json(
-        enclosed, "found array<array<map<string,string>>>, is_whole boolean, fault string", _STRICT_JSON
-    )
-    is_one_object = F.expr(
-        "record.is_whole AND record.fault IS NULL AND size(record.found) = 1 AND size(get(record.found, 0)) = 1"
-    )
-    record = F.when(is_one_object, make_record(F.expr("record.found[0][0]"), text))
-    return computed_once(computed_once(rows, "record", parsed), "record", record)
-
-
-def _with_csv_record(lines: DataFrame, dialect: Csv) -> DataFrame:
-    named = F.filter(F.arrays_zip("names", "values"), lambda pair: pair["names"].isNotNull() & (pair["values"] != ""))
+    # The parser would round fractions to doubles, so they pass through it as marked strings.
+    marked = F.regexp_replace(text, _FRACTION, f'$1"{_MARK}$2"')
+    # It also ignores whatever follows a complete value, so the text must lie directly between two marks.
+    enclosed = F.concat(F.lit(f'{{"found{_MARK}":['), marked, F.lit(f',{{"{_MARK}":""}}]}}'))
+    schema = f"found{_MARK} array<map<string,string>>, fault string"
+    parsed = F.from_json(F.when(text.rlike(r"\A\s*\{"), enclosed), schema, _STRICT_JSON)
+    found, fault = F.col(name)[f"found{_MARK}"], F.col(name)["fault"]
+    is_one_object = fault.isNull() & (F.size(found) == 2) & F.get(found, 1)[_MARK].isNotNull()
+
+    def unmarked(_: Column, value: Column) -> Column:
+        nested = F.when(value.contains(_MARK), F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")).otherwise(value)
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))).otherwise(nested)
+
+    record = F.when(is_one_object, make_record(F.transform_values(found[0], unmarked), text))
+    return computed_once(computed_once(rows, name, parsed), name, record)
+
+
+def _with_csv_record(lines: DataFrame, text: Column, dialect: Csv) -> DataFrame:
+    def is_filled(pair: Column) -> Column:
+        return pair["names"].isNotNull() & ~pair["values"].isin("", dialect.null_value)
+
+    named = F.filter(F.arrays_zip("names", "values"), is_filled)
     record = F.when(F.array_size("values") == F.array_size("names"), make_record(F.map_from_entries(named)))
-    split = lines.withColumn("values", dialect.values(F.col("raw_line")))
-    return computed_once(split, "record", record).drop("names", "values")
-
-
-def _numbered_lines(files: DataFrame, *carried: str) -> DataFrame:
-    text = F.col("file_text")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
-    return (
-        files.select("file_path", "modified_ts", *carried, F.posexplode(lines).alias("index", "raw_line"))
-        .where(F.col("raw_line") != "")
-        .select(
-            F.col("file_path").alias("source_file"),
-            (F.col("index") + 1).alias("line_no"),
-            "modified_ts",
-            "raw_line",
-            *carried,
-        )
-        # One file may hold much of the data, so its lines are spread before they are parsed.
-        .repartition(F.col("source_file"), F.shiftright("line_no", 8))
-    )
+    return computed_once(lines.withColumn("values", dialect.values(text)), "record", record).drop("names", "values")
 
 
-def read_records(files: DataFrame, dialect: Csv | None = None) -> DataFrame:
-    """One row per non-empty data line of text files (file_path, modified_ts, file_text).
+def read_records(files: DataFrame | TextFiles, dialect: Csv | None = None) -> DataFrame:
+    """One row per non-empty data line of text files; see ``TextFiles.open``.
 
     The files are CSV in the given dialect, or JSON lines without one. Returns source_file, line_no
     (counting all lines from 1), modified_ts, raw_line and record, which is null for a corrupt line.
     Empty CSV values are absent from the record.
     """
+    files, text = TextFiles.open(files), F.when(F.col("is_text"), F.col("raw_line"))
     if dialect is None:
-        return with_json_record(_numbered_lines(files), "raw_line")
-    return _with_csv_record(_numbered_lines(_with_header(files, dialect), "names").where("line_no > 1"), dialect)
+        return with_json_record(files.lines(), text).drop("is_text")
+    lines = files.lines(names=dialect.column_names()).where(F.col("line_no") > int(dialect.header))
+    return _with_csv_record(lines, text, dialect).drop("is_text")
+
+
+def header_names(files: DataFrame | TextFiles, dialect: Csv) -> list[str]:
+    """The ``commonest_names`` in the sound headers of some CSV files."""
+    sound = TextFiles.open(files).files.where(dialect.header_fault().isNull())
+    return commonest_names(sound.select(F.explode(dialect.column_names())))
 
 
-def header_names(files: DataFrame, dialect: Csv) -> list[str]:
-    """The column names that the headers of some CSV files mention, sorted."""
-    names = _with_header(files, dialect).select(F.explode("names")).distinct().dropna()
-    return sorted(row[0] for row in collect_settings(names, "distinct column names"))
+def with_parquet_check(files: DataFrame) -> DataFrame:
+    """Make the file_size of located files null unless they end like Parquet. Only their last bytes are read."""
+    spark = files.sparkSession
+
+    def is_whole(location: str) -> bool:
+        folder, _, name = location.rpartition("/")
+        return Folder(spark, folder).ends_with(name, b"PAR1")
+
+    checks = literal_table(spark, [(path, is_whole(path)) for path in locations(files)], "location string, whole boolean")
+    return files.join(checks, "location").withColumn("file_size", F.expr("IF(whole, file_size, NULL)")).drop("whole")
 
 
 def read_parquet_records(files: DataFrame) -> DataFrame:
-    """The rows of one batch of Parquet files (file_path, location, modified_ts, is_readable) as records.
+    """The rows of the readable files of ``with_parquet_check`` as records.
 
     Returns what ``read_records`` does; line_no is the row number and raw_line the row as JSON.
     """
-    readable = files.where("is_readable").select(F.col("file_path").alias("source_file"), "location", "modified_ts")
-    locations = [row[0] for row in collect_settings(readable.select("location"), "Parquet files in one batch")]
-    if locations:
-        rows = files.sparkSession.read.option("mergeSchema", True).parquet(*locations)
-        numbered = rows.select(
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("location"),
+
+    def read(paths: list[str]) -> DataFrame:
+        return files.sparkSession.read.option("mergeSchema", True).parquet(*paths).select(
+            location_of().alias("location"),
             (F.col("_metadata.row_index") + 1).cast("int").alias("line_no"),
             F.to_json(F.struct("*"), _ISO_TIMES).alias("raw_line"),
         )
-        lines = lookup(numbered, readable, ["location"], ["line_no"], how="inner")
+
+    readable = files.where("file_size > 0").select(F.col("file_path").alias("source_file"), "location", "modified_ts")
+    if paths := locations(readable):
+        lines = lookup(scan_locations(read, paths), readable, ["location"], ["line_no"], how="inner")
     else:
         lines = readable.withColumns({"line_no": F.lit(0), "raw_line": F.lit("")})
     return with_json_record(lines.select("source_file", "line_no", "modified_ts", "raw_line"), "raw_line")

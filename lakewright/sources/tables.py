@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.operators.joins import estimated_bytes
+from lakewright.sources.files import ANY_FILE_AGE
 
 EVENT_FIELDS = """
     event_id string, device_id string, cell_site_id string, latitude double, longitude double,
@@ -37,26 +37,15 @@ SCHEMAS = {
     "asset_register": """
         asset_id string, billing_period date, supplier_id string, asset_type string, region string,
         theoretical_monthly_cost double""",
+    "land_use_areas": "area_id bigint, land_use string, perimeter_wkt string",
 }
 
-_WORTH_SPREADING_BYTES = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """A source table.
-
-    ``spread_by`` names a unique column and asks for all cores to get rows, for costly work per row.
-    It shuffles only a table so small that it may have fewer Parquet row groups than there are cores.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, spread_by)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 500) -> DataFrame:
     """A source table as a stream. The braces make the path a glob, which may match a file or a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.rows import stack
-from lakewright.storage.tables import SnapshotTable
+from lakewright.storage.tables import SnapshotTable, partition_of
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
@@ -42,25 +42,25 @@ def cluster_table(
     change, other partitions' files stay, and readers see the old files until the new ones are complete.
     """
 
-    def partition_of(file: str) -> tuple[str, ...]:
-        return tuple(file.split("/")[1:-1])
+    def values_of(folder: str) -> tuple[str, ...]:
+        return tuple(folder.split("/")[1:-1])
 
     with table.write_lock:
-        files = table.files(partitions)
-        if not files:
+        folder_bytes, partition_bytes = Counter(), Counter()
+        for file, size in (table.files(partitions) if table.exists() else {}).items():
+            folder_bytes[partition_of(file)] += size
+            partition_bytes[values_of(partition_of(file))] += size
+        if not folder_bytes:
             return
-        partition_bytes = Counter()
-        for file, size in files.items():
-            partition_bytes[partition_of(file)] += size
-        large = {file for file in files if partition_bytes[partition_of(file)] > target_file_bytes}
-        order = [*table.partition_by, *([_z_value(table.read(files), keys)] if z_order else []), *keys]
+        large = {folder for folder in folder_bytes if partition_bytes[values_of(folder)] > target_file_bytes}
+        order = [*([_z_value(table.read(folder_bytes), keys)] if z_order else []), *keys]
 
         arranged = []
-        if small := files.keys() - large:
+        if small := folder_bytes.keys() - large:
             arranged.append(table.read(small).repartition(len(partition_bytes), *table.partition_by))
         if large:
             rows = table.read(large)
-            ranges = math.ceil(sum(files[file] for file in large) / target_file_bytes)
+            ranges = math.ceil(sum(folder_bytes[folder] for folder in large) / target_file_bytes)
             # The row hash comes last, so that even a single hot key can be cut into several files.
-            arranged.append(rows.repartitionByRange(ranges, *order, F.xxhash64(*rows.columns)))
-        table.replace_files(files, stack(arranged), order=order)
+            arranged.append(rows.repartitionByRange(ranges, *table.partition_by, *order, F.xxhash64(*rows.columns)))
+        table.replace_partitions(folder_bytes, stack(arranged), order)

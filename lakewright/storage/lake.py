@@ -1,11 +1,20 @@
 """The folder in which the jobs keep their tables, stream checkpoints and models."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from lakewright.runtime.filesystem import Folder
 from lakewright.runtime.scratch import scratch_path
-from lakewright.storage.tables import AppendTable, SnapshotTable
+from lakewright.storage.tables import AppendTable, SnapshotTable, open_table
+
+
+def sql_name(name: str, prefix: str = "") -> str:
+    """What SQL calls a table or view: 'silver.orders' is ``<prefix>silver_orders``."""
+    return prefix + re.sub(r"\W", "_", name, flags=re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -14,6 +23,7 @@ class Lake:
 
     spark: SparkSession
     root: str
+    _sql_prefixes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -24,7 +34,22 @@ class Lake:
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
     def append_table(self, name: str, *partition_by: str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), partition_by)
+        return AppendTable(self.spark, self.path(name), partition_by, partial(self._register, name))
+
+    def snapshot_table(self, name: str, *partition_by: str, keys: Sequence[str] = ()) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path(name), partition_by, partial(self._register, name), keys)
+
+    def register_tables(self, prefix: str = "") -> None:
+        """Let the session's SQL read every table by its ``sql_name``. This needs no metastore.
+
+        From now on each write through this object renews the name, also of a table that is new. Call it
+        again to see what other applications have written.
+        """
+        self._sql_prefixes.add(prefix)
+        for folder in Folder(self.spark, self.root).find("*/*"):
+            self._register(folder.replace("/", "."))
 
-    def snapshot_table(self, name: str, *partition_by: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(name), partition_by)
+    def _register(self, name: str) -> None:
+        if self._sql_prefixes and (table := open_table(self.spark, self.path(name))):
+            for prefix in self._sql_prefixes:
+                table.read().createOrReplaceTempView(sql_name(name, prefix))

@@ -1,12 +1,15 @@
-"""Remembering which batches of an append-only table a scheduled job has worked through."""
+"""Remembering which files a table was loaded from, and which of its batches a job has worked through."""
 
 from collections.abc import Collection, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lakewright.operators.joins import not_yet_stored, with_keys
+from lakewright.runtime.scratch import materialize
 from lakewright.runtime.small_tables import literal_table
-from lakewright.storage.tables import AppendTable
+from lakewright.storage.tables import BATCH, AppendTable
 
 _ENTRY = "consumer string, batch string"
 
@@ -30,10 +33,12 @@ class Ledger:
 
     def pending(self, consumers: Collection[str]) -> dict[str, list[str]]:
         """The unprocessed batches of each consumer that has any."""
-        waiting = [(consumer, batch) for batch in self._source.batches() for consumer in consumers]
-        if waiting and self._entries.exists():
-            offered = literal_table(self._source.spark, waiting, _ENTRY)
-            waiting = offered.join(self.entries(), ["consumer", "batch"], "left_anti").collect()
+        batches = self._source.batches()
+        if not (batches and self._entries.exists()):
+            return {consumer: batches for consumer in sorted(consumers) if batches}
+        each = F.explode(F.lit(list(consumers)).cast("array<string>")).alias("consumer")
+        offered = literal_table(self._source.spark, zip(batches), "batch string").select(each, "batch")
+        waiting = offered.join(self.entries(), ["consumer", "batch"], "left_anti").collect()
         pending: dict[str, list[str]] = {}
         for consumer, batch in sorted(waiting):
             pending.setdefault(consumer, []).append(batch)
@@ -45,3 +50,28 @@ class Ledger:
         entries = [(consumer, batch, at) for consumer, batches in processed.items() for batch in batches]
         if entries:
             self._entries.append(literal_table(self._source.spark, entries, f"{_ENTRY}, processed_ts timestamp"))
+
+
+class LoadedFiles:
+    """One row per file that went into a table, so that a job never scans the table to learn what is new.
+
+    A file is known by its file_path and modified_ts. Its row is recorded before the batch of its data and
+    counts only once that batch is stored, so a job that stops in between loses and repeats nothing.
+    """
+
+    def __init__(self, table: AppendTable):
+        self._table = table
+        self._files = AppendTable(table.spark, f"{table.path}_files")
+
+    def read(self) -> DataFrame:
+        stored = literal_table(self._table.spark, zip(self._table.batches()), f"{BATCH} string")
+        return with_keys(self._files.read(with_batch=True), stored).drop(BATCH)
+
+    def new_among(self, files: DataFrame) -> DataFrame:
+        if not self._files.exists():
+            return files
+        return not_yet_stored(files, materialize(self.read().select("file_path", "modified_ts")))
+
+    def record(self, files: DataFrame, batch: str) -> None:
+        """Note the files, with any further columns, of a batch that is about to be appended."""
+        self._files.append(files, batch)

@@ -9,34 +9,37 @@ from pyspark.sql import functions as F
 from lakewright.functions.text import fingerprint
 from lakewright.functions.times import floor_time, start_of, utc_date
 from lakewright.operators.history import ChangeRules, build_history, current_versions
-from lakewright.operators.joins import join_on, lookup, with_keys, without_keys
+from lakewright.operators.joins import join_on, lookup, without_keys
 from lakewright.operators.rows import stack
-from lakewright.runtime.scratch import materialize
+from lakewright.runtime.scratch import materialize, scratch_scope
 from lakewright.storage.lake import Lake
-from lakewright.storage.tables import BATCH, SnapshotTable
+from lakewright.storage.tables import BATCH, DATA_FILE, SnapshotTable
 
 MERGE_TYPES = ("SCD1", "SCD2")
 
 _VERSION_COLUMNS = ("eff_to", "crnt_flag", "row_hash", "inserted_at", "updated_at")
+_JOURNAL_COLUMNS = ("change_date", "change_month")
 
+MERGE_COLUMNS = ("eff_from", "is_deleted", *_VERSION_COLUMNS, *_JOURNAL_COLUMNS)
 
-def upsert(
-    table: SnapshotTable, newest: DataFrame, keys: Sequence[str], order: Sequence[str], batch: str | None = None
-) -> None:
-    """Store rows with distinct keys, except those whose stored row is as new or newer by ``order``.
 
-    The table's keys are scanned for those of the batch; for a small batch the table is never shuffled.
+def upsert(table: SnapshotTable, newest: DataFrame, order: Sequence[str], stored: DataFrame | None = None) -> None:
+    """Store rows that are distinct in the table's keys, except those whose stored row is as new or newer by ``order``.
+
+    The table is searched once, and only the key ranges that lose a row are rewritten. A caller that needs
+    the previous values materializes the rows and ``table.find`` of their keys, and passes that as ``stored``.
     """
-    with table.write_lock:
+    keys = table.keys
+    with table.write_lock, scratch_scope(table.spark):
         if not table.exists():
-            table.overwrite(newest, batch)
-            return
-        newest = materialize(newest)
-        stored = with_keys(table.read().select(*keys, F.struct(*order).alias("_stored_order")), newest.select(*keys))
-        is_outdated = F.struct(*order) <= F.col("_stored_order")
-        winners = materialize(join_on(newest, stored, keys, "left_anti", condition=is_outdated))
+            return table.overwrite(newest)
+        if stored is None:
+            newest = materialize(newest)
+            stored = table.find(newest.select(*keys))
+        matched = join_on(newest, stored.select(*keys, F.struct(*order).alias("_stored"), DATA_FILE), keys, "left")
+        winners = materialize(matched.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).drop("_stored"))
         if not winners.isEmpty():
-            table.replace_keys(winners.select(*keys), winners, batch=batch)
+            table.replace_keys(winners.select(*keys), winners.drop(DATA_FILE), found=winners)
 
 
 class ChangeTarget:
@@ -45,15 +48,16 @@ class ChangeTarget:
     A late change can turn an earlier no-op into a version, so all changes are also kept in a journal
     beside the table. A merge replays each touched key only from its earliest change in the batch,
     starting from the version stored for that moment, and writes only the versions that come out
-    different. Changes that arrive in order therefore replay nothing.
+    different. Changes that arrive in order therefore replay nothing. The table is searched once per
+    merge, within the span of the batch's keys, and only the key ranges that change are rewritten.
     """
 
     def __init__(self, lake: Lake, name: str, rules: ChangeRules, merge_type: str = "SCD2"):
         if merge_type not in MERGE_TYPES:
             raise ValueError(f"Unknown merge type {merge_type!r} for {name}")
-        self.rules = rules
+        self.name, self.rules = name, rules
         self.keeps_history = merge_type == "SCD2"
-        self.table = lake.snapshot_table(name, "crnt_flag")
+        self.table = lake.snapshot_table(name, "crnt_flag", keys=[*rules.keys, "eff_from"])
         self.journal = lake.append_table(f"{name}_journal", "change_month")
 
     def exists(self) -> bool:
@@ -68,7 +72,7 @@ class ChangeTarget:
         day = utc_date("eff_from")
         # The month picks the journal's folders; the day lets Parquet skip files within them.
         dated = changes.withColumns({"change_date": day, "change_month": F.trunc(day, "month")})
-        with self.table.write_lock:
+        with self.table.write_lock, scratch_scope(self.table.spark):
             batch = self.journal.append(dated, batch)
             if self.table.exists():
                 self._revise(self.journal.read([batch]), batch)
@@ -77,7 +81,7 @@ class ChangeTarget:
                 self.table.overwrite(self._versions(self.journal.read()).withColumns(stamps))
 
     def _versions(self, changes: DataFrame) -> DataFrame:
-        versions = build_history(changes.drop("change_date", "change_month"), self.rules)
+        versions = build_history(changes.drop(*_JOURNAL_COLUMNS), self.rules)
         kept = versions if self.keeps_history else current_versions(versions)
         return kept.withColumn("row_hash", fingerprint(*self.rules.tracked))
 
@@ -100,8 +104,9 @@ class ChangeTarget:
         """The versions that a replay adds or alters, and the stored ones that it undoes, whose crnt_flag is null."""
         version_id = [*self.rules.keys, "eff_from"]
         content, now = F.struct("eff_to", "row_hash", *self.rules.tiebreak), F.current_timestamp()
+        stored = affected.select(*version_id, "inserted_at", DATA_FILE, content.alias("_stored"))
         return (
-            replayed.join(affected.select(*version_id, "inserted_at", content.alias("_stored")), version_id, "full")
+            replayed.join(stored, version_id, "full")
             .where(~content.eqNullSafe(F.col("_stored")))
             .withColumns({"inserted_at": F.coalesce("inserted_at", now), "updated_at": now})
             .drop("_stored")
@@ -110,15 +115,16 @@ class ChangeTarget:
     def _revise(self, changes: DataFrame, batch: str) -> None:
         since = floor_time(F.min("eff_from"), self.rules.period)
         touched = materialize(changes.groupBy(*self.rules.keys).agg(since.alias("_since")))
-        first_day = touched.agg(utc_date(F.min("_since"))).first()[0]
+        key = F.col(self.rules.keys[0])
+        first_day, low, high = touched.agg(utc_date(F.min("_since")), F.min(key), F.max(key)).first()
         if first_day is None:
             return
-        still_valid = F.col("eff_to") >= start_of(first_day)
-        affected = self._of_keys(self.table.read().where(still_valid), touched).where("eff_to >= _since")
-        starts = affected.where("eff_from < _since").drop("_since", *_VERSION_COLUMNS)
+        in_reach = self.table.read(with_files=True).where(key.between(low, high) & (F.col("eff_to") >= start_of(first_day)))
+        affected = materialize(self._of_keys(in_reach.drop("file_bytes"), touched).where("eff_to >= _since"))
+        starts = affected.where("eff_from < _since").drop("_since", DATA_FILE, *_VERSION_COLUMNS)
         replayed = self._versions(stack([changes, starts, self._overtaken(touched, starts, first_day, batch)]))
 
         revised = materialize(self._differences(replayed, affected))
         if not revised.isEmpty():
-            version_ids = revised.select(*self.rules.keys, "eff_from")
-            self.table.replace_keys(version_ids, revised.where(F.isnotnull("crnt_flag")), within=still_valid)
+            versions = revised.where(F.isnotnull("crnt_flag")).drop(DATA_FILE)
+            self.table.replace_keys(revised.select(*self.table.keys), versions, found=revised)

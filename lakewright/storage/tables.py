@@ -1,13 +1,13 @@
 """Two ways to keep a table as plain Parquet so that a stopped job never leaves half a write visible.
 
 Every write goes to a folder of its own, ``<table>/write_batch=<name>/<partitions>/``, and no file is changed
-or removed afterwards. An ``AppendTable`` is all its batch folders. A ``SnapshotTable`` is the files
-that its newest snapshot lists. Like streaming checkpoints, both need a file system with atomic
+or removed afterwards. An ``AppendTable`` is all its batch folders. A ``SnapshotTable`` is the partition
+folders that its pointer names. Like streaming checkpoints, both need a file system with atomic
 renames. Several applications may append to an existing table; otherwise one writes it at a time.
 """
 
 import threading
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,53 +19,81 @@ from pyspark.sql import types as T
 from lakewright.functions.columns import ColumnOrName
 from lakewright.operators.joins import with_keys, without_keys
 from lakewright.operators.schemas import widened
-from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.filesystem import Folder, literal_path
 from lakewright.runtime.small_tables import literal_table
+from lakewright.sources.files import ANY_FILE_AGE
 
 BATCH = "write_batch"
+DATA_FILE = "data_file"
 
+_KEY_RANGE = "key_range"
+_SCHEMA, _POINTER = "_schemas/{:010d}.json", "_pointer/{:010d}.json"
 # Spark gives '' and null the same partition folder, so '' gets this one.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
+# Texts that might not fit a folder name once they are escaped share this folder, and are kept inside its files.
+_LONG_TEXT, _LONGEST_NAME_BYTES = "__LONG_TEXT__", 64
 _WRITE_LOCKS: dict[str, threading.RLock] = {}
 
+RESERVED_COLUMNS = (BATCH, DATA_FILE, _KEY_RANGE, "file_bytes")
 
-def _new_batch_name() -> str:
+
+def new_batch_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
 
-def in_partitions_of(rows: DataFrame, column: str) -> Column:
-    """A literal filter for the values that rows have in a partition column, so other partitions are skipped."""
-    values = [row[0] for row in rows.select(column).distinct().collect()]
+def is_among(column: str, values: Collection) -> Column:
+    """A literal filter, which skips other partitions; the values may include null."""
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def in_partitions_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the values that rows have in a partition column."""
+    return is_among(column, distinct_values(rows, column))
+
+
+def partition_of(data_file: str) -> str:
+    """The partition folder, relative to its table, of a file's URI."""
+    return unquote(data_file[data_file.rindex(f"/{BATCH}=") + 1 : data_file.rindex("/")])
+
+
 class _ParquetTable:
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), changed: Callable[[], None] = lambda: None
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self._changed = changed
         self._folder = Folder(spark, path)
         self.write_lock = _WRITE_LOCKS.setdefault(path, threading.RLock())
 
+    def _text_partitions(self, schema: T.StructType) -> list[str]:
+        return [name for name in self.partition_by if isinstance(schema[name].dataType, T.StringType)]
+
     def _respelled(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        texts = [name for name in self.partition_by if isinstance(rows.schema[name].dataType, T.StringType)]
+        texts = self._text_partitions(rows.schema)
         respelled = {name: F.expr(f"IF(`{name}` = '{old}', '{new}', `{name}`)") for name in texts}
         return rows.withColumns(respelled) if texts else rows
 
-    def _write(self, rows: DataFrame, folder: str, order: Sequence[ColumnOrName] = ()) -> None:
-        """Rebalancing merges small partitions into few files and splits a hot one over many tasks.
+    def _writable(self, rows: DataFrame) -> DataFrame:
+        if reserved := [name for name in rows.columns if name in RESERVED_COLUMNS]:
+            raise ValueError(f"These column names are reserved: {reserved}")
+        return self._respelled(rows, "", _EMPTY_TEXT)
 
-        With an ``order``, the rows stay in their tasks and are sorted there instead.
-        """
-        if BATCH in rows.columns:
-            raise ValueError(f"The column name {BATCH} is reserved")
-        rows = self._respelled(rows, "", _EMPTY_TEXT)
-        rows = rows.sortWithinPartitions(*order) if order else rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder / folder)
+    def _newest(self, template: str) -> dict:
+        if not (count := self._folder.count_numbered(template)):
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self._folder.read_json(template.format(count - 1))
 
-    def _data_files(self, folder: str) -> list[str]:
-        return self._folder.find(f"{folder}/{'*/' * len(self.partition_by)}part-*")
+    def _describe(self, template: str, schema: T.StructType, **more: object) -> None:
+        description = {"schema": schema.jsonValue(), "partition_by": self.partition_by, **more}
+        self._folder.write_json(template.format(self._folder.count_numbered(template)), description)
+        self._changed()
 
     def _schema_on_disk(self, schema: T.StructType) -> T.StructType:
         in_files = [field for field in schema if field.name not in self.partition_by]
@@ -76,46 +104,61 @@ class _ParquetTable:
         if not names:
             return literal_table(self.spark, [], self._schema_on_disk(schema.toNullable()))
         reader = self.spark.read.schema(self._schema_on_disk(schema)).option("basePath", self.path)
-        return self._respelled(reader.parquet(*[self._folder / name for name in names]), _EMPTY_TEXT, "")
+        return self._respelled(reader.parquet(*[literal_path(self._folder / name) for name in names]), _EMPTY_TEXT, "")
 
 
 class AppendTable(_ParquetTable):
     """A table that only grows, widens when rows bring new columns, and can be tailed as a stream."""
 
     def exists(self) -> bool:
-        return bool(self._folder.find("_schemas/*.json"))
+        return self._folder.has(_SCHEMA.format(0))
 
     def schema(self) -> T.StructType:
-        recorded = self._folder.find("_schemas/*.json")
-        if not recorded:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return T.StructType.fromJson(self._folder.read_json(recorded[-1]))
+        return T.StructType.fromJson(self._newest(_SCHEMA)["schema"])
 
     def widen(self, schema: T.StructType) -> None:
         """Create the table, or add the columns that it lacks. Earlier rows read null in them."""
         with self.write_lock:
-            recorded = len(self._folder.find("_schemas/*.json"))
-            stored = self.schema() if recorded else T.StructType()
-            wider = widened(stored, schema)
-            if wider != stored:
-                self._folder.write_json(f"_schemas/{recorded:010d}.json", wider.jsonValue())
+            stored = self.schema() if self.exists() else T.StructType()
+            if (wider := widened(stored, schema)) != stored:
+                self._describe(_SCHEMA, wider)
 
     def batches(self) -> list[str]:
         return [name.removeprefix(f"{BATCH}=") for name in self._folder.find(f"{BATCH}=*")]
 
+    def has_batch(self, batch: str) -> bool:
+        return self._folder.has(f"{BATCH}={batch}")
+
     def is_empty(self) -> bool:
-        return not any(self._data_files(f"{BATCH}={batch}") for batch in self.batches())
+        files = f"{'*/' * len(self.partition_by)}part-*"
+        return not any(self._folder.find(f"{BATCH}={batch}/{files}") for batch in self.batches())
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Rebalancing merges small partitions into few files and splits a hot one over many tasks."""
+        rows, draft = self._writable(rows), f"_drafts/{uuid4().hex}"
+        self.widen(rows.schema)
+        rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(self._folder / draft)
+        self._folder.publish(draft, folder)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add rows as one batch and return its name. Appending a stored batch again does nothing."""
-        batch = batch or _new_batch_name()
-        if not self._folder.has(f"{BATCH}={batch}"):
-            self.widen(rows.schema)
-            draft = f"_drafts/{uuid4().hex}"
-            self._write(rows, draft)
-            self._folder.publish(draft, f"{BATCH}={batch}")
+        batch = batch or new_batch_name()
+        if not self.has_batch(batch):
+            self._write(rows, f"{BATCH}={batch}")
+            self._changed()
         return batch
 
+    def append_after(self, step: Callable[[], object], rows: DataFrame, batch: str) -> None:
+        """Write rows before a step but show them only after it. A repeated batch keeps the rows of its first attempt."""
+        if not self.has_batch(batch):
+            held = f"_held/{batch}"
+            if not self._folder.has(held):
+                self._folder.make("_held")
+                self._write(rows, held)
+            step()
+            self._folder.publish(held, f"{BATCH}={batch}")
+            self._changed()
+
     def read(self, batches: Collection[str] | None = None, with_batch: bool = False) -> DataFrame:
         """All rows, or those of some batches; ``with_batch`` adds the name of each row's batch."""
         schema = self.schema()
@@ -123,110 +166,138 @@ class AppendTable(_ParquetTable):
         return rows.select(*schema.names, *([BATCH] if with_batch else []))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream that delivers each file once, with the columns that the table has now."""
+        """The rows as a stream that delivers each file once, however old, with the columns that the table has now."""
         schema = self.schema()
-        reader = self.spark.readStream.schema(self._schema_on_disk(schema))
+        reader = self.spark.readStream.schema(self._schema_on_disk(schema)).options(**ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._respelled(reader.parquet(self.path), _EMPTY_TEXT, "").select(*schema.names)
 
 
 class SnapshotTable(_ParquetTable):
-    """A table whose rows can be replaced. A change rewrites only the files that hold affected rows."""
-
-    def _snapshots(self) -> list[str]:
-        return self._folder.find("_snapshots/*.json")
-
-    def _snapshot(self, before_batch: str | None = None) -> dict:
-        names = self._snapshots()
-        if not names:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        for name in reversed(names):
-            snapshot = self._folder.read_json(name)
-            if before_batch is None or snapshot["batch"] != before_batch:
-                return snapshot
-        return {**snapshot, "files": []}
-
-    def _commit(self, kept: Collection[str], rows: DataFrame, batch: str | None, order: Sequence[ColumnOrName]) -> None:
-        folder = f"{BATCH}={_new_batch_name()}"
-        self._write(rows, folder, order)
-        snapshot = {"batch": batch, "schema": rows.schema.jsonValue(), "files": [*kept, *self._data_files(folder)]}
-        self._folder.write_json(f"_snapshots/{len(self._snapshots()):010d}.json", snapshot)
+    """A table whose partitions can be replaced: new folders are written, and then the pointer is switched.
+
+    With ``keys``, each partition is further cut into sorted key ranges of the session's advisory partition
+    size. A change to nearby keys then reads and rewrites few ranges, however large the table is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        changed: Callable[[], None] = lambda: None,
+        keys: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, partition_by, changed)
+        self.keys = tuple(keys)
+
+    def _write(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> list[str]:
+        """Write new partition folders and return them. With an ``order``, rows are sorted in the tasks that have them."""
+        rows, folder, columns = self._writable(rows), f"{BATCH}={new_batch_name()}", [*self.partition_by, _KEY_RANGE]
+        for name in self._text_partitions(rows.schema):
+            is_long = F.octet_length(name) > _LONGEST_NAME_BYTES
+            short = F.when(is_long, _LONG_TEXT).otherwise(F.col(name))
+            rows = rows.withColumns({f"_long_{name}": F.when(is_long, F.col(name)), name: short})
+        if not order and self.keys:
+            rows, order = rows.repartitionByRange(*self.partition_by, *self.keys), self.keys
+        elif not order:
+            rows = rows.hint("rebalance", *self.partition_by)
+        ranged = rows.withColumn(_KEY_RANGE, F.spark_partition_id()).sortWithinPartitions(*columns, *order)
+        ranged.write.partitionBy(*columns).parquet(self._folder / folder)
+        return self._partitions_of(folder)
+
+    def _partitions_of(self, batch_folders: str) -> list[str]:
+        return self._folder.find(f"{batch_folders}/{'*=*/' * len(self.partition_by)}{_KEY_RANGE}=*")
 
     def exists(self) -> bool:
-        return bool(self._snapshots())
+        return self._folder.has(_POINTER.format(0))
 
-    def read(self, files: Collection[str] | None = None, before_batch: str | None = None) -> DataFrame:
-        """The rows as they are now, unaffected by later writes.
+    def read(self, partitions: Collection[str] | None = None, with_files: bool = False) -> DataFrame:
+        """The rows of all or some partition folders as they are now, unaffected by later writes.
 
-        ``files`` limits them to some of the table's files. ``before_batch`` leaves out what that
-        batch has just committed, so that a replayed batch sees what its first attempt saw.
+        ``with_files`` adds data_file, the URI of the file that holds each row, and its size as file_bytes.
+        """
+        pointer = self._newest(_POINTER)
+        schema = T.StructType.fromJson(pointer["schema"])
+        partitions = pointer["partitions"] if partitions is None else partitions
+        long = [name for name in self.partition_by if any(f"/{name}={_LONG_TEXT}/" in folder for folder in partitions)]
+        in_files = [T.StructField(f"_long_{name}", T.StringType()) for name in long]
+        columns = [f"coalesce(`_long_{name}`, `{name}`) AS `{name}`" if name in long else f"`{name}`" for name in schema.names]
+        if with_files:
+            path, size = ("_metadata.file_path", "_metadata.file_size") if partitions else ("''", "0L")
+            columns += [f"{path} AS {DATA_FILE}", f"{size} AS file_bytes"]
+        return self._scan(T.StructType([*schema, *in_files]), partitions).selectExpr(*columns)
+
+    def files(self, condition: Column | str | None = None) -> dict[str, int]:
+        """The URIs and sizes of the files with a row that meets a condition."""
+        rows = self.read(with_files=True)
+        found = rows if condition is None else rows.where(condition)
+        return dict(found.select(DATA_FILE, "file_bytes").distinct().collect())
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows, with their files, that equal a row of ``keys``, which should be stored, in its columns.
+
+        The scan is limited to the span of the first key, so Parquet skips the key ranges outside it.
         """
-        snapshot = self._snapshot(before_batch)
-        schema = T.StructType.fromJson(snapshot["schema"])
-        return self._scan(schema, snapshot["files"] if files is None else files).select(*schema.names)
-
-    def read_with_files(self) -> DataFrame:
-        """The rows with data_file, the URI of the file that holds each, and that file's size as file_bytes."""
-        if not self._snapshot()["files"]:
-            return self.read().selectExpr("*", "'' AS data_file", "0L AS file_bytes")
-        return self.read().selectExpr("*", "_metadata.file_path AS data_file", "_metadata.file_size AS file_bytes")
-
-    def files(self, condition: Column | str | None = None, keys: DataFrame | None = None) -> dict[str, int]:
-        """The names and sizes of the files with a row that meets a condition and has one of some keys."""
-        if not self.exists():
-            return {}
-        rows = self.read_with_files() if condition is None else self.read_with_files().where(condition)
-        found = (rows if keys is None else with_keys(rows, keys)).select("data_file", "file_bytes").distinct()
-        return {unquote(uri[uri.rindex(f"/{BATCH}=") + 1 :]): size for uri, size in found.collect()}
-
-    def superseded_files(self) -> list[str]:
-        """The paths of the data files that the table no longer uses; readers that started earlier still may."""
+        first = F.col(keys.columns[0])
+        low, high, has_null = keys.agg(F.min(first), F.max(first), F.bool_or(first.isNull())).first()
+        in_span = first.between(low, high) | first.isNull() if has_null else first.between(low, high)
+        return with_keys(self.read(with_files=True).where(in_span), keys)
+
+    def superseded_partitions(self) -> list[str]:
+        """The paths of the folders that the table no longer uses; readers that started earlier still may."""
         with self.write_lock:
-            unused = set(self._data_files(f"{BATCH}=*")).difference(self._snapshot()["files"])
+            unused = set(self._partitions_of(f"{BATCH}=*")).difference(self._newest(_POINTER)["partitions"])
         return [self._folder / name for name in sorted(unused)]
 
-    def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and columns."""
         with self.write_lock:
-            self._commit([], rows, batch, order=())
+            self._describe(_POINTER, rows.schema, partitions=self._write(rows, order=()))
 
-    def replace_files(
-        self, files: Collection[str], rows: DataFrame, batch: str | None = None, order: Sequence[ColumnOrName] = ()
-    ) -> None:
-        """Exchange some files for new rows in one step, creating or widening the table as needed.
-
-        With an ``order``, which starts with the partition columns, each task writes its own rows sorted.
-        """
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
+        """Exchange some partition folders for new rows in one step, creating or widening the table as needed."""
         with self.write_lock:
             kept = []
             if self.exists():
-                columns = self.read(files=[])
+                columns = self.read(partitions=[])
                 schema = widened(columns.schema, rows.schema)
                 rows = columns.unionByName(rows, allowMissingColumns=True).select(*schema.names)
-                kept = sorted(set(self._snapshot()["files"]).difference(files))
-            self._commit(kept, rows, batch, order)
+                kept = sorted(set(self._newest(_POINTER)["partitions"]).difference(partitions))
+            self._describe(_POINTER, rows.schema, partitions=[*kept, *self._write(rows, order)])
 
     def append(self, rows: DataFrame) -> None:
-        self.replace_files([], rows)
+        self.replace_partitions([], rows)
+
+    def _replace(self, found: DataFrame, others: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
+        if touched := {partition_of(file) for file in distinct_values(found.dropna(subset=DATA_FILE), DATA_FILE)}:
+            rows = others(self.read(touched)).unionByName(rows, allowMissingColumns=True)
+        self.replace_partitions(touched, rows)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the rows for which a condition is true and add new ones, in one step."""
         with self.write_lock:
-            if files := self.files(condition):
-                others = self.read(files).where(~condition.eqNullSafe(True))
-                rows = others.unionByName(rows, allowMissingColumns=True)
-            self.replace_files(files, rows)
-
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, within: Column | None = None, batch: str | None = None
-    ) -> None:
-        """Remove the rows that equal a row of ``keys`` in its columns and add new ones, in one step.
-
-        ``keys`` is read twice, so it should be stored. ``within`` is a filter that all rows to be
-        removed are known to pass; it spares the search the other partitions.
+            if not self.exists():
+                return self.overwrite(rows)
+            found = self.read(with_files=True).where(condition)
+            self._replace(found, lambda stored: stored.where(~condition.eqNullSafe(True)), rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, found: DataFrame | None = None) -> None:
+        """Remove the rows that equal a row of ``keys``, which should be stored, and add new ones, in one step.
+
+        A caller that has already read the rows to be removed passes their data_file as ``found``, and the
+        table is not searched again.
         """
         with self.write_lock:
-            if files := self.files(within, keys):
-                rows = without_keys(self.read(files), keys).unionByName(rows, allowMissingColumns=True)
-            self.replace_files(files, rows, batch)
+            if not self.exists():
+                return self.overwrite(rows)
+            self._replace(self.find(keys) if found is None else found, lambda stored: without_keys(stored, keys), rows)
+
+
+def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable | None:
+    """The table in a folder, for reading; None if there is none."""
+    for kind, template in ((AppendTable, _SCHEMA), (SnapshotTable, _POINTER)):
+        if (table := kind(spark, path)).exists():
+            return kind(spark, path, table._newest(template)["partition_by"])
+    return None

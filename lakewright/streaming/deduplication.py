@@ -1,19 +1,41 @@
-"""Dropping redelivered rows exactly, however late they come, without ever-growing stream state."""
+"""Dropping redelivered rows exactly, however late they come, without ever-growing stream state.
 
-from collections.abc import Sequence
+Beside the table, a folder per day names the batches that hold that day. A batch opens only those, so its
+cost does not grow with the age of the stream.
+"""
+
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from lakewright.operators.joins import not_yet_stored
-from lakewright.storage.tables import AppendTable, in_partitions_of
+from lakewright.runtime.filesystem import Folder
+from lakewright.storage.tables import AppendTable, distinct_values, is_among
+
+
+def _day_index(table: AppendTable) -> Folder:
+    return Folder(table.spark, f"{table.path}_days")
+
+
+def _batches_of(table: AppendTable, days: Collection[date | None]) -> list[str]:
+    entries = _day_index(table).find(f"{{{','.join(map(str, days))}}}/*") if days else []
+    return sorted(filter(table.has_batch, {entry.partition("/")[2] for entry in entries}))
+
+
+def read_days(table: AppendTable, day: str, days: Collection[date | None]) -> DataFrame:
+    """The rows of some days that ``append_unseen`` has stored."""
+    return table.read(_batches_of(table, days)).where(is_among(day, days))
 
 
 def append_unseen(table: AppendTable, rows: DataFrame, keys: Sequence[str], day: str, batch: str) -> DataFrame:
     """Append the rows whose keys the table lacks, and return the batch as it is stored.
 
-    The rows are distinct. ``day`` is a partition column in which a copy equals its original, so only
-    the keys of the batch's own days are read.
+    The rows are distinct. ``day`` is a partition column in which a copy equals its original.
     """
-    if table.batches():
-        rows = not_yet_stored(rows, table.read().where(in_partitions_of(rows, day)).select(*keys))
+    days, index = distinct_values(rows, day), _day_index(table)
+    if earlier := _batches_of(table, days):
+        rows = not_yet_stored(rows, table.read(earlier).where(is_among(day, days)).select(*keys))
+    for value in days:
+        index.make(f"{value}/{batch}")
     return table.read([table.append(rows, batch)])

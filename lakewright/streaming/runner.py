@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakewright.runtime.concurrency import Outcomes
 from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.scratch import scratch_scope
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable
 
@@ -35,7 +36,7 @@ def start_batches(
     """Call ``handle(rows, batch)`` for each micro-batch.
 
     ``batch`` is a name that stays the same when Spark replays the batch and differs for any other
-    batch or checkpoint, so tables can recognise what they already hold.
+    batch or checkpoint, so tables can recognise what they already hold. A batch leaves no scratch files.
     """
     checkpoint = Folder(lake.spark, lake.path(f"checkpoints.{name}"))
 
@@ -43,7 +44,8 @@ def start_batches(
         for setting, value in _BATCH_SETTINGS.items():
             batch_rows.sparkSession.conf.set(setting, value)
         stream_id = checkpoint.read_json("metadata")["id"]
-        handle(batch_rows, f"{stream_id}-{number:010d}")
+        with scratch_scope(lake.spark):
+            handle(batch_rows, f"{stream_id}-{number:010d}")
 
     return stream_writer(lake, name, rows, every, drain).foreachBatch(named).start()
 

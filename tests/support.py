@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
-import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+import os
+import pkgutil
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from unittest.mock import patch
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,10 @@ def write_file(path: Path, content: str | bytes) -> None:
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def set_age(path: Path, days: int) -> None:
+    os.utime(path, (path.stat().st_mtime - days * 86_400,) * 2)
+
+
 @contextmanager
 def fails_once(target: str) -> Iterator[None]:
     """Make a function raise while the block runs, as if the job were stopped there; the block must fail."""
@@ -57,6 +62,20 @@ def fails_once(target: str) -> Iterator[None]:
     assert stop.called
 
 
+@contextmanager
+def fails_after(target: str) -> Iterator[None]:
+    """Like ``fails_once``, but the job is stopped only when the function has done its work."""
+    function = pkgutil.resolve_name(target)
+
+    def stopping(*arguments: object) -> None:
+        function(*arguments)
+        raise InterruptedError("stopped for the test")
+
+    with patch(target, stopping), pytest.raises(Exception) as failure:
+        yield
+    assert "stopped for the test" in str(failure.value) or "Failed: " in str(failure.value)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
@@ -81,9 +100,32 @@ def values(rows: DataFrame, column: str | None = None) -> list:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(changed: Mapping[str, str]) -> Iterator[None]:
+    conf = SparkSession.active().conf
+    for name, value in changed.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            conf.unset(name)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all frames that any thread writes as Parquet while the block runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording), settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
 
 
 def _close(one: object, other: object) -> bool:

@@ -40,7 +40,9 @@ def test_the_location_jobs_form_a_chain(lake, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["run_status"] == "SUCCESS"
     assert ordered_rows(campaigns.audience_table(lake).read(), "campaign_id", "device_id") == [("c", "d")]
     assert ordered_rows(segments.audience_history(lake).read(), "segments") == [(["retail_visitor"],)]
-    assert ordered_rows(traffic.hourly_traffic(lake).read()) == [(None, utc("2025-06-15T08:00"), 1, 1)]
+    assert ordered_rows(traffic.hourly_traffic(lake).read()) == [(RUN_DATE, None, utc("2025-06-15T08:00"), 1, 1)]
+    main(["sql", "--lake", lake.root, "--statement", "SELECT segments FROM gold_audience_history"])
+    assert "retail_visitor" in capsys.readouterr().out
 
 
 def test_a_query_can_be_written_out(spark, tmp_path, data_root):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewright.plans.costs import attribution, feeds, models, queries
 from lakewright.sources.tables import read_table
-from tests.support import assert_rows, deliver, ordered_rows, source, values, write_file
+from tests.support import assert_rows, deliver, frame, ordered_rows, source, values, write_file
 
 HEADER = "asset_id,latitude,longitude,cost_amount,supplier_id"
 
@@ -40,6 +40,29 @@ def test_feeds_load_once_per_day_widen_and_fail_alone(spark, lake, tmp_path):
     )
 
 
+def test_ordinary_deliveries_load_with_the_default_options_each_file_once(spark, lake, tmp_path):
+    def ingest(day: int) -> dict[str, int]:
+        return feeds.ingest_feeds(lake, feeds.standard_feeds(str(tmp_path / "in"))[1:3], date(2025, 6, day)).raise_failures()
+
+    write_file(tmp_path / "in/poles/a.csv", f'{HEADER}\r\n"a ""x"", b",1,2,3.5,s\r\n')
+    write_file(tmp_path / "in/poles/b.csv", 'height,cost_amount,asset_id\n9,4,"two\nlines"')
+    for schema, row in (("asset_id string", ("c",)), ("asset_id string, depth int", ("d", 2))):
+        frame(schema, row).write.parquet(str(tmp_path / "in/underground_cable"), mode="append")
+    assert ingest(14) == {"poles": 2, "underground_cable": 2}
+    write_file(tmp_path / "in/poles/later.csv", f"{HEADER}\ne,1,2,5,s")
+    assert ingest(14)["poles"] == 3 and ingest(15)["poles"] == 0
+
+    stored = feeds.feed_table(lake, "poles").read().select("asset_id", "cost_amount", "height")
+    assert_rows(stored, [('a "x", b', 3.5, None), ("two\nlines", 4.0, "9"), ("e", 5.0, None)])
+    assert_rows(feeds.feed_table(lake, "underground_cable").read().select("asset_id", "depth"), [("c", None), ("d", 2)])
+
+
+def test_a_very_long_category_reaches_gold(lake):
+    category = "c" * 300
+    attribution.build_attribution(lake, lines({"asset_category": category}), source("cost_centres"), source("supplier_terms"), 2025)
+    assert values(attribution.attributed_costs(lake).read(), "asset_category") == [category]
+
+
 def test_overspend_starts_above_five_percent_after_rounding():
     terms = source("supplier_terms", {"supplier_id": "s", "benchmark_rate_per_unit": 0.1})
     bills = [

@@ -19,8 +19,10 @@ from tests.support import (
     frame,
     ordered_rows,
     run_sql,
+    set_age,
     source,
     utc,
+    values,
     write_file,
 )
 
@@ -63,6 +65,38 @@ def test_event_files_are_ingested_once_across_restarts(lake, tmp_path):
     assert bronze.where("source_modified <= ingest_ts AND ingest_date IS NOT NULL").count() == 4
 
 
+def test_bronze_accounts_for_every_line_and_field(lake, tmp_path):
+    write_file(tmp_path / "in/a.json", b'{"event_id":"a","probe":1.50,"latitude":"x"}\n{"event_id":"\xff"}\n{"event_id":"b"}')
+    write_file(tmp_path / "in/empty.json", "")
+    events.ingest_event_files(lake, str(tmp_path / "in"), drain=True).awaitTermination()
+    assert_rows(
+        events.read_bronze(lake).select("event_id", "rescued_data", "raw_line"),
+        [("a", '{"latitude":"x","probe":1.50}', None), (None, None, '{"event_id":"\ufffd"}'), ("b", None, None)],
+    )
+
+
+def test_a_file_with_an_old_time_is_not_skipped(spark, lake, tmp_path):
+    for number, days in enumerate((0, 10)):
+        deliver(tmp_path, "network_events", event(f"{days} days old"))
+        set_age(tmp_path / f"network_events.parquet/part-{number:04d}.parquet", days)
+        events.start_bronze(lake, stream_table(spark, str(tmp_path), "network_events"), drain=True).awaitTermination()
+    assert events.read_bronze(lake).count() == 2
+
+
+def test_a_multipolygon_gives_one_perimeter_per_part():
+    ring, hole = "(0 0, 4 0, 4 4, 0 0)", "(2 1, 3 1, 3 2, 2 1)"
+    areas = source(
+        "land_use_areas",
+        {"area_id": 1, "land_use": " Park", "perimeter_wkt": f"MULTIPOLYGON (({ring},{hole}),({hole}))"},
+        {"area_id": 2, "land_use": "retail", "perimeter_wkt": f"POLYGON({ring})"},
+        {"area_id": 3, "land_use": "", "perimeter_wkt": f"POLYGON({ring})"},
+    )
+    assert_rows(
+        land_use.map_perimeters(areas),
+        [(1, "park", f"POLYGON({ring},{hole})"), (1, "park", f"POLYGON({hole})"), (2, "retail", f"POLYGON({ring})")],
+    )
+
+
 def test_silver_keeps_the_last_valid_arrival_and_can_be_loaded_again(lake):
     raw = source(
         "network_events",
@@ -95,11 +129,12 @@ def test_traffic_is_exact_despite_late_and_repeated_events_and_a_crash(spark, la
     deliver(
         tmp_path, "network_events", event("a"), event("c"), event("d", device_id="e"), event("a", event_ts=long_ago)
     )
-    with fails_once("lakewright.storage.tables.SnapshotTable.replace_files"):
+    with fails_once("lakewright.storage.tables.SnapshotTable.replace_partitions"):
         drain()
     drain()
     assert_rows(
-        traffic.hourly_traffic(lake).read(), [(None, NOON, 3, 2), ("s", NOON, 1, 1), (None, utc("1970-01-01"), 1, 1)]
+        traffic.hourly_traffic(lake).read().drop("event_date"),
+        [(None, NOON, 3, 2), ("s", NOON, 1, 1), (None, utc("1970-01-01"), 1, 1)],
     )
 
 
@@ -265,3 +300,15 @@ def test_clustering_the_events_changes_no_row(spark, data_root):
     assert_rows(clustered.select(*columns), queries.clean_events(spark, data_dir).select(*columns))
     files = clustered.groupBy("rewritten", "ingest_date").agg(F.count_distinct("data_file").alias("files"))
     assert dict(ordered_rows(files.groupBy("rewritten").max("files"))) == {True: 1, False: 2}
+
+
+def test_land_use_segments_cover_every_event_and_give_a_device_one_home(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    tagged = queries.land_use_segments(spark, data_dir)
+    assert_rows(
+        tagged.select("device_id", "cell_id", "event_count"),
+        queries.clean_events(spark, data_dir).groupBy("device_id", "cell_id").count(),
+    )
+    homes = tagged.where("get(segments, 0) LIKE 'home%'")
+    assert set(values(homes.groupBy("device_id").count(), "count")) == {1}
+    assert {"residential", "commercial", "unmapped"} <= set(values(tagged, "land_use"))

@@ -114,7 +114,7 @@ def test_a_merge_that_stops_before_its_commit_can_be_run_again(lake, monkeypatch
     ]
     target.merge(frame(CHANGE, *first), "first")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(SnapshotTable, "replace_files", lambda *_: 1 / 0)
+        patch.setattr(SnapshotTable, "replace_partitions", lambda *_: 1 / 0)
         target.merge(frame(CHANGE, *second), "second")
     assert_rows(shown(target.read()), replayed(first))
     target.merge(frame(CHANGE, *second), "second")

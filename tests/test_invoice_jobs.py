@@ -2,13 +2,9 @@
 
 import json
 import math
-import zlib
 from datetime import date
 
-import pytest
-
 from lakewright.plans.invoices import documents, standard_fields, suppliers, variance
-from lakewright.sources.pdf_text import pdf_page_texts
 from tests.support import assert_rows, frame, ordered_rows, source, values, write_file
 
 MARCH = date(2025, 3, 1)
@@ -55,17 +51,27 @@ def test_a_folder_of_digital_scanned_and_broken_documents(lake, tmp_path):
     }
     for name, content in contents.items():
         write_file(tmp_path / "inbox" / name, json.dumps(content))
+    write_file(tmp_path / "inbox/empty.pdf", "")
     standard_fields.extract_folder(lake, str(tmp_path / "inbox"), JSON_CODECS)
 
     extracted = standard_fields.extracted_invoices(lake).read().select(
         "file_path", "extraction_method", "page_count", "invoice_number"
     )
     assert_rows(extracted, [("digital.PDF", "TEXT", 2, "1"), ("2025/scan.pdf", "OCR", 13, "2")])
-    assert_rows(
-        standard_fields.failed_invoices(lake).read().select("file_path"), [("smudged.pdf",), ("unopenable.pdf",)]
-    )
+    errors = dict(ordered_rows(standard_fields.failed_invoices(lake).read(), "file_path", "error"))
+    causes = {"smudged.pdf": "UnicodeDecodeError", "unopenable.pdf": "KeyError", "empty.pdf": "JSONDecodeError"}
+    assert errors.keys() == causes.keys() and all(causes[name] in error for name, error in errors.items())
+
+    write_file(tmp_path / "inbox/empty.pdf", json.dumps(contents["digital.PDF"]))
     retried = standard_fields.extract_folder(lake, str(tmp_path / "inbox"), JSON_CODECS)
-    assert values(retried, "status") == ["FAILED", "FAILED"]
+    assert sorted(values(retried, "status")) == ["FAILED", "FAILED", "SUCCESS"]
+    assert sorted(values(standard_fields.failed_invoices(lake).read(), "file_path")) == ["smudged.pdf", "unopenable.pdf"]
+
+
+def test_pages_are_numbered_and_a_bad_file_gives_its_error():
+    files = frame("file_path string, content binary", ("good", '{"text": ["Łódź", null]}'.encode()), ("bad", b"{}"))
+    pages = documents.numbered_pages(files, JSON_CODECS).drop("tables")
+    assert_rows(pages, [("good", 1, "Łódź", None), ("good", 2, "", None), ("bad", None, None, "KeyError: 'text'")])
 
 
 def test_tables_are_runs_of_lines_with_wide_gaps():
@@ -75,23 +81,6 @@ def test_tables_are_runs_of_lines_with_wide_gaps():
     ]
 
 
-def test_plain_pdfs_are_read_in_page_order():
-    first = rb"BT /F1 9 Tf 1 0 0 1 9 700 Tm (Caf\351 \(1\)) Tj 1 0 0 1 90 700 Tm [(To) -20 (tal)] TJ"
-    first += b" 0 -12 Td <4869> Tj (end) ' ET"
-    objects = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Kids [ 4 0 R 3 0 R ] >>",
-        b"<< /Type /Page /Parent 2 0 R >>",
-        b"<< /Type /Page /Parent 2 0 R /Contents [ 5 0 R ] >>",
-        b"<< /Filter /FlateDecode >>\nstream\n" + zlib.compress(first) + b"\nendstream",
-    ]
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % numbered for numbered in enumerate(objects, 1))
-    assert pdf_page_texts(b"%PDF-1.4\n" + body + b"trailer << /Root 1 0 R >>") == ["Café (1)  Total\nHi\nend", ""]
-    for refused in (b"plain text", b"%PDF-1.7\n" + body + b"trailer << /Root 1 0 R /Encrypt 9 0 R >>"):
-        with pytest.raises(ValueError):
-            pdf_page_texts(refused)
-
-
 def test_settings_drive_extraction_and_bad_ones_are_reported(lake):
     settings = [
         terms("a", "^acme", {"total_amount": r"sum(.*)", "invoice_date": "on ([0-9", "meter_id": "no group"}),

@@ -11,14 +11,15 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
+from lakewright import jobs
 from lakewright.operators.history import with_intervals
 from lakewright.plans.calendar import REPORTING_DAY, end_of
 from lakewright.plans.cross_checks import cross_check_sql
-from lakewright.plans.messages import landing, monitoring, multiplexer, targets
+from lakewright.plans.messages import landing, monitoring, multiplexer, replay, targets
 from lakewright.plans.messages.routes import Route, save_routes
 from lakewright.plans.transactions import gold, silver
 from lakewright.sources.tables import stream_table
-from tests.support import assert_matches_sql, assert_rows, deliver, fails_once, ordered_rows, utc, values
+from tests.support import assert_matches_sql, assert_rows, deliver, fails_after, fails_once, ordered_rows, utc, values
 
 NOON, NOW = utc("2025-06-10T12:00"), end_of(REPORTING_DAY)
 STOCK = Route("stock", "stock", "SCD2", "shop, item", target_columns="units int")
@@ -107,6 +108,8 @@ def test_routing_marks_what_it_merged_and_survives_a_stop_in_between(lake, tmp_p
     )
 
     status = targets.multiplexer_status(lake)
+    assert_rows(monitoring.throughput(targets.status_since(lake, NOW), NOW), monitoring.throughput(status, NOW))
+    assert_rows(targets.pending_status(lake), status.where("NOT processed_flag"))
     assert ordered_rows(monitoring.throughput(status, NOW)) == [(NOW, "stock", 3)]
     assert ordered_rows(monitoring.backlog(status, NOON + timedelta(seconds=119))) == [
         ("other", "INSERT", 1, NOON, NOON, 1)
@@ -118,6 +121,22 @@ def test_routing_marks_what_it_merged_and_survives_a_stop_in_between(lake, tmp_p
     assert all(values(targets.multiplexer_status(lake), "processed_flag"))
 
 
+def test_a_late_route_recovers_its_dead_letters_once_despite_a_stop(lake, tmp_path):
+    save_routes(lake, [replace(STOCK, is_active=False)])
+    broken = [message("stock", 3, {"shop": "s"}), message(landing.TRANSACTION_TOPIC, 4, b"cut")]
+    multiplex(lake, tmp_path, stock(1, 0, units=1), stock(2, 5, units=2), *broken)
+    save_routes(lake, [STOCK])
+    with fails_after("lakewright.plans.messages.replay.run_routing_job"):
+        replay.replay_dead_letters(lake)
+    assert [replay.replay_dead_letters(lake) for _ in range(2)] == [0, 0]
+
+    assert_rows(multiplexer.multiplexer(lake).read().select("msg_offset"), [(1,), (2,)])
+    versions = targets.route_target(lake, STOCK).read().select("units", "eff_from", "crnt_flag")
+    assert_rows(versions, [(1, NOON, False), (2, NOON + timedelta(minutes=5), True)])
+    verdicts = replay.replay_verdicts(lake).read().select("msg_offset", "new_reason")
+    assert_rows(verdicts, [(1, None), (2, None), (3, "missing_key"), (4, "json_parse_failed")])
+
+
 def test_a_transaction_that_moves_leaves_its_old_group_even_across_a_crash(lake, tmp_path, caplog):
     land(lake, tmp_path, transaction(1, "moves"), transaction(2, "stays", account_id="b"))
     refine(lake)
@@ -128,7 +147,7 @@ def test_a_transaction_that_moves_leaves_its_old_group_even_across_a_crash(lake,
         transaction(4, "stays", amount=9, event_ts="2025-06-09T00:00:00Z"),
         transaction(5, "stays", amount=0.004, event_ts=None),
     )
-    with fails_once("lakewright.plans.transactions.silver.silver_changes"):
+    with fails_after("lakewright.plans.transactions.silver.upsert"):
         refine(lake)
     with caplog.at_level(logging.WARNING):
         refine(lake)
@@ -139,6 +158,8 @@ def test_a_transaction_that_moves_leaves_its_old_group_even_across_a_crash(lake,
         [("b", 10, "PENDING", 1.01), ("c", 11, "COMPLETED", 1.01)],
     )
     assert values(gold.reconcile_facts(lake, silver.silver_transactions(lake).read(), facts), "status") == ["PASS"]
+    gold.daily_facts(lake).overwrite(facts.where("account_id = 'b'"))
+    assert values(jobs.reconcile_transactions(lake), "status") == ["FAIL"]
     reasons = values(silver.quarantined_transactions(lake).read(), "failure_reason")
     assert reasons == ["amount_positive|event_ts_not_null|event_ts_not_future"]
     assert_rows(silver.quality_metrics(lake).read().select("total_rows", "below_threshold"), [(2, False), (3, True)])

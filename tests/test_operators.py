@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakewright.operators.joins import lookup
+from lakewright.operators.joins import fits_broadcast, lookup
 from lakewright.operators.per_file import attempt
 from lakewright.operators.quality import Rule, broken_rules, health_summary, quality_scores, reconcile, validate
 from lakewright.operators.ranking import rank_descending
 from lakewright.operators.rows import latest, split_at
+from lakewright.runtime.scratch import materialize
 from tests.support import assert_rows, frame, ordered_rows, physical_plan, utc, values
 
 
@@ -44,6 +45,25 @@ def test_a_small_dimension_is_broadcast_and_the_facts_stay(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_chained_lookups_compute_their_facts_once(spark, no_broadcast):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    once = lookup(skewed_facts(spark).mapInArrow(counted, "id long, key long"), labelled_keys(), ["key"], ["id"])
+    assert lookup(once, labelled_keys().toDF("id", "other"), ["id"], ["key"]).count() > 6000
+    assert seen.value == 6000
+
+
+def test_very_many_rows_in_a_small_file_are_not_broadcast(spark):
+    repetitive = materialize(spark.range(1_200_000).selectExpr("id % 2 + 1000 AS key", "'the same text' AS label"))
+    assert not fits_broadcast(repetitive)
+    assert "SortMergeJoin" in physical_plan(lookup(skewed_facts(spark), repetitive, ["key"], ["id"]))
+
+
 def test_latest_reduces_each_key_before_the_shuffle(spark):
     newest = latest(skewed_facts(spark), ["key"], ["id"])
     assert_rows(newest.select("key", "id"), skewed_facts(spark).groupBy("key").max("id"))

@@ -2,7 +2,10 @@
 
 from datetime import date
 
+from pyarrow.fs import LocalFileSystem
+
 from lakewright.plans.orders import delivery, layers, reports
+from lakewright.storage.ledger import LoadedFiles
 from tests.support import assert_rows, fails_once, frame, ordered_rows, source, values, write_file
 
 TODAY = date(2025, 6, 15)
@@ -38,6 +41,31 @@ def test_a_delivery_cannot_leave_the_landing_folder(lake, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
+def test_the_caller_may_supply_the_file_system(lake, tmp_path):
+    files, elsewhere = frame("file_path string, content binary", ("a.pgp", b"x")), str(tmp_path / "elsewhere")
+    delivery.land_decrypted(lake, files, str(tmp_path / "landing"), TODAY, bytes, lambda _: (LocalFileSystem(), elsewhere))
+    assert (tmp_path / "elsewhere/2025/06/15/a").read_bytes() == b"x"
+
+
+def test_every_line_and_file_of_a_bad_delivery_is_accounted_for(lake, tmp_path):
+    contents = {
+        "one bad byte.csv": b"order_id,note\na,x\nb,\xff\nc,y",
+        "empty.csv": b"",
+        "no header.csv": b"d,x\ne,y",
+        "only CR.csv": "\r".join(["order_id,amount", *[f"f{n},{n}" for n in range(11_000)]]),
+    }
+    for name, content in contents.items():
+        write_file(tmp_path / "drops" / name, content)
+    assert layers.load_bronze(lake, layers.landed_order_files(lake, str(tmp_path / "drops"))) == 3
+
+    bronze = layers.bronze_orders(lake)
+    assert bronze.read().columns[-2:] == ["row_hash", "note"]
+    assert_rows(bronze.read().select("order_id"), [("a",), ("c",), (None,)])
+    assert ordered_rows(layers.corrupt_lines(lake).read()) == [("one bad byte.csv", 3, "b,�")]
+    listed = LoadedFiles(bronze).read().selectExpr("file_path", "error IS NULL")
+    assert_rows(listed, zip(contents, [True, True, False, False]))
+
+
 def test_the_order_job_is_incremental_and_can_be_rerun_after_a_stop(spark, lake, tmp_path):
     folder = tmp_path / "drops"
     masters = source(

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lakewright.plans.cross_checks import cross_check_files, cross_check_sql
-from tests.support import assert_rows, ordered_rows, physical_plan, run_sql
+from lakewright.plans.messages.queries import accepted_changes
+from tests.support import assert_rows, ordered_rows, physical_plan, run_sql, written_plans
 
 SCALE = "sf0.01"
 PACKAGES = ("geo", "messages", "transactions", "files", "orders", "costs", "invoices")
@@ -39,10 +40,17 @@ SORTED_BY = {
     "top_decile_cells": ("total_cost", True),
     "variance_summary": ("avg_variance_pct", True),
 }
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, data_root) -> Iterator[dict[str, Future]]:
+def plans(spark) -> Iterator[list[str]]:
+    with written_plans() as written:
+        yield written
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_root, plans) -> Iterator[dict[str, Future]]:
     """The selected queries, started side by side because each spends most of its time between small jobs."""
 
     def run(name: str) -> tuple[DataFrame, list[tuple]]:
@@ -61,7 +69,7 @@ def test_query_matches_its_sql(running, data_root, name):
     columns, expected = run_sql(cross_check_sql(name), data_root / SCALE)
     assert result.columns == columns
     assert_rows(rows, expected)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
+    assert not re.search(UNSCALABLE, physical_plan(result))
     if name in SORTED_BY:
         column, descends = SORTED_BY[name]
         place = columns.index(column)
@@ -69,6 +77,22 @@ def test_query_matches_its_sql(running, data_root, name):
         assert keys == sorted(keys, reverse=descends)
 
 
+def test_nothing_that_those_jobs_wrote_pairs_all_rows_or_runs_python(plans):
+    assert [found[0] for plan in plans if (found := re.search(f".*({UNSCALABLE}).*", plan))] == []
+
+
+def test_time_filters_reach_the_scans(spark, data_root, plans):
+    data_dir = str(data_root / SCALE)
+    assert "GreaterThanOrEqual(source_modified" in physical_plan(STATED_QUERIES["device_signal"](spark, data_dir))
+    recent = accepted_changes(spark, data_dir, wanted="msg_ts >= TIMESTAMP '2025-06-15'")
+    assert "GreaterThanOrEqual(msg_ts" in physical_plan(recent)
+
+
+def test_events_are_shuffled_once_to_find_their_polygons(spark, data_root):
+    plan = physical_plan(STATED_QUERIES["containing_sites"](spark, str(data_root / SCALE)))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_every_sql_file_is_in_use():
     statements = "".join(cross_check_sql(name) for name in STATED_QUERIES)
     assert [name for name in cross_check_files() if f"{name} AS MATERIALIZED" not in statements] == []

@@ -15,9 +15,10 @@ from lakewright.functions.records import content_hash, field_kind, filled_names,
 from lakewright.operators.schemas import compare_schemas, conform_columns, conform_records, rescue_records, widened
 from lakewright.runtime.small_tables import MAX_SETTINGS, collect_settings
 from lakewright.sources.broker import Subscription, as_envelopes
+from lakewright.sources.files import as_text_files, read_files
 from lakewright.sources.records import Csv, header_names, read_records, with_json_record
 from lakewright.sources.tables import SCHEMAS
-from tests.support import assert_rows, frame, ordered_rows, source, utc, values
+from tests.support import assert_rows, frame, ordered_rows, settings, source, utc, values, write_file
 
 
 def json_records(*lines: str | None):
@@ -48,6 +49,7 @@ def test_only_one_whole_json_object_is_a_record():
         ),
     ]
     corrupt += ['{"a":1}],"items":[{"b":2}', '{"a":1}],[{"b":2}']
+    corrupt += ['{"order_id":"A"}]],"x":[[1', '{"a":1}],"x":[1', '{"a":1},{"":""}]}', '{1.5:2}', '{"a":01.5}', '{"a":1.}']
     whole = ["{}", ' {"a":1} ', '{"a":1,"a":2}', '{"found":[],"fault":"x","is_whole":false}']
     assert_rows(
         json_records(*corrupt, *whole).where("record IS NOT NULL").select("raw_line"), [(line,) for line in whole]
@@ -115,6 +117,14 @@ def test_a_misfit_spoils_no_other_field():
     assert lenient[1:] == [(7, 1.5, True), (None, 100.0, None), (None, None, None), (7, 1.0, None)]
 
 
+def test_numbers_keep_their_digits():
+    numbers = ["12345678.5", "12345678901234567890.12", "1.10", "1.1", "1e400", "-0", "2E+3", '[0.10,{"1.50":"2.50"}]']
+    records = json_records(*[f'{{"text":"a \\" 1.0, \\\\","n" : {number} }}' for number in numbers])
+    assert ordered_rows(conform_records(records, "n string, text string"), "n", "text") == [(n, 'a " 1.0, \\') for n in numbers]
+    assert values(rescue_records(records, "text string"), "rescued_data") == [f'{{"n":{n}}}' for n in numbers]
+    assert len(set(values(records.select(content_hash("record", ignoring=""))))) == len(numbers) - 1
+
+
 def test_kinds_tell_strings_from_what_they_spell():
     fields = {
         "a": "x", "b": 1.25e22, "c": False, "d": {"k": 1}, "e": [1], "f": "12", "g": "false", "h": '{"k":1}', "i": None
@@ -168,6 +178,24 @@ def test_other_csv_dialects(delimiter):
     assert header_names(text_file(text), Csv(delimiter, "'")) == ["a", "b"]
 
 
+def test_escapes_null_markers_and_files_without_a_header():
+    dialect = Csv(escape="\\", null_value="n/a", header=False)
+    assert fields_by_line('"a\\"b\\\\c\\d",n/a\nx', dialect) == {1: {"_c0": 'a"b\\c\\d'}, 2: None}
+    assert fields_by_line("1\n2,3", Csv(header=False, names=("a", "b"))) == {1: None, 2: {"a": "2", "b": "3"}}
+
+
+def test_a_large_file_is_read_in_blocks_with_the_same_lines_as_whole(spark, tmp_path):
+    lines = [b"" if n % 7 == 0 else b"%d,\xff" % n if n % 100 == 1 else f"{n},é".encode() for n in range(3000)]
+    content = "\N{BYTE ORDER MARK}id,name\r\n".encode() + b"\r\n".join(lines)
+    write_file(tmp_path / "odd [name] {+}.csv", content)
+    with settings({"spark.sql.files.maxPartitionBytes": "4000"}):
+        split = read_records(as_text_files(read_files(spark, str(tmp_path))), Csv()).drop("source_file", "modified_ts")
+    whole = text_file(None).withColumn("file_text", F.lit(content).cast("string"))
+    assert_rows(split, read_records(whole, Csv()).drop("source_file", "modified_ts"))
+    assert len(split.inputFiles()) > 5 and split.where("record.text.id + 2 != line_no").isEmpty()
+    assert split.where("record IS NULL").count() == sum(b"\xff" in line for line in lines)
+
+
 def test_very_long_quoted_values_are_read_whole():
     value = 'a "quote", ' * 50_000
     assert fields_by_line('id,note\n1,"' + value.replace('"', '""') + '"', Csv()) == {2: {"id": "1", "note": value}}

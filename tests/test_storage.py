@@ -1,23 +1,26 @@
 """Tables stay whole when writes are repeated, interrupted or change their columns."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakewright.operators.history import ChangeRules
 from lakewright.operators.rows import latest
 from lakewright.runtime.concurrency import run_isolated
 from lakewright.runtime.filesystem import Folder
-from lakewright.runtime.scratch import materialize, scratch_path
+from lakewright.runtime.scratch import materialize, scratch_path, scratch_scope
 from lakewright.storage.clustering import cluster_table
 from lakewright.storage.declared import Declaration
 from lakewright.storage.evolving import append_evolving, schema_changes
-from lakewright.storage.ledger import Ledger
-from lakewright.storage.merges import upsert
+from lakewright.storage.ledger import Ledger, LoadedFiles
+from lakewright.storage.merges import ChangeTarget, upsert
 from lakewright.storage.tables import in_partitions_of
-from tests.support import assert_rows, frame, ordered_rows, values
+from lakewright.streaming.deduplication import append_unseen, read_days
+from tests.support import assert_rows, frame, ordered_rows, physical_plan, settings, values, written_plans
 
 ROW = "id int, part string, version int"
 
@@ -59,7 +62,7 @@ def test_replacing_rewrites_only_the_files_concerned(lake):
     table.replace_keys(frame("id int", (1,)), frame(ROW, (1, "new", 2)))
     assert_rows(table.read(), [(0, "plain", 1), (1, "new", 2), *[(2, name, 1) for name in odd_names]])
     assert untouched.keys() < table.files().keys()
-    assert before.count() == 13 and len(table.superseded_files()) == len(odd_names)
+    assert before.count() == 13 and len(table.superseded_partitions()) == len(odd_names)
 
     table.replace_where(in_partitions_of(frame("part string", *[(name,) for name in odd_names]), "part"), frame(ROW))
     assert_rows(table.read(), [(0, "plain", 1), (1, "new", 2)])
@@ -78,13 +81,85 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(lake):
 
 
 def test_upsert_moves_keys_between_partitions_and_ignores_older_rows(lake):
-    table = lake.snapshot_table("rows", "part")
+    table = lake.snapshot_table("rows", "part", keys=["id"])
     first = latest(frame(ROW, (1, "a", 1), (1, "b", 2), (2, "c", 5), (3, "c", 1)), ["id"], ["version"])
-    upsert(table, first, ["id"], ["version"], "first")
+    upsert(table, first, ["version"])
+    before = table.read()
     for _ in range(2):
-        upsert(table, frame(ROW, (1, None, 3), (2, "a", 4), (4, "c", 1)), ["id"], ["version"], "second")
+        upsert(table, frame(ROW, (1, None, 3), (2, "a", 4), (4, "c", 1)), ["version"])
         assert_rows(table.read(), [(1, None, 3), (2, "c", 5), (3, "c", 1), (4, "c", 1)])
-        assert_rows(table.read(before_batch="second"), [(1, "b", 2), (2, "c", 5), (3, "c", 1)])
+        assert_rows(before, [(1, "b", 2), (2, "c", 5), (3, "c", 1)])
+
+
+@pytest.mark.parametrize("keeps_history", [False, True])
+def test_a_merge_of_adjacent_keys_searches_once_and_leaves_most_files_untouched(spark, lake, keeps_history):
+    def changes(keys: range, second: int):
+        columns = ["lpad(id, 6, '0') AS id", f"{second} AS state", f"timestamp_seconds({second}) AS eff_from"]
+        return spark.range(keys.start, keys.stop).selectExpr(*columns)
+
+    target = ChangeTarget(lake, "target", ChangeRules(["id"], ["state"]))
+    table = target.table if keeps_history else lake.snapshot_table("target", keys=["id"])
+    merge = target.merge if keeps_history else lambda rows: upsert(table, rows, ["eff_from"])
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merge(changes(range(20_000), 1))
+    before = table.files()
+    with written_plans() as plans:
+        merge(changes(range(5_000, 5_100), 2))
+    assert len(before) == 8 and len(before.keys() & table.files().keys()) >= 6
+    [search] = [line for plan in plans for line in plan.splitlines() if "(8 paths)" in line]
+    assert "GreaterThanOrEqual(id,005000)" in search
+    assert_rows(table.read().groupBy("state").count(), [(1, 20_000 if keeps_history else 19_900), (2, 100)])
+
+
+def test_a_partition_value_may_be_too_long_for_a_folder(lake):
+    table, names = lake.snapshot_table("rows", "part"), ["x" * 300, "é/" * 200, "short"]
+    table.overwrite(frame(ROW, *[(number, name, 1) for number, name in enumerate(names)]))
+    table.replace_keys(frame("id int", (0,)), frame(ROW, (0, names[0], 2)))
+    assert_rows(table.read(), [(0, names[0], 2), (1, names[1], 1), (2, "short", 1)])
+
+
+def test_sql_sees_the_current_rows_and_later_columns(spark, lake):
+    table = lake.snapshot_table("silver.rows", "part", keys=["id"])
+    upsert(table, frame(ROW, (1, "007", 1), (2, "007", 1)), ["version"])
+    lake.register_tables("test_")
+    upsert(table, frame(ROW, (1, "b", 2)), ["version"])
+    upsert(table, frame(f"{ROW}, colour string", (3, "b", 1, "red")), ["version"])
+    lake.append_table("bronze.log").append(frame(ROW, (9, None, 1)))
+    assert_rows(spark.sql("SELECT * FROM test_silver_rows"), [(1, "b", 2, None), (2, "007", 1, None), (3, "b", 1, "red")])
+    assert values(spark.sql("SELECT id FROM test_bronze_log")) == [9]
+
+
+def test_held_rows_are_those_of_the_first_attempt(lake):
+    table = lake.append_table("log")
+    with pytest.raises(ZeroDivisionError):
+        table.append_after(lambda: 1 / 0, frame(ROW, (1, "first", 1)), "batch")
+    assert table.batches() == []
+    table.append_after(lambda: None, frame(ROW, (1, "second", 1)), "batch")
+    assert values(table.read(), "part") == ["first"]
+
+
+def test_a_file_counts_as_loaded_only_with_its_batch(lake):
+    table, files = lake.append_table("log"), frame("file_path string, modified_ts timestamp", ("a", None))
+    loaded = LoadedFiles(table)
+    loaded.record(files, "batch")
+    assert loaded.new_among(files).count() == 1
+    table.append(frame(ROW), "batch")
+    assert loaded.new_among(files).isEmpty()
+
+
+def test_deduplication_opens_only_the_batches_of_its_own_days(lake):
+    table, days = lake.append_table("seen", "day"), [date(2025, 6, 1), date(2025, 6, 2)]
+    for number, day in enumerate(days):
+        append_unseen(table, frame("id int, day date", (number, day)), ["id"], "day", f"batch{number}")
+    assert values(append_unseen(table, frame("id int, day date", (1, days[1]), (2, days[1])), ["id"], "day", "last")) == [2]
+    assert "(2 paths)" in physical_plan(read_days(table, "day", days[1:]))
+
+
+def test_a_scratch_scope_removes_its_own_files_alone(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = run_isolated(spark, {"thread": lambda: materialize(spark.range(3))}).results["thread"].inputFiles()
+    assert outer.count() == 3 and inner and not any(Path(file.removeprefix("file:")).exists() for file in inner)
 
 
 def test_the_ledger_tracks_each_consumer(lake):
@@ -117,7 +192,7 @@ def fragmented(spark, lake):
 
 
 def key_ranges(table, key: str) -> list[tuple]:
-    per_file = table.read_with_files().where("day = 3").groupBy("data_file").agg(F.min(key), F.max(key))
+    per_file = table.read(with_files=True).where("day = 3").groupBy("data_file").agg(F.min(key), F.max(key))
     return sorted(row[1:] for row in ordered_rows(per_file))
 
 
