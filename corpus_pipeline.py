@@ -6,7 +6,7 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.llm import language, mixing, queries, simhash
-from lakewright.runtime.scratch import materialize
+from lakewright.runtime.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +40,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder, storing each result as Parquet for the next."""
     docs = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
