@@ -5,7 +5,7 @@ predicts the most frequent words by name and all others as "rare"; a rare word t
 that probability by its smoothed count. The model is thus a distribution over the same outcomes as the
 unigram baseline, which it equals before training.
 
-The counts of all words stay in a table. Only a bounded number of frequent words is broadcast, which
+The counts of all words stay in a table. Only a bounded number of short, frequent words is broadcast, which
 keeps every hot word out of the join; the remaining words are joined to the table.
 """
 
@@ -28,6 +28,7 @@ from lakewright.runtime.scratch import materialize
 
 _RARE = END + 1
 _SMOOTHING = 0.5
+_LONGEST_BROADCAST_WORD = 64
 _BYTES_AT_ONCE = 12_000_000
 # Every training document is read in one round. The short early rounds give all shards a common start.
 _ROUND_PERCENTILES = (0, 4, 20, 100)
@@ -84,7 +85,8 @@ def _lexicon(counts: DataFrame, most_words: int) -> _Lexicon:
     reached = np.cumsum([words for _, words in levels])
     least = levels[min(np.searchsorted(reached, most_words + 1), len(levels) - 1)][0] if levels else 0
     is_word = F.col("word") != ""
-    frequent = counts.where((F.col("count") >= least) | ~is_word).orderBy(is_word, F.desc("count"), "word")
+    is_frequent = (F.col("count") >= least) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    frequent = counts.where(is_frequent | ~is_word).orderBy(is_word, F.desc("count"), "word")
     head = frequent.limit(most_words + 1).toArrow() if levels else pa.table({"word": [""], "count": [0]})
     tokens, distinct = sum(count * words for count, words in levels), sum(words for _, words in levels)
     return _Lexicon(tokens, distinct, head["word"].combine_chunks().cast(pa.string()), head["count"].to_numpy())
