@@ -8,7 +8,7 @@ the region whole keeps headings and one-word paragraphs, whose own ratios are lo
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -56,7 +56,7 @@ class _Element:
     """An element, which holds the lines from ``first`` up to ``stop``."""
 
     tag: str
-    label: str
+    classes: str
     parent: "_Element | None"
     first: int
     stop: int = 0
@@ -64,6 +64,10 @@ class _Element:
     in_article: bool = False
     in_main: bool = False
 
+    @property
+    def size(self) -> int:
+        return self.stop - self.first
+
     def lineage(self) -> Iterator["_Element"]:
         element = self
         while element:
@@ -134,7 +138,7 @@ class _LineReader(HTMLParser):
 
         given, parent = dict(attrs), self._blocks[-1]
         label = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
-        element = _Element(tag, label, parent, len(self.lines))
+        element = _Element(tag, given.get("class") or "", parent, len(self.lines))
         element.in_article = parent.in_article or tag == "article"
         element.in_main = parent.in_main or tag == "main" or given.get("role") == "main"
         words = _label_words(label) if label and tag not in ("body", "main") else set()
@@ -206,44 +210,63 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[separation.argmax() + 1]
 
 
-def _content_element(page: _LineReader, dense_chars: np.ndarray) -> _Element:
-    """The container with the most dense text of its own, widened to the article or the sections that it is part of."""
-    root = page.elements[0]
-    owners = {root: root}
+def _nearest(page: _LineReader, qualifies: Callable[[_Element], bool]) -> list[_Element]:
+    """For each line, the innermost container around it that qualifies."""
+    found = {page.elements[0]: page.elements[0]}
     for element in page.elements[1:]:
-        holds_lines = element.tag in _CONTAINERS and element.stop - element.first > 1
-        owners[element] = element if holds_lines else owners[element.parent]
-    own_chars: Counter[_Element] = Counter()
-    for line, chars in zip(page.lines, dense_chars.tolist()):
-        own_chars[owners[line.block]] += chars
-    headline = next((e.first for e in page.elements if e.tag == "h1" and not e.is_furniture), len(page.lines))
-    opening = [owners[page.lines[headline + 1 + later].block] for later in np.flatnonzero(dense_chars[headline + 1 :])[:1]]
-    best = max(own_chars, key=lambda element: own_chars[element] * (_HEADLINE_WEIGHT if element in opening else 1))
+        found[element] = element if element.tag in _CONTAINERS and qualifies(element) else found[element.parent]
+    return [found[line.block] for line in page.lines]
+
 
-    if best.in_article:
-        return next(element for element in best.lineage() if element.tag == "article")
-    kind = best.parent, best.tag, best.label
-    twins = sum((element.parent, element.tag, element.label) == kind for element in page.elements)
-    if twins > 1 and (best.tag == "section" or best.label):
-        best = best.parent
-    while best.parent and own_chars[best.parent] > _LEAST_ARTICLE_SHARE * own_chars[best] > 0:
-        best = best.parent
-    return best
+def _totals(keys: Sequence[Hashable], weights: np.ndarray) -> Counter:
+    totals: Counter = Counter()
+    for key, weight in zip(keys, weights.tolist()):
+        totals[key] += weight
+    return totals
+
+
+def _kind(container: _Element) -> Hashable:
+    """Containers of one kind are parts of one text: like sections of a parent, or like wrappers of single paragraphs."""
+    is_part = container.tag == "section" or container.classes or container.size == 1
+    return (container.parent, container.tag, container.classes) if is_part else container
 
 
 def _region(page: _LineReader, dense_chars: np.ndarray) -> tuple[int, int]:
     """The first line of the content region and the one after its last."""
-    region = _content_element(page, dense_chars)
-    first, stop, joins = region.first, region.stop, _HEADINGS
-    if region.tag in ("html", "body"):
+    owners = _nearest(page, lambda element: element.size > 1)
+    own_chars = _totals(owners, dense_chars)
+    headline = next((e.first for e in page.elements if e.tag == "h1" and not e.is_furniture), len(page.lines))
+    opening = [owners[headline + 1 + later] for later in np.flatnonzero(dense_chars[headline + 1 :])[:1]]
+    best = max(own_chars, key=lambda owner: own_chars[owner] * (_HEADLINE_WEIGHT if owner in opening else 1))
+
+    wrappers = _nearest(page, lambda element: element.tag != "td" or element.size > 1)
+    kinds = [_kind(wrapper) for wrapper in wrappers]
+    [(main, _)] = _totals(kinds, dense_chars * [owner is best for owner in owners]).most_common(1)
+    container = wrappers[kinds.index(main)]
+    if container.in_article:
+        article = next(element for element in container.lineage() if element.tag == "article")
+        return article.first, article.stop
+
+    is_main = np.array([kind == main for kind in kinds])
+    if container.tag in ("html", "body"):
         # No element sets the content apart, so it is the dense stretch and the prose next to it.
-        dense = np.flatnonzero(dense_chars)
-        first, stop, joins = dense[0], dense[-1] + 1, _PROSE
-        while stop < len(page.lines) and page.lines[stop].block.tag in joins:
-            stop += 1
-    while first and page.lines[first - 1].block.tag in joins:
+        is_main &= dense_chars > 0
+    first, last = np.flatnonzero(is_main)[[0, -1]]
+    is_part = container.size == 1 or container.tag == "section"
+
+    def joins(number: int) -> bool:
+        """Prose beside the container counts if that is only one part of the text, or if it leads from a heading to it."""
+        tag, wrapper = page.lines[number].block.tag, wrappers[number]
+        is_near = wrapper is container.parent and (is_part or tag in _HEADINGS or headline < number < first)
+        return tag in _PROSE and (wrapper is container or is_near)
+
+    while last + 1 < len(page.lines) and joins(last + 1):
+        last += 1
+    while not is_main[last] and page.lines[last].block.tag in _HEADINGS:
+        last -= 1
+    while first and (joins(first - 1) or first - 1 == headline):
         first -= 1
-    return first, stop
+    return first, last + 1
 
 
 def _is_link_list(lines: Sequence[_Line], number: int) -> bool:
