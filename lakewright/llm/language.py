@@ -205,7 +205,8 @@ def fit_languages(
 def keep_identified(
     docs: DataFrame, models: LanguageModels, min_score: float = 0.65, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` (by default any learned) with at least ``min_score``."""
+    """The rows, unchanged, whose text is in one of ``languages`` (by default any) with at least ``min_score``."""
     [found] = spare_names(docs, "found")
     wanted = F.col(found)["lang"].isin(list(models.languages if languages is None else languages))
-    return docs.withColumn(found, models.identify("text")).where(wanted & (F.col(found)["score"] >= min_score)).drop(found)
+    is_sure = F.col(found)["score"] >= min_score
+    return docs.withColumn(found, models.identify("text")).where(wanted & is_sure).drop(found)

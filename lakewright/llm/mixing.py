@@ -107,9 +107,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: ColumnOrName, quality: Colum
     """
     sized = _sized(docs, recipe, size, quality)
     copies = _copies(F.col("key"), F.col("epochs"), F.col("last_key"))
-    return join_on(sized, _quotas(sized, recipe), ["source"]).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
-    )
+    planned = join_on(sized, _quotas(sized, recipe), ["source"]).withColumn("copies", copies)
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe, size: ColumnOrName, quality: ColumnOrName) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p li dt dd pre blockquote".split())
 _CONTAINERS = frozenset("html body main article section div center td".split())
 _FURNITURE_BLOCKS = frozenset("head nav menu aside footer form dialog".split())
-_UNSEEN = frozenset("title script style noscript template svg canvas iframe object video audio button select textarea".split())
+_UNSEEN = frozenset(
+    "title script style noscript template svg canvas iframe object video audio button select textarea".split()
+)
 _OTHER_BLOCKS = "header hgroup address ul ol dl table caption thead tbody tfoot tr th figure figcaption details summary"
 _BLOCKS = _PROSE | _CONTAINERS | _FURNITURE_BLOCKS | frozenset([*_OTHER_BLOCKS.split(), "fieldset", "br", "hr"])
 _IN_HEAD = frozenset("base link meta title script style noscript template".split())
 # The open elements that a start tag ends, as their own end tags are optional.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {*_CELLS, "tr"}}
 
 # Words by which an element's class, id or role calls it something other than content.
 _FURNITURE_WORDS = frozenset(
@@ -164,7 +168,8 @@ class _LineReader(HTMLParser):
 
     def _is_open_in_block(self, tag: str) -> bool:
         """An inline end tag that would cross a block's start is ignored, and the block stays open."""
-        return next(element for element in reversed(self._open) if element.tag == tag or element is self._blocks[-1]).tag == tag
+        inside = takewhile(lambda element: element is not self._blocks[-1], reversed(self._open))
+        return any(element.tag == tag for element in inside)
 
     def handle_data(self, data: str) -> None:
         if not self._muted_by:
@@ -173,7 +178,7 @@ class _LineReader(HTMLParser):
 
 
 def _eligible(page: _LineReader) -> np.ndarray:
-    """The lines that the markup does not rule out: no furniture, and inside the article or main part if there is one."""
+    """The lines that the markup does not rule out: no furniture, and inside the article or main part, if any."""
     wrappers: set[_Element] = set()
     for element in page.elements:
         if element.tag == "main" or element.tag == "h1" and element.in_article:
@@ -183,7 +188,8 @@ def _eligible(page: _LineReader) -> np.ndarray:
                 wrappers.add(above)
     for element in page.elements[1:]:
         is_comment = element.tag == "article" and element.parent.in_article
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture or is_comment) and element not in wrappers
+        is_marked = (element.is_furniture or is_comment) and element not in wrappers
+        element.is_furniture = is_marked or element.parent.is_furniture
     eligible = np.array([not line.block.is_furniture for line in page.lines])
     if (in_main := eligible & [line.block.in_main for line in page.lines]).any():
         eligible = in_main
@@ -226,7 +232,7 @@ def _totals(keys: Sequence[Hashable], weights: np.ndarray) -> Counter:
 
 
 def _kind(container: _Element) -> Hashable:
-    """Containers of one kind are parts of one text: like sections of a parent, or like wrappers of single paragraphs."""
+    """Containers of one kind are parts of one text: like sections of a parent, or like wrappers of paragraphs."""
     is_part = container.tag == "section" or container.classes or container.size == 1
     return (container.parent, container.tag, container.classes) if is_part else container
 
@@ -255,7 +261,7 @@ def _region(page: _LineReader, dense_chars: np.ndarray) -> tuple[int, int]:
     is_part = container.size == 1 or container.tag == "section"
 
     def joins(number: int) -> bool:
-        """Prose beside the container counts if that is only one part of the text, or if it leads from a heading to it."""
+        """Prose beside the container counts if that is just a part of the text, or if it follows the headline."""
         tag, wrapper = page.lines[number].block.tag, wrappers[number]
         is_near = wrapper is container.parent and (is_part or tag in _HEADINGS or headline < number < first)
         return tag in _PROSE and (wrapper is container or is_near)

@@ -43,7 +43,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, with its probability and whether the document was held out of training."""
     docs = read_corpus(spark, sf_dir)
     found = docs.select("doc_id", language_models(docs).identify("text").alias("found"))
-    return found.select("doc_id", in_fold(2, 4).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+    held_out = in_fold(2, 4).alias("held_out")
+    return found.select("doc_id", held_out, F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,9 +64,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     Equal texts with the same language and source lie side by side.
     """
     text = F.coalesce("text", F.lit(""))
-    described = read_corpus(spark, sf_dir).select(
-        "doc_id", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    described = read_corpus(spark, sf_dir).select("doc_id", "lang", "source", size, checksum)
     sharded = sharding.assign_shards(described, ["lang", "source", "size"], shards=8, tiebreak=["text_crc32", "doc_id"])
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")

@@ -98,9 +98,8 @@ class Network:
         edges = np.searchsorted(classes, np.arange(len(self.bounds)))
         for number in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.bounds) > 1)):
             own, members = slice(*edges[number : number + 2]), slice(*self.bounds[number : number + 2])
-            within, more = _softmax(
-                self.to_token[members], hidden[:, own], targets[own] - members.start, gradient and gradient.to_token[members]
-            )
+            to_fill = gradient and gradient.to_token[members]
+            within, more = _softmax(self.to_token[members], hidden[:, own], targets[own] - members.start, to_fill)
             log_probs[own] += within
             if gradient:
                 back[:, own] += more
@@ -152,7 +151,7 @@ class Network:
             self.weights -= rate * mean / (np.sqrt(square / (1 - 0.99**update)) + 0.3)
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each whole document ``tokens[offsets[i]:offsets[i + 1]]``, which ends in END."""
+        """The natural log probability of each document ``tokens[offsets[i]:offsets[i + 1]]``, which ends in END."""
         lengths, totals = np.diff(offsets), np.zeros(len(offsets) - 1)
         longest_first = np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), _MOST_STREAMS):

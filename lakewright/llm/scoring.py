@@ -169,7 +169,7 @@ def _network_score(encoded: DataFrame, network: Network) -> Column:
 
 
 def _joined_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row, what its infrequent words add. A word that is hot only outside training is split by adaptive execution."""
+    """Per row, what its infrequent words add. Adaptive execution splits a word that is hot only outside training."""
     words = encoded.where(F.col("others") != "").select("row", F.explode(F.split("others", " ")).alias("word"))
     logs = F.log10(F.coalesce("count", F.lit(0)) + _SMOOTHING)
     joined = words.join(counts.hint("shuffle_hash"), "word", "left")

@@ -12,10 +12,8 @@ from tests.support import frame
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 # Names of the operators' outputs and working columns, which an input may happen to use too.
-CLASHING = (
-    "size", "key", "_key", "_place", "_found", "_copy", "_rank", "_slot", "_cell0", "_part", "node", "root", "row", "count",
-    "word", "language", "draw", "target", "copies", "fingerprint", "component_id", "vector", "digest", "leaf", "a.b",
-)
+CLASHING = """size key _key _place _found _copy _rank _slot _cell0 _part node root row count word language draw
+    target copies fingerprint component_id vector digest leaf a.b""".split()
 LONG_TEXT = " ".join(f"word{number % 997}" for number in range(30_000))
 ODD_ROWS = [
     (1, None, "en", "a"),

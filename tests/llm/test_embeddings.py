@@ -41,6 +41,7 @@ def test_odd_vectors():
     assert_rows(
         near_duplicate_vectors(with_clashes(frame(VECTOR, *rows))),
         [(number, 0, number, True) for number in (*range(8), 12, 15)]
-        + [(10, 2, 10, True), (11, 2, 10, False), (None, 2, 10, False), (13, 2, 13, True), (13, 2, 13, True), (14, 2, 13, False)],
+        + [(number, 2, 10, number == 10) for number in (10, 11, None)]
+        + [(number, 2, 13, number == 13) for number in (13, 13, 14)],
     )
     assert near_duplicate_vectors(frame(VECTOR)).isEmpty()

@@ -43,7 +43,8 @@ def test_edits_update_a_fingerprint_without_its_text():
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs():
-    pairs = [(lines(range(100)), lines(range(shift, shift + 100))) for shift in (0, 20, 50, 100)] + [(None, ""), ("", "a")]
+    pairs = [(lines(range(100)), lines(range(shift, shift + 100))) for shift in (0, 20, 50, 100)]
+    pairs += [(None, ""), ("", "a")]
     found = values(frame("one string, other string", *pairs).select(likeness(fingerprint("one"), fingerprint("other"))))
     assert found[1:4] == pytest.approx([0.8, 0.5, 0], abs=0.2)
     assert (found[0], *found[4:]) == (1, 1, 0)

@@ -29,7 +29,8 @@ def test_a_text_scores_the_sum_over_all_its_segmentations():
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 3).T
     texts = ["ababab ab aé", "", "ABAB  aba\nb", " "]
     expected = [sum(probabilities[cut].prod(axis=0) for cut in segmentations(text.lower().encode())) for text in texts]
-    assert log_likelihoods(pa.array(texts), build_trie(PIECES), np.log(probabilities)) == pytest.approx(np.log(expected))
+    found = log_likelihoods(pa.array(texts), build_trie(PIECES), np.log(probabilities))
+    assert found == pytest.approx(np.log(expected))
 
 
 def test_expected_counts_weigh_every_segmentation():
@@ -68,7 +69,8 @@ def test_texts_without_letters_are_undetermined_and_rejected(models):
     for doc_id, found in ordered_rows(docs.select("doc_id", models.identify("text"))):
         assert (found == {"lang": "und", "score": 0}) == (doc_id in (1, 2, 3, 8))
     assert_rows(keep_identified(docs, models, min_score=0), docs.where("doc_id IS NULL OR doc_id BETWEEN 4 AND 7"))
-    assert values(keep_identified(documents((1, "zéro"), (2, "abab ak"), (3, "q")), models, languages=["zz"]), "doc_id") == [1]
+    mixed = documents((1, "zéro"), (2, "abab ak"), (3, "q"))
+    assert values(keep_identified(mixed, models, languages=["zz"]), "doc_id") == [1]
 
 
 def test_ties_and_nothing_to_learn_from():

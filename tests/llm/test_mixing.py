@@ -20,15 +20,13 @@ def test_excess_is_shared_until_no_source_is_over_its_limit(no_coalescing):
     plan = planned(docs, Recipe((5, 2, 1)))
     # B fills at once; only its excess pushes a over its limit; the other two share the rest 1 to 5.
     totals = plan.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
-    assert_rows(
-        totals,
-        [("B", 10, 30.0, 30, 3, 3), ("a", 80, 240.0, 240, 3, 3), ("é", 400, 155.0, 154, 0, 1), (None, 710, 775.0, 774, 1, 2)],
-    )
+    full = [("B", 10, 30.0, 30, 3, 3), ("a", 80, 240.0, 240, 3, 3)]
+    assert_rows(totals, [*full, ("é", 400, 155.0, 154, 0, 1), (None, 710, 775.0, 774, 1, 2)])
     assert_rows(planned(docs.repartition(5), Recipe((5, 2, 1))), plan)
 
 
 def test_a_document_is_drawn_in_proportion_to_its_quality(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "'s' AS source", "get(array(1, 4, 0), int(id % 3)) AS quality")
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'s' AS source", "array(1, 4, 0)[int(id % 3)] AS quality")
     plan = plan_mix(docs, Recipe({"s": 1}, share=0.1), F.lit(1), "quality")
     missed = dict(ordered_rows(plan.groupBy(F.col("doc_id") % 3).agg(1 - F.avg("copies"))))
     # A key exceeds a threshold t with probability exp(-quality * t).
@@ -44,7 +42,8 @@ def test_odd_rows_are_repeated_as_planned_with_all_their_columns():
         [(2, 0, 0), (4, 1, 3), (5, 7, 21), (6, 5, 0), (None, 5, 15), (8, 0, 0)],
     )
     assert plan.count() == docs.count() and mixed.schema == docs.schema and mixed.subtract(docs).isEmpty()
-    assert Counter(values(mixed, "doc_id")) == dict(ordered_rows(plan.where("copies > 0").groupBy("doc_id").sum("copies")))
+    copies = dict(ordered_rows(plan.where("copies > 0").groupBy("doc_id").sum("copies")))
+    assert Counter(values(mixed, "doc_id")) == copies
 
 
 def test_nothing_to_mix():

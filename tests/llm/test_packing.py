@@ -25,7 +25,8 @@ def test_pieces_hold_the_ids_of_the_whole_text():
     draw = random.Random(3)
     parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "a", "the", "'s", "é", "森", "12"]
     parts += ["!", "“", "🙂", "<|endoftext|>"]
-    rows = [*ODD_ROWS, *[(100 + n, "".join(draw.choices(parts, k=draw.randrange(40)))) for n in range(1500)], (99, "z" * 50_000)]
+    rows = [*ODD_ROWS, (99, "z" * 50_000)]
+    rows += [(100 + n, "".join(draw.choices(parts, k=draw.randrange(40)))) for n in range(1500)]
     tokenizer = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
     tokenizer.encode_special_tokens = True
     expected = []

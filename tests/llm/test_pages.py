@@ -24,22 +24,26 @@ LAYOUTS = {
     "named divisions": f"""<body class="comments-open"><div id="site-header">The Daily</div>
         <div class="cookieNotice"><p>{OTHER}</p></div><div class="wrap has-sidebar"><div class="post">{BODY}</div>
         <div class="sidebar"><p>{OTHER}</p></div></div><div id="comments">{f"<p>{OTHER}</p>" * 30}</div>""",
-    "meaningless names": f"""<div class="x1">{LINKS}</div><div class="x2">We use biscuits.</div><div class="x3">{BODY}</div>
+    "meaningless names": f"""<div class="x1">{LINKS}</div><div class="x2">We use biscuits.</div>
+        <div class="x3">{BODY}</div>
         <div class="x4">{f'<div><span><a href="/u">reader</a></span><i></i><div>{OTHER}</div></div>' * 3}</div>
         <div class="x5">{LINKS}All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><b>Offers</b><br>Cheap boats<tr><td>All rights reserved.</table>",
-    "no container": f"<body><div>{LINKS}</div>{BODY}<div><a href=/>Home</a> | <a href=/a>About</a></div><div>Imprint</div>",
-    "headline apart": f"<div>{LINKS}</div><div><h1>Flood</h1><div>{BODY.partition('</h1>')[2]}</div></div><div>Imprint</div>",
+    "no container": f"""<body><div>{LINKS}</div>{BODY}<div><a href=/>Home</a> | <a href=/a>About</a></div>
+        <div>Imprint</div>""",
+    "headline apart": f"""<div>{LINKS}</div><div><h1>Flood</h1><div>{BODY.partition('</h1>')[2]}</div></div>
+        <div>Imprint</div>""",
     "sections": f"<div>{LINKS}</div><div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
     "interrupted": "<article>"
-    + BODY.replace("<h2>", f'<div class="ad-slot">{OTHER}</div><script>"</p>"</script><!-- x -->{LINKS}<p hidden>x<h2>'),
+    + BODY.replace("<h2>", f'<div class=ad-slot>{OTHER}</div><script>"</p>"</script><!--x-->{LINKS}<p hidden>x<h2>'),
     "wrapped in a form": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav><main>{BODY}</main></div></form>',
     "comments in the same box": f"""<div class=k><div class=t>Open late today.</div>{BODY}
         <div class=c><h3>2 replies</h3>{f'<div class=d><b>reader</b><p>{OTHER}</p></div>' * 2}</div></div>""",
     "a division per paragraph": "<div><div class=n>We use biscuits.</div>"
     + BODY.replace("<p>", "<div class=p>").replace("</p>", "</div>")
     + f"<div class=f>{OTHER}</div></div>",
-    "teasers as articles": f"<div class=story>{BODY}</div><div><article><h3><a href=/n>Next</a></h3><p>Read on.</article></div>",
+    "teasers as articles": f"""<div class=story>{BODY}</div>
+        <div><article><h3><a href=/n>Next</a></h3><p>Read on.</article></div>""",
 }
 
 
@@ -49,8 +53,8 @@ def test_the_article_is_found_whole(layout):
 
 
 def test_text_is_decoded_and_spaced_by_block():
-    page = """<article><p> A&amp;B&nbsp;&#x1F642;\n<b>bo</b>ld &lt;p&gt; <a href=/>a link</a><br>next<p><i>open<li>one<li>two</i>
-        more</ul><blockquote>said</blockquote>rest"""
+    page = """<article><p> A&amp;B&nbsp;&#x1F642;\n<b>bo</b>ld &lt;p&gt; <a href=/>a link</a><br>next<p><i>open
+        <li>one<li>two</i> more</ul><blockquote>said</blockquote>rest"""
     assert extract_article(page) == "A&B 🙂 bold <p> a link\nnext\nopen\none\ntwo more\nsaid\nrest"
 
 
@@ -61,9 +65,10 @@ def test_smoothing_and_clustering():
 
 
 TAGS = ["p", "a", "div", "article", "main", "h1", "head", "html", "body", "li", "td", "tr", "svg", "nav", "br", "b"]
+SOUP = [*map("<{}>".format, TAGS), *map("</{}>".format, TAGS), "text ", "<![x", "&#", "<", "<!--"]
 
 
-@given(st.lists(st.sampled_from([*map("<{}>".format, TAGS), *map("</{}>".format, TAGS), "text ", "<![x", "&#", "<", "<!--"])))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None, database=None, max_examples=500)
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = extract_article("".join(parts))

@@ -53,7 +53,8 @@ def test_page_texts_are_the_blocks_of_the_article_elements(spark, data_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = ordered_rows(queries.read_corpus(spark, data_dir, "pages"))
-    assert_rows(queries.page_texts(spark, data_dir), [(*row[:2], article(row[2]), len(article(row[2]))) for row in pages])
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    assert_rows(queries.page_texts(spark, data_dir), expected)
 
 
 def test_shards_hold_every_document(spark, data_dir):

@@ -83,7 +83,8 @@ def test_the_model_learns_word_order_from_the_training_rows_alone():
     texts = [" ".join(words) for words in (*counting, draw.sample(counting[0], 80))]
 
     def last_two(*more: tuple) -> list[tuple]:
-        scored = score_documents(documents(*enumerate(texts), *more), F.col("doc_id") < 599, ModelSpec(shard_tokens=15_000))
+        docs = documents(*enumerate(texts), *more)
+        scored = score_documents(docs, F.col("doc_id") < 599, ModelSpec(shard_tokens=15_000))
         return ordered_rows(scored.where("doc_id IN (599, 600)").orderBy("doc_id"), "base_score", "score")
 
     (base, in_order), (_, shuffled) = scores = last_two()

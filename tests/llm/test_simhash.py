@@ -21,8 +21,10 @@ def test_a_bit_is_set_by_over_half_the_shingles():
         "A b a\r\nB a": ["a b a", "b a b", "a b a"],
     }
     rows = frame("text string, shingles array<string>", *shingled.items())
-    for found, hashes in ordered_rows(rows.select(simhash("text"), F.transform("shingles", lambda text: F.xxhash64(text)))):
-        assert found % 2**64 == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    hashed = rows.select(simhash("text"), F.transform("shingles", lambda text: F.xxhash64(text)))
+    for found, hashes in ordered_rows(hashed):
+        majority = [bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)]
+        assert found % 2**64 == sum(1 << bit for bit in majority)
 
 
 @pytest.mark.parametrize(("max_distance", "shard_size"), [(2, 1024), (2, 5), (3, 40), (0, 1024), (7, 1024)])
@@ -30,9 +32,10 @@ def test_groups_equal_comparing_all_pairs(max_distance, shard_size):
     draw = random.Random(9)
     centres = [0, 2**64 - 1, *[draw.getrandbits(64) for _ in range(200)]]
     flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, max_distance + 2))) for _ in range(1500)]
-    prints = np.array([(centres[2] if draw.random() < 1 / 3 else draw.choice(centres)) ^ flip for flip in flips], np.uint64)
+    prints = np.array([(centres[2] if draw.random() < 1 / 3 else draw.choice(centres)) ^ flip for flip in flips], "u8")
     ids = draw.sample(range(10_000), len(prints))
-    expected = smallest_reachable(ids, lambda place: np.flatnonzero(np.bitwise_count(prints ^ prints[place]) <= max_distance))
+    linked = np.bitwise_count(prints ^ prints[:, None]) <= max_distance
+    expected = smallest_reachable(ids, lambda place: np.flatnonzero(linked[place]))
     rows = frame("doc_id long, node long", *zip(ids, prints.view(np.int64).tolist()))
     assert_rows(group_fingerprints(rows, max_distance, shard_size).select("doc_id", "component_id"), zip(ids, expected))
 
