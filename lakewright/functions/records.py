@@ -1,9 +1,9 @@
 """Typed access to a record, whose fields are whatever its producer sent.
 
 A record is a struct of ``text``, a map from each top-level name to its value (a string unchanged,
-anything else as JSON text in which numbers keep their digits), and ``json``, the object as it was sent. That is null for CSV, where every
-value is a string. Names are case-sensitive. A value that does not fit the wanted type reads as null
-and never affects another field.
+anything else as JSON text in which numbers keep their digits), and ``json``, the object as it was sent.
+That is null for CSV, where every value is a string. Names are case-sensitive. A value that does not fit
+the wanted type reads as null and never affects another field.
 """
 
 import math

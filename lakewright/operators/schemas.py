@@ -96,9 +96,10 @@ def rescue_records(records: DataFrame, expected: str) -> DataFrame:
 
     def uncast(field: T.StructField) -> Column:
         value = typed_field("record", field)
-        return F.when(sent_as_string("record", field.name), value) if isinstance(field.dataType, T.StringType) else value
+        is_text = isinstance(field.dataType, T.StringType)
+        return (F.when(sent_as_string("record", field.name), value) if is_text else value).alias(field.name)
 
-    rescued = with_rescue(records, {field.name: uncast(field).alias(field.name) for field in T.StructType.fromDDL(expected)})
+    rescued = with_rescue(records, {field.name: uncast(field) for field in T.StructType.fromDDL(expected)})
     rescued_data = F.expr("IF(record IS NULL, raw_line, rescued_data)")
     return rescued.withColumns({"is_corrupt": F.isnull("record"), "rescued_data": rescued_data}).drop("record")
 

@@ -107,12 +107,13 @@ def _later_fields(versions: DataFrame) -> list[Column]:
     stored = {field.name: field.dataType for field in versions.schema}
     [*plain, days] = StructType.fromDDL("channel string, language string, gift boolean, qty bigint, days bigint")
     found = [
-        F.col(field.name) if stored.get(field.name) == field.dataType else inferred_field("record", field).alias(field.name)
+        (F.col(field.name) if field in versions.schema.fields else inferred_field("record", field)).alias(field.name)
         for field in plain
     ]
     # A delivery with a member that its column lacks is rescued whole, so its column may be null.
     in_column = ["delivery.days"] if days in getattr(stored.get("delivery"), "fields", ()) else []
-    return [*found, F.coalesce(*in_column, inferred_field(member_record("record", "delivery"), days)).alias("delivery_days")]
+    in_payload = inferred_field(member_record("record", "delivery"), days)
+    return [*found, F.coalesce(*in_column, in_payload).alias("delivery_days")]
 
 
 def evolved_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def onboarded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, files = Lake.scratch(spark), read_table(spark, data_dir, "landing_files")
     save_datasets(lake, _UNDECLARED_DATASETS)
     datasets = active_datasets(lake)
-    run_together(spark, **{name: partial(columns.load_typed, lake, dataset, files) for name, dataset in datasets.items()})
+    run_together(spark, **{name: partial(columns.load_typed, lake, each, files) for name, each in datasets.items()})
     return stack(
         columns.profile_fields(lake, dataset).select(F.lit(name).alias("dataset_id"), "*")
         for name, dataset in datasets.items()

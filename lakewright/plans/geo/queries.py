@@ -213,7 +213,8 @@ def device_signal(spark: SparkSession, data_dir: str, today: date = REPORTING_DA
 
     An event's last arrival is the one that is kept, so earlier arrivals can be skipped in the scan.
     """
-    recent = read_table(spark, data_dir, "network_events").where(F.col("source_modified") >= start_of(today - days * DAY))
+    is_recent = F.col("source_modified") >= start_of(today - days * DAY)
+    recent = read_table(spark, data_dir, "network_events").where(is_recent)
     sites = read_table(spark, data_dir, "cell_sites")
     return segments.device_signal(events.clean_events(recent), current_pois(spark, data_dir), sites, today, days)
 

@@ -34,7 +34,8 @@ def route_messages(messages: DataFrame, routes: DataFrame, *carried: str) -> Dat
     """Add each message's target, business key and operation, or the quarantine_reason why it has none."""
     key_fields = F.split(F.trim("business_key_cols"), " *, *").alias("key_fields")
     active = routes.where("is_active").select("topic", "target_table", "scd_type", key_fields)
-    routed = lookup(messages.select(*MESSAGE_ID, "msg_ts", "msg_value", "ingest_date", *carried), active, ["topic"], MESSAGE_ID)
+    envelopes = messages.select(*MESSAGE_ID, "msg_ts", "msg_value", "ingest_date", *carried)
+    routed = lookup(envelopes, active, ["topic"], MESSAGE_ID)
     routed = routed.withColumn("payload", F.when(F.isnotnull("target_table"), utf8_text("msg_value")))
     reading = F.struct(
         F.transform("key_fields", lambda name: field_text("record", name)).alias("key"),

@@ -26,13 +26,14 @@ _ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "amount",
 
 def _routed(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
     own = messages.where(F.col("topic").isin([route.topic for route in routes]))
-    return multiplexer.accepted_changes(multiplexer.route_messages(own, settings_table(own.sparkSession, routes, Route)))
+    route_rows = settings_table(own.sparkSession, routes, Route)
+    return multiplexer.accepted_changes(multiplexer.route_messages(own, route_rows))
 
 
 def accepted_changes(
     spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES, wanted: Column | str = "true"
 ) -> DataFrame:
-    """What the multiplexer holds for some routes, computed directly from the messages that the scan finds ``wanted``."""
+    """What the multiplexer holds for some routes, computed directly from the ``wanted`` messages."""
     return _routed(landing.distinct_messages(read_table(spark, data_dir, "topic_messages").where(wanted)), routes)
 
 

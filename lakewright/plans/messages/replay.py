@@ -47,6 +47,7 @@ def replay_dead_letters(lake: Lake) -> int:
             table.append(recovered)
         run_routing_job(lake).raise_failures()
 
-        verdicts = judged.selectExpr(*MESSAGE_ID, "old_reason", "quarantine_reason AS new_reason", "now() AS replayed_ts")
+        marks = "old_reason", "quarantine_reason AS new_reason", "now() AS replayed_ts"
+        verdicts = judged.selectExpr(*MESSAGE_ID, *marks)
         replay_verdicts(lake).replace_keys(verdicts.select(*MESSAGE_ID), verdicts)
     return count

@@ -159,7 +159,8 @@ def load_bronze(lake: Lake, files: DataFrame) -> int:
                 files=partial(loaded.record, new.files.select("file_path", "modified_ts", error.alias("error")), batch),
                 lines=partial(corrupt_lines(lake).append, corrupt, batch),
             )
-            bronze.append_after(account, evolved(lake, bronze, lines.where("corrupt_line IS NULL").drop("corrupt_line")), batch)
+            sound = lines.where("corrupt_line IS NULL").drop("corrupt_line")
+            bronze.append_after(account, evolved(lake, bronze, sound), batch)
     count = bronze.read([batch]).count()
     log.info("Loaded %d order lines", count)
     return count

@@ -75,7 +75,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_figures(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """Run the order job without and then with the last four days' files; after each, count and sum every name in SQL."""
+    """Run the order job without and then with the last four days' files; after each, total every name in SQL."""
     lake, prefix, figures = Lake.scratch(spark), f"lake{uuid4().hex[:8]}_", []
     files, masters = _order_files(spark, data_dir), read_table(spark, data_dir, "order_masters")
     for run_no, landed in enumerate([files.where(F.col("modified_ts") < start_of(today - 3 * DAY)), files], 1):

@@ -74,7 +74,7 @@ def register_views(lake: Lake, today: date) -> None:
 
 
 def publish_catalog(lake: Lake, today: date | None = None, prefix: str = "") -> None:
-    """Give the lake's tables and the three reporting views their ``sql_name``. Without ``today``, they follow the clock."""
+    """Give the lake's tables and the three views their ``sql_name``. Without ``today``, the views follow the clock."""
     lake.register_tables(prefix)
     values = {
         "curated": sql_name("gold.orders_curated", prefix),

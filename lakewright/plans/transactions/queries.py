@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakewright.functions.times import start_of, utc_date
 from lakewright.operators.history import with_intervals

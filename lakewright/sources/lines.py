@@ -64,7 +64,8 @@ class TextFiles:
             return files
         if "file_text" in files.columns:
             first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
-            return cls(files.withColumns({"file_size": F.octet_length("file_text").cast("long"), "first_line": first_line}))
+            size = F.octet_length("file_text").cast("long")
+            return cls(files.withColumns({"file_size": size, "first_line": first_line}))
         files = materialize(files)
         lines = materialize(_scanned(files))
         return cls(materialize(_with_first_line(files, lines)), lines)
@@ -86,8 +87,8 @@ class TextFiles:
         Where is_text is false, raw_line has U+FFFD for the invalid bytes. ``of_file`` adds columns that
         are computed once per file.
         """
-        carried = ["file_path", "modified_ts", *of_file]
-        return self._numbered(self.files.select("*", *[value.alias(name) for name, value in of_file.items()]), carried).select(
+        files = self.files.select("*", *[value.alias(name) for name, value in of_file.items()])
+        return self._numbered(files, ["file_path", "modified_ts", *of_file]).select(
             F.col("file_path").alias("source_file"),
             (F.col("index") + 1).alias("line_no"),
             "modified_ts",

@@ -74,7 +74,10 @@ class Csv:
             return F.transform(first, lambda _, index: F.concat(F.lit("_c"), index.cast("string")))
 
         def usable(names: Column) -> Column:
-            return F.transform(names, lambda name, at: F.when((name != "") & (F.array_position(names, name) > at), name))
+            def if_first(name: Column, index: Column) -> Column:
+                return F.when((name != "") & (F.array_position(names, name) > index), name)
+
+            return F.transform(names, if_first)
 
         return F.when(~F.col("first_line").contains("\r"), F.transform(F.array(first), usable)[0])
 
@@ -143,7 +146,8 @@ def with_parquet_check(files: DataFrame) -> DataFrame:
         folder, _, name = location.rpartition("/")
         return Folder(spark, folder).ends_with(name, b"PAR1")
 
-    checks = literal_table(spark, [(path, is_whole(path)) for path in locations(files)], "location string, whole boolean")
+    verdicts = [(path, is_whole(path)) for path in locations(files)]
+    checks = literal_table(spark, verdicts, "location string, whole boolean")
     return files.join(checks, "location").withColumn("file_size", F.expr("IF(whole, file_size, NULL)")).drop("whole")
 
 

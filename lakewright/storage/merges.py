@@ -37,7 +37,8 @@ def upsert(table: SnapshotTable, newest: DataFrame, order: Sequence[str], stored
             newest = materialize(newest)
             stored = table.find(newest.select(*keys))
         matched = join_on(newest, stored.select(*keys, F.struct(*order).alias("_stored"), DATA_FILE), keys, "left")
-        winners = materialize(matched.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).drop("_stored"))
+        is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
+        winners = materialize(matched.where(is_newer).drop("_stored"))
         if not winners.isEmpty():
             table.replace_keys(winners.select(*keys), winners.drop(DATA_FILE), found=winners)
 
@@ -119,7 +120,8 @@ class ChangeTarget:
         first_day, low, high = touched.agg(utc_date(F.min("_since")), F.min(key), F.max(key)).first()
         if first_day is None:
             return
-        in_reach = self.table.read(with_files=True).where(key.between(low, high) & (F.col("eff_to") >= start_of(first_day)))
+        still_valid = F.col("eff_to") >= start_of(first_day)
+        in_reach = self.table.read(with_files=True).where(key.between(low, high) & still_valid)
         affected = materialize(self._of_keys(in_reach.drop("file_bytes"), touched).where("eff_to >= _since"))
         starts = affected.where("eff_from < _since").drop("_since", DATA_FILE, *_VERSION_COLUMNS)
         replayed = self._versions(stack([changes, starts, self._overtaken(touched, starts, first_day, batch)]))

@@ -63,7 +63,11 @@ def partition_of(data_file: str) -> str:
 
 class _ParquetTable:
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), changed: Callable[[], None] = lambda: None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        changed: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.path = path
@@ -149,7 +153,7 @@ class AppendTable(_ParquetTable):
         return batch
 
     def append_after(self, step: Callable[[], object], rows: DataFrame, batch: str) -> None:
-        """Write rows before a step but show them only after it. A repeated batch keeps the rows of its first attempt."""
+        """Write rows before a step but show them only after it. A repeated batch keeps its first attempt's rows."""
         if not self.has_batch(batch):
             held = f"_held/{batch}"
             if not self._folder.has(held):
@@ -193,7 +197,7 @@ class SnapshotTable(_ParquetTable):
         self.keys = tuple(keys)
 
     def _write(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> list[str]:
-        """Write new partition folders and return them. With an ``order``, rows are sorted in the tasks that have them."""
+        """Write new partition folders and return them. With an ``order``, rows are sorted where they are."""
         rows, folder, columns = self._writable(rows), f"{BATCH}={new_batch_name()}", [*self.partition_by, _KEY_RANGE]
         for name in self._text_partitions(rows.schema):
             is_long = F.octet_length(name) > _LONGEST_NAME_BYTES
@@ -223,7 +227,8 @@ class SnapshotTable(_ParquetTable):
         partitions = pointer["partitions"] if partitions is None else partitions
         long = [name for name in self.partition_by if any(f"/{name}={_LONG_TEXT}/" in folder for folder in partitions)]
         in_files = [T.StructField(f"_long_{name}", T.StringType()) for name in long]
-        columns = [f"coalesce(`_long_{name}`, `{name}`) AS `{name}`" if name in long else f"`{name}`" for name in schema.names]
+        restored = {name: f"coalesce(`_long_{name}`, `{name}`) AS `{name}`" for name in long}
+        columns = [restored.get(name, f"`{name}`") for name in schema.names]
         if with_files:
             path, size = ("_metadata.file_path", "_metadata.file_size") if partitions else ("''", "0L")
             columns += [f"{path} AS {DATA_FILE}", f"{size} AS file_bytes"]
@@ -256,7 +261,9 @@ class SnapshotTable(_ParquetTable):
         with self.write_lock:
             self._describe(_POINTER, rows.schema, partitions=self._write(rows, order=()))
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, order: Sequence[ColumnOrName] = ()
+    ) -> None:
         """Exchange some partition folders for new rows in one step, creating or widening the table as needed."""
         with self.write_lock:
             kept = []

@@ -42,7 +42,8 @@ def test_feeds_load_once_per_day_widen_and_fail_alone(spark, lake, tmp_path):
 
 def test_ordinary_deliveries_load_with_the_default_options_each_file_once(spark, lake, tmp_path):
     def ingest(day: int) -> dict[str, int]:
-        return feeds.ingest_feeds(lake, feeds.standard_feeds(str(tmp_path / "in"))[1:3], date(2025, 6, day)).raise_failures()
+        poles_and_cable = feeds.standard_feeds(str(tmp_path / "in"))[1:3]
+        return feeds.ingest_feeds(lake, poles_and_cable, date(2025, 6, day)).raise_failures()
 
     write_file(tmp_path / "in/poles/a.csv", f'{HEADER}\r\n"a ""x"", b",1,2,3.5,s\r\n')
     write_file(tmp_path / "in/poles/b.csv", 'height,cost_amount,asset_id\n9,4,"two\nlines"')
@@ -59,7 +60,8 @@ def test_ordinary_deliveries_load_with_the_default_options_each_file_once(spark,
 
 def test_a_very_long_category_reaches_gold(lake):
     category = "c" * 300
-    attribution.build_attribution(lake, lines({"asset_category": category}), source("cost_centres"), source("supplier_terms"), 2025)
+    billed = lines({"asset_category": category})
+    attribution.build_attribution(lake, billed, source("cost_centres"), source("supplier_terms"), 2025)
     assert values(attribution.attributed_costs(lake).read(), "asset_category") == [category]
 
 

@@ -66,7 +66,8 @@ def test_event_files_are_ingested_once_across_restarts(lake, tmp_path):
 
 
 def test_bronze_accounts_for_every_line_and_field(lake, tmp_path):
-    write_file(tmp_path / "in/a.json", b'{"event_id":"a","probe":1.50,"latitude":"x"}\n{"event_id":"\xff"}\n{"event_id":"b"}')
+    lines = [b'{"event_id":"a","probe":1.50,"latitude":"x"}', b'{"event_id":"\xff"}', b'{"event_id":"b"}']
+    write_file(tmp_path / "in/a.json", b"\n".join(lines))
     write_file(tmp_path / "in/empty.json", "")
     events.ingest_event_files(lake, str(tmp_path / "in"), drain=True).awaitTermination()
     assert_rows(

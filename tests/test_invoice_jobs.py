@@ -65,7 +65,8 @@ def test_a_folder_of_digital_scanned_and_broken_documents(lake, tmp_path):
     write_file(tmp_path / "inbox/empty.pdf", json.dumps(contents["digital.PDF"]))
     retried = standard_fields.extract_folder(lake, str(tmp_path / "inbox"), JSON_CODECS)
     assert sorted(values(retried, "status")) == ["FAILED", "FAILED", "SUCCESS"]
-    assert sorted(values(standard_fields.failed_invoices(lake).read(), "file_path")) == ["smudged.pdf", "unopenable.pdf"]
+    still_failed = values(standard_fields.failed_invoices(lake).read(), "file_path")
+    assert sorted(still_failed) == ["smudged.pdf", "unopenable.pdf"]
 
 
 def test_pages_are_numbered_and_a_bad_file_gives_its_error():

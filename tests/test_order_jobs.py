@@ -43,7 +43,7 @@ def test_a_delivery_cannot_leave_the_landing_folder(lake, tmp_path):
 
 def test_the_caller_may_supply_the_file_system(lake, tmp_path):
     files, elsewhere = frame("file_path string, content binary", ("a.pgp", b"x")), str(tmp_path / "elsewhere")
-    delivery.land_decrypted(lake, files, str(tmp_path / "landing"), TODAY, bytes, lambda _: (LocalFileSystem(), elsewhere))
+    delivery.land_decrypted(lake, files, str(tmp_path / "in"), TODAY, bytes, lambda _: (LocalFileSystem(), elsewhere))
     assert (tmp_path / "elsewhere/2025/06/15/a").read_bytes() == b"x"
 
 

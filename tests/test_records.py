@@ -49,7 +49,8 @@ def test_only_one_whole_json_object_is_a_record():
         ),
     ]
     corrupt += ['{"a":1}],"items":[{"b":2}', '{"a":1}],[{"b":2}']
-    corrupt += ['{"order_id":"A"}]],"x":[[1', '{"a":1}],"x":[1', '{"a":1},{"":""}]}', '{1.5:2}', '{"a":01.5}', '{"a":1.}']
+    corrupt += ['{"order_id":"A"}]],"x":[[1', '{"a":1}],"x":[1', '{"a":1},{"":""}]}']
+    corrupt += ["{1.5:2}", '{"a":01.5}', '{"a":1.}']
     whole = ["{}", ' {"a":1} ', '{"a":1,"a":2}', '{"found":[],"fault":"x","is_whole":false}']
     assert_rows(
         json_records(*corrupt, *whole).where("record IS NOT NULL").select("raw_line"), [(line,) for line in whole]
@@ -120,7 +121,8 @@ def test_a_misfit_spoils_no_other_field():
 def test_numbers_keep_their_digits():
     numbers = ["12345678.5", "12345678901234567890.12", "1.10", "1.1", "1e400", "-0", "2E+3", '[0.10,{"1.50":"2.50"}]']
     records = json_records(*[f'{{"text":"a \\" 1.0, \\\\","n" : {number} }}' for number in numbers])
-    assert ordered_rows(conform_records(records, "n string, text string"), "n", "text") == [(n, 'a " 1.0, \\') for n in numbers]
+    conformed = conform_records(records, "n string, text string")
+    assert ordered_rows(conformed, "n", "text") == [(n, 'a " 1.0, \\') for n in numbers]
     assert values(rescue_records(records, "text string"), "rescued_data") == [f'{{"n":{n}}}' for n in numbers]
     assert len(set(values(records.select(content_hash("record", ignoring=""))))) == len(numbers) - 1
 

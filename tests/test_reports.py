@@ -43,7 +43,8 @@ def places(tmp_path_factory) -> str:
     deliver(folder, "poi_staging", *rows)
     deliver(folder, "cell_sites", {"cell_site_id": "s2", **HERE}, {"cell_site_id": "s1", **HERE})
     dates = {"start_date": APRIL, "end_date": date(2025, 4, 2), "run_date": TODAY}
-    deliver(folder, "campaigns", {"campaign_id": "c", "target_segments": ["retail_visitor"], "is_active": True, **dates})
+    campaign = {"campaign_id": "c", "target_segments": ["retail_visitor"], "is_active": True}
+    deliver(folder, "campaigns", campaign | dates)
     return str(folder)
 
 
@@ -72,7 +73,8 @@ def test_current_pois_date_from_their_last_change(spark, places):
 
 
 def test_a_device_is_new_only_on_its_first_day_within_the_campaign(spark, places):
-    assert_rows(geo.campaign_daily_reach(spark, places), [("c", APRIL, 1, 1, 1, 1), ("c", date(2025, 4, 2), 2, 2, 1, 2)])
+    expected = [("c", APRIL, 1, 1, 1, 1), ("c", date(2025, 4, 2), 2, 2, 1, 2)]
+    assert_rows(geo.campaign_daily_reach(spark, places), expected)
 
 
 @pytest.fixture(scope="module")
@@ -128,7 +130,7 @@ def test_routes_without_traffic_and_topics_without_routes_are_listed(spark, topi
 
 def billed(folder, *lines: dict) -> str:
     """Bills of 2024 from suppliers whose benchmark is 10 a line."""
-    usual = {"asset_category": "poles", "asset_id": "a", "billing_period": "2024-12", "supplier_id": "s", "quantity": 1.0}
+    usual = dict(asset_category="poles", asset_id="a", billing_period="2024-12", supplier_id="s", quantity=1.0)
     deliver(folder, "cost_feed", *[{"line_id": number, **usual, **line} for number, line in enumerate(lines)])
     deliver(folder, "supplier_terms", *[{"supplier_id": name, "benchmark_rate_per_unit": 10.0} for name in "rs"])
     deliver(folder, "cost_centres", {"region": "north", "asset_category": "poles", "cost_centre_id": "c"})
@@ -186,7 +188,7 @@ def test_anomalies_go_by_signed_score_and_start_in_2023(spark, tmp_path):
 
 def test_the_top_tenth_of_21_cells_is_three_and_touching_ones_form_a_zone(spark, tmp_path):
     dear = {0: 9.0, 1: 8.0, 3: 7.0, 4: 7.0, 20: None}
-    lines = [{"latitude": 0.0, "longitude": step * REGIONAL_STEP, "cost_amount": dear.get(step, 1.0)} for step in range(21)]
+    lines = [{"latitude": 0.0, "longitude": n * REGIONAL_STEP, "cost_amount": dear.get(n, 1.0)} for n in range(21)]
     folder = billed(tmp_path, *lines, {"cost_amount": 99.0})
     cells = costs.cost_map(spark, folder).where("cell_resolution = 7")
     ranks = {row[0]: row[1:] for row in ordered_rows(cells, "cell_id", "cost_rank", "cost_decile")}
@@ -226,6 +228,7 @@ def test_the_catalog_shows_what_has_landed_after_each_run(spark, data_root):
         landed = f"landed AS (FROM landing_files WHERE modified_ts < TIMESTAMPTZ '{until} 00:00:00+00')"
         for name, figure in stated.items():
             total, _, query = figure.partition(" FROM ")
-            sql = f"WITH {landed} SELECT count(*), {total} FROM ({cross_check_sql(query).replace('landing_files', 'landed')})"
+            rows = cross_check_sql(query).replace("landing_files", "landed")
+            sql = f"WITH {landed} SELECT count(*), {total} FROM ({rows})"
             expected.append((run_no, name, *run_sql(sql, data_dir)[1][0]))
     assert_rows(orders.catalog_figures(spark, str(data_dir)).drop("object_kind"), expected)

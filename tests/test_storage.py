@@ -125,7 +125,8 @@ def test_sql_sees_the_current_rows_and_later_columns(spark, lake):
     upsert(table, frame(ROW, (1, "b", 2)), ["version"])
     upsert(table, frame(f"{ROW}, colour string", (3, "b", 1, "red")), ["version"])
     lake.append_table("bronze.log").append(frame(ROW, (9, None, 1)))
-    assert_rows(spark.sql("SELECT * FROM test_silver_rows"), [(1, "b", 2, None), (2, "007", 1, None), (3, "b", 1, "red")])
+    expected = [(1, "b", 2, None), (2, "007", 1, None), (3, "b", 1, "red")]
+    assert_rows(spark.sql("SELECT * FROM test_silver_rows"), expected)
     assert values(spark.sql("SELECT id FROM test_bronze_log")) == [9]
 
 
@@ -151,7 +152,8 @@ def test_deduplication_opens_only_the_batches_of_its_own_days(lake):
     table, days = lake.append_table("seen", "day"), [date(2025, 6, 1), date(2025, 6, 2)]
     for number, day in enumerate(days):
         append_unseen(table, frame("id int, day date", (number, day)), ["id"], "day", f"batch{number}")
-    assert values(append_unseen(table, frame("id int, day date", (1, days[1]), (2, days[1])), ["id"], "day", "last")) == [2]
+    offered = frame("id int, day date", (1, days[1]), (2, days[1]))
+    assert values(append_unseen(table, offered, ["id"], "day", "last")) == [2]
     assert "(2 paths)" in physical_plan(read_days(table, "day", days[1:]))
 
 
