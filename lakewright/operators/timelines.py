@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import floor_time
+from lakewright.operators.joins import lookup
 from lakewright.operators.rows import stack
+from lakewright.runtime.scratch import materialize
 
 SLICE = timedelta(minutes=10)
 
@@ -79,21 +81,19 @@ def greatest_before(
 def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Add ``version``: a struct of the history row that was valid at each fact's time, or null.
 
-    Versions of a key must not overlap. Facts and versions are sorted into one timeline instead of
-    being paired, so a key with very many of both costs their sum, not their product.
+    Versions of a key must not overlap. A fact meets only the versions of its own time slice: those that
+    open in it, and the one that reaches into it, which is found on a timeline of slices. The facts
+    themselves are in no window, so a burst of one key, even at one instant, is split like any hot key.
     """
-    details = [name for name in versions.columns if name not in (*keys, "eff_from")]
-    timeline = stack(
-        [
-            facts.withColumns({"_at": F.col(at), "_is_fact": F.lit(True)}),
-            versions.dropna(subset=list(keys)).select(
-                *keys,
-                F.col("eff_from").alias("_at"),
-                F.lit(False).alias("_is_fact"),
-                F.struct("eff_from", *details).alias("_opened"),
-            ),
-        ]
-    )
-    matched = greatest_before(timeline, keys, "_at", ["_is_fact"], F.col("_opened"), "version").where("_is_fact")
-    still_valid = F.coalesce(F.col(at) < F.col("version.eff_to"), F.lit(True))
-    return matched.select(*facts.columns, F.when(still_valid, F.col("version")).alias("version"))
+    version = F.struct("eff_from", *[name for name in versions.columns if name not in (*keys, "eff_from")])
+    opened = versions.dropna(subset=list(keys)).select(*keys, F.col("eff_from").alias("_at"), version.alias("version"))
+    opened = materialize(opened.withColumn("_start", floor_time("_at", SLICE)))
+    sliced = materialize(facts.withColumn("_start", floor_time(at, SLICE)))
+
+    starts = sliced.select(*keys, "_start", F.col("_start").alias("_at")).distinct()
+    timeline = stack([starts, opened]).withColumn("_opens", F.isnotnull("version"))
+    earlier = greatest_before(timeline, keys, "_at", ["_opens"], F.col("version"), "_earlier")
+    reaching_in = earlier.where("NOT _opens AND _earlier IS NOT NULL").withColumn("version", F.col("_earlier"))
+    candidates = materialize(stack([opened, reaching_in]).select(*keys, "_start", "version"))
+    is_valid = (F.col(at) >= F.col("version.eff_from")) & F.coalesce(F.col(at) < F.col("version.eff_to"), F.lit(True))
+    return lookup(sliced, candidates, [*keys, "_start"], facts.columns, condition=is_valid).drop("_start")
