@@ -193,6 +193,13 @@ def log_file_drift(lake: Lake, folder: str, dataset: str, day: date) -> DataFram
     return drift.log_drift(lake, ingestion.dataset_records(files, settings), f"{dataset}-{day}")
 
 
+def archive_dataset(lake: Lake, folder: str, dataset: str, day: date) -> None:
+    """Append a dataset's files of one day to a table with a text column for every field that has ever occurred."""
+    settings = datasets.find_dataset(lake, dataset)
+    files = ingestion.landed_files(lake, folder, settings).where(utc_date("modified_ts") == day)
+    drift.append_widening(lake, settings, files, f"files-{day}")
+
+
 def merge_datasets(lake: Lake, dataset: str = "") -> None:
     """Merge the bronze table of one dataset, or of all active ones, into its target."""
     if dataset:

@@ -1,5 +1,7 @@
 """The eight fields that most invoices label in the same way, and the batch job that extracts them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from lakewright.functions.columns import ColumnOrName
 from lakewright.functions.times import utc_date
 from lakewright.operators.rows import computed_once
 from lakewright.plans.invoices.documents import Codecs, is_scan, read_new_documents, whole_text
+from lakewright.runtime.concurrency import run_together
 from lakewright.runtime.scratch import materialize
 from lakewright.storage.lake import Lake
 from lakewright.storage.tables import AppendTable, SnapshotTable
@@ -71,8 +74,12 @@ def extract_batch(lake: Lake, documents: DataFrame, batch: str | None = None) ->
     """Read documents once, append the successes to their table, bring the failures up to date, and return both."""
     results, now = materialize(extract_documents(documents)), F.current_timestamp()
     stamped = results.withColumns({"extracted_at": now, "ingest_date": utc_date(now)})
-    failed_invoices(lake).replace_keys(results.select("file_path"), stamped.where("status = 'FAILED'"))
-    extracted_invoices(lake).append(stamped.where("status = 'SUCCESS'"), batch)
+    has_failed = F.col("status") == "FAILED"
+    run_together(
+        lake.spark,
+        failed=partial(failed_invoices(lake).replace_keys, results.select("file_path"), stamped.where(has_failed)),
+        extracted=partial(extracted_invoices(lake).append, stamped.where(~has_failed), batch),
+    )
     return results
 
 
