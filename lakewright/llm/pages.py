@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName
-from lakewright.llm.arrays import whole_text
+from lakewright.llm.arrays import offsets_of, whole_text
 
 # HTML elements by the part they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -145,7 +145,9 @@ class _LineReader(HTMLParser):
         element = _Element(tag, given.get("class") or "", parent, len(self.lines))
         element.in_article = parent.in_article or tag == "article"
         element.in_main = parent.in_main or tag == "main" or given.get("role") == "main"
-        words = _label_words(label) if label and tag not in ("body", "main") else set()
+        # A heading's id repeats its words, and classes inside code colour the syntax.
+        names_itself = tag not in ("body", "main", *_HEADINGS) and not (self._depths["pre"] or self._depths["code"])
+        words = _label_words(label) if label and names_itself else set()
         is_page_header = (tag == "header" or "header" in words) and not (element.in_article or element.in_main)
         element.is_furniture = tag in _FURNITURE_BLOCKS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words)
         style = (given.get("style") or "").replace(" ", "").lower()
@@ -177,15 +179,29 @@ class _LineReader(HTMLParser):
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
 
 
+def _layout_wrappers(page: _LineReader, chars: np.ndarray) -> set[_Element]:
+    """The elements that hold the content whatever they call themselves, such as a form around the whole page.
+
+    They lie around the main part or an article's headline, or around any headline and most of the text.
+    """
+
+    def around(inner: Iterator[_Element]) -> set[_Element]:
+        found: set[_Element] = set()
+        for element in inner:
+            found.update(list(takewhile(lambda above: above not in found, element.lineage())))
+        return found
+
+    before = offsets_of(chars)
+    headed = around(element for element in page.elements if element.tag == "h1")
+    parts = [element for element in headed if element.tag != "header" and element.size > 2]
+    large = {element for element in parts if before[element.stop] - before[element.first] > before[-1] / 2}
+    return large | around(e for e in page.elements if e.tag == "main" or e.tag == "h1" and e.in_article)
+
+
 def _eligible(page: _LineReader) -> np.ndarray:
     """The lines that the markup does not rule out: no furniture, and inside the article or main part, if any."""
-    wrappers: set[_Element] = set()
-    for element in page.elements:
-        if element.tag == "main" or element.tag == "h1" and element.in_article:
-            for above in element.lineage():
-                if above in wrappers:
-                    break
-                wrappers.add(above)
+    chars = np.array([line.plain_chars for line in page.lines])
+    wrappers = _layout_wrappers(page, chars)
     for element in page.elements[1:]:
         is_comment = element.tag == "article" and element.parent.in_article
         is_marked = (element.is_furniture or is_comment) and element not in wrappers
@@ -194,7 +210,6 @@ def _eligible(page: _LineReader) -> np.ndarray:
     if (in_main := eligible & [line.block.in_main for line in page.lines]).any():
         eligible = in_main
     in_article = eligible & [line.block.in_article for line in page.lines]
-    chars = np.array([line.plain_chars for line in page.lines])
     has_headline = any(element.tag == "h1" for element in wrappers)
     return in_article if has_headline or chars @ in_article >= _LEAST_ARTICLE_SHARE * (chars @ eligible) else eligible
 

@@ -37,6 +37,8 @@ LAYOUTS = {
     "interrupted": "<article>"
     + BODY.replace("<h2>", f'<div class=ad-slot>{OTHER}</div><script>"</p>"</script><!--x-->{LINKS}<p hidden>x<h2>'),
     "wrapped in a form": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav><main>{BODY}</main></div></form>',
+    "misleading names": f"""<div class=content-sidebar-wrap><div>{BODY.replace("<h2>", "<h2 id=related-news>")}</div>
+        <div class=sidebar>{OTHER}</div></div>""",
     "comments in the same box": f"""<div class=k><div class=t>Open late today.</div>{BODY}
         <div class=c><h3>2 replies</h3>{f'<div class=d><b>reader</b><p>{OTHER}</p></div>' * 2}</div></div>""",
     "a division per paragraph": "<div><div class=n>We use biscuits.</div>"
