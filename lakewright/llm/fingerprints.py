@@ -20,7 +20,8 @@ from lakewright.functions.columns import ColumnOrName, as_column
 LANES = 128
 
 _MODULUS = 2**32
-_DIGITS_PER_WORD = 8
+# A digest is read as 64-bit words. This mask keeps one digit in each half, so that one addition serves two lanes.
+_WORD_DIGITS, _DIGIT_PAIR = 16, 0x0000000F_0000000F
 
 
 def _wrapped(total: Column) -> Column:
@@ -28,17 +29,30 @@ def _wrapped(total: Column) -> Column:
     return (F.pmod(total + _MODULUS // 2, F.lit(_MODULUS)) - _MODULUS // 2).cast("int")
 
 
-def _words(digest: Column) -> Column:
-    starts = range(1, LANES, _DIGITS_PER_WORD)
-    return F.array(*[F.conv(F.substring(digest, start, _DIGITS_PER_WORD), 16, 10).cast("long") for start in starts])
+def _lane_pairs(digest: Column) -> Column:
+    def pairs(word: Column) -> Column:
+        return F.array(*[F.shiftright(word, shift).bitwiseAND(_DIGIT_PAIR) for shift in range(28, -1, -4)])
 
+    words = [F.conv(F.substring(digest, start, _WORD_DIGITS), 16, -10) for start in range(1, LANES, _WORD_DIGITS)]
+    return F.flatten(F.transform(F.array(*words).cast("array<bigint>"), pairs))
 
-def _add_paragraph(totals: Column, words: Column) -> Column:
-    def add(total: Column, lane: Column) -> Column:
-        shifted = F.call_function("shiftright", words[F.shiftright(lane, 3)], 28 - 4 * lane.bitwiseAND(7))
-        return total + 2 * shifted.bitwiseAND(15) - 15
 
-    return F.transform(totals, add)
+def _add_paragraph(sums: Column, pairs: Column) -> Column:
+    added = F.zip_with(sums["pairs"], pairs, lambda total, pair: total + pair)
+    return F.struct(added.alias("pairs"), (sums["paragraphs"] + 1).alias("paragraphs"))
+
+
+def _lanes(sums: Column) -> Column:
+    """The digit sums in the digest's order, centred."""
+
+    def of_word(pairs: Column) -> Column:
+        upper = F.transform(pairs, lambda pair: F.shiftright(pair, 32))
+        return F.concat(upper, F.transform(pairs, lambda pair: pair % _MODULUS))
+
+    half = _WORD_DIGITS // 2
+    words = F.array(*[F.slice(sums["pairs"], start, half) for start in range(1, LANES // 2, half)])
+    digit_sums = F.flatten(F.transform(words, of_word))
+    return F.transform(digit_sums, lambda total: _wrapped(2 * total - 15 * sums["paragraphs"]))
 
 
 def fingerprint(text: ColumnOrName) -> Column:
@@ -49,8 +63,10 @@ def fingerprint(text: ColumnOrName) -> Column:
     texts have equal fingerprints, whatever else their rows hold.
     """
     paragraphs = F.array_remove(F.split(F.coalesce(as_column(text), F.lit("")), "\n"), "")
-    hashed = F.transform(F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 512)), _words)
-    return F.transform(F.aggregate(hashed, F.array_repeat(F.lit(0).cast("long"), LANES), _add_paragraph), _wrapped)
+    hashed = F.transform(F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 512)), _lane_pairs)
+    zero = F.lit(0).cast("long")
+    nothing = F.struct(F.array_repeat(zero, LANES // 2).alias("pairs"), zero.alias("paragraphs"))
+    return F.aggregate(hashed, nothing, _add_paragraph, _lanes)
 
 
 def _updated(known: ColumnOrName, paragraphs: ColumnOrName, step: Callable[[Column, Column], Column]) -> Column:
@@ -68,7 +84,7 @@ def delete_paragraphs(known: ColumnOrName, paragraphs: ColumnOrName) -> Column:
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """From 0 to 1: the cosine of two texts' paragraph counts, estimated within about 0.09. Equal fingerprints give 1."""
+    """From 0 to 1: the cosine of two texts' paragraph counts, give or take 0.09. Equal fingerprints give 1."""
     one, other = as_column(one), as_column(other)
 
     def dot(left: Column, right: Column) -> Column:
