@@ -195,10 +195,11 @@ class SnapshotTable(_ParquetTable):
     ):
         super().__init__(spark, path, partition_by, changed)
         self.keys = tuple(keys)
+        self._levels = (*self.partition_by, _KEY_RANGE) if keys else self.partition_by
 
     def _write(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> list[str]:
         """Write new partition folders and return them. With an ``order``, rows are sorted where they are."""
-        rows, folder, columns = self._writable(rows), f"{BATCH}={new_batch_name()}", [*self.partition_by, _KEY_RANGE]
+        rows, folder = self._writable(rows), f"{BATCH}={new_batch_name()}"
         for name in self._text_partitions(rows.schema):
             is_long = F.octet_length(name) > _LONGEST_NAME_BYTES
             short = F.when(is_long, _LONG_TEXT).otherwise(F.col(name))
@@ -207,12 +208,15 @@ class SnapshotTable(_ParquetTable):
             rows, order = rows.repartitionByRange(*self.partition_by, *self.keys), self.keys
         elif not order:
             rows = rows.hint("rebalance", *self.partition_by)
-        ranged = rows.withColumn(_KEY_RANGE, F.spark_partition_id()).sortWithinPartitions(*columns, *order)
-        ranged.write.partitionBy(*columns).parquet(self._folder / folder)
+        if self.keys:
+            rows = rows.withColumn(_KEY_RANGE, F.spark_partition_id())
+        if order:
+            rows = rows.sortWithinPartitions(*self._levels, *order)
+        rows.write.partitionBy(*self._levels).parquet(self._folder / folder)
         return self._partitions_of(folder)
 
     def _partitions_of(self, batch_folders: str) -> list[str]:
-        return self._folder.find(f"{batch_folders}/{'*=*/' * len(self.partition_by)}{_KEY_RANGE}=*")
+        return self._folder.find(batch_folders + "/*=*" * len(self._levels))
 
     def exists(self) -> bool:
         return self._folder.has(_POINTER.format(0))
