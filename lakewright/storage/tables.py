@@ -229,7 +229,8 @@ class SnapshotTable(_ParquetTable):
         pointer = self._newest(_POINTER)
         schema = T.StructType.fromJson(pointer["schema"])
         partitions = pointer["partitions"] if partitions is None else partitions
-        long = [name for name in self.partition_by if any(f"/{name}={_LONG_TEXT}/" in folder for folder in partitions)]
+        levels = {level for folder in partitions for level in folder.split("/")}
+        long = [name for name in self.partition_by if f"{name}={_LONG_TEXT}" in levels]
         in_files = [T.StructField(f"_long_{name}", T.StringType()) for name in long]
         restored = {name: f"coalesce(`_long_{name}`, `{name}`) AS `{name}`" for name in long}
         columns = [restored.get(name, f"`{name}`") for name in schema.names]
