@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column
+from lakewright.operators.joins import join_on, with_keys, without_keys
+from lakewright.operators.rows import latest, stack
 from lakewright.runtime.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _TURN = rf"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}"
+_MESSAGE = ("conv_id", "message_id")
+# Of rows that repeat a message id, the greatest in these columns counts.
+_PRECEDENCE = ("precedence", "role", "text")
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -30,22 +35,16 @@ def unescape(text: ColumnOrName) -> Column:
 def read_turns(formatted: ColumnOrName) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were before formatting."""
     roles, texts = (F.regexp_extract_all(formatted, F.lit(_TURN), group) for group in (1, 2))
-    return F.zip_with(roles, texts, lambda role, text: F.struct(F.url_decode(role).alias("role"), unescape(text).alias("text")))
+    return F.arrays_zip(F.transform(roles, F.url_decode).alias("role"), F.transform(texts, unescape).alias("text"))
 
 
 def texts_under_loss(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     """The original text of each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(as_column(formatted).substr(span["start"] + 1, span["length"])))
 
+    def cut(whole: Column) -> Column:
+        return F.transform(loss_spans, lambda span: whole.substr(span["start"] + 1, span["length"]).cast("string"))
 
-def turns_as_replies(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each message answers the one before.
-
-    Every row is a message, also a repeated one. Null turns come last, and equal turns go by role and text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    return F.transform(F.transform(F.array(as_column(formatted).cast("binary")), cut)[0], unescape)
 
 
 def _node(message_id: str) -> Column:
@@ -54,7 +53,7 @@ def _node(message_id: str) -> Column:
 
 
 def _jump_tables(replies: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Tables of each node's ancestor 1, 2, 4, ... steps up, by joining the last with itself; and the nodes with no root.
+    """Tables of each node's ancestor 1, 2, 4, ... steps up, each a self-join of the last; and the nodes with no root.
 
     Every doubling sheds a node as long as any has a root, so a table that does not shrink holds only cycles.
     """
@@ -75,7 +74,7 @@ def reply_paths(nodes: DataFrame) -> DataFrame:
     tree of depth ``d`` takes ``2 * log2(d)`` joins of keys alone.
     """
     known = nodes.select(F.col("node").alias("ancestor"))
-    replies = materialize(nodes.select("node", "ancestor").join(known, "ancestor", "left_semi").select("node", "ancestor"))
+    replies = materialize(nodes.join(known, "ancestor", "left_semi").select("node", "ancestor"))
     jumps, rootless = _jump_tables(replies)
     not_leaves = replies.select(F.col("ancestor").alias("node")).union(rootless).distinct()
     paths = nodes.join(not_leaves, "node", "left_anti").selectExpr("node AS leaf", "node", "0L AS height")
@@ -85,51 +84,95 @@ def reply_paths(nodes: DataFrame) -> DataFrame:
     return materialize(paths)
 
 
+def best_branches(replies: DataFrame, branches: int = 1) -> DataFrame:
+    """One row per message on each tree's best branches, from ``conv_id``, ``message_id``, ``parent_id`` and ``score``.
+
+    Returns ``conv_id``, ``message_id``, ``leaf_id``, ``branch_rank``, ``branch_score`` and ``height``. No text is read.
+    """
+    ancestor = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
+    keyed = replies.select(_node("message_id").alias("node"), ancestor.alias("ancestor"), "score")
+    nodes = materialize(latest(keyed, ["node"], ["score", "ancestor"]))
+    paths = reply_paths(nodes)
+    # Decimal sums do not depend on their order, so equal branches tie exactly.
+    mean = F.try_avg(F.col("score").try_cast("decimal(28, 9)")).cast("double")
+    scored = paths.join(nodes, "node").groupBy("leaf").agg(mean.alias("branch_score"), F.count("*").alias("depth"))
+    best_first = Window.partitionBy("leaf.conv_id").orderBy(F.desc("branch_score"), F.desc("depth"), "leaf.id")
+    chosen = scored.withColumn("branch_rank", F.row_number().over(best_first)).where(F.col("branch_rank") <= branches)
+    return paths.join(chosen, "leaf").selectExpr(
+        "leaf.conv_id", "node.id AS message_id", "leaf.id AS leaf_id", "branch_rank", "branch_score", "height"
+    )
+
+
+def _with_texts(members: DataFrame, texts: DataFrame, tree_rows: int) -> DataFrame:
+    """The members of branches with their role and text, partitioned by tree, for which texts are shuffled once.
+
+    A tree of more than ``tree_rows`` rows is first thinned, message by message, to its chosen branches.
+    """
+    place = F.struct("leaf_id", "branch_rank", "branch_score", "height")
+    places = materialize(members.groupBy(*_MESSAGE).agg(F.collect_list(place).alias("places")))
+    crowded = materialize(texts.groupBy("conv_id").count().where(F.col("count") > tree_rows).select("conv_id"))
+    thinned = join_on(latest(with_keys(texts, crowded), _MESSAGE, _PRECEDENCE), places, _MESSAGE, "left_semi")
+    together = stack([places, thinned, without_keys(texts, crowded)]).repartition("conv_id")
+    # A message's places sort just before the row that counts for it.
+    places_first = Window.partitionBy(*_MESSAGE).orderBy(F.isnull("places"), *map(F.desc, _PRECEDENCE))
+    matched = together.withColumn("places", F.lag("places").over(places_first))
+    return matched.select("conv_id", "role", "text", F.inline("places"))
+
+
 def _format(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     """One row per branch, from its turns. A turn's place in the text is the length of the turns above it."""
-    role = F.coalesce("role", F.lit(""))
-    parts = turns.withColumns(
-        {"head": F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")), "text": escape(F.coalesce("text", F.lit("")))}
-    )
-    from_root = Window.partitionBy("leaf").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("head") + F.length("text") + len(TURN_END)).over(from_root) - len(TURN_END)
-    span = F.struct((end - F.length("text")).cast("int").alias("start"), F.length("text").alias("length"))
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    head = F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))
+    from_root = Window.partitionBy("conv_id", "branch_rank").orderBy(F.desc("height"))
+    length = F.octet_length("text").alias("length")
+    end = F.sum(F.octet_length("head") + length + len(TURN_END)).over(from_root) - len(TURN_END)
+    span = F.struct((end - length).cast("int").alias("start"), length)
     written = F.struct(-F.col("height"), F.concat("head", "text", F.lit(TURN_END)).alias("written"))
     return (
-        parts.withColumn("span", F.when(role.isin(list(trained_roles)), span))
-        .groupBy("leaf", "branch_rank", "branch_score")
+        turns.withColumns({"head": head, "text": escape(text)})
+        .withColumn("span", F.when(role.isin(list(trained_roles)), span))
+        .groupBy("conv_id", "leaf_id", "branch_rank", "branch_score")
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(written))["written"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
-        .selectExpr("leaf.conv_id", "leaf.id AS leaf_id", "branch_rank", "branch_score", "n_turns", "text", "loss_spans")
     )
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",), tree_rows: int = 10_000
+) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of each tree, each formatted as one conversation.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
     ignored. Returns ``conv_id``, ``leaf_id``, ``branch_rank`` (from 1), ``branch_score``, ``n_turns``, ``text`` and
-    ``loss_spans``, the start and length in code points of each text of a trained role.
+    ``loss_spans``, the start and length in UTF-8 bytes of each text of a trained role.
 
-    A branch's score is the mean of its non-null scores; branches without any come last, and ties go to
+    A branch's score is the mean of its finite scores; branches without any come last, and ties go to
     the longer branch, then the smaller leaf id. A message whose parent is null or absent is a root.
     Messages in or below a cycle have no root and are on no path. Of rows that repeat a message id, the
     one with the greatest score, parent, role and text counts. Null roles and texts are empty, texts are
     never cut, and no rows give no rows. A tree may be of any size; only a single branch must fit in a row.
+    ``tree_rows`` decides only how the work is dealt.
     """
-    ancestor = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    keyed = messages.select(_node("message_id").alias("node"), ancestor.alias("ancestor"), score.alias("score"), "role", "text")
-    greatest_first = Window.partitionBy("node").orderBy(*map(F.desc, ("score", "ancestor", "role", "text")))
-    nodes = materialize(keyed.withColumn("copy", F.row_number().over(greatest_first)).where("copy = 1").drop("copy"))
+    texts = messages.select(*_MESSAGE, F.struct("score", "parent_id").alias("precedence"), "role", "text")
+    return _format(_with_texts(best_branches(messages, branches), texts, tree_rows), trained_roles)
 
-    paths = reply_paths(nodes)
-    # Decimal sums do not depend on their order, so equal branches tie exactly.
-    mean = F.try_avg(F.col("score").try_cast("decimal(28, 9)")).cast("double")
-    scored = paths.join(nodes, "node").groupBy("leaf").agg(mean.alias("branch_score"), F.count("*").alias("depth"))
-    best_first = Window.partitionBy("leaf.conv_id").orderBy(F.desc("branch_score"), F.desc("depth"), "leaf.id")
-    chosen = scored.withColumn("branch_rank", F.row_number().over(best_first)).where(F.col("branch_rank") <= branches)
-    return _format(paths.join(chosen, "leaf").join(nodes, "node"), trained_roles)
+
+def format_turns(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), tree_rows: int = 10_000) -> DataFrame:
+    """``format_reply_trees`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the one before.
+
+    Every row is a turn, also a repeated one. Null turns come last, and equal turns go by a hash of role
+    and text. That hash stands for the text while the paths are found.
+    """
+    content = F.xxhash64(F.isnull("role"), "role", "text")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "content")
+    chain = (
+        turns.select("conv_id", "turn", content.alias("content"))
+        .withColumn("message_id", F.struct(F.row_number().over(in_order).alias("place"), "content"))
+        .withColumns({"parent_id": F.lag("message_id").over(in_order), "score": F.lit(0.0)})
+    )
+    members = best_branches(chain).withColumn("message_id", F.col("message_id.content"))
+    texts = turns.select("conv_id", content.alias("message_id"), F.lit(0).alias("precedence"), "role", "text")
+    return _format(_with_texts(members, texts, tree_rows), trained_roles).drop("leaf_id", "branch_score")

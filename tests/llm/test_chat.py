@@ -6,14 +6,15 @@ from statistics import mean
 
 from lakewright.llm import chat
 from tests.llm.support import LONG_TEXT, with_clashes
-from tests.support import assert_rows, frame, ordered_rows, values
+from tests.support import frame, ordered_rows, values
 
 MESSAGE = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 
 
 def read_back(formatted):
     """Per tree and rank, the turns and the texts under the loss mask."""
-    rows = formatted.select("conv_id", "branch_rank", chat.read_turns("text"), chat.texts_under_loss("text", "loss_spans"))
+    under_loss = chat.texts_under_loss("text", "loss_spans")
+    rows = formatted.select("conv_id", "branch_rank", chat.read_turns("text"), under_loss)
     return {
         (conv_id, rank): ([(turn["role"], turn["text"]) for turn in turns], trained)
         for conv_id, rank, turns, trained in ordered_rows(rows)
@@ -40,7 +41,7 @@ def test_the_best_branches_equal_walking_up_from_every_leaf(no_broadcast):
         for tree, ranked in groupby(paths, lambda turns: turns[0][0])
         for rank, turns in zip((1, 2, 3), ranked)
     }
-    assert read_back(chat.format_reply_trees(frame(MESSAGE, *messages.values()), branches=3)) == expected
+    assert read_back(chat.format_reply_trees(frame(MESSAGE, *messages.values()), branches=3, tree_rows=80)) == expected
 
 
 def test_escaping_hides_markers_and_is_undone_exactly():
@@ -76,7 +77,10 @@ def test_odd_trees():
 
 
 def test_turns_become_a_chain_that_keeps_every_row():
-    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a"), (1, -2, None, None)]
-    chain = chat.turns_as_replies(with_clashes(frame("conv_id long, turn long, role string, text string", *rows)))
-    expected = [(1, None, None), (2, 1, "a"), (3, 2, "a"), (4, 3, "b"), (5, 4, "last")]
-    assert_rows(chain.select("message_id", "parent_id", "text"), expected)
+    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), *[(1, 7, "assistant", "a")] * 2, (1, -2, None, None)]
+    schema = "conv_id long, turn long, role string, text string"
+    formatted = read_back(chat.format_turns(with_clashes(frame(schema, *rows))))
+    (first, *tied, last), trained = formatted[1, 1]
+    assert (first, last, trained) == (("", ""), ("user", "last"), ["a", "a"])
+    assert sorted(tied) == [("assistant", "a"), ("assistant", "a"), ("user", "b")]
+    assert read_back(chat.format_turns(frame(schema, *reversed(rows)))) == formatted
