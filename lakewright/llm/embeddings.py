@@ -4,19 +4,20 @@ Unit vectors reach a cosine ``c`` exactly when they lie within ``epsilon = sqrt(
 their cells in a grid of that width on the leading principal axes. The sorted sequence is joined with
 itself recursively: a pair of intervals is dropped if their bounding boxes are more than epsilon apart,
 and split otherwise. A projection never lengthens a distance, so no link is lost. The upper levels of the
-recursion are Spark joins of boxes; each surviving pair of blocks goes on in one task.
+recursion are Spark joins of boxes; each surviving pair of blocks goes on in one task, to which only
+those vectors travel that lie within epsilon of the other block's box.
 
 How much is skipped depends on the data. Vectors that spread evenly over many axes are close on any few
 of them, and then most pairs of blocks have to be multiplied.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.components import Forest, components
@@ -64,28 +65,40 @@ def _in_grid_order(nodes: DataFrame, axes: np.ndarray, epsilon: float) -> DataFr
     return numbered(nodes.withColumn("point", project("vector")), [*cells, F.col("point")[0], "node"], "place")
 
 
+def _are_near(one: Column, other: Column, axes: int, epsilon: float) -> Column:
+    """Whether two boxes, structs of the arrays ``low`` and ``high``, come within epsilon of each other."""
+    gaps = [
+        F.greatest(one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis], F.lit(0.0))
+        for axis in range(axes)
+    ]
+    return sum(gap * gap for gap in gaps) <= epsilon**2
+
+
 def _near_blocks(ordered: DataFrame, axes: int, blocks: int, epsilon: float) -> DataFrame:
-    """The pairs of blocks ``one <= other`` that may hold a link, found from the whole sequence downwards."""
-    corners = [f(F.col("point")[axis]).alias(f"{f.__name__}{axis}") for axis in range(axes) for f in (F.min, F.max)]
-    merged = [f(f"{f.__name__}{axis}").alias(f"{f.__name__}{axis}") for axis in range(axes) for f in (F.min, F.max)]
-    gaps = [f"pow(greatest(0, a.min{axis} - b.max{axis}, b.min{axis} - a.max{axis}), 2)" for axis in range(axes)]
-    leaves = materialize(ordered.groupBy("block").agg(*corners))
+    """The pairs of blocks ``one <= other`` that may hold a link, with their boxes, found from the top down."""
+
+    def corner(name: str, limit: Callable[[Column], Column]) -> Column:
+        return F.array(*[limit(F.col("box")[name][axis]) for axis in range(axes)]).alias(name)
+
+    hull = F.struct(corner("low", F.min), corner("high", F.max))
+    leaves = materialize(ordered.groupBy("block").agg(hull.alias("box")))
     pairs = literal_table(ordered.sparkSession, [(0, 0)], "one long, other long")
-    span = 1
+    span = _FAN_OUT
     while span < blocks:
         span *= _FAN_OUT
     while span := span // _FAN_OUT:
-        boxes = leaves.groupBy(F.expr(f"block div {span}").alias("interval")).agg(F.struct(*merged))
-        for side, box in (("one", "a"), ("other", "b")):
+        boxes, pairs = leaves.groupBy(F.expr(f"block div {span}")).agg(hull), pairs.select("one", "other")
+        for side in ("one", "other"):
             parts = F.explode(F.sequence(F.col(side) * _FAN_OUT, (F.col(side) + 1) * _FAN_OUT - 1))
-            pairs = pairs.withColumn(side, parts).join(boxes.toDF(side, box), side)
-        pairs = materialize(pairs.where(f"one <= other AND {' + '.join(gaps)} <= {epsilon**2}D").select("one", "other"))
+            pairs = pairs.withColumn(side, parts).join(boxes.toDF(side, f"{side}_box"), side)
+        is_near = _are_near(F.col("one_box"), F.col("other_box"), axes, epsilon)
+        pairs = materialize(pairs.where("one <= other").where(is_near))
     return pairs
 
 
 def near_intervals(points: np.ndarray, one: slice, other: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
     """Short intervals that cover each pair within epsilon once. ``one`` is ``other`` or lies before it."""
-    if one.start >= other.stop:
+    if one.start >= min(one.stop, other.stop) or other.start >= other.stop:
         return
     gaps = np.maximum(points[one].min(0) - points[other].max(0), points[other].min(0) - points[one].max(0))
     if np.linalg.norm(gaps.clip(min=0)) > epsilon:
@@ -109,8 +122,8 @@ def _join_blocks(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: f
     rows = rows.sort_by("place")
     units = _unit_rows(rows["vector"].combine_chunks())
     nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
-    first = slice(0, np.searchsorted(blocks, blocks[0], side="right"))
-    second = slice(np.searchsorted(blocks, blocks[-1]), len(blocks))
+    pair = rows["one"][0].as_py(), rows["other"][0].as_py()
+    first, second = (slice(*np.searchsorted(blocks, [block, block + 1])) for block in pair)
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     for one, other in near_intervals(np.asfortranarray(units @ axes), first, second, epsilon):
         linked = units[one] @ units[other].T >= min_cosine
@@ -124,18 +137,23 @@ def _join_blocks(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: f
     return pa.table({"node": nodes, "other": nodes[forest.roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _grid_join(nodes: DataFrame, size: int, count: int, min_cosine: float, grid_axes: int, block_rows: int) -> DataFrame:
+def _grid_join(
+    nodes: DataFrame, size: int, count: int, min_cosine: float, grid_axes: int, block_rows: int
+) -> DataFrame:
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     axes = _principal_axes(nodes, size, grid_axes)
-    ordered = _in_grid_order(nodes, axes, epsilon).withColumn("block", F.expr(f"place div {block_rows}"))
+    own_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
+    block = F.expr(f"place div {block_rows}")
+    ordered = _in_grid_order(nodes, axes, epsilon).withColumns({"block": block, "box": own_box})
     pairs = _near_blocks(ordered, axes.shape[1], math.ceil(count / block_rows), epsilon)
-    meetings = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-    met = ordered.select("block", "place", "node", "copies", "vector").join(meetings, "block")
+    sides = "stack(2, one, other_box, nullif(other, one), one_box) AS (block, facing)"
+    reaches = _are_near(F.col("box"), F.col("facing"), axes.shape[1], epsilon)
+    met = ordered.join(pairs.selectExpr("one", "other", sides), "block").where(reaches).drop("point", "box", "facing")
     return met.groupBy("one", "other").applyInArrow(lambda rows: _join_blocks(rows, axes, min_cosine, epsilon), _FOUND)
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.95, grid_axes: int = 8, block_rows: int = 8192
+    vectors: DataFrame, min_cosine: float = 0.95, grid_axes: int = 8, block_rows: int = 16_384
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -165,6 +183,6 @@ def near_duplicate_vectors(
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     grouped = components(nodes.drop("vector"), found).join(degrees, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    linked = named.select("vec_id", "digest").join(grouped, "digest").select("vec_id", n_links.alias("n_links"), "component_id")
+    linked = named.join(grouped, "digest").select("vec_id", n_links.alias("n_links"), "component_id")
     alone = rows.where(F.col("digest").isNull()).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
