@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 _BYTES_AT_ONCE = 20_000_000
 _LATTICE_CELLS = 600_000
 _PSEUDO_COUNT = 0.01
+_LOT_DOCUMENTS = 20
 
 # Per depth: the branches (parent * 256 + byte), and the piece that ends on each branch or -1.
 Trie = list[tuple[np.ndarray, np.ndarray]]
@@ -164,14 +165,17 @@ def _expected_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> It
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
-    """Up to ``per_language`` texts of each language, chosen by hash. They are thinned before the shuffle."""
+    """Up to ``per_language`` texts of each language, chosen by hash.
+
+    They are thinned before the shuffle, and the bound is kept lot by lot, so no task gets a whole language.
+    """
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     drawn = labelled.select(language.alias("language"), F.xxhash64("doc_id").alias("draw"), "text")
     thinned = drawn.where(F.pmod("draw", F.lit(list(sizes.values()))[F.col("language")]) < per_language)
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
-    bounded = thinned.withColumn("place", place).where(F.col("place") <= per_language)
-    tasks = labelled.sparkSession.sparkContext.defaultParallelism
-    return materialize(bounded.repartition(tasks, "place").select("language", whole_text("text").alias("text")))
+    lots = max(per_language // _LOT_DOCUMENTS, 1)
+    in_lot = Window.partitionBy("language", F.pmod(F.hash("draw"), F.lit(lots))).orderBy("draw", "text")
+    bounded = thinned.withColumn("place", F.row_number().over(in_lot)).where(F.col("place") <= per_language // lots)
+    return materialize(bounded.select("language", whole_text("text").alias("text")))
 
 
 def fit_languages(
