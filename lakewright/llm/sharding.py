@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.ordering import numbered, spare_names, total_before
+from lakewright.operators.rows import computed_once
 from lakewright.runtime.scratch import materialize
 
 
@@ -41,6 +42,9 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     """Replace integer columns below ``2 ** bits`` by their position on the Hilbert curve (Skilling, 2004)."""
     if not 0 < bits * len(axes) < 64:
         raise ValueError("The curve index must have from 1 to 63 bits")
+    # Catalyst would paste a constant axis into every use, and the expressions would multiply with each step.
+    for axis in axes:
+        rows = computed_once(rows, axis, F.col(axis))
     first = F.col(axes[0])
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
