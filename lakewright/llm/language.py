@@ -27,7 +27,7 @@ from lakewright.runtime.small_tables import collect_settings
 
 UNDETERMINED = "und"
 
-_BYTES_AT_ONCE = 20_000_000
+_BYTES_AT_ONCE = 9_000_000
 _LATTICE_CELLS = 600_000
 _PSEUDO_COUNT = 0.01
 _LOT_DOCUMENTS = 20

@@ -24,7 +24,7 @@ from lakewright.llm.arrays import (
     word_starts,
 )
 
-_BYTES_AT_ONCE = 20_000_000
+_BYTES_AT_ONCE = 9_000_000
 _WORDS_AT_ONCE = 200_000
 _WORDS_PER_CALL = 100
 
