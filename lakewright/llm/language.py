@@ -4,6 +4,9 @@ A language gives each piece a probability. The likelihood of a text is the sum,
 it into pieces, of the product of their probabilities, which the forward algorithm computes exactly. No
 piece crosses the start of a word, so that sum is a product over words, and each distinct word of a
 batch is summed only once. The probabilities are learned by expectation maximisation.
+
+Among the learned languages alone, a long text in any other language still has a clear winner. The winner
+must therefore also beat a flat model, which finds all pieces equally likely.
 """
 
 import base64
@@ -31,6 +34,9 @@ _BYTES_AT_ONCE = 9_000_000
 _LATTICE_CELLS = 600_000
 _PSEUDO_COUNT = 0.01
 _LOT_DOCUMENTS = 20
+# The flat model's pieces sum to less than 1, so it never beats a language that is nearly flat for want of examples.
+_FLAT_MASS = 0.5
+_FLAT_PRIOR = 1e-3
 
 # Per depth: the branches (parent * 256 + byte), and the piece that ends on each branch or -1.
 Trie = list[tuple[np.ndarray, np.ndarray]]
@@ -118,6 +124,12 @@ def log_likelihoods(texts: pa.Array, trie: Trie, log_probs: np.ndarray) -> np.nd
     return np.column_stack([np.bincount(owners, language[words.codes], len(texts)) for language in of_words])
 
 
+def _confidence(joint: np.ndarray, flat: np.ndarray) -> np.ndarray:
+    """The best language's posterior against the other languages or against the flat model, whichever is lower."""
+    best = joint.max(axis=1)
+    return np.minimum(1 / np.exp(joint - best[:, None]).sum(axis=1), np.exp(best - np.logaddexp(best, flat)))
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """``log_probs`` has a row per piece and a column per language, so its size does not depend on the corpus."""
@@ -132,18 +144,21 @@ class LanguageModels:
 
         The whole text is read, and nothing else. A text that is null or has no letter is ``und`` with
         score 0, as is every text if no language was learned. A tie goes to the first language by name.
+        A text unlike every learned language gets the nearest of them, with a score near 0.
         """
-        shared = SparkSession.active().sparkContext.broadcast((self.trie, self.log_probs))
-        names, log_priors = [*self.languages, UNDETERMINED], self.log_priors
+        flat = np.full(len(self.log_probs), np.log(_FLAT_MASS / len(self.log_probs)))
+        shared = SparkSession.active().sparkContext.broadcast((self.trie, np.column_stack([self.log_probs, flat])))
+        names, log_priors = [*self.languages, UNDETERMINED], np.append(self.log_priors, np.log(_FLAT_PRIOR))
+        learned = len(self.languages)
 
         @F.arrow_udf("struct<lang: string, score: double>")
         def identify_language(texts: pa.Array) -> pa.Array:
-            best, scores = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-            for block in text_spans(texts, _BYTES_AT_ONCE) if len(log_priors) else ():
+            best, scores = np.full(len(texts), learned), np.zeros(len(texts))
+            for block in text_spans(texts, _BYTES_AT_ONCE) if learned else ():
                 joint = log_likelihoods(texts[block], *shared.value) + log_priors
                 has_letter = pc.match_substring_regex(texts[block], r"\pL").to_numpy(zero_copy_only=False)
-                best[block] = np.where(has_letter, joint.argmax(axis=1), len(log_priors))
-                scores[block] = has_letter / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+                best[block] = np.where(has_letter, joint[:, :learned].argmax(axis=1), learned)
+                scores[block] = has_letter * _confidence(joint[:, :learned], joint[:, learned])
             return pa.StructArray.from_arrays([pa.array(names).take(best), pa.array(scores)], ["lang", "score"])
 
         return identify_language(whole_text(text))

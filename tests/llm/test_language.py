@@ -73,6 +73,15 @@ def test_texts_without_letters_are_undetermined_and_rejected(models):
     assert values(keep_identified(mixed, models, languages=["zz"]), "doc_id") == [1]
 
 
+def test_a_language_that_was_not_learned_scores_low_and_is_rejected(models):
+    draw = random.Random(7)
+    strange = [babble(draw, syllables, 200) for syllables in (["жи", "ло", "ну"], ["qu", "ix", "em", "ab"])]
+    docs = documents(*enumerate([*strange, babble(draw, SYLLABLES["ab"], 200) + " жило quix"]))
+    found = dict(ordered_rows(docs.select("doc_id", models.identify("text"))))
+    assert all(found[doc_id]["lang"] in SYLLABLES and found[doc_id]["score"] < 0.01 for doc_id in (0, 1))
+    assert values(keep_identified(docs, models), "doc_id") == [2]
+
+
 def test_ties_and_nothing_to_learn_from():
     docs = documents((1, "ab", "second"), (2, "ab", "first"))
     assert values(docs.select(fit_languages(docs, PIECES).identify("text"))) == [{"lang": "first", "score": 0.5}] * 2
