@@ -27,6 +27,8 @@ from lakewright.runtime.small_tables import literal_table
 
 _FAN_OUT = 16
 _LEAF_ROWS = 512
+# What a task holds per vector beside its components: keys, counts and the projected point.
+_ROW_BYTES = 128
 # Added to epsilon so that rounding in the projection cannot drop a pair at the threshold.
 _SLACK = 1e-6
 _FOUND = "node long, other long, n_links long"
@@ -35,8 +37,9 @@ _FOUND = "node long, other long, n_links long"
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Scaled by the largest component first, so that no square overflows or vanishes."""
     rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows /= np.maximum(rows.max(axis=1), -rows.min(axis=1))[:, None]
+    rows /= np.sqrt(np.vecdot(rows, rows))[:, None]
+    return rows
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +140,20 @@ def _join_blocks(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: f
     return pa.table({"node": nodes, "other": nodes[forest.roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def rows_per_block(count: int, size: int, cores: int, block_bytes: int) -> int:
+    """The largest blocks that fit ``block_bytes`` as doubles and still make about one pair of blocks per core.
+
+    A vector is shuffled once for each block that it can reach, so fewer blocks mean less traffic.
+    """
+    spread = max(math.ceil(count / math.isqrt(2 * cores)), _LEAF_ROWS)
+    return max(min(spread, block_bytes // (8 * size + _ROW_BYTES)), 1)
+
+
 def _grid_join(
-    nodes: DataFrame, size: int, count: int, min_cosine: float, grid_axes: int, block_rows: int
+    nodes: DataFrame, size: int, count: int, min_cosine: float, grid_axes: int, block_bytes: int
 ) -> DataFrame:
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
+    block_rows = rows_per_block(count, size, nodes.sparkSession.sparkContext.defaultParallelism, block_bytes)
     axes = _principal_axes(nodes, size, grid_axes)
     own_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
     block = F.expr(f"place div {block_rows}")
@@ -153,7 +166,7 @@ def _grid_join(
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.95, grid_axes: int = 8, block_rows: int = 16_384
+    vectors: DataFrame, min_cosine: float = 0.95, grid_axes: int = 8, block_bytes: int = 64 * 2**20
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -162,7 +175,7 @@ def near_duplicate_vectors(
     that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
     vectors of different lengths link. Equal vectors, repeated rows included, link with each other but
     are compared as one. A null id is never kept and names no component. Other columns are ignored,
-    and no rows give no rows. A task holds two blocks of ``block_rows`` vectors and returns no pairs.
+    and no rows give no rows. A task holds two blocks of at most ``block_bytes`` and returns no pairs.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -173,7 +186,7 @@ def near_duplicate_vectors(
 
     summary = F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     nodes = materialize(named.groupBy("digest").agg(*summary).withColumn("node", F.monotonically_increasing_id()))
-    join = partial(_grid_join, min_cosine=min_cosine, grid_axes=grid_axes, block_rows=block_rows)
+    join = partial(_grid_join, min_cosine=min_cosine, grid_axes=grid_axes, block_bytes=block_bytes)
     by_length = [
         join(nodes.where(F.size("vector") == size).select("node", "copies", "vector"), size, count)
         for size, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect()

@@ -5,25 +5,25 @@ import math
 import numpy as np
 import pytest
 
-from lakewright.llm.embeddings import near_duplicate_vectors, near_intervals
+from lakewright.llm.embeddings import near_duplicate_vectors, near_intervals, rows_per_block
 from tests.llm.support import smallest_reachable, with_clashes
 from tests.support import assert_rows, frame
 
 VECTOR = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize(("size", "min_cosine", "block_rows"), [(3, 0.998, 40), (24, 0.95, 700)])
-def test_links_and_components_equal_comparing_all_pairs(size, min_cosine, block_rows):
+@pytest.mark.parametrize(("size", "min_cosine", "block_bytes"), [(3, 0.998, 6_080), (24, 0.95, 224_000)])
+def test_links_and_components_equal_comparing_all_pairs(size, min_cosine, block_bytes):
     random = np.random.default_rng(size)
-    centres = random.normal(size=(150, size))[np.where(random.random(1500) < 1 / 3, 0, random.integers(150, size=1500))]
-    vectors = centres + random.normal(size=centres.shape) * random.choice([0, 0.2, 0.3], (1500, 1))
-    ids = random.permutation(1500).tolist()
+    centres = random.normal(size=(150, size))[np.where(random.random(4000) < 1 / 3, 0, random.integers(150, size=4000))]
+    vectors = centres + random.normal(size=centres.shape) * random.choice([0, 0.2, 0.3], (4000, 1))
+    ids = random.permutation(4000).tolist()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= min_cosine
     labels = smallest_reachable(ids, lambda place: np.flatnonzero(linked[place]))
     expected = [(own, int(row.sum()) - 1, label, own == label) for own, row, label in zip(ids, linked, labels)]
     rows = frame(VECTOR, *zip(ids, vectors.tolist()))
-    assert_rows(near_duplicate_vectors(rows, min_cosine, block_rows=block_rows), expected)
+    assert_rows(near_duplicate_vectors(rows, min_cosine, block_bytes=block_bytes), expected)
 
 
 def test_distant_intervals_are_skipped():
@@ -34,6 +34,13 @@ def test_distant_intervals_are_skipped():
     assert compared < 0.3 * len(points) ** 2 / 2
 
 
+def test_blocks_fit_in_memory_at_any_width_and_occupy_the_cores():
+    for size in (2, 64, 4096):
+        assert 0 < rows_per_block(10**9, size, cores=4000, block_bytes=2**26) * size * 8 <= 2**26
+    assert rows_per_block(40_000, 64, cores=8, block_bytes=2**26) == 10_000
+    assert rows_per_block(5, 10**8, cores=8, block_bytes=2**26) == 1
+
+
 def test_odd_vectors():
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
     rows = [*enumerate(unusable), (10, [1e300, 1e300]), (11, [1e-300, 1e-300]), (None, [1.0, 1.1]), (12, [-1.0, -1.0])]
