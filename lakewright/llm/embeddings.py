@@ -8,7 +8,8 @@ recursion are Spark joins of boxes; each surviving pair of blocks goes on in one
 those vectors travel that lie within epsilon of the other block's box.
 
 How much is skipped depends on the data. Vectors that spread evenly over many axes are close on any few
-of them, and then most pairs of blocks have to be multiplied.
+of them, and then the boxes of most intervals touch. The shortest intervals are therefore screened once more,
+on as many leading axes as it takes to set typical vectors apart, and only the rest is compared in full.
 """
 
 import math
@@ -31,6 +32,8 @@ _LEAF_ROWS = 512
 _ROW_BYTES = 128
 # Added to epsilon so that rounding in the projection cannot drop a pair at the threshold.
 _SLACK = 1e-6
+# The screen takes leading axes until the mean squared distance on them is this many times epsilon squared.
+_SCREEN_SPREAD = 8
 _FOUND = "node long, other long, n_links long"
 
 
@@ -49,13 +52,18 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
 
-def _principal_axes(nodes: DataFrame, size: int, count: int) -> np.ndarray:
-    """Orthonormal columns along which all the vectors spread most. Only ``(size + 1) ** 2`` sums are collected."""
+def _principal_axes(nodes: DataFrame, size: int, least: int, epsilon: float) -> np.ndarray:
+    """Orthonormal columns along which all the vectors spread most: those of the screen, but ``least`` or more.
+
+    Only ``(size + 1) ** 2`` sums are collected.
+    """
     partials = nodes.select("vector").mapInArrow(_moments, "place long, value double")
     summed = partials.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
     sums = summed["value"].to_numpy().reshape(size + 1, size + 1)
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / sums[-1, -1]
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
+    variances, axes = np.linalg.eigh(scatter / sums[-1, -1])
+    too_few = np.count_nonzero(2 * np.cumsum(variances[::-1]) < _SCREEN_SPREAD * epsilon**2)
+    return axes[:, ::-1][:, : max(too_few + 1, least)].copy()
 
 
 def _in_grid_order(nodes: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
@@ -120,7 +128,25 @@ def _halves(rows: slice) -> list[slice]:
     return [slice(rows.start, middle), slice(middle, rows.stop)] if rows.stop - rows.start > _LEAF_ROWS else [rows]
 
 
-def _join_blocks(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: float) -> pa.Table:
+def outlines_of(points: np.ndarray) -> np.ndarray:
+    """Projections of unit vectors, extended by the length of the part left out, in single precision.
+
+    By the Cauchy-Schwarz inequality, the product of two outlines is at least the cosine of their vectors.
+    """
+    left_out = np.sqrt((1 - np.vecdot(points, points)).clip(min=0))
+    return np.column_stack([points, left_out]).astype(np.float32)
+
+
+def screened(outlines: np.ndarray, one: slice, other: slice, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each interval that may link with a row of the other, allowing for the worst rounding."""
+    least = min_cosine - (outlines.shape[1] + 4) * np.finfo(np.float32).eps
+    bounds = outlines[one] @ outlines[other].T
+    others = np.flatnonzero(bounds.max(axis=0) >= least)
+    ones = np.flatnonzero((bounds[:, others] >= least).any(axis=1))
+    return ones + one.start, others + other.start
+
+
+def _join_blocks(rows: pa.Table, axes: np.ndarray, grid_axes: int, min_cosine: float, epsilon: float) -> pa.Table:
     """Per linked row of one or two blocks, the number of vectors it links to there and a spanning-forest link."""
     rows = rows.sort_by("place")
     units = _unit_rows(rows["vector"].combine_chunks())
@@ -128,15 +154,16 @@ def _join_blocks(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: f
     pair = rows["one"][0].as_py(), rows["other"][0].as_py()
     first, second = (slice(*np.searchsorted(blocks, [block, block + 1])) for block in pair)
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    for one, other in near_intervals(np.asfortranarray(units @ axes), first, second, epsilon):
-        linked = units[one] @ units[other].T >= min_cosine
-        if one == other:
-            linked = np.triu(linked, 1)
+    points = units @ axes
+    outlines = outlines_of(points)
+    for one, other in near_intervals(np.asfortranarray(points[:, :grid_axes]), first, second, epsilon):
+        ones, others = screened(outlines, one, other, min_cosine)
+        linked = (units[ones] @ units[others].T >= min_cosine) & (ones[:, None] < others)
         if linked.any():
-            n_links[one] += linked @ copies[other]
-            n_links[other] += copies[one] @ linked
-            ones, others = np.nonzero(linked)
-            forest.link(ones + one.start, others + other.start)
+            n_links[ones] += linked @ copies[others]
+            n_links[others] += copies[ones] @ linked
+            from_ones, from_others = np.nonzero(linked)
+            forest.link(ones[from_ones], others[from_others])
     return pa.table({"node": nodes, "other": nodes[forest.roots], "n_links": n_links}).filter(n_links > 0)
 
 
@@ -154,7 +181,8 @@ def _grid_join(
 ) -> DataFrame:
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     block_rows = rows_per_block(count, size, nodes.sparkSession.sparkContext.defaultParallelism, block_bytes)
-    axes = _principal_axes(nodes, size, grid_axes)
+    leading = _principal_axes(nodes, size, grid_axes, epsilon)
+    axes = leading[:, :grid_axes].copy()
     own_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
     block = F.expr(f"place div {block_rows}")
     ordered = _in_grid_order(nodes, axes, epsilon).withColumns({"block": block, "box": own_box})
@@ -162,7 +190,9 @@ def _grid_join(
     sides = "stack(2, one, other_box, nullif(other, one), one_box) AS (block, facing)"
     reaches = _are_near(F.col("box"), F.col("facing"), axes.shape[1], epsilon)
     met = ordered.join(pairs.selectExpr("one", "other", sides), "block").where(reaches).drop("point", "box", "facing")
-    return met.groupBy("one", "other").applyInArrow(lambda rows: _join_blocks(rows, axes, min_cosine, epsilon), _FOUND)
+    return met.groupBy("one", "other").applyInArrow(
+        lambda rows: _join_blocks(rows, leading, grid_axes, min_cosine, epsilon), _FOUND
+    )
 
 
 def near_duplicate_vectors(

@@ -5,14 +5,16 @@ import math
 import numpy as np
 import pytest
 
-from lakewright.llm.embeddings import near_duplicate_vectors, near_intervals, rows_per_block
+from lakewright.llm.embeddings import near_duplicate_vectors, near_intervals, outlines_of, rows_per_block, screened
 from tests.llm.support import smallest_reachable, with_clashes
 from tests.support import assert_rows, frame
 
 VECTOR = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize(("size", "min_cosine", "block_bytes"), [(3, 0.998, 6_080), (24, 0.95, 224_000)])
+@pytest.mark.parametrize(
+    ("size", "min_cosine", "block_bytes"), [(3, 0.998, 6_080), (24, 0.95, 224_000), (96, 0.95, 2**26)]
+)
 def test_links_and_components_equal_comparing_all_pairs(size, min_cosine, block_bytes):
     random = np.random.default_rng(size)
     centres = random.normal(size=(150, size))[np.where(random.random(4000) < 1 / 3, 0, random.integers(150, size=4000))]
@@ -34,6 +36,24 @@ def test_distant_intervals_are_skipped():
     assert compared < 0.3 * len(points) ** 2 / 2
 
 
+def test_the_screen_passes_only_the_near_rows_of_evenly_spread_vectors():
+    vectors = np.random.default_rng(1).normal(size=(1000, 64))
+    vectors[700] = vectors[30] + 0.2 * vectors[700]
+    outlines = outlines_of((vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[:, :26])
+    ones, others = screened(outlines, slice(0, 500), slice(500, 1000), 0.95)
+    assert (ones.tolist(), others.tolist()) == ([30], [700])
+
+
+@pytest.mark.parametrize(("size", "axes"), [(2, 2), (64, 63), (64, 64), (1024, 1024)])
+def test_rounding_in_the_screen_drops_no_pair_at_the_threshold(size, axes):
+    random = np.random.default_rng(size)
+    for _ in range(500):
+        pair = random.normal(size=size) + 0.23 * random.normal(size=(2, size))
+        pair /= np.linalg.norm(pair, axis=1, keepdims=True)
+        ones, others = screened(outlines_of(pair[:, :axes]), slice(0, 1), slice(1, 2), float(pair[0] @ pair[1]))
+        assert (ones.tolist(), others.tolist()) == ([0], [1])
+
+
 def test_blocks_fit_in_memory_at_any_width_and_occupy_the_cores():
     for size in (2, 64, 4096):
         assert 0 < rows_per_block(10**9, size, cores=4000, block_bytes=2**26) * size * 8 <= 2**26
