@@ -195,6 +195,17 @@ def _grid_join(
     )
 
 
+def _is_usable(vector: Column) -> Column:
+    """True if a vector has a direction. NaN sorts above infinity, and a null component makes the search null."""
+    low, high = F.array_min(vector), F.array_max(vector)
+    return ~F.array_contains(vector, -math.inf) & (high < math.inf) & ((low != 0) | (high != 0))
+
+
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector, so that rows find their distinct vector without carrying it."""
+    return F.struct(*[F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")])
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, grid_axes: int = 8, block_bytes: int = 64 * 2**20
 ) -> DataFrame:
@@ -208,14 +219,15 @@ def near_duplicate_vectors(
     and no rows give no rows. A task holds two blocks of at most ``block_bytes`` and returns no pairs.
     """
     vector = F.col("embedding")
-    is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
-    rows = vectors.select("vec_id", usable.alias("vector"))
-    rows = materialize(rows.withColumn("digest", F.unhex(F.md5(F.col("vector").cast("string")))))
+    rows = materialize(vectors.select("vec_id", F.when(_is_usable(vector), _digest(vector)).alias("digest")))
     named = rows.where(F.col("digest").isNotNull())
 
-    summary = F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
-    nodes = materialize(named.groupBy("digest").agg(*summary).withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize(
+        vectors.where(_is_usable(vector))
+        .groupBy(vector.alias("vector"))
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"digest": _digest(F.col("vector")), "node": F.monotonically_increasing_id()})
+    )
     join = partial(_grid_join, min_cosine=min_cosine, grid_axes=grid_axes, block_bytes=block_bytes)
     by_length = [
         join(nodes.where(F.size("vector") == size).select("node", "copies", "vector"), size, count)

@@ -72,3 +72,9 @@ def test_odd_vectors():
         + [(number, 2, 13, number == 13) for number in (13, 13, 14)],
     )
     assert near_duplicate_vectors(frame(VECTOR)).isEmpty()
+
+
+def test_single_precision_vectors_with_signed_zeros_and_infinities():
+    vectors = [[0.0, -1.0], [-0.0, -1.0], [-0.0, 0.0], [-0.0, 0.0], [1.0, -math.inf], [1.0, -math.inf], [None], [None]]
+    groups = near_duplicate_vectors(frame("vec_id long, embedding array<float>", *enumerate(vectors)))
+    assert_rows(groups, [(0, 1, 0, True), (1, 1, 0, False), *[(number, 0, number, True) for number in range(2, 8)]])
