@@ -2,16 +2,17 @@
 
 Parser events cut a page into lines, one per block of text, so minified pages work like any other. Each
 line has a ratio of plain characters to tags. The ratios are smoothed with a Gaussian and split into two
-clusters, and the element with the most text of its own in the upper cluster is the content region. Taking
-the region whole keeps headings and one-word paragraphs, whose own ratios are low.
+clusters. The element with the most text of its own in the upper cluster is the main region, and the other
+passages of that cluster are further regions. Taking regions whole keeps headings and one-word paragraphs,
+whose own ratios are low.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import takewhile
+from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,10 @@ class _Line:
     tags: int
     block: _Element
 
+    @property
+    def is_link(self) -> bool:
+        return self.plain_chars < _MOST_LINK_SHARE * len(self.text)
+
 
 def _label_words(label: str) -> set[str]:
     names = ([word.lower() for word in _WORD_BREAK.split(name)] for name in label.split())
@@ -252,21 +257,20 @@ def _kind(container: _Element) -> Hashable:
     return (container.parent, container.tag, container.classes) if is_part else container
 
 
-def _region(page: _LineReader, dense_chars: np.ndarray) -> tuple[int, int]:
-    """The first line of the content region and the one after its last."""
-    owners = _nearest(page, lambda element: element.size > 1)
+def _main_region(
+    page: _LineReader, dense_chars: np.ndarray, owners: list[_Element], wrappers: list[_Element], headline: int
+) -> tuple[_Element, int, int]:
+    """The container of the weightiest region, the region's first line and the one after its last."""
     own_chars = _totals(owners, dense_chars)
-    headline = next((e.first for e in page.elements if e.tag == "h1" and not e.is_furniture), len(page.lines))
     opening = [owners[headline + 1 + later] for later in np.flatnonzero(dense_chars[headline + 1 :])[:1]]
     best = max(own_chars, key=lambda owner: own_chars[owner] * (_HEADLINE_WEIGHT if owner in opening else 1))
 
-    wrappers = _nearest(page, lambda element: element.tag != "td" or element.size > 1)
     kinds = [_kind(wrapper) for wrapper in wrappers]
     [(main, _)] = _totals(kinds, dense_chars * [owner is best for owner in owners]).most_common(1)
     container = wrappers[kinds.index(main)]
     if container.in_article:
         article = next(element for element in container.lineage() if element.tag == "article")
-        return article.first, article.stop
+        return article, article.first, article.stop
 
     is_main = np.array([kind == main for kind in kinds])
     if container.tag in ("html", "body"):
@@ -287,12 +291,73 @@ def _region(page: _LineReader, dense_chars: np.ndarray) -> tuple[int, int]:
         last -= 1
     while first and (joins(first - 1) or first - 1 == headline):
         first -= 1
-    return first, last + 1
+    return container, first, last + 1
+
+
+def _surrounding(container: _Element) -> _Element | None:
+    """The innermost element that holds more lines than a container, so that mere wrappers part no siblings."""
+    return next((element for element in container.lineage() if element.size > container.size), None)
+
+
+def _content(page: _LineReader, dense_chars: np.ndarray, is_full: np.ndarray) -> np.ndarray:
+    """Which lines lie in a content region. ``is_full`` marks those that are dense even without smoothing."""
+    owners = _nearest(page, lambda element: element.size > 1)
+    wrappers = _nearest(page, lambda element: element.tag != "td" or element.size > 1)
+    headline = next((e.first for e in page.elements if e.tag == "h1" and not e.is_furniture), len(page.lines))
+    main, first, stop = _main_region(page, dense_chars, owners, wrappers, headline)
+    kept, is_dense = np.zeros(len(page.lines), bool), dense_chars > 0
+    kept[first:stop] = True
+    if not ((is_dense | is_full) & ~kept).any():
+        return kept
+
+    tags, around = [line.block.tag for line in page.lines], _surrounding(main)
+    start = headline if headline < stop else 0
+    # Where each paragraph has a division of its own, their class tells them from other bare lines; else length does.
+    paragraph_chars = dense_chars[kept & is_dense].mean() / 2 if main.size > 1 and is_dense[kept].any() else np.inf
+    is_long = np.array([line.plain_chars for line in page.lines]) >= paragraph_chars
+    # Smoothing pulls down a sibling's only paragraph if it stands between adverts or links.
+    for number in np.flatnonzero(is_full & is_long & ~is_dense):
+        is_dense[number] = around in (_surrounding(wrappers[number]), wrappers[number])
+
+    def is_signed(number: int) -> bool:
+        """Comments and teasers lie in boxes that open with a link or a short bare label, and are no siblings."""
+        box = owners[number]
+        line = page.lines[box.first]
+        is_label = line.block.tag in _CONTAINERS and not (is_full[box.first] or line.block.is_furniture)
+        is_apart = box.stop <= first or box.first >= stop
+        return is_apart and (is_label or line.is_link) and _surrounding(box) is not around
+
+    def is_text(numbers: list[int]) -> bool:
+        """Whether a passage's dense lines are running text. One alone must be a paragraph below the headline."""
+        has_paragraph = any(tags[number] in _PROSE or is_long[number] for number in numbers)
+        continues = has_paragraph and numbers[-1] >= start and not wrappers[numbers[-1]].in_article
+        return (continues or is_full[numbers].sum() > 1) and not is_signed(numbers[-1])
+
+    passages = [_kind(wrapper) if wrapper.size == 1 else wrapper for wrapper in wrappers]
+    dense_lines = defaultdict(list)
+    for number in np.flatnonzero(is_dense & ~kept):
+        if tags[number] not in _HEADINGS:
+            dense_lines[passages[number]].append(number)
+    texts = {passage for passage, numbers in dense_lines.items() if is_text(numbers)}
+    for passage, run in groupby(range(len(tags)), passages.__getitem__):
+        if passage in texts and is_dense[numbers := list(run)].any():
+            is_apart = wrappers[numbers[0]].stop <= first or wrappers[numbers[0]].first >= stop
+            kept[numbers] |= is_dense[numbers] | [is_apart or tags[number] in _PROSE for number in numbers]
+
+    # What lies between the headline and the regions ties them together: leads, quotations and headings.
+    low, high = np.flatnonzero(kept)[[0, -1]]
+    for number in reversed(range(high)):
+        is_tie = is_dense[number] and is_full[number] or number > low and tags[number] in _PROSE
+        if tags[number] in _HEADINGS:
+            kept[number] |= kept[number + 1] and (number >= min(low, headline) or number + 1 == low < first)
+        elif number > min(low, headline) and is_tie and not is_signed(number):
+            kept[number] = True
+    return kept
 
 
 def _is_link_list(lines: Sequence[_Line], number: int) -> bool:
     """Whether a line is mostly link text. A paragraph or heading may be, unless a neighbour is too."""
-    nearby = [line.plain_chars < _MOST_LINK_SHARE * len(line.text) for line in lines[max(number - 1, 0) : number + 2]]
+    nearby = [line.is_link for line in lines[max(number - 1, 0) : number + 2]]
     return nearby[min(number, 1)] and (lines[number].block.tag not in _PROSE or sum(nearby) > 1)
 
 
@@ -307,9 +372,10 @@ def extract_article(html: str, sigma: float = 1.0) -> str:
         return ""
     ratios = plain_chars / np.maximum([line.tags for line in page.lines], 1)
     # On a logarithmic scale one huge paragraph does not push the ordinary ones into the lower cluster.
-    is_dense = upper_cluster(smoothed(np.log1p(ratios), sigma) * (plain_chars > 0))
-    first, stop = _region(page, plain_chars * is_dense)
-    lines = [page.lines[number] for number in range(first, stop) if eligible[number]]
+    levels = smoothed(np.log1p(ratios), sigma) * (plain_chars > 0)
+    is_dense = upper_cluster(levels)
+    kept = _content(page, plain_chars * is_dense, np.log1p(ratios) >= levels[is_dense].min())
+    lines = [page.lines[number] for number in np.flatnonzero(kept & eligible)]
     return "\n".join(line.text for number, line in enumerate(lines) if not _is_link_list(lines, number))
 
 

@@ -54,6 +54,42 @@ def test_the_article_is_found_whole(layout):
     assert extract_article(LAYOUTS[layout]) == ARTICLE
 
 
+PARTS = {name: f"{name}: {FIRST}" for name in "ABCD"}
+SPLITS = {
+    "unclassed": "<div><p>{A}<p>{B}</div><div class=ad>x</div><div><p>{C}<p>{D}</div>",
+    "differently classed": "<div class=intro><p>{A}<p>{B}</div><div class=ad>x</div><div class=body><p>{C}<p>{D}</div>",
+    "three parts": "<div class=a><p>{A}</div><div class=b><p>{B}<p>{C}</div><div class=c><p>{D}</div>",
+    "wrapped": "<div><div><p>{A}<p>{B}</div><aside>x</aside></div><div><div><p>{C}<p>{D}</div><aside>x</aside></div>",
+    "nested": "<div><p>{A}<p>{B}<div class=more><p>{C}<p>{D}</div></div>",
+    "line breaks": "<div>{A}<br>{B}</div><div class=ad>x</div><div>{C}<br>{D}</div>",
+    "divisions": "<div><div>{A}</div><div>{B}</div></div><div><div>{C}</div><div>{D}</div></div>",
+    "bare lead": "<div class=lead>{A}</div><div><p>{B}<p>{C}<p>{D}</div>",
+    "bare ending": "<div><p>{A}<p>{B}<p>{C}</div><div>{D}</div>",
+    "opened by a link": "<div><p>{A}<p>{B}<p>{C}</div><div><a href=/p>Photo</a><p>{D}</div>",
+    "one after an advert": "<div><p>{A}<p>{B}<p>{C}</div><div class=ad>x</div><div><p>{D}</div>",
+    "loose ending": "<div><p>{A}<p>{B}</div><p>{C}<p>{D}",
+}
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_every_part_of_a_split_article_is_kept(split):
+    article, expected = "<h1>Flood</h1>" + SPLITS[split].format(**PARTS), "\n".join(["Flood", *PARTS.values()])
+    assert extract_article(f"<body>{article}</body>") == expected
+    replies = f"<div class=d><b>reader</b><p>{OTHER}<p>{OTHER}</div>" * 2
+    before, after = f"<div>{LINKS}</div><div><p>We use biscuits.</div>", f"<div>{replies}</div><div>Imprint</div>"
+    assert extract_article(f"<body>{before}{article}{after}</body>") == expected
+
+
+def test_an_introduction_with_a_byline_is_kept():
+    page = "<h1>Flood</h1><div class=intro>By staff<p>{A}</div><div class=body>" + "<p>{B}" * 5
+    assert extract_article(page.format(**PARTS)).split("\n") == ["Flood", "By staff", PARTS["A"], *[PARTS["B"]] * 5]
+
+
+def test_a_later_part_keeps_its_headings_and_short_paragraphs():
+    page = f"<div>{BODY}</div><div>{LINKS}</div><h2>Later</h2><div><h3>Monday</h3><p>{SECOND}<p>{FIRST}<p>No.</div>"
+    assert extract_article(page) == "\n".join([ARTICLE, "Later", "Monday", SECOND, FIRST, "No."])
+
+
 def test_text_is_decoded_and_spaced_by_block():
     page = """<article><p> A&amp;B&nbsp;&#x1F642;\n<b>bo</b>ld &lt;p&gt; <a href=/>a link</a><br>next<p><i>open
         <li>one<li>two</i> more</ul><blockquote>said</blockquote>rest"""
