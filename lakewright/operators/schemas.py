@@ -127,14 +127,17 @@ def field_names(records: DataFrame) -> list[str]:
     return commonest_names(records.select(F.explode(filled_names("record"))))
 
 
-def as_text_columns(records: DataFrame, fields: Collection[str], reserved: Collection[str] = ()) -> DataFrame:
+def as_text_columns(
+    records: DataFrame, fields: Collection[str], reserved: Collection[str] = (), known: Collection[str] = ()
+) -> DataFrame:
     """Exchange ``record`` for one text column per field; see ``column_name``.
 
-    If the fields are as many as a load may add, any others are kept as JSON in other_fields.
+    If the fields are as many as a load may add, any others are kept as JSON in other_fields, except
+    the ``known`` ones, which have their columns already.
     """
     taken = {*records.columns, *reserved, "other_fields"}
     columns = [field_text("record", field).alias(column_name(field, taken)) for field in fields]
     if len(fields) >= MAX_COLUMNS:
-        others = F.array_except(filled_names("record"), F.lit(list(fields)))
+        others = F.array_except(filled_names("record"), F.lit([*fields, *known]))
         columns.append(fields_as_json("record", others).alias("other_fields"))
     return records.select("*", *columns).drop("record")

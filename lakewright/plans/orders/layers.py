@@ -52,7 +52,7 @@ def _typed_lines(records: DataFrame, extra_fields: Collection[str] = ()) -> Data
         "record",
     )
     hashed = typed.withColumn("row_hash", fingerprint("order_id", "customer_id", "status", "amount"))
-    return as_text_columns(hashed, extra_fields, RESERVED_COLUMNS)
+    return as_text_columns(hashed, extra_fields, RESERVED_COLUMNS, known=StructType.fromDDL(ORDER_FIELDS).names)
 
 
 def cleanse(lines: DataFrame) -> DataFrame:
@@ -150,8 +150,8 @@ def load_bronze(lake: Lake, files: DataFrame) -> int:
     error = dialect.header_fault().when(is_foreign, "The first line names no order column")
     with scratch_scope(lake.spark):
         new = TextFiles.open(loaded.new_among(files))
-        names = header_names(TextFiles(new.files.where(error.isNull())), dialect)
-        with cached(_typed_lines(read_records(new, dialect), sorted({*names} - {*expected}))) as lines:
+        names = header_names(TextFiles(new.files.where(error.isNull())), dialect, known=expected)
+        with cached(_typed_lines(read_records(new, dialect), names)) as lines:
             corrupt = lines.select("source_file", "line_no", "corrupt_line").dropna()
             account = partial(
                 run_together,

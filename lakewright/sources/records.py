@@ -7,6 +7,7 @@ and a line is either one whole record or corrupt.
 
 import re
 import secrets
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -132,10 +133,11 @@ def read_records(files: DataFrame | TextFiles, dialect: Csv | None = None) -> Da
     return _with_csv_record(lines, text, dialect).drop("is_text")
 
 
-def header_names(files: DataFrame | TextFiles, dialect: Csv) -> list[str]:
-    """The ``commonest_names`` in the sound headers of some CSV files."""
+def header_names(files: DataFrame | TextFiles, dialect: Csv, known: Collection[str] = ()) -> list[str]:
+    """The ``commonest_names`` in the sound headers of some CSV files, not counting the known ones."""
     sound = TextFiles.open(files).files.where(dialect.header_fault().isNull())
-    return commonest_names(sound.select(F.explode(dialect.column_names())))
+    names = sound.select(F.explode(dialect.column_names()).alias("name"))
+    return commonest_names(names.where(~F.col("name").isin(*known)))
 
 
 def with_parquet_check(files: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The order job over real folders. The cipher and the damaged file are made up for the tests."""
 
+import json
 from datetime import date
 
 from pyarrow.fs import LocalFileSystem
 
+from lakewright.operators.schemas import MAX_COLUMNS
 from lakewright.plans.orders import delivery, layers, reports
 from lakewright.storage.ledger import LoadedFiles
 from tests.support import assert_rows, fails_once, frame, ordered_rows, source, values, write_file
@@ -66,6 +68,23 @@ def test_every_line_and_file_of_a_bad_delivery_is_accounted_for(lake, tmp_path):
     assert_rows(listed, zip(contents, [True, True, False, False]))
 
 
+def test_a_load_with_more_names_than_columns_keeps_every_value(lake, tmp_path):
+    sent = {
+        "a": {f"extra_{number}": f"a{number}" for number in range(600)},
+        "b": {f"extra_{number}": f"b{number}" for number in range(500, MAX_COLUMNS + 20)},
+    }
+    for order_id, extras in sent.items():
+        lines = [["order_id", "amount", *extras], [order_id, "1.5", *extras.values()]]
+        write_file(tmp_path / "drops" / f"{order_id}.csv", "\n".join(map(",".join, lines)))
+    assert layers.load_bronze(lake, layers.landed_order_files(lake, str(tmp_path / "drops"))) == 2
+
+    for row in layers.bronze_orders(lake).read().collect():
+        stored = row.asDict()
+        columns = {name: value for name, value in stored.items() if name.startswith("extra_") and value}
+        assert columns | json.loads(stored.get("other_fields", "{}")) == sent[row.order_id]
+        assert row.amount == 1.5
+
+
 def test_the_order_job_is_incremental_and_can_be_rerun_after_a_stop(spark, lake, tmp_path):
     folder = tmp_path / "drops"
     masters = source(
