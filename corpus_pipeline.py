@@ -25,8 +25,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 2,048."""
-    return queries.packing_layout(docs)
+    """Place the tokens of every row, repeats included, in sequences of 2,048: one row per piece, with its ids."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

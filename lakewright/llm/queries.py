@@ -27,9 +27,20 @@ def language_models(docs: DataFrame) -> language.LanguageModels:
     return language.fit_languages(docs.where(~in_fold(2, 4)), pieces, documents_per_language=1000)
 
 
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    return tokens.token_pieces(docs, tokens.vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The rows of ``packing_layout`` with each piece's ``ids``, which ``packing.sequences`` joins and pads."""
+    packed = packing.pack(_token_pieces(docs), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = tokens.token_pieces(docs, tokens.vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = _token_pieces(docs)
     checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(checked, SEQUENCE_TOKENS)
 

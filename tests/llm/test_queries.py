@@ -5,11 +5,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lakewright.llm import queries
+from lakewright.llm import packing, queries, tokens
 from lakewright.runtime.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, stated
 from tests.support import assert_matches_sql, assert_rows, ordered_rows, values
@@ -78,6 +80,21 @@ def test_the_decisions_of_each_stage_take_effect(spark, data_dir):
     assert max(values(packed.groupBy("sequence_id").agg(F.sum("length").alias("tokens")), "tokens")) == 2048
 
 
+def test_the_last_stage_stores_the_ids_of_every_document(spark, data_dir):
+    docs, (_, stage) = documents(*ODD_ROWS), corpus_pipeline.STAGES[-1]
+    packed = materialize(stage(spark, docs, data_dir))
+    built = dict(ordered_rows(packing.sequences(packed, 2048, pad_id=0), "sequence_id", "ids"))
+    places = ordered_rows(packed, "doc_id", "start", "sequence_id", "offset", "length")
+    found = [(doc_id, start, built[number][4 * at : 4 * (at + length)]) for doc_id, start, number, at, length in places]
+
+    tokenizer, expected = Tokenizer.from_file(str(tokens.vocabulary_file("byte_bpe_50k.json"))), []
+    for doc_id, text, *_ in ODD_ROWS:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, queries.END_OF_DOCUMENT], "<u4")
+        expected += [(doc_id, start, ids[start : start + 2048].tobytes()) for start in range(0, len(ids), 2048)]
+    assert Counter(found) == Counter(expected)
+    assert_rows(packed.drop("ids", "sequence_id", "offset"), queries.packing_layout(docs).drop("sequence_id", "offset"))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, rows):
     documents(*rows).write.parquet(str(tmp_path / "documents.parquet"))
