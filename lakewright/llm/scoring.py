@@ -1,15 +1,16 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. The network
-predicts the most frequent words by name and all others as "rare"; a rare word then takes its share of
-that probability by its smoothed count. The model is thus a distribution over the same outcomes as the
-unigram baseline, which it equals before training.
+predicts the most frequent words by name and the rare ones by a hash class; a rare word then takes its share
+of the class's probability by its smoothed count. Unseen words are one outcome, which lies in the first class.
+The model is thus a distribution over the same outcomes as the unigram baseline, which it equals before training.
 
 The counts of all words stay in a table. Only a bounded number of short, frequent words is broadcast, which
 keeps every hot word out of the join; the remaining words are joined to the table.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.arrays import binary_array, offsets_of, raw_bytes, text_spans, whole_text
+from lakewright.llm.arrays import binary_array, raw_bytes, text_spans, whole_text
 from lakewright.llm.recurrent import END, Network, frequency_classes
 from lakewright.runtime.scratch import materialize
 
@@ -36,7 +37,7 @@ _ROUND_PERCENTILES = (0, 4, 20, 100)
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """``named_words`` and ``width`` size the network; a task trains on about ``shard_tokens`` tokens.
+    """``named_words``, ``rare_classes`` and ``width`` size the network; a task trains on about ``shard_tokens``.
 
     ``broadcast_words``, at least ``named_words``, only decides which counts are joined and changes no score.
     """
@@ -45,6 +46,7 @@ class ModelSpec:
     width: int = 16
     shard_tokens: int = 2_000_000
     broadcast_words: int = 200_000
+    rare_classes: int = 1024
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,22 @@ class _Lexicon:
     def mass(self) -> float:
         return self.tokens + _SMOOTHING * (self.distinct + 1)
 
-    def frequencies(self, named_words: int) -> np.ndarray:
-        """The smoothed counts of the network's tokens: the end, all rare words together, and the named words."""
-        named = self.counts[: named_words + 1] + _SMOOTHING
-        return np.insert(named, _RARE, max(self.mass - named.sum(), _SMOOTHING))
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The network's tokens: the end, the first rare class, the named words, and the other classes that have a word.
+
+    ``frequencies`` are their smoothed counts, and ``class_ids`` gives the token of each hash class.
+    """
+
+    named_words: int
+    class_ids: np.ndarray
+    frequencies: np.ndarray
+
+    def rare_ids(self, words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        hashes = np.fromiter(map(zlib.crc32, coded.dictionary.cast(pa.binary()).to_numpy(False)), np.int64)
+        return self.class_ids[hashes % len(self.class_ids)][coded.indices.to_numpy()]
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -92,12 +106,28 @@ def _lexicon(counts: DataFrame, most_words: int) -> _Lexicon:
     return _Lexicon(tokens, distinct, head["word"].combine_chunks().cast(pa.string()), head["count"].to_numpy())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], frequent: Broadcast, named_words: int) -> Iterator[pa.RecordBatch]:
+def _vocabulary(counts: DataFrame, lexicon: _Lexicon, spec: ModelSpec) -> _Vocabulary:
+    """Only one sum per hash class is collected; the named words are then taken out of their classes."""
+    by_class = counts.groupBy(F.crc32("word") % spec.rare_classes).agg(F.sum(F.col("count") + _SMOOTHING))
+    masses, named = np.zeros(spec.rare_classes), lexicon.counts[: spec.named_words + 1] + _SMOOTHING
+    for number, mass in by_class.collect():
+        masses[number] = mass
+    # Without any training text the end token is listed but was never counted.
+    for word, mass in zip(lexicon.words.cast(pa.binary()), named[: lexicon.distinct]):
+        masses[zlib.crc32(word.as_py()) % spec.rare_classes] -= mass
+    filled = 1 + np.argsort(-masses[1:], kind="stable")[: np.count_nonzero(masses[1:])]
+    class_ids = np.full(spec.rare_classes, _RARE, np.uint16)
+    class_ids[filled] = len(named) + 1 + np.arange(len(filled))
+    frequencies = np.append(np.insert(named, _RARE, masses[0] + _SMOOTHING), masses[filled])
+    return _Vocabulary(len(named) - 1, class_ids, frequencies)
+
+
+def _encode(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """Per document: the network's ids, what the frequent tokens add to its sums, and the words left for the join."""
-    words, counts = frequent.value
+    words, counts, rare_ids, vocabulary = frequent.value
     places = np.arange(len(words) + 1)
-    is_named = (places <= named_words) & (places < len(words))
-    network_ids = np.where(is_named, places + (places > END), _RARE).astype(np.uint16)
+    is_named = places <= vocabulary.named_words
+    network_ids = np.where(is_named, places + (places > END), np.append(rare_ids, _RARE)).astype(np.uint16)
     logs = np.append(np.log10(counts + _SMOOTHING), 0)
     terms = {"n_known": np.append(counts > 0, 0), "named_logs": logs * is_named, "rare_logs": logs * ~is_named}
     for batch in batches:
@@ -107,21 +137,23 @@ def _encode(batches: Iterator[pa.RecordBatch], frequent: Broadcast, named_words:
             found = pc.index_in(tokens.values, words).fill_null(len(words)).to_numpy()
             ids, unlisted = network_ids[found], np.flatnonzero(found == len(words))
             others = pa.ListArray.from_arrays(np.searchsorted(unlisted, offsets), tokens.values.take(unlisted))
+            ids[unlisted] = vocabulary.rare_ids(others.values)
+            within = unlisted - np.repeat(offsets[:-1], np.diff(others.offsets))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][block],
                     "trains": batch["trains"][block],
                     "n_tokens": np.diff(offsets),
-                    "n_rare": np.diff(offsets_of(ids == _RARE)[offsets]),
                     **{name: np.add.reduceat(term[found], offsets[:-1]) for name, term in terms.items()},
                     "ids": binary_array(ids, offsets),
                     "others": pc.binary_join(others, " "),
+                    "places": pa.ListArray.from_arrays(others.offsets, within.astype(np.int32)),
                 }
             )
 
 
-_ENCODED = """doc_id long, trains boolean, n_tokens long, n_rare long, n_known long,
-    named_logs double, rare_logs double, ids binary, others string"""
+_ENCODED = """doc_id long, trains boolean, n_tokens long, n_known long,
+    named_logs double, rare_logs double, ids binary, others string, places array<int>"""
 
 
 def _train_shard(shard: pa.Table, start: Broadcast) -> pa.Table:
@@ -157,23 +189,41 @@ def _train(encoded: DataFrame, network: Network, shard_tokens: int) -> None:
             start.unpersist()
 
 
-def _network_score(encoded: DataFrame, network: Network) -> Column:
+def _network_score(encoded: DataFrame, network: Network, vocabulary: _Vocabulary) -> Column:
+    """The log10 probability of ``ids``, less the log10 count of each rare word's class.
+
+    The words at the ``unseen`` places are first moved to the class of the unseen words.
+    """
     trained = encoded.sparkSession.sparkContext.broadcast((network.bounds, network.width, network.weights))
+    class_logs = np.zeros_like(vocabulary.frequencies)
+    class_logs[vocabulary.class_ids] = np.log10(vocabulary.frequencies[vocabulary.class_ids])
 
     @F.arrow_udf("double")
-    def network_log10(ids: pa.Array) -> pa.Array:
+    def network_log10(ids: pa.Array, unseen: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(ids)
-        return pa.array(Network(*trained.value).log_likelihoods(data.view(np.uint16), offsets // 2) / np.log(10))
+        tokens, offsets = data.view(np.uint16).copy(), offsets // 2
+        starts = np.repeat(offsets[:-1], unseen.value_lengths().fill_null(0).to_numpy())
+        tokens[starts + unseen.flatten().to_numpy()] = _RARE
+        logs = Network(*trained.value).log_likelihoods(tokens, offsets) / np.log(10)
+        return pa.array(logs - [class_logs[tokens[start:stop]].sum() for start, stop in pairwise(offsets)])
 
-    return network_log10("ids")
+    return network_log10("ids", "unseen")
 
 
 def _joined_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row, what its infrequent words add. Adaptive execution splits a word that is hot only outside training."""
-    words = encoded.where(F.col("others") != "").select("row", F.explode(F.split("others", " ")).alias("word"))
+    """Per row, what its infrequent words add and where its unseen ones are.
+
+    Adaptive execution splits a word that is hot only outside training.
+    """
+    placed = F.arrays_zip(F.split("others", " ").alias("word"), F.col("places").alias("place"))
+    words = encoded.where(F.col("others") != "").select("row", F.inline(placed))
     logs = F.log10(F.coalesce("count", F.lit(0)) + _SMOOTHING)
     joined = words.join(counts.hint("shuffle_hash"), "word", "left")
-    return joined.groupBy("row").agg(F.count("count").alias("joined_known"), F.sum(logs).alias("joined_logs"))
+    return joined.groupBy("row").agg(
+        F.count("count").alias("joined_known"),
+        F.sum(logs).alias("joined_logs"),
+        F.collect_list(F.when(F.isnull("count"), F.col("place"))).alias("unseen"),
+    )
 
 
 def score_documents(docs: DataFrame, trains: Column, spec: ModelSpec = ModelSpec()) -> DataFrame:
@@ -186,8 +236,10 @@ def score_documents(docs: DataFrame, trains: Column, spec: ModelSpec = ModelSpec
     one by one, other columns are ignored, and no rows give no rows. With nothing to learn from, the
     model gives each token probability one half.
     """
-    if not spec.named_words <= min(spec.broadcast_words, np.iinfo(np.uint16).max - _RARE):
-        raise ValueError("The named words must be among the broadcast words and have 16-bit ids")
+    if not spec.named_words <= min(spec.broadcast_words, np.iinfo(np.uint16).max - spec.rare_classes):
+        raise ValueError("The named words must be among the broadcast words and, with the classes, have 16-bit ids")
+    if spec.rare_classes < 1:
+        raise ValueError("The rare words need at least one class")
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)).alias("trains"), whole_text("text").alias("text")
     )
@@ -195,22 +247,22 @@ def score_documents(docs: DataFrame, trains: Column, spec: ModelSpec = ModelSpec
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     lexicon = _lexicon(counts, spec.broadcast_words)
 
-    frequent = docs.sparkSession.sparkContext.broadcast((lexicon.words, lexicon.counts))
-    encoded = rows.mapInArrow(partial(_encode, frequent=frequent, named_words=spec.named_words), _ENCODED)
+    vocabulary = _vocabulary(counts, lexicon, spec)
+    listed = (lexicon.words, lexicon.counts, vocabulary.rare_ids(lexicon.words), vocabulary)
+    encoded = rows.mapInArrow(partial(_encode, frequent=docs.sparkSession.sparkContext.broadcast(listed)), _ENCODED)
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 
-    frequencies = lexicon.frequencies(spec.named_words)
+    frequencies = vocabulary.frequencies
     network = Network.untrained(frequencies, frequency_classes(frequencies, singles=_RARE + 1), spec.width)
     _train(encoded, network, spec.shard_tokens)
 
-    scored = encoded.withColumn("network_score", _network_score(encoded, network)).drop("ids", "others")
     rare_logs = F.col("rare_logs") + F.coalesce("joined_logs", F.lit(0.0))
-    return scored.join(_joined_sums(encoded, counts), "row", "left").select(
+    return encoded.join(_joined_sums(encoded, counts), "row", "left").select(
         "doc_id",
         (~F.col("trains")).alias("held_out"),
         "n_tokens",
         (F.col("n_known") + F.coalesce("joined_known", F.lit(0))).alias("n_known"),
         F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         (F.col("named_logs") + rare_logs - F.col("n_tokens") * math.log10(lexicon.mass)).alias("base_score"),
-        (F.col("network_score") + rare_logs - F.col("n_rare") * math.log10(frequencies[_RARE])).alias("score"),
+        (_network_score(encoded, network, vocabulary) + rare_logs).alias("score"),
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lakewright.llm.recurrent import END, Network, frequency_classes
 from lakewright.llm.scoring import ModelSpec, score_documents
-from tests.llm.support import ODD_ROWS, documents
-from tests.support import assert_rows, ordered_rows
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents
+from tests.support import assert_rows, ordered_rows, values
 
 BOUNDS, WIDTH = np.array([0, 1, 2, 5, 9]), 3
 
@@ -92,6 +92,30 @@ def test_the_model_learns_word_order_from_the_training_rows_alone():
     assert np.array(last_two((700, "n3 n2 n1 " * 5000))) == pytest.approx(np.array(scores), rel=1e-4)
 
 
+def test_the_order_of_words_without_a_name_counts():
+    draw = random.Random(9)
+    counting = [[f"n{(start + step) % 30}" for step in range(80)] for start in draw.choices(range(30), k=600)]
+    texts = ["the " * 5 + " ".join(words) for words in (*counting, draw.sample(counting[-1], 80))]
+    scored = score_documents(documents(*enumerate(texts)), F.col("doc_id") < 599, ModelSpec(named_words=1))
+    last_two = scored.where("doc_id >= 599").orderBy("doc_id")
+    (base, in_order), (same_base, shuffled) = ordered_rows(last_two, "base_score", "score")
+    assert base == pytest.approx(same_base) and in_order > base / 5 and shuffled < base
+
+
+def test_all_unseen_words_are_one_outcome():
+    docs = documents((0, LONG_TEXT), *[(number, f"word996 new{number} word2") for number in range(1, 40)])
+    scored = score_documents(docs, F.col("doc_id") == 0, ModelSpec(named_words=5, broadcast_words=5))
+    scores = values(scored.where("held_out"), "score")
+    assert scores == pytest.approx([scores[0]] * 39, rel=1e-5)
+
+
+def test_the_classes_give_the_baseline_before_training(monkeypatch):
+    monkeypatch.setattr("lakewright.llm.scoring._train", lambda *_: None)
+    scored = score_documents(documents(*ODD_ROWS), F.col("doc_id") != 5, ModelSpec(named_words=20, broadcast_words=99))
+    scores, bases = zip(*ordered_rows(scored, "score", "base_score"))
+    assert scores == pytest.approx(bases, rel=1e-5)
+
+
 def test_nothing_to_learn_from():
     scored = score_documents(documents((1, "a b"), (2, None)), F.lit(False))
     assert_rows(scored.drop("score"), [(1, True, 3, 0, 0, 0.0), (2, True, 1, 0, 0, 0.0)])
