@@ -82,16 +82,6 @@ class Folder:
             bound *= 2
         return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self.has(template.format(number)))
 
-    def ends_with(self, name: str, suffix: bytes) -> bool:
-        """Whether a file ends with some bytes; only they are read."""
-        start = self._files.getFileStatus(self._at(name)).getLen() - len(suffix)
-        stream = self._files.open(self._at(name))
-        try:
-            stream.seek(max(start, 0))
-            return stream.readAllBytes() == suffix
-        finally:
-            stream.close()
-
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 

@@ -7,18 +7,19 @@ and a line is either one whole record or corrupt.
 
 import re
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.functions.columns import ColumnOrName, as_column
 from lakewright.functions.records import JSON_NUMBER, make_record
 from lakewright.operators.joins import lookup
 from lakewright.operators.rows import computed_once
 from lakewright.operators.schemas import commonest_names
-from lakewright.runtime.filesystem import Folder
+from lakewright.runtime.scratch import materialize
 from lakewright.runtime.small_tables import literal_table
 from lakewright.sources.files import location_of, locations, scan_locations
 from lakewright.sources.lines import TextFiles
@@ -29,6 +30,8 @@ _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSS
 _MARK = secrets.token_hex(8)
 # The next number outside strings that the parser would turn into a double, and all that precedes it.
 _FRACTION = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)({JSON_NUMBER})(?=\s*+[,}}\]])'
+# Parquet's reader refuses a longer footer, so a larger file without a readable row is damaged.
+_LARGEST_FOOTER = 100 << 20
 
 
 @dataclass(frozen=True)
@@ -140,17 +143,34 @@ def header_names(files: DataFrame | TextFiles, dialect: Csv, known: Collection[s
     return commonest_names(names.where(~F.col("name").isin(*known)))
 
 
+def _found_by(read: Callable[[list[str]], DataFrame], files: DataFrame) -> DataFrame:
+    """The location of each row that a reader makes of some files."""
+    if not (paths := locations(files)):
+        return literal_table(files.sparkSession, [], "location string")
+    return materialize(scan_locations(lambda some: read(some).select(location_of().alias("location")), paths))
+
+
 def with_parquet_check(files: DataFrame) -> DataFrame:
-    """Make the file_size of located files null unless they end like Parquet. Only their last bytes are read."""
+    """Make the file_size of located files null unless they end like Parquet.
+
+    Tasks open the files through Spark's readers, which reach any store that the session does. A footer that
+    states a row settles it. The other files are damaged or only a footer, and their last bytes tell which.
+    """
     spark = files.sparkSession
 
-    def is_whole(location: str) -> bool:
-        folder, _, name = location.rpartition("/")
-        return Folder(spark, folder).ends_with(name, b"PAR1")
+    def first_rows(paths: list[str]) -> DataFrame:
+        no_columns = spark.read.schema(StructType()).option("ignoreCorruptFiles", True)
+        return no_columns.parquet(*paths).where("_metadata.row_index = 0")
+
+    def closed_files(paths: list[str]) -> DataFrame:
+        return spark.read.format("binaryFile").load(paths).where(F.substring("content", -4, 4) == F.lit(b"PAR1"))
 
-    verdicts = [(path, is_whole(path)) for path in locations(files)]
-    checks = literal_table(spark, verdicts, "location string, whole boolean")
-    return files.join(checks, "location").withColumn("file_size", F.expr("IF(whole, file_size, NULL)")).drop("whole")
+    filled = files.where("file_size > 0")
+    with_rows = _found_by(first_rows, filled)
+    doubtful = filled.where(F.col("file_size") <= _LARGEST_FOOTER).join(with_rows, "location", "left_anti")
+    checks = with_rows.union(_found_by(closed_files, doubtful)).distinct().withColumn("whole", F.lit(True))
+    checked = files.join(checks, "location", "left")
+    return checked.withColumn("file_size", F.expr("IF(whole, file_size, NULL)")).drop("whole")
 
 
 def read_parquet_records(files: DataFrame) -> DataFrame:

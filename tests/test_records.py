@@ -6,7 +6,10 @@ The broken lines in this module are made up for the tests.
 import csv
 import json
 import random
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +19,7 @@ from lakewright.operators.schemas import compare_schemas, conform_columns, confo
 from lakewright.runtime.small_tables import MAX_SETTINGS, collect_settings
 from lakewright.sources.broker import Subscription, as_envelopes
 from lakewright.sources.files import as_text_files, read_files
-from lakewright.sources.records import Csv, header_names, read_records, with_json_record
+from lakewright.sources.records import Csv, header_names, read_records, with_json_record, with_parquet_check
 from lakewright.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame, ordered_rows, settings, source, utc, values, write_file
 
@@ -232,6 +235,23 @@ def test_the_three_conforming_modes():
         conform_columns(rows, target, "guess")
 
 
+def test_parquet_files_are_checked_in_tasks(spark, tmp_path):
+    folder = tmp_path / "price lists+"
+    write_file(folder / "empty", b"")
+    pq.write_table(pa.table({"id": range(3000)}), folder / "rows [1]", row_group_size=500)
+    pq.write_table(pa.table({"id": pa.array([], pa.string())}), folder / "no rows")
+    write_file(folder / "cut", (folder / "rows [1]").read_bytes()[:-1])
+    write_file(folder / "short", b"R1")
+    files = read_files(spark, str(folder)).drop("content")
+
+    outside_tasks = patch("lakewright.runtime.filesystem.Folder._at", side_effect=AssertionError("outside a task"))
+    with outside_tasks, settings({"spark.sql.files.maxPartitionBytes": "4096"}):
+        sizes = dict(ordered_rows(with_parquet_check(files), "file_path", "file_size"))
+        assert with_parquet_check(files.limit(0)).isEmpty()
+    whole = {name: (folder / name).stat().st_size for name in ("rows [1]", "no rows")}
+    assert sizes == whole | dict.fromkeys(["empty", "cut", "short"])
+
+
 def test_an_oversized_control_table_is_refused(spark):
     with pytest.raises(ValueError, match="more than"):
         collect_settings(spark.range(MAX_SETTINGS + 1), "routes")
