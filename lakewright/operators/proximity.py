@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.sphere import AXES, arc_metres, chord_of, on_earth, squared_chord, unit_vector
-from lakewright.operators.joins import lookup, without_keys
+from lakewright.operators.joins import lookup, salted_join, with_keys, without_keys
 from lakewright.operators.rows import spread, stack
 from lakewright.runtime.scratch import materialize
 
@@ -23,8 +23,12 @@ _SPLIT = 1 << _SPLIT_BITS
 # not counting as many pairs as are cheaper to measure than another split.
 _SITE_GRIDS = tuple(16 * _SPLIT**level for level in range(6))
 _FEW_SITES, SPARE_PAIRS = 3, 2_000_000
-# The radius search splits a cube with more positions and more candidates than these, up to three times.
-_CROWD_POSITIONS, _CROWD_PLACES, _RADIUS_SPLITS = 256, 256, 3
+# The radius search splits a cube with more points and more candidates than these, up to three times.
+_CROWD_POINTS, _CROWD_PLACES, _RADIUS_SPLITS = 256, 256, 3
+# Each part stores its own candidates, which pays only if the parts average more points than this.
+_POINTS_PER_PART = 16
+# A cube's candidates travel as one row, so a cube with more than these is split however few its points.
+_LONGEST_LIST = 16_384
 
 
 def _xyz(coordinates: Sequence[Column]) -> Column:
@@ -120,53 +124,66 @@ def _narrowed(candidates: DataFrame, per_unit: float, reach: float, category: st
     return stack([measured.withColumn("place_count", uncounted).drop("_can_be_nearest"), folded])
 
 
-def _radius_candidates(positions: DataFrame, places: DataFrame, reach: float, category: str) -> dict[float, DataFrame]:
-    """The candidates per cube for each grid in use. Every position has them in exactly one grid, or none."""
+def _radius_candidates(
+    points: DataFrame, point_id: str, places: DataFrame, reach: float, category: str
+) -> tuple[DataFrame, DataFrame]:
+    """The points, each with the one ``_grid`` in which its cube is not split, and the candidates of such cubes."""
     per_unit = 1 / (2 * reach)
-    candidates, grids = materialize(_in_cubes_near(places, per_unit, reach)), {}
+    candidates, settled = materialize(_in_cubes_near(places, per_unit, reach)), []
+    assigned = points.withColumn("_grid", F.lit(per_unit))
+    is_crowded = f"_places > {_LONGEST_LIST} OR _points > greatest({_CROWD_POINTS}, _parts * {_POINTS_PER_PART})"
     for _ in range(_RADIUS_SPLITS):
-        many_places = candidates.groupBy("_cube").count().where(F.col("count") > _CROWD_PLACES).select("_cube")
+        counted = candidates.groupBy("_cube").agg(F.count("*").alias("_places"))
+        many_places = materialize(counted.where(F.col("_places") > _CROWD_PLACES))
         if many_places.isEmpty():
             break
-        parts = positions.groupBy(_cube_of_point(per_unit * _SPLIT).alias("_part")).count()
-        parts = materialize(parts.withColumn("_cube", _enclosing("_part", _SPLIT_BITS)).join(many_places, "_cube"))
-        crowded = parts.groupBy("_cube").sum("count").where(F.col("sum(count)") > _CROWD_POSITIONS).select("_cube")
+        cube, finer = _cube_of_point(per_unit), per_unit * _SPLIT
+        among_many = with_keys(points.withColumn("_cube", cube), many_places.select("_cube"))
+        parts = materialize(among_many.groupBy("_cube", _cube_of_point(finer).alias("_part")).count())
+        occupied = parts.groupBy("_cube").agg(F.sum("count").alias("_points"), F.count("*").alias("_parts"))
+        crowded = materialize(many_places.join(occupied, "_cube", "left").where(is_crowded).select("_cube"))
         if crowded.isEmpty():
             break
-        grids[per_unit] = without_keys(candidates, crowded)
-        per_unit *= _SPLIT
-        inherited = _inherited(spread(parts.join(crowded, "_cube").select("_part"), "_part"), candidates, _SPLIT_BITS)
+        settled.append(without_keys(candidates, crowded).withColumn("_grid", F.lit(per_unit)))
+        splits = crowded.withColumn("_finer", F.lit(finer))
+        moved = lookup(assigned.withColumn("_cube", cube), splits, ["_cube"], [point_id])
+        assigned, per_unit = moved.withColumn("_grid", F.coalesce("_finer", "_grid")).drop("_cube", "_finer"), finer
+        crowded_parts = spread(with_keys(parts, crowded).select("_part"), "_part")
+        inherited = _inherited(crowded_parts, materialize(with_keys(candidates, crowded)), _SPLIT_BITS)
         candidates = materialize(_narrowed(inherited, per_unit, reach, category))
-    return {**grids, per_unit: candidates}
+    return assigned, stack([*settled, candidates.withColumn("_grid", F.lit(per_unit))])
 
 
 def within_radius(points: DataFrame, point_id: str, places: DataFrame, metres: float, category: str) -> DataFrame:
     """Each point's id with place_count, the sorted distinct categories and nearest_m of the places in range.
 
-    Equal positions are solved once, on both sides. The points are read repeatedly, so they should be stored.
+    A point is shuffled once, to the list of its cube's candidates, and is answered within its own row.
+    So no pair is ever shuffled or stored. The points are read repeatedly, so they should be stored.
     """
     reach = chord_of(metres)
     merged = places.where(on_earth()).groupBy(*POSITION, category).agg(F.count("*").alias("place_count"))
     merged = merged.select(unit_vector().alias("_place"), category, "place_count")
-    positions = points.select(*POSITION).where(on_earth()).distinct().withColumn("_point", unit_vector())
-    grids = _radius_candidates(positions, merged, reach, category)
-
-    candidates = stack(listed.withColumn("_grid", F.lit(per_unit)) for per_unit, listed in grids.items())
-    probes = positions.withColumn("_grid", F.explode(F.lit(list(grids))))
-    probes = probes.withColumn("_cube", _cube_of_point(F.col("_grid")))
-    gap = squared_chord("_point", "_place")
-    in_range = F.isnull("_place") | (gap <= reach * reach)
-    found = (
-        lookup(probes, candidates, ["_grid", "_cube"], POSITION, "inner", condition=in_range)
-        .groupBy(*POSITION, category)
-        .agg(F.sum("place_count").alias("place_count"), F.min(gap).alias("_gap"))
-        .groupBy(*POSITION)
-        .agg(
-            F.sum("place_count").alias("place_count"),
-            F.sort_array(F.collect_list(category)).alias("categories"),
-            arc_metres(F.min("_gap")).alias("nearest_m"),
-        )
-    )
-    return lookup(points, materialize(found), POSITION, [point_id]).selectExpr(
-        point_id, "coalesce(place_count, 0) AS place_count", "coalesce(categories, array()) AS categories", "nearest_m"
+    located = points.select(point_id, F.when(on_earth(), unit_vector()).alias("_point"))
+    assigned, candidates = _radius_candidates(located, point_id, merged, reach, category)
+
+    cube, point = ({f"{name}_{axis}": F.col(name)[axis] for axis in AXES} for name in ("_cube", "_point"))
+    probes = assigned.withColumn("_cube", _cube_of_point(F.col("_grid"))).withColumns(cube | point)
+    entry, keys = F.struct("_place.*", F.col(category).alias("category"), "place_count"), [*cube, "_grid"]
+    entries = candidates.withColumns({**cube, "_entry": entry})
+    joined = salted_join(probes, entries.groupBy(*keys).agg(F.collect_list("_entry").alias("_list")), keys, [point_id])
+
+    def gap(place: Column) -> Column:
+        """The squared chord with each coordinate read only once, since Spark interprets a lambda step by step."""
+        dx, dy, dz = (F.pow(F.col(f"_point_{axis}") - place[axis], 2) for axis in AXES)
+        return dx + dy + dz
+
+    # A folded count has no gap, and is in range of its whole cube.
+    in_range = F.filter("_list", lambda _, index: F.coalesce(F.get("_gaps", index), F.lit(0.0)) <= reach * reach)
+    measured = joined.withColumn("_gaps", F.transform("_list", gap))
+    found = measured.withColumns({"_near": F.coalesce(in_range, F.array()), "_gap": F.array_min("_gaps")})
+    return found.select(
+        point_id,
+        F.expr("aggregate(_near.place_count, 0L, (total, more) -> total + more) AS place_count"),
+        F.sort_array(F.array_compact(F.array_distinct("_near.category"))).alias("categories"),
+        F.when(F.col("_gap") <= reach * reach, arc_metres("_gap")).alias("nearest_m"),
     )

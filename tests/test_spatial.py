@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from lakewright.operators.containment import containing_areas
 from lakewright.operators.global_grid import with_global_cells
 from lakewright.operators.proximity import SPARE_PAIRS, nearest_site, within_radius
 from lakewright.operators.zones import with_zone_id
-from tests.support import assert_rows, frame, ordered_rows
+from tests.support import assert_rows, frame, ordered_rows, physical_plan, written_plans
 
 POINT = "id int, latitude double, longitude double"
 OFF_EARTH = [(None, 1.0), (math.nan, 1.0), (95.0, 0.0)]
@@ -92,6 +93,30 @@ def test_radius_search_equals_measuring_every_place_even_in_a_crowd():
     )
 
 
+def test_radius_search_neither_stores_nor_shuffles_pairs(no_broadcast):
+    places = frame("latitude double, longitude double, category string", (1.0, 1.0, "a"), (1.001, 1.0, "b"))
+    with written_plans() as written:
+        found = within_radius(frame(POINT, (1, 1.0, 1.0), (2, 1.006, 1.0)), "id", places, 500, "category")
+    assert [plan for plan in written if "_point" in plan] == []
+    after_join, _ = physical_plan(found).split("SortMergeJoin")
+    assert "Exchange" not in after_join
+    assert_rows(found, [(1, 2, ["a", "b"], 0.0), (2, 0, [], None)])
+
+
+def test_radius_search_answers_repeated_points_among_more_places_than_a_list_holds():
+    draw = random.Random(11)
+    places = scattered(draw, (50.0, 8.0), 0.006, 2000) + scattered(draw, (20.0, 8.0), 0.001, 400)
+    points = numbered(scattered(draw, (50.0, 8.0), 0.012, 20)) * 2 + [(None, *places[0]), (0, *places[1])]
+    expected = []
+    for number, *point in points:
+        near = [float(distance) for distance in haversine(point, np.array(places)) if distance <= 500]
+        expected.append((number, len(near), ["shop"] if near else [], min(near, default=None)))
+
+    shops = frame("latitude double, longitude double", *places).withColumn("category", F.lit("shop"))
+    with patch("lakewright.operators.proximity._LONGEST_LIST", 300):
+        assert_rows(within_radius(frame(POINT, *points), "id", shops, 500, "category"), expected)
+
+
 def test_containment_is_strict_and_respects_holes_and_notches():
     areas = frame(
         "name string, wkt string",
