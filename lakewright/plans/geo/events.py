@@ -22,7 +22,7 @@ from lakewright.storage.declared import Declaration
 from lakewright.storage.lake import Lake
 from lakewright.storage.merges import upsert
 from lakewright.storage.tables import AppendTable, SnapshotTable
-from lakewright.streaming.runner import start_batches
+from lakewright.streaming.runner import scan_in_short_tasks, start_batches
 
 REQUIRED = ("event_id", "device_id", "latitude", "longitude", "event_ts")
 ARRIVAL_ORDER = ("source_modified", "source_file", "source_line")
@@ -89,8 +89,13 @@ def ingest_event_files(
     lake: Lake, folder: str, drain: bool = False, files_per_batch: int = 500, name_glob: str = "*.json"
 ) -> StreamingQuery:
     """Stream a folder of JSON event files of any size into the bronze table, each file once."""
+
+    def parse(batch_files: DataFrame) -> DataFrame:
+        scan_in_short_tasks(batch_files)
+        return parse_event_files(batch_files)
+
     files = as_text_files(stream_files(lake.spark, folder, name_glob, files_per_batch))
-    return start_bronze(lake, files, drain, parse=parse_event_files)
+    return start_bronze(lake, files, drain, parse=parse)
 
 
 def read_bronze(lake: Lake) -> DataFrame:

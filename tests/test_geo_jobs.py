@@ -1,6 +1,7 @@
 """The location jobs across several runs and restarts. The broken lines are made up for the tests."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -20,6 +21,7 @@ from tests.support import (
     ordered_rows,
     run_sql,
     set_age,
+    settings,
     source,
     utc,
     values,
@@ -76,6 +78,13 @@ def test_bronze_accounts_for_every_line_and_field(lake, tmp_path):
     )
 
 
+def test_events_are_parsed_by_methods_short_enough_for_the_jvm_to_compile(capsys):
+    files = source("landing_files", {"file_path": "a.json", "modified_ts": NOON, "file_text": "{}"})
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        events.parse_event_files(files).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_file_with_an_old_time_is_not_skipped(spark, lake, tmp_path):
     for number, days in enumerate((0, 10)):
         deliver(tmp_path, "network_events", event(f"{days} days old"))
