@@ -89,6 +89,26 @@ def test_damaged_json_is_judged_as_a_strict_parser_judges_it():
         assert (None if pairs is None else dict(pairs)) == kinds(line), line
 
 
+def test_flat_objects_keep_their_digits_without_a_search_through_their_strings():
+    with patch("lakewright.sources.records._FRACTION", "(?!)()()"):
+        records = json_records('{"a":1.10,"b" : -0 ,"c":"12:30:01.50Z","d":2E+3}')
+    assert values(records, "record.text") == [[("a", "1.10"), ("b", "-0"), ("c", "12:30:01.50Z"), ("d", "2E+3")]]
+
+
+def test_flat_objects_are_read_as_a_strict_parser_reads_them_whatever_their_strings_hold():
+    def fields(line: str) -> list | None:
+        try:
+            parsed = json.loads(line, object_pairs_hook=list, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        return parsed if isinstance(parsed, list) else None
+
+    sound = ['{"a":1.50,"b":"x\\"y","c": -0,"d":null,"e":7}', '{"a":":1.50,","b\\":2.0}":1e1,"c":"k: -2.5 }"}']
+    lines = [line for whole in sound for line in [whole, *mutations(whole, '{}",:\\ \f10e.-é', 5000)]]
+    for line, pairs in ordered_rows(json_records(*lines), "raw_line", "record.text"):
+        assert pairs == fields(line), line
+
+
 def test_damaged_csv_is_read_as_the_standard_library_reads_it():
     def expected(line: str) -> dict | None:
         # A quote that is left open swallows the second line.
